@@ -3,11 +3,11 @@
 Flat bettors are the common case. For them ``corr`` divides by zero, and the textbook formula over
 raw sums gives NaN, which Spark ranks above every threshold. Everything here works on centred
 sums and tells constant columns by their minimum and maximum.
+
+The long formulas are SQL text, which Spark takes in one call instead of one for each operator.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,39 +22,40 @@ def distinct_sketch(*columns: Column | str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), 14)
 
 
-def varies(value: Column | str) -> Column:
+def varies(name: str) -> Column:
     """Aggregate: whether the group holds two different values."""
-    return F.min(value) < F.max(value)
+    return F.min(name) < F.max(name)
 
 
-def pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Pearson's r from centred sums of products, held within [-1, 1] and never NaN."""
-    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    return F.when(F.abs(r) <= 1, r).when(~F.isnan(r), F.signum(r))
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's r of two non-null columns; null if either is constant."""
+    r = F.expr(pearson_sql(f"covar_pop({x}, {y})", f"var_pop({x})", f"var_pop({y})"))
+    return F.when(varies(x) & varies(y), r)
 
 
-def correlation(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: Pearson's r of two non-null columns; null if either is constant."""
-    return F.when(varies(x) & varies(y), pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+def pearson_sql(sxy: str, sxx: str, syy: str) -> str:
+    """Pearson's r from centred sums of products, held within [-1, 1] and never NaN."""
+    r = f"try_divide({sxy}, sqrt({sxx}) * sqrt({syy}))"
+    return f"CASE WHEN abs({r}) <= 1 THEN {r} WHEN NOT isnan({r}) THEN signum({sxy}) END"
 
 
-def pooled_mean(counts: Sequence[Column], means: Sequence[Column]) -> Column:
+def pooled_mean_sql(counts: Sequence[str], means: Sequence[str]) -> str:
     """The mean of disjoint parts, given each part's size and mean; absent parts are null."""
-    weighted = sum_present([count * mean for count, mean in zip(counts, means, strict=True)])
-    return F.try_divide(weighted, sum_present(counts))
+    weighted = [f"{count} * {mean}" for count, mean in zip(counts, means, strict=True)]
+    return f"try_divide({sum_present_sql(weighted)}, {sum_present_sql(counts)})"
 
 
-def between_parts(
-    counts: Sequence[Column], x_offsets: Sequence[Column], y_offsets: Sequence[Column]
-) -> Column:
+def between_parts_sql(
+    counts: Sequence[str], x_offsets: Sequence[str], y_offsets: Sequence[str]
+) -> str:
     """What pooling adds to the parts' own centred sums of products (Chan, Golub and LeVeque).
 
     The offsets are each part's mean minus the pooled mean.
     """
     parts = zip(counts, x_offsets, y_offsets, strict=True)
-    return sum_present([count * dx * dy for count, dx, dy in parts])
+    return sum_present_sql([f"{count} * {dx} * {dy}" for count, dx, dy in parts])
 
 
-def sum_present(terms: Sequence[Column]) -> Column:
+def sum_present_sql(terms: Sequence[str]) -> str:
     """The sum of those terms that are not null."""
-    return reduce(add, (F.coalesce(term, F.lit(0)) for term in terms))
+    return "(" + " + ".join(f"coalesce({term}, 0)" for term in terms) + ")"

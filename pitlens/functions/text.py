@@ -47,8 +47,9 @@ def format_tenths(value: Column) -> Column:
 
 
 def _minus_sign(value: Column) -> Column:
-    # atan2 tells -0.0 from 0.0, which comparisons do not.
-    return F.when(F.atan2(value, F.lit(-1.0)) < 0, "-").otherwise("")
+    # Comparisons cannot tell -0.0 from 0.0, but its text can.
+    is_negative_zero = (value == 0) & value.cast("string").startswith("-")
+    return F.when((value < 0) | is_negative_zero, "-").otherwise("")
 
 
 def _digits(whole: Column) -> Column:

@@ -36,7 +36,7 @@ def player_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
     is_favourable = count >= DETECTOR_RULES.favourable_count
     log_stake = F.when(stake > 0, F.log(stake))
     per_table = {
-        "count_corr": correlation(stake, count),
+        "count_corr": correlation("bet_amount", "true_count"),
         "variation": F.try_divide(F.stddev_pop(stake), F.avg(F.abs(stake))),
         "log_stake": F.avg(log_stake),
         "log_stake_deviation": F.stddev_pop(log_stake),
@@ -105,7 +105,8 @@ def pair_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
     """
     traits = ["count_corr", "log_spread", "unfavourable_deviation", "mean_count", "has_entries"]
     players = player_behaviour(bets, seats).select("player_id", "bets", "log_tables", *traits)
-    pairs = with_both_players(frequent_pairs(materialize(presence(bets))), materialize(players))
+    frequent = materialize(frequent_pairs(materialize(presence(bets))))
+    pairs = with_both_players(frequent, materialize(players))
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"{name}_1"), F.col(f"{name}_2")

@@ -9,8 +9,9 @@ from pitlens.operators.coplay import ROUND
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.games import round_winnings
 from pitlens.operators.ordered import running, trailing_stats
-from pitlens.operators.relational import each_event_once, lookup, named
+from pitlens.operators.relational import each_event_once, named
 from pitlens.operators.roster import with_roles, with_table_settings
+from pitlens.operators.skew import lookup
 from pitlens.operators.windows import PANES_PER_WINDOW, WINDOW, pane_end, pane_number
 from pitlens.storage import materialize
 
@@ -23,7 +24,7 @@ STYLE_COLUMNS = ("count_corr", "bet_variation", "mean_count")
 
 def bet_z_scores(bets: DataFrame, min_history: int = 20, threshold: float = 3.0) -> DataFrame:
     """The bets far above the player's own betting at that gaming table in the window before."""
-    stakes = each_event_once(counted_bets(bets), *SITTING, "event_us", "bet_amount")
+    stakes = counted_bets(bets).select("event_id", *SITTING, "event_us", "bet_amount")
     z_score = F.try_divide(F.col("bet_amount") - F.col("past_mean"), F.col("past_stddev"))
     has_history = (F.col("past_count") >= min_history) & (F.col("past_min") < F.col("past_max"))
     return (
@@ -48,7 +49,7 @@ def bet_change_rate(bets: DataFrame, min_hands: int = 5) -> DataFrame:
     Each bet is compared with its predecessor once. That step then counts in the windows which hold
     both bets, so the bets are not sorted again for every window.
     """
-    stakes = each_event_once(counted_bets(bets), *SITTING, "event_us", "bet_amount", "true_count")
+    stakes = counted_bets(bets).select("event_id", *SITTING, "event_us", "bet_amount", "true_count")
     bet = F.struct("event_us", "bet_amount", "true_count")
     steps = running(stakes, SITTING, ["event_us", "event_id"], previous={"before": bet})
     stake_move, count_move = (
@@ -86,10 +87,11 @@ def ramp_adherence(
     stakes = each_event_once(bets, *SITTING, "bet_amount", F.rint("true_count").alias("count"), funds)
     ramps = profiles.select("player_id", "ramp_counts", "ramp_units")
     placed = lookup(
-        with_table_settings(stakes, gaming_tables, "table_min", "table_max"),
+        with_table_settings(stakes, gaming_tables, "table_min", "table_max", like=bets),
         materialize(ramps).where(F.size("ramp_counts") > 0),
         "player_id",
         "inner",
+        like=bets,
     )
 
     counts, stake = F.col("ramp_counts"), F.col("bet_amount")
@@ -109,8 +111,9 @@ def ramp_adherence(
 def ramp_fit(bets: DataFrame, gaming_tables: DataFrame, min_bets: int = MIN_PROFILE_BETS) -> DataFrame:
     """Per player, the least-squares line of the stake, in table minimums, on the true count."""
     stakes = each_event_once(counted_bets(bets), *SITTING, "bet_amount", "true_count")
-    priced = with_table_settings(stakes, gaming_tables.where(F.col("table_min") > 0), "table_min")
-    units, count = F.col("units"), F.col("true_count")
+    with_minimum = gaming_tables.where(F.col("table_min") > 0)
+    priced = with_table_settings(stakes, with_minimum, "table_min", like=bets)
+    units, count = "units", "true_count"
     slope = F.when(varies(count), F.when(varies(units), F.regr_slope(units, count)).otherwise(0.0))
     return (
         priced.withColumn("units", F.col("bet_amount") / F.col("table_min").cast("double"))

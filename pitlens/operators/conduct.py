@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import cents, total
 from pitlens.operators.betting import SITTING
 from pitlens.operators.ordered import running
-from pitlens.operators.relational import each_event_once, lookup, of_type, union_all
+from pitlens.operators.relational import each_event_once, of_type, union_all
+from pitlens.operators.skew import lookup
 from pitlens.rules import DETECTOR_RULES
 from pitlens.storage import materialize
 
@@ -20,16 +21,17 @@ def seat_stints(seats: DataFrame, plays: DataFrame, bets: DataFrame) -> DataFram
     Seats, unseats and bets form one sequence per player and gaming table. An unseat or a bet
     belongs to the move before it if that is a seat, so no range join is needed.
     """
-    place = [*SITTING, "event_us"]
     kind = F.col("kind")
+
+    def as_kind(row_kind: int, events: DataFrame, detail: Column | str) -> DataFrame:
+        return events.select("event_id", *SITTING, "event_us", F.lit(row_kind).alias("kind"), detail)
+
+    # Most players are seated from the start of a game, and their bets belong to no stint.
+    stakes = as_kind(_BET, bets, cents("bet_amount").alias("staked"))
     rows = union_all(
-        each_event_once(seats, *place, "true_count").withColumn("kind", F.lit(_SEAT)),
-        each_event_once(of_type(plays, "unseat"), *place, "true_count").withColumn(
-            "kind", F.lit(_UNSEAT)
-        ),
-        each_event_once(bets, *place, cents("bet_amount").alias("staked"))
-        .drop("event_id")
-        .withColumn("kind", F.lit(_BET)),
+        as_kind(_SEAT, seats, "true_count"),
+        as_kind(_UNSEAT, of_type(plays, "unseat"), "true_count"),
+        lookup(stakes, seats.select(SITTING).distinct(), SITTING, "left_semi"),
     )
     move = F.when(kind != _BET, F.struct("kind", "event_id"))
     ordered = running(rows, SITTING, ["event_us", "kind", "event_id"], previous={"move": move})

@@ -8,7 +8,8 @@ rounds take a separate route that finds the same frequent pairs without enumerat
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlens.operators.relational import lookup, union_all
+from pitlens.operators.relational import union_all
+from pitlens.operators.skew import lookup
 from pitlens.rules import TEAM_RULES
 from pitlens.storage import materialize
 
@@ -96,15 +97,16 @@ def frequent_pairs(present: DataFrame, min_shared: int = TEAM_RULES.min_shared_r
 
 def with_both_players(pairs: DataFrame, per_player: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``per_player`` for each side of a pair, suffixed ``_1`` and ``_2``."""
+    joined = pairs
     for i in (1, 2):
-        pairs = lookup(pairs, _side(per_player, i, []), f"player_id_{i}", how)
-    return pairs
+        joined = lookup(joined, _side(per_player, i, []), f"player_id_{i}", how, like=pairs)
+    return joined
 
 
 def coplay_pairs(bets: DataFrame, min_shared: int = TEAM_RULES.min_shared_rounds) -> DataFrame:
     """Frequent pairs, with the number of rounds that each of the two played in all."""
     present = materialize(presence(bets))
     played = present.groupBy("player_id").agg(F.count("*").alias("rounds"))
-    return with_both_players(frequent_pairs(present, min_shared), played).select(
+    return with_both_players(materialize(frequent_pairs(present, min_shared)), played).select(
         *PAIR, "shared_rounds", "shared_tables", "rounds_1", "rounds_2"
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import cents, ratio, rounded_ratio
 from pitlens.functions.time import HOUR, TimeRange
 from pitlens.operators.feed import feed_events
-from pitlens.operators.relational import latest_event, lookup
+from pitlens.operators.relational import latest_event
+from pitlens.operators.skew import lookup
 from pitlens.rules import (
     CARD_COUNTING,
     DEALER_ID,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pitlens.functions.time import MINUTE, SECOND, floor_to, micros, step_number
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.ordered import running
-from pitlens.operators.relational import lookup, union_all
+from pitlens.operators.relational import union_all
+from pitlens.operators.skew import lookup
 from pitlens.operators.windows import PANES_PER_WINDOW, pane_end, pane_number
 from pitlens.rules import ALLOWED_LATENESS, DETECTOR_RULES, DetectorRules
 from pitlens.storage import materialize

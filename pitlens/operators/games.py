@@ -14,15 +14,9 @@ from pitlens.functions.money import MONEY, cents, or_zero, ratio, rounded_ratio,
 from pitlens.functions.time import SECOND, micros, step_number
 from pitlens.operators.coplay import ROUND
 from pitlens.operators.ordered import running, totals_between
-from pitlens.operators.relational import (
-    each_event_once,
-    latest_event,
-    lookup,
-    named,
-    of_type,
-    union_all,
-)
+from pitlens.operators.relational import latest_event, named, of_type, union_all
 from pitlens.operators.roster import with_table_settings
+from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import SESSION_LIMIT_DEFAULTS
 from pitlens.storage import materialize
 
@@ -38,12 +32,12 @@ RESULT_GROUPS = {
 
 
 def with_game_no(rows: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add ``game_no`` to rows that have a ``table_id`` and an ``event_us``.
+    """The distinct rows, which need a ``table_id`` and an ``event_us``, with their ``game_no``.
 
     The openings are sorted in among the rows and counted, which avoids a range join.
     """
     first_rounds = of_type(plays, "round_start").where(F.col("round_number") == 1)
-    openings = each_event_once(first_rounds, "table_id", "event_us").drop("event_id")
+    openings = first_rounds.select("event_id", "table_id", "event_us")
     merged = union_all(rows.withColumn("is_row", F.lit(True)), openings)
     opens = F.col("is_row").isNull().cast("int")
     numbered = running(merged, ["table_id"], ["event_us", "is_row"], totals={"game_no": opens})
@@ -51,17 +45,17 @@ def with_game_no(rows: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def _bets(bets: DataFrame, *columns: Column | str) -> DataFrame:
-    return each_event_once(bets, *columns, cents("bet_amount").alias("staked"))
+    return bets.select("event_id", *columns, cents("bet_amount").alias("staked"))
 
 
 def _outcomes(outcomes: DataFrame, *columns: Column | str) -> DataFrame:
-    return each_event_once(outcomes, *columns, cents("payout").alias("won"))
+    return outcomes.select("event_id", *columns, cents("payout").alias("won"))
 
 
 def _sessions(bets: DataFrame, outcomes: DataFrame, plays: DataFrame) -> DataFrame:
     """Per player and game: the counts of ``RESULT_GROUPS``, ``total_staked`` and ``bankroll``."""
     shared = ["player_id", "table_id", "event_us", "bankroll_after"]
-    events = union_all(_bets(bets, *shared), each_event_once(outcomes, *shared, "hand_result"))
+    events = union_all(_bets(bets, *shared), outcomes.select("event_id", *shared, "hand_result"))
     results = {
         name: F.count_if(F.col("hand_result").isin(*kinds)) for name, kinds in RESULT_GROUPS.items()
     }
@@ -86,7 +80,7 @@ def session_stats(
     """Each player's record, stakes and net profit in each game."""
     hands = F.col("hands_won") + F.col("hands_lost") + F.col("hands_pushed")
     bankrolls = players.select("player_id", "initial_bankroll")
-    return _sessions(bets, outcomes, plays).join(bankrolls, "player_id", "left").select(
+    return lookup(_sessions(bets, outcomes, plays), bankrolls, "player_id", like=bets).select(
         *SESSION,
         *RESULT_GROUPS,
         hands.alias("total_hands"),
@@ -107,7 +101,7 @@ def session_limit_flags(
     stop_loss = (_net_profit() < -limit("max_session_loss_pct")).eqNullSafe(True)
     win_target = (_net_profit() > limit("max_session_win_pct")).eqNullSafe(True)
     limits = players.select("player_id", "initial_bankroll", *SESSION_LIMIT_DEFAULTS)
-    return _sessions(bets, outcomes, plays).join(limits, "player_id").select(
+    return lookup(_sessions(bets, outcomes, plays), limits, "player_id", "inner", like=bets).select(
         *SESSION,
         _net_profit().alias("net_profit"),
         stop_loss.alias("hit_stop_loss"),
@@ -133,6 +127,7 @@ def house_pnl(outcomes: DataFrame) -> DataFrame:
     edge = ratio(F.col("house_profit") * 100, F.col("dealer_wins") + F.col("dealer_losses"))
     return (
         _outcomes(outcomes, "table_id", is_blackjack)
+        .distinct()
         .groupBy("table_id")
         .agg(*named(house_totals()), F.count_if("is_blackjack").alias("blackjacks_dealt"))
         .select(
@@ -188,40 +183,52 @@ def _game_totals(
 ) -> DataFrame:
     place = ["table_id", "event_us"]
     is_start = F.col("event_type") == "round_start"
-    start = F.struct("event_us", "event_id", F.array_size("active_player_ids").alias("listed"))
     shuffled_round = F.when(F.col("is_shuffle"), F.col("round_id")).alias("shuffled_round")
-    # Seats and plays only feed minimums and maximums, so they travel without their ids.
-    others = union_all(
-        seats.select(place), plays.select(*place, F.when(is_start, start).alias("start"))
-    )
     events = union_all(
         _bets(bets, *place, "player_id", shuffled_round),
         _outcomes(outcomes, *place, F.lit(True).alias("is_outcome")),
-        others.distinct(),
-    ).drop("event_id")
-    amount = "decimal(15,2)"
-    return (
+        # Seats and most plays only stretch the game's span, so they travel without their ids.
+        seats.select(place),
+        plays.select(
+            *place,
+            F.when(is_start, F.col("event_id")).alias("start_id"),
+            F.when(is_start, F.array_size("active_player_ids")).alias("listed"),
+        ),
+    )
+    # A fixed-width aggregate thins the events out before the slower one that builds lists.
+    thinned = (
         with_game_no(events, plays)
-        .groupBy(*GAME)
+        .groupBy(*GAME, "player_id", "shuffled_round", "start_id", "listed")
         .agg(
             F.min("event_us").alias("first_us"),
             F.max("event_us").alias("last_us"),
-            F.sort_array(F.collect_set("player_id")).alias("player_ids"),
-            F.min("start")["listed"].alias("initial_player_count"),
-            F.max("start")["listed"].alias("final_player_count"),
-            F.count("is_outcome").alias("total_hands"),
-            F.count_distinct("shuffled_round").alias("total_shuffles"),
-            total("staked", amount).alias("total_bets_placed"),
-            total("won", amount).alias("total_payouts"),
-            rounded_ratio(-F.sum("won"), F.sum(F.abs("won")), 5, 4).alias("edge"),
+            F.count("is_outcome").alias("hands"),
+            F.sum("staked").alias("staked"),
+            F.sum("won").alias("won"),
+            F.sum(F.abs("won")).alias("moved"),
         )
     )
+    start = F.when(F.col("start_id").isNotNull(), F.struct("first_us", "start_id", "listed"))
+    amount = "decimal(15,2)"
+    return thinned.groupBy(*GAME).agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.sort_array(F.collect_set("player_id")).alias("player_ids"),
+        F.min(start)["listed"].alias("initial_player_count"),
+        F.max(start)["listed"].alias("final_player_count"),
+        F.sum("hands").alias("total_hands"),
+        F.count_distinct("shuffled_round").alias("total_shuffles"),
+        total("staked", amount).alias("total_bets_placed"),
+        total("won", amount).alias("total_payouts"),
+        rounded_ratio(-F.sum("won"), F.sum("moved"), 5, 4).alias("edge"),
+    )
 
 
 def _alerts_during_games(games: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per game, the number of ``alerts`` on its bettors within its span."""
     bettors = games.select(*GAME, "first_us", "last_us", F.explode("player_ids").alias("player_id"))
-    raised = alerts.select("player_id", F.unix_micros("anomaly_detected_at").alias("event_us"))
+    detected_us = F.unix_micros("anomaly_detected_at").alias("event_us")
+    raised = alerts.select("player_id", "anomaly_type", detected_us)
     counted = totals_between(bettors, raised, ["player_id"])
     return counted.groupBy(*GAME).agg(F.sum("matches").alias("alerts"))
 
@@ -232,8 +239,8 @@ def round_history(plays: DataFrame, bets: DataFrame, outcomes: DataFrame) -> Dat
     A ``round_start`` carries the id of the round before, so it is matched to its end by position
     and round number, never by id.
     """
-    marks = each_event_once(
-        of_type(plays, "round_start", "round_end"),
+    marks = of_type(plays, "round_start", "round_end").select(
+        "event_id",
         *ROUND,
         "event_us",
         "round_number",
@@ -250,15 +257,16 @@ def round_history(plays: DataFrame, bets: DataFrame, outcomes: DataFrame) -> Dat
     activity = union_all(
         _bets(bets, *ROUND, "player_id"),
         _outcomes(outcomes, *ROUND),
-        each_event_once(of_type(plays, "card_dealt"), *ROUND, F.lit(True).alias("is_card")),
+        of_type(plays, "card_dealt").select("event_id", *ROUND, F.lit(True).alias("is_card")),
     )
-    totals = activity.groupBy(*ROUND).agg(
+    rounds = distinct_per(activity, ROUND).groupBy(*ROUND)
+    totals = rounds.agg(
         F.count_distinct("player_id").alias("bettors"),
         F.count("is_card").alias("cards"),
         F.sum("staked").alias("staked"),
         F.sum("won").alias("won"),
     )
-    return ends.join(totals, ROUND, "left").select(
+    return lookup(ends, totals, ROUND, like=of_type(plays, "round_end")).select(
         "event_id",
         *ROUND,
         "round_number",
@@ -275,12 +283,12 @@ def round_history(plays: DataFrame, bets: DataFrame, outcomes: DataFrame) -> Dat
 def round_winnings(outcomes: DataFrame) -> DataFrame:
     """Per player and round, the number of distinct ``outcomes`` and what they ``won`` in all."""
     play = ["player_id", *ROUND]
-    won = F.sum("won").alias("won")
-    return _outcomes(outcomes, *play).groupBy(*play).agg(F.count("*").alias("outcomes"), won)
+    plays = distinct_per(_outcomes(outcomes, *play), play).groupBy(*play)
+    return plays.agg(F.count("*").alias("outcomes"), F.sum("won").alias("won"))
 
 
 def settle_bets(bets: DataFrame, outcomes: DataFrame, within: timedelta) -> DataFrame:
-    """Each distinct bet with the outcomes that its player got in that round ``within`` a time."""
+    """Each bet once, with the outcomes that its player got in that round ``within`` a time."""
     play = ["player_id", *ROUND]
     spans = bets.select(
         "event_id",
@@ -305,7 +313,7 @@ def bankroll_gaps(
 ) -> DataFrame:
     """The bets after which a player's bankroll moved by more than their logged outcomes explain."""
     opening = (cents("bankroll_after") + cents("bet_amount")).alias("opening")
-    placed = each_event_once(bets, "player_id", *ROUND, "event_us", opening)
+    placed = bets.select("event_id", "player_id", *ROUND, "event_us", opening)
     followed = running(
         materialize(with_game_no(placed, plays)),
         SESSION,
@@ -318,7 +326,7 @@ def bankroll_gaps(
     expected = F.col("opening") + or_zero("won")
     gap = F.col("actual") - expected
     return (
-        steps.join(round_winnings(outcomes), ["player_id", *ROUND], "left")
+        lookup(steps, round_winnings(outcomes), ["player_id", *ROUND], like=bets)
         .where(F.abs(gap) > tolerance)
         .select(
             "event_id",

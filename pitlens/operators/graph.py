@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.operators.relational import SkewedFacts, lookup, union_all
+from pitlens.operators.relational import union_all
+from pitlens.operators.skew import SkewedFacts, lookup
 from pitlens.storage import materialize
 
 _STEPS_PER_LINEAGE_CUT = 5

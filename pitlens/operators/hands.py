@@ -1,11 +1,12 @@
 """Hands valued from their cards, and logged results checked against them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.functions.cards import BLACKJACK, points
 from pitlens.operators.coplay import ROUND
-from pitlens.operators.relational import each_event_once, named, of_type
+from pitlens.operators.relational import named, of_type
+from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import DEALER_ID
 from pitlens.storage import materialize
 
@@ -14,7 +15,8 @@ _HAND = [*_RECIPIENT, "hand_index"]
 
 
 def _hand_cards(plays: DataFrame) -> DataFrame:
-    return each_event_once(of_type(plays, "card_dealt").dropna(subset=_HAND), *_HAND, "card_rank")
+    cards = of_type(plays, "card_dealt").dropna(subset=_HAND)
+    return distinct_per(cards.select("event_id", *_HAND, "card_rank"), ROUND)
 
 
 def _valuation() -> dict[str, Column]:
@@ -30,16 +32,16 @@ def hand_totals(plays: DataFrame) -> DataFrame:
     has_two_cards = F.col("cards") == 2
     one_rank = (F.count("card_rank") == 2) & (F.min("card_rank") == F.max("card_rank"))
     hands = _hand_cards(plays).groupBy(*_HAND).agg(*named(_valuation()), one_rank.alias("one_rank"))
-    splits = hands.groupBy(*_RECIPIENT).count().where(F.col("count") > 1)
-    is_split = F.col("count").isNotNull()
-    return hands.join(splits, _RECIPIENT, "left").select(
+    hands_held = F.count("*").over(Window.partitionBy(*_RECIPIENT))
+    is_split = F.col("is_split")
+    return hands.withColumn("is_split", hands_held > 1).select(
         *_HAND,
         "cards",
         "total",
         "is_soft",
         (F.col("total") > BLACKJACK).alias("is_bust"),
         (has_two_cards & F.col("one_rank")).alias("is_pair"),
-        is_split.alias("is_split"),
+        is_split,
         (has_two_cards & (F.col("total") == BLACKJACK) & ~is_split).alias("is_natural"),
     )
 
@@ -66,7 +68,7 @@ def settlement_audit(outcomes: DataFrame, plays: DataFrame) -> DataFrame:
     dealer_hands = dealer_hands.toDF(*ROUND, "dealer_total", "dealer_natural")
 
     played = outcomes.where(F.col("hand_result") != "surrender")
-    settled = each_event_once(played, *ROUND, "player_id", "hand_result", "payout")
+    settled = played.select("event_id", *ROUND, "player_id", "hand_result", "payout")
     player, dealer = F.col("player_total"), F.col("dealer_total")
     expected = (
         F.when(F.col("player_natural") & F.col("dealer_natural"), "push")
@@ -77,9 +79,9 @@ def settlement_audit(outcomes: DataFrame, plays: DataFrame) -> DataFrame:
         .when(dealer > player, "loss")
         .otherwise("push")
     )
+    with_hand = lookup(settled, player_hands, [*ROUND, "player_id"], "inner", like=outcomes)
     return (
-        settled.join(player_hands, [*ROUND, "player_id"])
-        .join(dealer_hands, ROUND)
+        lookup(with_hand, dealer_hands, ROUND, "inner", like=outcomes)
         .withColumn("expected_result", expected)
         .where(F.col("hand_result") != F.col("expected_result"))
         .select(
@@ -92,4 +94,5 @@ def settlement_audit(outcomes: DataFrame, plays: DataFrame) -> DataFrame:
             "dealer_total",
             "payout",
         )
+        .distinct()
     )

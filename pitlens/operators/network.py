@@ -14,7 +14,8 @@ from pitlens.operators.coplay import (
     with_both_players,
 )
 from pitlens.operators.ordered import trailing_stats
-from pitlens.operators.relational import each_event_once, lookup, union_all
+from pitlens.operators.relational import each_event_once, union_all
+from pitlens.operators.skew import lookup
 from pitlens.operators.windows import WINDOW, sliding_correlation
 from pitlens.rules import DETECTOR_RULES, TEAM_RULES
 from pitlens.storage import materialize
@@ -107,9 +108,7 @@ def spotter_call_ins(
     )
     stakes = bets.select("event_id", *sitting, "event_us", "bet_amount")
     their_bets = lookup(stakes, bystanders.select(sitting).distinct(), sitting, "left_semi")
-    history = trailing_stats(
-        union_all(their_bets.distinct(), bystanders).drop("event_id"), sitting, "bet_amount", WINDOW
-    )
+    history = trailing_stats(union_all(their_bets, bystanders), sitting, "bet_amount", WINDOW)
     witnessed = history.where(
         F.col("entrant_id").isNotNull()
         & (F.col("past_count") >= min_bets)
@@ -120,7 +119,7 @@ def spotter_call_ins(
         F.count("*").alias("call_ins"), F.count_distinct("table_id").alias("tables_shared")
     )
     entered = entries.groupBy("entrant_id").agg(F.count("*").alias("entrant_entries"))
-    return lookup(materialize(pairs), entered, "entrant_id").withColumn(
+    return lookup(pairs, entered, "entrant_id", like=bystanders).withColumn(
         "call_in_share", F.col("call_ins") / F.col("entrant_entries")
     )
 

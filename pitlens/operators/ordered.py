@@ -1,19 +1,25 @@
-"""Order-dependent columns for keys whose rows would overwhelm a single task.
+"""Order-dependent columns for keys whose rows could overwhelm a single task.
 
 A window partitioned by gaming table or player sends all rows of a busy key to one task. The
-operators here partition by key *and time slice* instead. Each slice is reduced to one summary row,
-a second window runs over those few summaries, and its result is joined back as the slice's starting
-point. Results are exactly those of the plain window.
+operators here cut *hot* keys into time slices. Each slice is reduced to one summary row, a second
+window runs over those few summaries, and its result is joined back as the slice's starting point.
+Other keys stay whole and cost a single shuffle. Either way the result is that of the plain window.
+
+Identical input rows count once, so redelivered events need no shuffle of their own beforehand.
+Keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlens.functions.stats import between_parts, pooled_mean, sum_present
+from pitlens.functions.stats import between_parts_sql, pooled_mean_sql, sum_present_sql
 from pitlens.functions.time import HOUR, micros, step_number
+from pitlens.operators.relational import named, union_all
+from pitlens.operators.skew import HotKeys
 from pitlens.session import shuffle_partitions
 
 _SLICE = "_slice"
@@ -24,12 +30,29 @@ _MAX_SLICES_PER_SPAN = 600
 
 
 def _slice_width(rows: DataFrame) -> timedelta:
-    """An hour of one key is spread over as many slices as the session has shuffle partitions."""
+    """An hour of a hot key is spread over as many slices as the session has shuffle partitions."""
     return HOUR / shuffle_partitions(rows.sparkSession)
 
 
-def _sliced(rows: DataFrame, epoch_us: str) -> DataFrame:
-    return rows.withColumn(_SLICE, step_number(F.col(epoch_us), _slice_width(rows)))
+@dataclass(frozen=True)
+class _Timeline:
+    """Distinct ``rows`` partitioned by the ``cell`` columns, and the ``hot_rows`` among them."""
+
+    rows: DataFrame
+    cell: list[str]
+    hot_rows: DataFrame | None
+
+
+def _timeline(rows: DataFrame, keys: Sequence[str], epoch_us: str) -> _Timeline:
+    in_slices = rows.withColumn(_SLICE, step_number(F.col(epoch_us), _slice_width(rows)))
+    cell = [*keys, _SLICE]
+    if not keys:
+        return _Timeline(in_slices.distinct(), cell, in_slices.distinct())
+    if not (hot := HotKeys(rows, keys)):
+        return _Timeline(rows.repartition(*keys).distinct(), list(keys), None)
+    hot_rows = in_slices.where(hot.is_hot()).distinct()
+    whole = rows.where(~hot.is_hot()).withColumn(_SLICE, F.lit(0))
+    return _Timeline(union_all(hot_rows, whole).repartition(*cell).distinct(), cell, hot_rows)
 
 
 def running(
@@ -44,35 +67,37 @@ def running(
     """Add columns that depend on the earlier rows of the same key.
 
     Args:
-        keys: non-null columns that separate the sequences.
         order: ascending sort columns, the first of which is a time in epoch microseconds.
         totals: sums of exact numbers up to and including each row.
         previous: the last non-null value before each row.
         peaks: the greatest value before each row.
     """
-    totals, previous, peaks = totals or {}, previous or {}, peaks or {}
-    rows = _sliced(rows, order[0])
-    cell = [*keys, _SLICE]
+    timeline = _timeline(rows, keys, order[0])
+    in_cell = Window.partitionBy(*timeline.cell).orderBy(*order)
+    so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(_FIRST, -1)
-    in_slice = Window.partitionBy(*cell).orderBy(*order)
-    so_far, before = in_slice.rowsBetween(_FIRST, 0), in_slice.rowsBetween(_FIRST, -1)
 
-    summary, carried, result = {}, {}, {}
-    for name, value in totals.items():
+    local, summary, carried, combined = {}, {}, {}, {}
+    for name, value in (totals or {}).items():
+        local[name] = F.coalesce(F.sum(value).over(so_far), F.lit(0))
         summary[name] = F.sum(value)
         carried[name] = F.sum(name).over(earlier_slices)
-        result[name] = sum_present([F.col(name), F.sum(value).over(so_far)])
-    for name, value in previous.items():
+        combined[name] = local[name] + F.coalesce(name, F.lit(0))
+    for name, value in (previous or {}).items():
+        local[name] = F.last(value, ignorenulls=True).over(before)
         summary[name] = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
         carried[name] = F.last(name, ignorenulls=True).over(earlier_slices)
-        result[name] = F.coalesce(F.last(value, ignorenulls=True).over(before), name)
-    for name, value in peaks.items():
+        combined[name] = F.coalesce(local[name], name)
+    for name, value in (peaks or {}).items():
+        local[name] = F.max(value).over(before)
         summary[name] = F.max(value)
         carried[name] = F.max(name).over(earlier_slices)
-        result[name] = F.greatest(F.max(value).over(before), name)
+        combined[name] = F.greatest(local[name], name)
 
-    summaries = rows.groupBy(*cell).agg(*(value.alias(name) for name, value in summary.items()))
-    return rows.join(summaries.withColumns(carried), cell).withColumns(result).drop(_SLICE)
+    if timeline.hot_rows is None:
+        return timeline.rows.withColumns(local)
+    starts = timeline.hot_rows.groupBy(*timeline.cell).agg(*named(summary)).withColumns(carried)
+    return timeline.rows.join(starts, timeline.cell, "left").withColumns(combined).drop(_SLICE)
 
 
 def totals_between(
@@ -80,36 +105,30 @@ def totals_between(
 ) -> DataFrame:
     """For each span from ``first_us`` to ``last_us`` inclusive, total the facts of its key in it.
 
-    Adds ``matches``, the ``last_match_us`` and the sum of each of the exact ``amounts`` to the
-    distinct rows of ``spans``. Facts are timed by ``event_us``.
+    Adds ``matches``, the ``last_match_us`` and the sum of each of the exact ``amounts`` to
+    ``spans``. Facts are timed by ``event_us``, and need whatever columns tell them apart.
 
     A range join would pair all spans of a busy key with all its facts. Here the facts are totalled
     cumulatively, and a span takes the total at its end minus the total just before its start.
     """
-    bounds = F.array(
-        F.struct((F.col("first_us") - 1).alias("_at_us"), F.lit(-1).alias("_sign")),
-        F.struct(F.col("last_us").alias("_at_us"), F.lit(1).alias("_sign")),
-    )
-    merged = spans.select("*", F.inline(bounds)).unionByName(
-        facts.select(*keys, *amounts, F.col("event_us").alias("_at_us")), allowMissingColumns=True
+    bounds = F.expr("array(struct(first_us - 1 AS at, -1 AS sign), struct(last_us AS at, 1 AS sign))")
+    merged = union_all(
+        spans.select("*", F.inline(bounds).alias("_at_us", "_sign")),
+        facts.withColumnRenamed("event_us", "_at_us"),
     )
     is_fact = F.col("_sign").isNull()
+    totals = {"matches": is_fact.cast("int")} | {name: F.col(name) for name in amounts}
     cumulative = running(
         merged,
         keys,
         ["_at_us", "_sign"],
-        totals={"_matches": is_fact.cast("int")} | {f"_{name}": F.col(name) for name in amounts},
+        totals={f"_{name}": value for name, value in totals.items()},
         peaks={"_latest_us": F.when(is_fact, F.col("_at_us"))},
     )
-    latest_us = F.max("_latest_us")
-    return (
-        cumulative.where(~is_fact)
-        .groupBy(*spans.columns)
-        .agg(
-            *(F.sum(F.col("_sign") * F.col(f"_{name}")).alias(name) for name in ["matches", *amounts]),
-            F.when(latest_us >= F.col("first_us"), latest_us).alias("last_match_us"),
-        )
-    )
+    differences = {name: F.sum(F.col("_sign") * F.col(f"_{name}")) for name in totals}
+    last_match = F.when(F.max("_latest_us") >= F.col("first_us"), F.max("_latest_us"))
+    bounds_of_spans = cumulative.where(~is_fact).groupBy(*spans.columns)
+    return bounds_of_spans.agg(*named(differences), last_match.alias("last_match_us"))
 
 
 def running_segments(
@@ -123,49 +142,70 @@ def running_segments(
 ) -> DataFrame:
     """Cut each key's sequence into segments and keep a total that restarts in each.
 
-    ``keys`` and ``order`` are as in ``running``. Three columns are added:
+    ``order`` is as in ``running``. Three columns are added:
 
     * ``segment``: how many rows so far satisfy ``starts``;
     * ``segment_total``: the sum of the non-null integer ``value`` over the segment so far;
     * ``remembered``: the last non-null ``remember`` before the row, in whichever segment.
     """
-    cell = [*keys, _SLICE]
-    in_slice = Window.partitionBy(*cell).orderBy(*order)
-    so_far, before = in_slice.rowsBetween(_FIRST, 0), in_slice.rowsBetween(_FIRST, -1)
-    local = _sliced(rows, order[0]).withColumns(
-        {
-            "_starts": F.count(F.when(starts, 1)).over(so_far),
-            "_sum": F.sum(value).over(so_far),
-            "_remembered": F.last(remember, ignorenulls=True).over(before),
-            "_closes_slice": F.lead(F.lit(False), 1, True).over(in_slice),
+    timeline = _timeline(rows, keys, order[0])
+    in_cell = Window.partitionBy(*timeline.cell).orderBy(*order)
+    so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
+    segment, total = F.col("segment"), F.col("segment_total")
+
+    def within_cells(cells: DataFrame) -> DataFrame:
+        counted = {
+            "segment": F.count(F.when(starts, 1)).over(so_far),
+            "segment_total": F.sum(value).over(so_far),
+            "remembered": F.last(remember, ignorenulls=True).over(before),
         }
-    )
-    sum_before_start = F.last(F.when(starts, F.col("_sum") - value), ignorenulls=True).over(so_far)
-    local = local.withColumn("_sum", F.col("_sum") - F.coalesce(sum_before_start, F.lit(0)))
+        before_start = F.last(F.when(starts, total - value), ignorenulls=True).over(so_far)
+        restarted = total - F.coalesce(before_start, F.lit(0))
+        return cells.withColumns(counted).withColumn("segment_total", restarted)
+
+    if timeline.hot_rows is None:
+        return within_cells(timeline.rows)
 
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    by_segment = Window.partitionBy(*keys, "_starts").orderBy(_SLICE)
-    last_remembered = F.last(F.coalesce(remember, "_remembered"), ignorenulls=True)
+    by_segment = Window.partitionBy(*keys, "segment").orderBy(_SLICE)
+    last_remembered = F.last(F.coalesce(remember, "remembered"), ignorenulls=True)
     carried = (
-        local.where("_closes_slice")
-        .withColumn("_starts", F.sum("_starts").over(by_slice))
-        .withColumn("_sum", F.sum("_sum").over(by_segment))
+        within_cells(timeline.hot_rows)
+        .withColumn("_closes_slice", F.lead(F.lit(False), 1, True).over(in_cell))
+        .where("_closes_slice")
+        .withColumn("segment", F.sum(segment).over(by_slice))
+        .withColumn("segment_total", F.sum(total).over(by_segment))
         .select(
-            *cell,
-            F.lag("_starts", 1, 0).over(by_slice).alias("segment"),
-            F.lag("_sum", 1, 0).over(by_slice).alias("segment_total"),
-            last_remembered.over(by_slice.rowsBetween(_FIRST, -1)).alias("remembered"),
+            *timeline.cell,
+            F.lag(segment).over(by_slice).alias("_segments"),
+            F.lag(total).over(by_slice).alias("_total"),
+            last_remembered.over(by_slice.rowsBetween(_FIRST, -1)).alias("_remembered"),
         )
     )
-    inherited = F.when(F.col("_starts") == 0, F.col("segment_total")).otherwise(0)
-    return local.join(carried, cell).select(
-        *rows.columns,
-        (F.col("segment") + F.col("_starts")).alias("segment"),
-        (inherited + F.col("_sum")).alias("segment_total"),
-        F.coalesce("_remembered", "remembered").alias("remembered"),
+    inherited = F.coalesce(F.when(segment == 0, F.col("_total")), F.lit(0))
+    return (
+        within_cells(timeline.rows)
+        .join(carried, timeline.cell, "left")
+        .select(
+            *rows.columns,
+            (segment + F.coalesce("_segments", F.lit(0))).alias("segment"),
+            (total + inherited).alias("segment_total"),
+            F.coalesce("remembered", "_remembered").alias("remembered"),
+        )
     )
 
 
+# Aggregates that describe the values of one part of a trailing span, and can be pooled with others.
+_PART_STATS = {
+    "count": "count({0})",
+    "min": "min({0})",
+    "max": "max({0})",
+    "mean": "avg(double({0}))",
+    "variance": "var_pop({0})",
+    "last_us": "max(if({0} IS NULL, NULL, event_us))",
+}
+
+
 def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timedelta) -> DataFrame:
     """Describe, for each row, the key's non-null values in the ``span`` before its ``event_us``.
 
@@ -173,52 +213,31 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
     Adds ``past_count``, ``past_min``, ``past_max``, ``past_mean``, ``past_stddev`` (population)
     and ``past_last_us``.
 
-    Spark recomputes a sliding frame for every row, which is quadratic for a busy key. Here the span
-    is the tail of one slice, some whole slices and the head of the row's own slice. Heads and tails
-    are growing frames, and whole slices come from their summaries.
+    Spark recomputes a sliding frame for every row, which is quadratic. Here time is cut into slices,
+    and the span is the tail of an earlier slice plus the head of the row's own, which are both
+    growing frames. A hot key has narrower slices, and summaries of the whole ones in the middle.
     """
-    slices = _slices_dividing(span, span // _slice_width(rows))
-    cell = [*keys, _SLICE]
-    own = rows.withColumns(
-        {
-            _SLICE: step_number(F.col("event_us"), span / slices),
-            "_offset": F.pmod("event_us", F.lit(micros(span / slices))),
-        }
-    )
-    # Each value is also sent to the slice one span later, whose rows see it expire.
-    expiring = own.where(F.col(value).isNotNull()).select(
-        *keys, (F.col(_SLICE) + slices).alias(_SLICE), "_offset", "event_us",
-        F.col(value).alias("_expiring"),
-    )
+    hot, cell = HotKeys(rows, keys), [*keys, _SLICE]
+    if hot:
+        slices = _slices_dividing(span, span // _slice_width(rows))
+        hot_rows = _in_span_slices(rows.where(hot.is_hot()).distinct(), value, span, slices)
+        sliced = union_all(hot_rows, _in_span_slices(rows.where(~hot.is_hot()), value, span, 1))
+    else:
+        sliced = _in_span_slices(rows, value, span, 1)
+
     in_cell = Window.partitionBy(*cell)
     head = in_cell.orderBy("_offset").rangeBetween(_FIRST, -1)
     tail = in_cell.orderBy(F.desc("_offset")).rangeBetween(_FIRST, 0)
-    edges = (
-        own.unionByName(expiring, allowMissingColumns=True)
-        .withColumns({f"_head_{name}": stat.over(head) for name, stat in _stats(value).items()})
-        .withColumns({f"_tail_{name}": stat.over(tail) for name, stat in _stats("_expiring").items()})
-        .where(F.col("_expiring").isNull())
-    )
-
-    def parts(stat: str) -> list[Column]:
-        return [F.col(f"_{part}_{stat}") for part in ("tail", "middle", "head")]
-
-    offsets = [mean - F.col("past_mean") for mean in parts("mean")]
-    squares = sum_present(parts("squares")) + between_parts(parts("count"), offsets, offsets)
-    return (
-        edges.join(_whole_slices(own, keys, value, slices), cell)
-        .withColumn("past_count", sum_present(parts("count")))
-        .withColumn("past_mean", pooled_mean(parts("count"), parts("mean")))
-        .select(
-            *rows.columns,
-            "past_count",
-            "past_mean",
-            F.sqrt(F.try_divide(squares, "past_count")).alias("past_stddev"),
-            F.least(*parts("min")).alias("past_min"),
-            F.greatest(*parts("max")).alias("past_max"),
-            F.greatest(*parts("last_us")).alias("past_last_us"),
-        )
-    )
+    parts = {"head": ("NOT _expires", head), "tail": ("_expires", tail)}
+    described = sliced.repartition(*cell).distinct()
+    for part, (belongs, frame) in parts.items():
+        stats = _part_stats(f"if({belongs}, {value}, NULL)")
+        described = described.withColumns({f"_{part}_{n}": s.over(frame) for n, s in stats.items()})
+    described = described.where("NOT _expires")
+    if not hot:
+        return _pool(described, list(parts), rows.columns)
+    middles = _whole_slices(hot_rows.where("NOT _expires"), keys, value, slices)
+    return _pool(described.join(middles, cell, "left"), [*parts, "middle"], rows.columns)
 
 
 def _slices_dividing(span: timedelta, wanted: int) -> int:
@@ -230,42 +249,63 @@ def _slices_dividing(span: timedelta, wanted: int) -> int:
     raise ValueError(f"a span of {span} cannot be cut into equal slices")
 
 
-def _stats(value: str) -> dict[str, Column]:
-    """Aggregates that describe a part of the span and can be pooled with other parts."""
-    number = F.col(value).cast("double")
-    return {
-        "count": F.count(value),
-        "min": F.min(value),
-        "max": F.max(value),
-        "mean": F.avg(number),
-        "squares": F.regr_sxx(number, number),
-        "last_us": F.max(F.when(number.isNotNull(), F.col("event_us"))),
-    }
+def _in_span_slices(rows: DataFrame, value: str, span: timedelta, slices: int) -> DataFrame:
+    """Each row in its own slice, and each value again in the slice a span later, where it expires."""
+    expires = F.expr(f"explode(if({value} IS NULL, array(false), array(false, true)))")
+    own_slice = step_number(F.col("event_us"), span / slices)
+    return rows.withColumn("_expires", expires).withColumns(
+        {
+            _SLICE: own_slice + F.when(F.col("_expires"), slices).otherwise(0),
+            "_offset": F.pmod("event_us", F.lit(micros(span / slices))),
+        }
+    )
+
+
+def _part_stats(value: str) -> dict[str, Column]:
+    return {name: F.expr(sql.format(value)) for name, sql in _PART_STATS.items()}
 
 
 def _whole_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: int) -> DataFrame:
     """For each slice, the pooled statistics of the ``slices - 1`` slices just before it."""
-    summaries = rows.groupBy(*keys, _SLICE).agg(
-        *(stat.alias(name) for name, stat in _stats(value).items())
-    )
+    summaries = rows.groupBy(*keys, _SLICE).agg(*named(_part_stats(value)))
     frame = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(1 - slices, -1)
-    count = F.sum("count").over(frame)
-    pooled = summaries.select(
-        *keys,
-        _SLICE,
-        count.alias("_middle_count"),
-        F.min("min").over(frame).alias("_middle_min"),
-        F.max("max").over(frame).alias("_middle_max"),
-        F.max("last_us").over(frame).alias("_middle_last_us"),
-        F.try_divide(F.sum(F.col("count") * F.col("mean")).over(frame), count).alias("_middle_mean"),
-        F.sum("squares").over(frame).alias("_within"),
-        F.collect_list(F.when(F.col("count") > 0, F.struct("count", "mean")))
-        .over(frame)
-        .alias("_parts"),
+    filled = F.collect_list(F.when(F.col("count") > 0, F.struct(*_PART_STATS))).over(frame)
+
+    def weighted_mean(term: str) -> str:
+        return f"try_divide(aggregate(parts, 0D, (sum, p) -> sum + p.count * {term}), _middle_count)"
+
+    return (
+        summaries.select(*keys, _SLICE, filled.alias("parts"))
+        .withColumn("_middle_count", F.expr("aggregate(parts, 0L, (sum, p) -> sum + p.count)"))
+        .withColumn("_middle_mean", F.expr(weighted_mean("p.mean")))
+        .selectExpr(
+            "* EXCEPT (parts)",
+            f"{weighted_mean('(p.variance + pow(p.mean - _middle_mean, 2))')} AS _middle_variance",
+            "array_min(parts.min) AS _middle_min",
+            "array_max(parts.max) AS _middle_max",
+            "array_max(parts.last_us) AS _middle_last_us",
+        )
     )
-    squares = F.aggregate(
-        "_parts",
-        F.col("_within"),
-        lambda so_far, part: so_far + part["count"] * (part["mean"] - F.col("_middle_mean")) ** 2,
+
+
+def _pool(described: DataFrame, parts: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def each(stat: str) -> list[str]:
+        return [f"_{part}_{stat}" for part in parts]
+
+    counts = each("count")
+    offsets = [f"({mean} - past_mean)" for mean in each("mean")]
+    within = sum_present_sql([f"_{part}_count * _{part}_variance" for part in parts])
+    squares = f"{within} + {between_parts_sql(counts, offsets, offsets)}"
+    return described.selectExpr(
+        "*",
+        f"{sum_present_sql(counts)} AS past_count",
+        f"{pooled_mean_sql(counts, each('mean'))} AS past_mean",
+    ).selectExpr(
+        *columns,
+        "past_count",
+        "past_mean",
+        f"sqrt(try_divide({squares}, past_count)) AS past_stddev",
+        f"least({', '.join(each('min'))}) AS past_min",
+        f"greatest({', '.join(each('max'))}) AS past_max",
+        f"greatest({', '.join(each('last_us'))}) AS past_last_us",
     )
-    return pooled.withColumn("_middle_squares", squares).drop("_within", "_parts")

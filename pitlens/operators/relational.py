@@ -1,16 +1,12 @@
-"""Unions, de-duplication and joins that hold up when one key carries much of the data."""
+"""Small relational helpers that most jobs share."""
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import TimeRange, instant
-from pitlens.session import shuffle_partitions
-
-# A join key is salted once it holds this share of the rows, so at most 1 / share keys are.
-HOT_KEY_SHARE = 0.005
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -23,6 +19,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sql_columns(*expressions: str) -> list[Column]:
+    """Columns from SQL text, for methods that have no form like ``selectExpr``."""
+    return [F.expr(expression) for expression in expressions]
+
+
 def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     """The events of the given types."""
     return events.where(F.col("event_type").isin(*event_types))
@@ -47,46 +48,3 @@ def time_span(rows: DataFrame, timestamp: Column | str) -> TimeRange | None:
     """The range from the earliest to the latest timestamp; None if there are no rows."""
     first, last = rows.agg(F.unix_micros(F.min(timestamp)), F.unix_micros(F.max(timestamp))).first()
     return None if first is None else TimeRange(instant(first), instant(last))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-class SkewedFacts:
-    """Rows with very uneven keys, ready to be joined to details about those keys.
-
-    Details that pass the size check are broadcast. Otherwise one sketching pass finds the hot
-    keys, whose facts are spread over all shuffle partitions with a copy of their details in each.
-    Adaptive skew handling alone is not enough, because it leaves a join alone when one side is an
-    aggregate on the join key.
-    """
-
-    def __init__(self, facts: DataFrame, on: str | Sequence[str]):
-        self._facts = facts
-        self._keys = [on] if isinstance(on, str) else list(on)
-
-    def join(self, details: DataFrame, how: str = "inner") -> DataFrame:
-        """``how`` is inner, left, left_semi or left_anti."""
-        if fits_broadcast(details):
-            return self._facts.join(F.broadcast(details), self._keys, how)
-        # The salt comes from the row's content, so a retried task sends each row to the same place.
-        spread = self._facts.withColumn("_salt", F.pmod(F.hash(*self._facts.columns), self._salts))
-        copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _salts(self) -> Column:
-        """Into how many parts a row's key is split."""
-        key = F.xxhash64(*self._keys)
-        hot_keys = self._facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        return F.when(key.isin(hot_keys), shuffle_partitions(self._facts.sparkSession)).otherwise(1)
-
-
-def lookup(
-    facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join facts to details once, in the manner of ``SkewedFacts``."""
-    return SkewedFacts(facts, on).join(details, how)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitlens import schemas
 from pitlens.functions.text import is_json
-from pitlens.operators.relational import lookup, union_all
+from pitlens.operators.relational import union_all
+from pitlens.operators.skew import lookup
 from pitlens.rules import PLAYER_ROLES, TABLE_DEFAULTS, UNKNOWN_ROLE
 from pitlens.storage import materialize
 
@@ -157,9 +158,11 @@ def usable_profiles(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def with_table_settings(rows: DataFrame, gaming_tables: DataFrame, *settings: str) -> DataFrame:
+def with_table_settings(
+    rows: DataFrame, gaming_tables: DataFrame, *settings: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add settings of each row's gaming table, or the house defaults where the roster has none."""
-    joined = lookup(rows, gaming_tables.select("table_id", *settings), "table_id")
+    joined = lookup(rows, gaming_tables.select("table_id", *settings), "table_id", like=like)
     return joined.withColumns(
         {name: F.coalesce(name, F.lit(TABLE_DEFAULTS[name])) for name in settings}
     )

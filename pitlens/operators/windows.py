@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pitlens.functions.stats import between_parts, pearson, pooled_mean
+from pitlens.functions.stats import between_parts_sql, pearson_sql, pooled_mean_sql
 from pitlens.functions.time import event_time, interval, micros, step_number
+from pitlens.operators.relational import sql_columns
 
 PANE = timedelta(minutes=5)
 WINDOW = timedelta(minutes=30)
@@ -47,53 +48,52 @@ def sliding_correlation(rows: DataFrame, keys: list[str], x: str, y: str) -> Dat
     keeps a fixed width, and the columns vanish from plans that do not use the correlation.
     """
     panes = by_pane(rows, *keys).agg(
-        F.count("*").alias("n"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
-        F.avg(x).alias("x"),
-        F.avg(y).alias("y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
+        *sql_columns(
+            "count(*) AS n",
+            f"min({x}) AS min_x",
+            f"max({x}) AS max_x",
+            f"min({y}) AS min_y",
+            f"max({y}) AS max_y",
+            f"avg({x}) AS x",
+            f"avg({y}) AS y",
+            f"count(*) * var_pop({x}) AS sxx",
+            f"count(*) * var_pop({y}) AS syy",
+            f"count(*) * covar_pop({x}, {y}) AS sxy",
+        )
     )
     slots = range(PANES_PER_WINDOW)
     slot = F.pmod(pane_number(F.unix_micros("pane.start")), F.lit(PANES_PER_WINDOW))
     windows = by_window(panes.withColumn("slot", slot), *keys).agg(
-        F.sum("n").alias("size"),
-        *(F.min(name).alias(name) for name in ("min_x", "min_y")),
-        *(F.max(name).alias(name) for name in ("max_x", "max_y")),
-        *(F.sum(name).alias(name) for name in ("sxx", "syy", "sxy")),
-        *(
-            F.max(F.when(F.col("slot") == i, F.col(name))).alias(f"{name}{i}")
-            for name in ("n", "x", "y")
-            for i in slots
-        ),
+        *sql_columns(
+            "sum(n) AS size",
+            *(f"min({name}) AS {name}" for name in ("min_x", "min_y")),
+            *(f"max({name}) AS {name}" for name in ("max_x", "max_y")),
+            *(f"sum({name}) AS {name}" for name in ("sxx", "syy", "sxy")),
+            *(f"max(if(slot = {i}, {name}, NULL)) AS {name}{i}" for name in "nxy" for i in slots),
+        )
     )
 
-    counts, xs, ys = ([F.col(f"{name}{i}") for i in slots] for name in ("n", "x", "y"))
-    dx = [mean - F.col("mean_x") for mean in xs]
-    dy = [mean - F.col("mean_y") for mean in ys]
-    means = {"mean_x": pooled_mean(counts, xs), "mean_y": pooled_mean(counts, ys)}
-    sums = {
-        "sxx": F.col("sxx") + between_parts(counts, dx, dx),
-        "syy": F.col("syy") + between_parts(counts, dy, dy),
-        "sxy": F.col("sxy") + between_parts(counts, dx, dy),
-    }
-    both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
-    r = F.when(both_vary, pearson(F.col("sxy"), F.col("sxx"), F.col("syy")))
+    counts, xs, ys = ([f"{name}{i}" for i in slots] for name in "nxy")
+    dx, dy = [f"({mean} - mean_x)" for mean in xs], [f"({mean} - mean_y)" for mean in ys]
     return (
-        windows.withColumns(means)
-        .withColumns(sums)
-        .select(
+        windows.selectExpr(
+            "*", f"{pooled_mean_sql(counts, xs)} AS mean_x", f"{pooled_mean_sql(counts, ys)} AS mean_y"
+        )
+        .selectExpr(
+            "* EXCEPT (sxx, syy, sxy)",
+            f"sxx + {between_parts_sql(counts, dx, dx)} AS sxx",
+            f"syy + {between_parts_sql(counts, dy, dy)} AS syy",
+            f"sxy + {between_parts_sql(counts, dx, dy)} AS sxy",
+        )
+        .selectExpr(
             *keys,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            "window.start AS window_start",
+            "window.end AS window_end",
             "size",
             "min_x",
             "max_x",
             "mean_x",
-            r.alias("correlation"),
+            f"if(min_x < max_x AND min_y < max_y, {pearson_sql('sxy', 'sxx', 'syy')}, NULL)"
+            " AS correlation",
         )
     )

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pitlens.functions import avro
 from pitlens.functions.text import switch
-from pitlens.operators.relational import lookup
+from pitlens.operators.skew import lookup
 from pitlens.schemas import EVENT_FIELDS
 from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
@@ -34,6 +34,9 @@ SHARED_TOPIC = "blackjack"
 # A registry up to this size is sent with the tasks; a larger one is joined to the messages.
 MAX_SHIPPED_SCHEMAS = 1000
 
+# The codec has a fixed cost per call and schema, so Spark's small batches are joined up to this.
+_BYTES_PER_STEP = 16 * 2**20
+
 PerSchema = Callable[[pa.RecordBatch, str | None], dict[str, pa.Array]]
 
 
@@ -55,8 +58,18 @@ def _map_per_schema(
         rows = spread.join(copies, ["schema_id", "salt"], "left")
     layout = to_arrow_schema(result)
 
-    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for batch in batches:
+            pending.append(batch)
+            if sum(part.get_total_buffer_size() for part in pending) >= _BYTES_PER_STEP:
+                yield pa.concat_batches(pending)
+                pending = []
+        if pending:
+            yield pa.concat_batches(pending)
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in enlarged(batches):
             ids = batch["schema_id"].fill_null(-1)
             for schema_id in ids.unique().to_pylist():
                 group = batch.filter(pc.equal(ids, schema_id))

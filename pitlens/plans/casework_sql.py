@@ -1,6 +1,6 @@
 """The results of the casework jobs in DuckDB SQL."""
 
-from pitlens.plans.common_sql import BETS, OUTCOMES, STORED_ALERTS, WINDOW_US, total
+from pitlens.plans.common_sql import BETS, HOUR_US, OUTCOMES, SEATS, STORED_ALERTS, WINDOW_US, total
 from pitlens.plans.detection_sql import ALERTS, BET_WINDOW_STATS
 from pitlens.plans.teams_sql import MEMBERSHIPS
 
@@ -37,6 +37,13 @@ SELECT caught AS player_id,
            AS won_after
 FROM firsts"""
 
+ENTRY_WARNINGS = f"""
+SELECT event_id, player_id, player_name, table_id, make_timestamp(event_us) AS seated_at,
+       true_count, count(*) AS prior_alerts, max(anomaly_confidence) AS highest_confidence,
+       make_timestamp(max(detected_us)) AS last_alert_at
+FROM {SEATS} JOIN {STORED_ALERTS} USING (player_id) LEFT JOIN players USING (player_id)
+WHERE event_us - detected_us BETWEEN 1 AND {2 * HOUR_US} GROUP BY ALL"""
+
 DETECTOR_RECALL = f"""
 WITH population AS (
     SELECT player_id, coalesce(player_role, 'unknown') AS player_role,

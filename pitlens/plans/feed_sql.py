@@ -11,7 +11,8 @@ SELECT DISTINCT event_id, make_timestamp(event_us) AS event_time, table_id, roun
     CASE e.event_type
         WHEN 'bet' THEN printf('Bet $%.0f  (bankroll: $%.0f)', bet_amount, e.bankroll_after)
         WHEN 'outcome' THEN
-            printf('%s  %s$%.0f', upper(hand_result), if(payout >= 0, '+', ''), payout)
+            upper(replace(hand_result, 'ß', 'ss'))
+            || printf('  %s$%.0f', if(payout >= 0, '+', ''), payout)
             || if(player_hand_value <> 0 AND dealer_upcard_value <> 0,
                   printf('  (hand: %d vs dealer: %d)', player_hand_value, dealer_upcard_value), '')
         WHEN 'round_start' THEN printf(

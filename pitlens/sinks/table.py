@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import TimeRange, utc_date
-from pitlens.operators.relational import fits_broadcast, time_span
+from pitlens.operators.relational import time_span
+from pitlens.operators.skew import fits_broadcast
 from pitlens.schemas import Layout, ddl
 from pitlens.storage import NewFolder, SharedPath, cached
 

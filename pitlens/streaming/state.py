@@ -14,8 +14,9 @@ from pitlens.operators.dashboard import (
     player_tallies,
 )
 from pitlens.operators.feed import feed_events
-from pitlens.operators.relational import latest_event, lookup, time_span, union_all
+from pitlens.operators.relational import latest_event, time_span, union_all
 from pitlens.operators.shoe import current_shoes, dealt_cards
+from pitlens.operators.skew import lookup
 from pitlens.rules import MAX_ROUND_DURATION
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse

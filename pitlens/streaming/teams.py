@@ -11,7 +11,8 @@ from pitlens.functions.time import MINUTE, TimeRange, event_time
 from pitlens.operators.coplay import PAIR, ROUND, meetings, presence, with_both_players
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.network import opening_bets, pair_correlations
-from pitlens.operators.relational import lookup, time_span
+from pitlens.operators.relational import time_span
+from pitlens.operators.skew import lookup
 from pitlens.operators.teams import count_links, star_teams
 from pitlens.operators.windows import PANE, WINDOW
 from pitlens.rules import MAX_ROUND_DURATION, TEAM_RULES, TeamRules
