@@ -61,6 +61,12 @@ class TimeRange:
     start: datetime | None = None
     end: datetime | None = None
 
+    def widened(self, margin: timedelta | None) -> "TimeRange":
+        """The range with a margin at both ends; a margin of None opens them."""
+        if margin is None:
+            return TimeRange()
+        return TimeRange(self.start and self.start - margin, self.end and self.end + margin)
+
     def contains(self, timestamp: Column) -> Column:
         return _between(timestamp, self.start, self.end)
 
@@ -70,6 +76,9 @@ class TimeRange:
         return _between(epoch_us, start, end)
 
 
+ALL_TIME = TimeRange()
+
+
 def _between(value: Column, low: object, high: object) -> Column:
     inside = value.isNotNull()
     if low is not None:

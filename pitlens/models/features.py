@@ -141,12 +141,13 @@ def window_behaviour(
 
     hands, stake = F.col("hand_count"), F.col("mean_bet")
     # Correlation and winnings are scaled by their chance spread, or short windows would stand out.
+    # Only their positive side counts: losing, or betting against the count, is no threat.
     features = {
-        "count_following": F.col("count_corr") * F.sqrt(hands),
+        "count_following": F.greatest("count_corr", F.lit(0.0)) * F.sqrt(hands),
         "stake_peak": _log_size(F.try_divide(F.col("max_bet") - stake, stake)),
         "stake_level": _log_size(stake),
         "pace": F.log(hands),
-        "winnings": F.try_divide("payout", stake * F.sqrt(hands)),
+        "winnings": F.try_divide(F.greatest("payout", F.lit(0.0)), stake * F.sqrt(hands)),
         "favourable_entries": F.log1p("entries"),
     }
     key = [*SITTING, "window_end"]

@@ -92,21 +92,19 @@ def entry_warnings(
     detected_us = F.unix_micros("anomaly_detected_at").alias("event_us")
     history = alerts.select("player_id", "anomaly_type", detected_us, "anomaly_confidence")
     history = lookup(history, seats.select("player_id").distinct(), "player_id", "left_semi")
-    warned = trailing_stats(union_all(entries, history), ["player_id"], "anomaly_confidence", lookback)
-    return (
-        warned.where(F.col("event_id").isNotNull() & (F.col("past_count") > 0))
-        .join(players.select("player_id", "player_name"), "player_id", "left")
-        .select(
-            "event_id",
-            "player_id",
-            "player_name",
-            "table_id",
-            event_time().alias("seated_at"),
-            "true_count",
-            F.col("past_count").alias("prior_alerts"),
-            F.col("past_max").alias("highest_confidence"),
-            F.timestamp_micros("past_last_us").alias("last_alert_at"),
-        )
+    rows = trailing_stats(union_all(entries, history), ["player_id"], "anomaly_confidence", lookback)
+    warned = rows.where(F.col("event_id").isNotNull() & (F.col("past_count") > 0))
+    names = players.select("player_id", "player_name")
+    return lookup(warned, names, "player_id", like=seats).select(
+        "event_id",
+        "player_id",
+        "player_name",
+        "table_id",
+        event_time().alias("seated_at"),
+        "true_count",
+        F.col("past_count").alias("prior_alerts"),
+        F.col("past_max").alias("highest_confidence"),
+        F.timestamp_micros("past_last_us").alias("last_alert_at"),
     )
 
 

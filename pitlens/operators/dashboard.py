@@ -1,14 +1,11 @@
 """The figures and panels of the surveillance dashboard."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import cents, ratio, rounded_ratio
-from pitlens.functions.time import HOUR, TimeRange
-from pitlens.operators.feed import feed_events
-from pitlens.operators.relational import latest_event
+from pitlens.functions.time import TimeRange
+from pitlens.operators.relational import each_event_once, latest_event
 from pitlens.operators.skew import lookup
 from pitlens.rules import (
     CARD_COUNTING,
@@ -82,17 +79,17 @@ def detection_accuracy(alerts: DataFrame, players: DataFrame) -> DataFrame:
     return with_roles.agg(*(percentage(kind).alias(name) for kind, name in PANEL_COLUMNS.items()))
 
 
-def table_feed(feed: DataFrame, players: DataFrame, table_id: str, during: TimeRange) -> DataFrame:
-    """The feed of one gaming table, newest first, with players shown by name."""
-    chosen = feed.where((F.col("table_id") == table_id) & during.contains(F.col("event_time")))
-    lines = chosen.select("event_id", "event_time", "event_type", "player_id", "summary")
+def table_feed(feed: DataFrame, players: DataFrame, table_id: str) -> DataFrame:
+    """The feed of one gaming table, each event once and newest first, with players by name."""
+    chosen = feed.where(F.col("table_id") == table_id)
+    lines = each_event_once(chosen, "event_time", "event_type", "player_id", "summary")
     player = (
         F.when(F.col("player_id").isNull(), "")
         .when(F.col("player_id") == DEALER_ID, "DEALER")
         .otherwise(F.coalesce("player_name", "player_id"))
     )
     return (
-        lookup(lines, players.select("player_id", "player_name"), "player_id")
+        lookup(lines, players.select("player_id", "player_name"), "player_id", like=chosen)
         .select(
             "event_id",
             "event_time",
@@ -104,10 +101,9 @@ def table_feed(feed: DataFrame, players: DataFrame, table_id: str, during: TimeR
     )
 
 
-def active_tables(events: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:
-    """The gaming tables with recent feed activity, in order."""
-    recent = TimeRange(start=as_of - lookback).contains_micros(F.col("event_us"))
-    return feed_events(events).where(recent).select("table_id").distinct().orderBy("table_id")
+def active_tables(feed: DataFrame) -> DataFrame:
+    """The gaming tables that the feed mentions, in order."""
+    return feed.select("table_id").distinct().orderBy("table_id")
 
 
 def teams_panel(teams: DataFrame, during: TimeRange) -> DataFrame:
@@ -122,12 +118,6 @@ def teams_panel(teams: DataFrame, during: TimeRange) -> DataFrame:
     )
 
 
-def feed_sightings(events: DataFrame) -> DataFrame:
-    """Where the live feed saw each player. It shows a bankroll only on bets."""
-    bankroll = F.when(F.col("event_type") == "bet", F.col("bankroll_after"))
-    return feed_events(events).withColumn("bankroll_after", bankroll)
-
-
 def threat_ranking(alerts: DataFrame, players: DataFrame, sightings: DataFrame) -> DataFrame:
     """Flagged, registered players with the most threatening first.
 

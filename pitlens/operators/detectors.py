@@ -5,14 +5,14 @@ Each returns *findings*: ``player_id``, ``table_id``, ``anomaly_type``, ``anomal
 one type and time, at whichever gaming table.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import event_second
+from pitlens.functions.time import event_second, utc_date
 from pitlens.operators.relational import each_event_once, union_all
-from pitlens.operators.windows import sliding_correlation
+from pitlens.operators.windows import PANES_PER_WINDOW, pane_end, pane_number, sliding_correlation
 from pitlens.rules import (
     CARD_COUNTING,
     DETECTOR_RULES,
@@ -127,6 +127,14 @@ def backfill_findings(
     return strongest(findings, (*ALERT_KEY, "table_id"))
 
 
+def covered_dates(bets: DataFrame, seats: DataFrame) -> list[date]:
+    """The UTC dates to which findings on these events can be dated."""
+    first_pane = pane_number(F.col("event_us"))
+    window_ends = F.array(pane_end(first_pane), pane_end(first_pane + PANES_PER_WINDOW - 1))
+    times = bets.select(F.explode(window_ends).alias("at")).union(seats.select(event_second()))
+    return [day for (day,) in times.select(utc_date("at")).distinct().collect()]
+
+
 def with_named_score(alerts: DataFrame, anomaly_type: str) -> DataFrame:
     """One detector's alerts, with the score under that detector's own column names."""
     return alerts.where(F.col("anomaly_type") == anomaly_type).select(

@@ -42,7 +42,7 @@ def render_feed(events: DataFrame, *carried: str) -> DataFrame:
     Copies stay in. Remove them afterwards: grouping raw events would turn -0.0 into 0.0.
     """
     event_type = F.col("event_type")
-    bankroll = F.when(event_type == "bet", cents("bankroll_after", "decimal(12,2)"))
+    bankroll = F.when(event_type == "bet", cents("bankroll_after"))
     return feed_events(events).select(
         "event_id",
         event_time().alias("event_time"),
@@ -107,8 +107,11 @@ def hand_history(plays: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def as_events(feed: DataFrame) -> DataFrame:
+    """Feed rows with the ``event_us`` that operators on events expect."""
+    return feed.withColumn("event_us", F.unix_micros("event_time"))
+
+
 def feed_bets(feed: DataFrame) -> DataFrame:
-    """Who bet in which round according to the stored feed, in the shape of bet events."""
-    return of_type(feed, EVENT_LABELS["bet"]).select(
-        "table_id", "round_id", "player_id", F.unix_micros("event_time").alias("event_us")
-    )
+    """The feed's bets, as events."""
+    return as_events(of_type(feed, EVENT_LABELS["bet"]))

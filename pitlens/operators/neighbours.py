@@ -33,10 +33,14 @@ def nearest_neighbours(
     each of the ``curves``; raising either finds the true neighbours more often.
     """
     points = materialize(points.select(key, *axes))
+    # The grid spans nearly all points, so that a few far ones cannot make it too coarse.
     size, low, high = points.agg(
-        F.count("*"), F.min(F.least(*axes)), F.max(F.greatest(*axes))
+        F.count("*"),
+        F.percentile_approx(F.least(*axes), 0.002),
+        F.percentile_approx(F.greatest(*axes), 0.998),
     ).first()
-    low, extent = low or 0.0, (high - low if size else 0.0) or 1.0
+    low, extent = (low, high - low) if size and low < high else (0.0, 1.0)
+    scaled = [F.expr(f"least(greatest(({axis} - {low}D) / {extent}D, 0), 1)") for axis in axes]
 
     def closest_in_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -51,25 +55,24 @@ def nearest_neighbours(
         slot = np.argpartition(distances, k, axis=1)[:, :k].ravel()
         exists = np.isfinite(distances[point, slot])
         point, slot = point[exists], slot[exists]
-        columns = [run[key].take(point), run[key].take(point + slot - reach), distances[point, slot]]
+        ids = run[key]
+        columns = [ids.take(point), ids.take(point + slot - reach), distances[point, slot]]
         yield pa.record_batch(columns, names=[key, "neighbour_id", "distance"])
 
     def candidates(curve: int) -> DataFrame:
-        shifted = [
-            ((F.col(axis) - low) / extent + curve * step % 1) / 2
-            for axis, step in zip(axes, _SHIFT_STEPS, strict=True)
-        ]
+        steps = zip(scaled, _SHIFT_STEPS, strict=True)
+        shifted = [(coordinate + curve * step % 1) / 2 for coordinate, step in steps]
         return (
-            points.withColumn("z", _z_order(shifted))
-            .repartitionByRange(size // _POINTS_PER_TASK + 1, "z", *axes, key)
-            .sortWithinPartitions("z", *axes, key)
+            points.withColumn("_place", _z_order(shifted))
+            .repartitionByRange(size // _POINTS_PER_TASK + 1, "_place", *axes, key)
+            .sortWithinPartitions("_place", *axes, key)
             .mapInArrow(closest_in_run, f"{key} string, neighbour_id string, distance double")
         )
 
-    closest_first = Window.partitionBy(key).orderBy("distance", "neighbour_id")
+    rank = F.dense_rank().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
     return (
         union_all(*map(candidates, range(curves)))
-        .select(key, F.dense_rank().over(closest_first).alias("neighbour_rank"), "neighbour_id", "distance")
+        .select(key, rank.alias("neighbour_rank"), "neighbour_id", "distance")
         .where(F.col("neighbour_rank") <= k)
         .distinct()
     )

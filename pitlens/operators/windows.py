@@ -1,7 +1,8 @@
-"""The detectors' sliding window, for batch and streaming input alike.
+"""The detectors' sliding window.
 
-Grouping rows straight into overlapping windows would shuffle each of them six times. They are
-reduced to non-overlapping panes first, and only the panes are copied into their six windows.
+Grouping rows straight into overlapping windows handles each of them six times. In batch they are
+therefore reduced to non-overlapping panes first, and only the panes are copied into their windows.
+A stream cannot do that: a late row whose pane has closed must still reach the windows that are open.
 """
 
 from datetime import timedelta
@@ -9,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pitlens.functions.stats import between_parts_sql, pearson_sql, pooled_mean_sql
+from pitlens.functions.stats import between_parts_sql, pearson_sql
 from pitlens.functions.time import event_time, interval, micros, step_number
 from pitlens.operators.relational import sql_columns
 
@@ -25,9 +26,10 @@ def by_pane(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.groupBy(*keys, F.window("event_time", interval(PANE)).alias("pane"))
 
 
-def by_window(panes: DataFrame, *keys: str) -> GroupedData:
-    """Group pane aggregates by key and sliding ``window``."""
-    return panes.groupBy(*keys, F.window("pane", interval(WINDOW), interval(PANE)))
+def by_window(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group pane aggregates, or a stream's events, by key and sliding ``window``."""
+    time = "pane" if "pane" in rows.columns else "event_time"
+    return rows.groupBy(*keys, F.window(time, interval(WINDOW), interval(PANE)))
 
 
 def pane_number(epoch_us: Column) -> Column:
@@ -43,57 +45,58 @@ def pane_end(number: Column) -> Column:
 def sliding_correlation(rows: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Per key and window: ``size``, ``min_x``, ``max_x``, ``mean_x`` and ``correlation``.
 
-    The correlation is null where ``x`` or ``y`` is constant. Pooling centred sums needs the size
-    and means of each pane, so the six panes of a window are pivoted into columns. The aggregate
-    keeps a fixed width, and the columns vanish from plans that do not use the correlation.
+    The correlation is null where ``x`` or ``y`` is constant. The rows may be a watermarked stream.
     """
-    panes = by_pane(rows, *keys).agg(
-        *sql_columns(
-            "count(*) AS n",
-            f"min({x}) AS min_x",
-            f"max({x}) AS max_x",
-            f"min({y}) AS min_y",
-            f"max({y}) AS max_y",
-            f"avg({x}) AS x",
-            f"avg({y}) AS y",
-            f"count(*) * var_pop({x}) AS sxx",
-            f"count(*) * var_pop({y}) AS syy",
-            f"count(*) * covar_pop({x}, {y}) AS sxy",
-        )
+    moments = sql_columns(
+        "count(*) AS size",
+        f"min({x}) AS min_x",
+        f"max({x}) AS max_x",
+        f"min({y}) AS min_y",
+        f"max({y}) AS max_y",
+        f"avg({x}) AS mean_x",
+        f"avg({y}) AS mean_y",
+        f"count(*) * var_pop({x}) AS sxx",
+        f"count(*) * var_pop({y}) AS syy",
+        f"count(*) * covar_pop({x}, {y}) AS sxy",
     )
-    slots = range(PANES_PER_WINDOW)
-    slot = F.pmod(pane_number(F.unix_micros("pane.start")), F.lit(PANES_PER_WINDOW))
-    windows = by_window(panes.withColumn("slot", slot), *keys).agg(
-        *sql_columns(
-            "sum(n) AS size",
-            *(f"min({name}) AS {name}" for name in ("min_x", "min_y")),
-            *(f"max({name}) AS {name}" for name in ("max_x", "max_y")),
-            *(f"sum({name}) AS {name}" for name in ("sxx", "syy", "sxy")),
-            *(f"max(if(slot = {i}, {name}, NULL)) AS {name}{i}" for name in "nxy" for i in slots),
-        )
+    if rows.isStreaming:
+        windows = by_window(rows, *keys).agg(*moments)
+    else:
+        windows = _pool_panes(by_pane(rows, *keys).agg(*moments), keys)
+    r = pearson_sql("sxy", "sxx", "syy")
+    return windows.selectExpr(
+        *keys,
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "size",
+        "min_x",
+        "max_x",
+        "mean_x",
+        f"if(min_x < max_x AND min_y < max_y, {r}, NULL) AS correlation",
     )
 
-    counts, xs, ys = ([f"{name}{i}" for i in slots] for name in "nxy")
-    dx, dy = [f"({mean} - mean_x)" for mean in xs], [f"({mean} - mean_y)" for mean in ys]
-    return (
-        windows.selectExpr(
-            "*", f"{pooled_mean_sql(counts, xs)} AS mean_x", f"{pooled_mean_sql(counts, ys)} AS mean_y"
-        )
-        .selectExpr(
-            "* EXCEPT (sxx, syy, sxy)",
-            f"sxx + {between_parts_sql(counts, dx, dx)} AS sxx",
-            f"syy + {between_parts_sql(counts, dy, dy)} AS syy",
-            f"sxy + {between_parts_sql(counts, dx, dy)} AS sxy",
-        )
-        .selectExpr(
-            *keys,
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "size",
-            "min_x",
-            "max_x",
-            "mean_x",
-            f"if(min_x < max_x AND min_y < max_y, {pearson_sql('sxy', 'sxx', 'syy')}, NULL)"
-            " AS correlation",
-        )
+
+def _pool_panes(panes: DataFrame, keys: list[str]) -> DataFrame:
+    """The moments of each window, from those of its panes.
+
+    Pooling centred sums needs the size and means of each pane, so the panes are pivoted into
+    columns. The aggregate keeps a fixed width, and plans without a correlation prune them again.
+    """
+    slot = F.pmod(pane_number(F.unix_micros("pane.start")), F.lit(PANES_PER_WINDOW))
+    slots, pivoted = range(PANES_PER_WINDOW), ("size", "mean_x", "mean_y")
+    aggregates = sql_columns(
+        *(f"sum({name}) AS {name}" for name in ("size", "sxx", "syy", "sxy")),
+        *(f"min({name}) AS {name}" for name in ("min_x", "min_y")),
+        *(f"max({name}) AS {name}" for name in ("max_x", "max_y")),
+        *(f"sum(size * {name}) / sum(size) AS {name}" for name in ("mean_x", "mean_y")),
+        *(f"max(if(slot = {i}, {name}, NULL)) AS {name}_{i}" for name in pivoted for i in slots),
+    )
+    sizes = [f"size_{i}" for i in slots]
+    dx, dy = ([f"({mean}_{i} - {mean})" for i in slots] for mean in ("mean_x", "mean_y"))
+    windows = by_window(panes.withColumn("slot", slot), *keys).agg(*aggregates)
+    return windows.selectExpr(
+        "* EXCEPT (sxx, syy, sxy)",
+        f"sxx + {between_parts_sql(sizes, dx, dx)} AS sxx",
+        f"syy + {between_parts_sql(sizes, dy, dy)} AS syy",
+        f"sxy + {between_parts_sql(sizes, dx, dy)} AS sxy",
     )

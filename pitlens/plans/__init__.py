@@ -1,6 +1,6 @@
 """Ready-to-run jobs. Each takes a session and a data folder, and returns its result.
 
-Jobs that store something also take an ``output_dir``. Given the same one again they resume, and
+Jobs that store something also take an ``output``. Given the same one again they resume, and
 given none they start in a new folder below ``spark.checkpoint.dir``.
 
 Beside each module, a ``*_sql`` module states its results as plain DuckDB SQL, for the tests.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pitlens.operators import wire
 from pitlens.plans.defaults import AS_OF
 from pitlens.schemas import MESSAGE_KEY
-from pitlens.sinks.database import Database
 from pitlens.sinks.exports import in_publishing_order, write_topic_folders
-from pitlens.sinks.warehouse import GAME_EVENTS, QUARANTINE, Warehouse
+from pitlens.sinks.specs import GAME_EVENTS, QUARANTINE
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.broker import KafkaBroker, RecordedBroker
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming import positions
@@ -27,10 +27,10 @@ def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decoded_events(wire.decode_messages(messages, catalog.read("wire_schemas")))
 
 
-def wire_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def wire_rejects(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Quarantine the messages that cannot be decoded, and list them with the reason."""
     catalog = Catalog(spark, data_dir)
-    quarantine = Warehouse.at(spark, output_dir).table(QUARANTINE)
+    quarantine = Warehouse.at(spark, output).table(QUARANTINE)
     checked = wire.decode_messages(catalog.read("wire_messages"), catalog.read("wire_schemas"), [])
     quarantine.insert_new(wire.failed_messages(checked))
     value_bytes = F.coalesce(F.length("msg_value"), F.lit(0)).alias("value_bytes")
@@ -38,10 +38,10 @@ def wire_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def wire_feed_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Stream framed messages into the game feed, setting bad ones aside and carrying on."""
-    broker, warehouse = RecordedBroker(Catalog(spark, data_dir)), Warehouse.at(spark, output_dir)
+    broker, warehouse = RecordedBroker(Catalog(spark, data_dir)), Warehouse.at(spark, output)
     feed = warehouse.table(GAME_EVENTS)
     job = wire_feed_job(broker.registry, feed, warehouse.table(QUARANTINE))
     StreamRunner(broker, warehouse, options).run(job)
@@ -52,12 +52,12 @@ def wire_start_at_latest(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     options: StreamOptions = BACKLOG,
     first_start: datetime = AS_OF - timedelta(hours=3),
 ) -> DataFrame:
     """Start a consumer at the latest offsets, and account for what it reads and misses."""
-    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output_dir)
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
     start_offsets = positions.latest_offsets(catalog.read("wire_messages"), first_start)
     StreamRunner(catalog, warehouse, options).run(positions.consumer_job(warehouse, start_offsets))
     return positions.consumer_positions(warehouse)
@@ -67,13 +67,13 @@ def event_publish(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     broker: KafkaBroker | None = None,
 ) -> DataFrame:
     """Frame the stored events as messages, into a folder per topic and optionally to a broker."""
     catalog = Catalog(spark, data_dir)
     messages = wire.encode_events(catalog.events, catalog.read("wire_schemas")).distinct()
-    written = write_topic_folders(messages, Warehouse.at(spark, output_dir).export_folder("outbox"))
+    written = write_topic_folders(messages, Warehouse.at(spark, output).export_folder("outbox"))
     if broker:
         broker.publish(in_publishing_order(written))
     return written.drop("event_us")
@@ -83,18 +83,18 @@ def live_broker_to_database(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     options: StreamOptions = BACKLOG,
     broker: KafkaBroker | None = None,
-    database: Database | None = None,
 ) -> DataFrame:
-    """Run the detectors and the feed from a broker into the dashboard's tables.
+    """Run the detectors, the feed and the team job from a broker into the dashboard's tables.
 
-    In live mode with a ``broker`` and a ``database`` this is the production service. Without them
-    it replays the data folder's recorded messages into warehouse tables. When it ends, it returns
-    how many rows of each kind the tables hold.
+    In live mode, with a ``broker`` and a warehouse that has a database, this is the production
+    service. Without a broker it replays the data folder's recorded messages. When it ends, it
+    returns how many rows of each kind the tables hold.
     """
-    source = broker or RecordedBroker(Catalog(spark, data_dir))
-    service = Surveillance(source, Warehouse.at(spark, output_dir), options, database)
+    catalog = Catalog(spark, data_dir)
+    source = broker or RecordedBroker(catalog)
+    service = Surveillance(source, catalog, Warehouse.at(spark, output), options)
     service.run()
     return service.inventory()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlens.operators import alerts, evaluation
 from pitlens.operators.detectors import detect_alerts
 from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.job import BACKLOG, StreamOptions
 from pitlens.streaming.runner import StreamRunner
@@ -32,18 +32,18 @@ def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.time_to_first_alert(raised, catalog.bets, catalog.seats, catalog.outcomes)
 
 
-def approx_flagged_players(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def approx_flagged_players(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Estimate the flagged players of every hour and trailing day from saved hourly sketches."""
-    sketches = Warehouse.at(spark, output_dir).table(PLAYER_SKETCHES)
+    sketches = Warehouse.at(spark, output).table(PLAYER_SKETCHES)
     sketches.upsert(alerts.hourly_player_sketches(Catalog(spark, data_dir).anomalies))
     return alerts.trailing_day_players(sketches.read())
 
 
 def flagged_player_entry_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Warn the floor as soon as a recently flagged player sits down."""
-    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output_dir)
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
     StreamRunner(catalog, warehouse, options).run(entry_warning_job(warehouse, catalog))
     return warehouse.table(ENTRY_WARNINGS).read()
 

@@ -37,6 +37,13 @@ SELECT caught AS player_id,
            AS won_after
 FROM firsts"""
 
+EXACT_FLAGGED_PLAYERS = f"""
+WITH hours AS (SELECT DISTINCT detected_us // {HOUR_US} + 1 AS nth, player_id FROM {STORED_ALERTS})
+SELECT make_timestamp(h.nth * {HOUR_US}) AS hour_end, count(*) AS players_in_hour,
+       (SELECT count(DISTINCT player_id) FROM hours WHERE nth BETWEEN h.nth - 23 AND h.nth)
+           AS players_in_day
+FROM hours h GROUP BY h.nth"""
+
 ENTRY_WARNINGS = f"""
 SELECT event_id, player_id, player_name, table_id, make_timestamp(event_us) AS seated_at,
        true_count, count(*) AS prior_alerts, max(anomaly_confidence) AS highest_confidence,

@@ -3,15 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange
+from pitlens.functions.time import HOUR, TimeRange
 from pitlens.operators import dashboard
 from pitlens.operators.detectors import detect_alerts
-from pitlens.operators.feed import render_feed
+from pitlens.operators.feed import as_events
 from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF, LAST_DAY
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.job import BACKLOG, StreamOptions
 from pitlens.streaming.runner import StreamRunner
@@ -19,8 +18,7 @@ from pitlens.streaming.state import DASHBOARD_FIGURES, dashboard_figures_job
 
 
 def _figures(spark: SparkSession, data_dir: str, during: TimeRange) -> DataFrame:
-    alerts = dashboard.detected_during(Catalog(spark, data_dir).anomalies, during)
-    return dashboard.headline_figures(alerts)
+    return dashboard.headline_figures(Catalog(spark, data_dir).anomalies_during(during))
 
 
 def total_anomalies(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
@@ -52,12 +50,12 @@ def dashboard_figures_stream(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     options: StreamOptions = BACKLOG,
     during: TimeRange = LAST_DAY,
 ) -> DataFrame:
     """Keep all headline figures current, as one consistent snapshot, while alerts come in."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     job = dashboard_figures_job(warehouse, during)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(job)
     return warehouse.table(DASHBOARD_FIGURES).read()
@@ -66,8 +64,7 @@ def dashboard_figures_stream(
 def detection_accuracy(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
     """Per detector, the percentage of its alerts that hit a player of a fitting true role."""
     catalog = Catalog(spark, data_dir)
-    alerts = dashboard.detected_during(catalog.anomalies, during)
-    return dashboard.detection_accuracy(alerts, catalog.players)
+    return dashboard.detection_accuracy(catalog.anomalies_during(during), catalog.players)
 
 
 def live_game_feed(
@@ -75,13 +72,12 @@ def live_game_feed(
 ) -> DataFrame:
     """The feed of one gaming table, newest first, with player names."""
     catalog = Catalog(spark, data_dir)
-    feed = render_feed(catalog.events.where(during.contains_micros(F.col("event_us")))).distinct()
-    return dashboard.table_feed(feed, catalog.players, table_id, during)
+    return dashboard.table_feed(catalog.feed(during), catalog.players, table_id)
 
 
 def active_tables(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The gaming tables with feed activity in the last hour."""
-    return dashboard.active_tables(Catalog(spark, data_dir).events, as_of)
+    return dashboard.active_tables(Catalog(spark, data_dir).feed(TimeRange(start=as_of - HOUR)))
 
 
 def detected_teams_view(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
@@ -92,8 +88,8 @@ def detected_teams_view(spark: SparkSession, data_dir: str, *, during: TimeRange
 def priority_blacklist(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
     """The players flagged in the range, ranked by confidence, number of alerts and profit."""
     catalog = Catalog(spark, data_dir)
-    alerts = dashboard.detected_during(catalog.anomalies, during)
-    return dashboard.threat_ranking(alerts, catalog.players, dashboard.feed_sightings(catalog.events))
+    alerts = catalog.anomalies_during(during)
+    return dashboard.threat_ranking(alerts, catalog.players, as_events(catalog.feed()))
 
 
 def watchlist_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

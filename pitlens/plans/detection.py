@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens import schemas
-from pitlens.functions.time import event_time, utc_date
 from pitlens.operators import detectors
-from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF
 from pitlens.rules import CARD_COUNTING, HIGH_BET_SPREAD, WONGING_ENTRY
+from pitlens.sinks.specs import ALERTS, PLAYER_ANOMALIES
 from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import ALERTS, PLAYER_ANOMALIES, Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.broker import RecordedBroker
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming import detectors as jobs
@@ -28,59 +27,60 @@ FINDINGS = TableSpec(
 
 
 def _run_detector(
-    anomaly_type: str, catalog: Catalog, output_dir: str | None, options: StreamOptions
+    anomaly_type: str, catalog: Catalog, output: Output, options: StreamOptions
 ) -> DataFrame:
-    warehouse = Warehouse.at(catalog.spark, output_dir)
+    warehouse = Warehouse.at(catalog.spark, output)
     alerts = warehouse.table(ALERTS)
     StreamRunner(catalog, warehouse, options).run(jobs.DETECTOR_JOBS[anomaly_type](alerts.upsert))
     return detectors.with_named_score(alerts.read(), anomaly_type)
 
 
 def card_counting_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Flag players whose stake follows the true count, from the bet stream."""
-    return _run_detector(CARD_COUNTING, Catalog(spark, data_dir), output_dir, options)
+    return _run_detector(CARD_COUNTING, Catalog(spark, data_dir), output, options)
 
 
 def bet_spread_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Flag players whose largest bet is eight times their smallest or more, from the bet stream."""
-    return _run_detector(HIGH_BET_SPREAD, Catalog(spark, data_dir), output_dir, options)
+    return _run_detector(HIGH_BET_SPREAD, Catalog(spark, data_dir), output, options)
 
 
 def wonging_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Flag players who sit down at a favourable count, from the seat stream."""
-    return _run_detector(WONGING_ENTRY, Catalog(spark, data_dir), output_dir, options)
+    return _run_detector(WONGING_ENTRY, Catalog(spark, data_dir), output, options)
 
 
 def detector_suite_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     options: StreamOptions = BACKLOG,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Run all three detectors side by side, merging their alerts into the stored alert table."""
-    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output_dir)
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
     anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
-    created_at = None if options.mode is Mode.LIVE else as_of
-    StreamRunner(catalog, warehouse, options).run(*jobs.anomaly_table_jobs(anomalies, created_at))
+    store = jobs.anomaly_store(anomalies, None if options.mode is Mode.LIVE else as_of)
+    runner = StreamRunner(catalog, warehouse, options)
+    runner.run(*(job(store) for job in jobs.DETECTOR_JOBS.values()))
     return anomalies.read().select(*schemas.ANOMALIES)
 
 
 def wire_detectors_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Run the three detectors straight on framed broker messages of any schema version."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     alerts = warehouse.table(ALERTS)
     broker = RecordedBroker(Catalog(spark, data_dir))
-    StreamRunner(broker, warehouse, options).run(*jobs.wire_detector_jobs(alerts.upsert))
+    StreamRunner(broker, warehouse, options).run(*jobs.wire_detector_jobs(broker, alerts.upsert))
     return alerts.read()
 
 
@@ -89,12 +89,11 @@ def bet_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.bet_window_stats(Catalog(spark, data_dir).bets)
 
 
-def anomaly_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def anomaly_backfill(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Recompute the three detectors over stored history, replacing the dates that it covers."""
     catalog = Catalog(spark, data_dir)
-    findings = Warehouse.at(spark, output_dir).table(FINDINGS)
-    # A date with play but no findings any more must lose the ones stored for it.
-    played = union_all(catalog.bets, catalog.seats).select(utc_date(event_time())).distinct()
-    dates = [day for (day,) in played.collect()] if findings.exists() else []
+    findings = Warehouse.at(spark, output).table(FINDINGS)
+    # A covered date that has no findings any more must lose the ones stored for it.
+    dates = detectors.covered_dates(catalog.bets, catalog.seats) if findings.exists() else []
     findings.replace_dates(detectors.backfill_findings(catalog.bets, catalog.seats), dates)
     return findings.read()

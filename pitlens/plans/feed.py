@@ -10,7 +10,8 @@ from pitlens.functions.time import TimeRange, utc_date
 from pitlens.operators.feed import hand_history, render_feed
 from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF
-from pitlens.sinks.warehouse import GAME_EVENTS, Warehouse
+from pitlens.sinks.specs import GAME_EVENTS
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.feed import feed_job
 from pitlens.streaming.job import BACKLOG, StreamOptions
@@ -24,10 +25,10 @@ OVERLAPPING_LOADS = (
 
 
 def game_feed_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Flatten the four event streams into one readable feed that holds each event once."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     feed = warehouse.table(GAME_EVENTS)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(feed_job(feed))
     return feed.read()
@@ -42,11 +43,11 @@ def feed_overlap_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     loads: Sequence[TimeRange] = OVERLAPPING_LOADS,
 ) -> DataFrame:
     """Load overlapping batches into the feed table, and report per load and date what was new."""
-    feed = Warehouse.at(spark, output_dir).table(GAME_EVENTS)
+    feed = Warehouse.at(spark, output).table(GAME_EVENTS)
     events = Catalog(spark, data_dir).events
     tallied = []
     for load_no, arrivals in enumerate(loads, start=1):

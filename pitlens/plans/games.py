@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.operators import games
 from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming import floor
 from pitlens.streaming.job import BACKLOG, StreamOptions
@@ -36,10 +36,10 @@ GAMES = TableSpec(
 )
 
 
-def game_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def game_summary(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Fill the games table: each game's settings, players, money, realised edge and alerts."""
     catalog = Catalog(spark, data_dir)
-    table = Warehouse.at(spark, output_dir).table(GAMES)
+    table = Warehouse.at(spark, output).table(GAMES)
     events = (catalog.bets, catalog.outcomes, catalog.seats, catalog.plays)
     table.replace_all(games.game_summary(*events, catalog.gaming_tables, catalog.anomalies))
     return table.read()
@@ -75,18 +75,18 @@ def house_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_pnl_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Follow the house's profit at each gaming table in five-minute steps."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(floor.house_pnl_job(warehouse))
     return warehouse.table(floor.HOUSE_PNL).read()
 
 
 def bet_settlement_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Give each bet in the stream its result, or report it as unsettled after five minutes."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(floor.settlement_job(warehouse))
     return warehouse.table(floor.SETTLEMENTS).read()

@@ -5,45 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlens.models import classifiers, features, unsupervised
 from pitlens.operators.betting import STYLE_COLUMNS, betting_styles
 from pitlens.operators.neighbours import nearest_neighbours
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 
 
-def _model_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return Warehouse.at(spark, output_dir).export_folder(f"models/{name}")
+def _model_folder(spark: SparkSession, output: Output, name: str) -> str:
+    return Warehouse.at(spark, output).export_folder(f"models/{name}")
 
 
-def counter_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def counter_classifier(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Learn to tell advantage players from casual ones by their betting and seating alone."""
     catalog = Catalog(spark, data_dir)
     behaviour = features.regular_bettors(features.player_behaviour(catalog.bets, catalog.seats))
-    folder = _model_folder(spark, output_dir, "counters")
+    folder = _model_folder(spark, output, "counters")
     return classifiers.score_counters(behaviour, catalog.players, folder)
 
 
-def role_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def role_classifier(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Learn to name a player's role from how they bet, sit down and play."""
     catalog = Catalog(spark, data_dir)
     behaviour = features.regular_bettors(features.player_behaviour(catalog.bets, catalog.seats))
     behaviour = features.with_playing_habits(behaviour, catalog.plays)
-    folder = _model_folder(spark, output_dir, "roles")
+    folder = _model_folder(spark, output, "roles")
     return classifiers.predict_roles(behaviour, catalog.players, folder)
 
 
-def teammate_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def teammate_classifier(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Learn which frequent co-players are teammates rather than strangers at one gaming table."""
     catalog = Catalog(spark, data_dir)
     behaviour = features.pair_behaviour(catalog.bets, catalog.seats)
-    folder = _model_folder(spark, output_dir, "teammates")
+    folder = _model_folder(spark, output, "teammates")
     return classifiers.score_teammates(behaviour, catalog.players, folder)
 
 
 def betting_style_clusters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, styles: int = 5
+    spark: SparkSession, data_dir: str, *, output: Output = None, styles: int = 5
 ) -> DataFrame:
     """Group players into betting styles without using their roles."""
     profiles = betting_styles(Catalog(spark, data_dir).bets)
-    folder = _model_folder(spark, output_dir, "betting_styles")
+    folder = _model_folder(spark, output, "betting_styles")
     return unsupervised.cluster(profiles, STYLE_COLUMNS, styles, folder)
 
 
@@ -53,9 +53,9 @@ def lookalike_bettors(spark: SparkSession, data_dir: str, *, matches: int = 3) -
     return nearest_neighbours(profiles, "player_id", STYLE_COLUMNS, matches)
 
 
-def behaviour_outlier_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def behaviour_outlier_scores(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Score each player's windows by how unusual they are, to catch what the three rules miss."""
     catalog = Catalog(spark, data_dir)
     windows = features.window_behaviour(catalog.bets, catalog.seats, catalog.outcomes)
-    folder = _model_folder(spark, output_dir, "usual_play")
+    folder = _model_folder(spark, output, "usual_play")
     return unsupervised.score_outliers(windows, features.WINDOW_FEATURES, folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.operators import delivery
 from pitlens.schemas import TABLE_TOPICS
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.floor import FLOOR_ACTIVITY, floor_activity_job
 from pitlens.streaming.job import BACKLOG, StreamOptions
@@ -29,9 +29,9 @@ def bet_spread_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_floor_activity_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Estimate how many players, gaming tables and rounds each detector window holds."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(floor_activity_job(warehouse))
     return warehouse.table(FLOOR_ACTIVITY).read()

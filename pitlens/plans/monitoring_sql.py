@@ -16,6 +16,12 @@ SELECT topic, make_timestamp(epoch_us(arrived_at) // {MINUTE_US} * {MINUTE_US})
        max(delay_us) AS max_delay_us
 FROM delivered GROUP BY ALL"""
 
+EXACT_FLOOR_ACTIVITY = f"""
+SELECT make_timestamp(end_us) AS window_end, count(*) AS bets,
+       count(DISTINCT player_id) AS distinct_players, count(DISTINCT table_id) AS distinct_tables,
+       count(DISTINCT (table_id, round_id)) AS distinct_rounds
+FROM {in_windows("bet_events")} GROUP BY ALL"""
+
 _WATERMARKED = f"""(
     SELECT *, event_us // {SECOND_US} * {SECOND_US} AS second_us,
            max(second_us) OVER (ORDER BY epoch_us(arrived_at)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.operators import betting, conduct, roster
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.floor import BETTING_SESSIONS, betting_sessions_job
 from pitlens.streaming.job import BACKLOG, StreamOptions
@@ -63,18 +63,18 @@ def action_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_state_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Keep every player's gaming table, last event and last known bankroll current."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(player_state_job(warehouse))
     return warehouse.table(PLAYER_STATE).read()
 
 
 def betting_sessions_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Measure bet spread over whole sittings, cut by inactivity, instead of fixed windows."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(betting_sessions_job(warehouse))
     return warehouse.table(BETTING_SESSIONS).read()

@@ -67,6 +67,10 @@ SELECT player_id, coalesce({correlation("bet_amount", "true_count")}, 0) AS coun
        stddev_pop(bet_amount) / avg(bet_amount) AS bet_variation, avg(true_count) AS mean_count
 FROM {COUNTED_BETS} GROUP BY ALL HAVING count(*) >= 20 AND avg(bet_amount) > 0"""
 
+SORTED_STAKES = """
+SELECT table_id, list(bet_amount ORDER BY bet_amount) AS stakes
+FROM bet_events WHERE NOT is_shuffle GROUP BY ALL"""
+
 EDGE_BY_TRUE_COUNT = f"""
 WITH firsts AS (
     SELECT * FROM bet_events QUALIFY row_number() OVER (

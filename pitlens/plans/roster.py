@@ -9,12 +9,11 @@ from pitlens import schemas
 from pitlens.operators import roster
 from pitlens.plans.defaults import AS_OF
 from pitlens.sinks.exports import write_lines
+from pitlens.sinks.specs import GAMING_TABLES, PLAYERS
 from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 
-PLAYERS = TableSpec("players", schemas.PLAYERS, ("player_id",))
-GAMING_TABLES = TableSpec("gaming_tables", schemas.GAMING_TABLES, ("table_id",))
 UNUSABLE_PROFILES = TableSpec(
     "unusable_profiles", {"player_id": "string", "reason": "string"}, ("player_id",)
 )
@@ -38,18 +37,18 @@ def _load(
 
 
 def roster_load_players(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Replace the player table with the valid lines of its load file, and set the others aside."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     return _load(Catalog(spark, data_dir), warehouse, roster.PLAYER_FILE, PLAYERS, as_of)
 
 
 def roster_load_tables(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Replace the gaming table settings with the valid lines of their load file."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     return _load(Catalog(spark, data_dir), warehouse, roster.GAMING_TABLE_FILE, GAMING_TABLES, as_of)
 
 
@@ -58,16 +57,16 @@ def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.refused_lines(Catalog(spark, data_dir).read("roster_lines"))
 
 
-def roster_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def roster_export(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Write the players as tab-separated load files."""
     lines = roster.export_lines(Catalog(spark, data_dir).players, roster.PLAYER_FILE)
-    write_lines(lines, Warehouse.at(spark, output_dir).export_folder("roster_export"))
+    write_lines(lines, Warehouse.at(spark, output).export_folder("roster_export"))
     return lines
 
 
-def player_profiles_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def player_profiles_load(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
     """Typed player profiles with decoded bet ramps; unusable ones are reported in a table."""
     checked = roster.check_profiles(Catalog(spark, data_dir).players)
-    report = Warehouse.at(spark, output_dir).table(UNUSABLE_PROFILES)
+    report = Warehouse.at(spark, output).table(UNUSABLE_PROFILES)
     report.replace_all(checked.where(F.col("reason").isNotNull()))
     return roster.usable_profiles(checked)

@@ -1,21 +1,22 @@
 """Jobs that find and assess teams."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange
+from pitlens.functions.time import EPOCH, TimeRange
 from pitlens.operators import coplay, network, teams
+from pitlens.operators.detectors import WINDOW_DETECTORS
 from pitlens.operators.feed import feed_bets
 from pitlens.operators.relational import time_span
 from pitlens.plans.defaults import AS_OF, NIGHT
 from pitlens.rules import TEAM_RULES
+from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES
 from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES, Warehouse
+from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
-from pitlens.streaming.detectors import anomaly_table_jobs
+from pitlens.streaming.detectors import anomaly_store, betting_job, wonging_job
 from pitlens.streaming.feed import feed_job
 from pitlens.streaming.job import BACKLOG, Mode, StreamOptions
 from pitlens.streaming.runner import StreamRunner
@@ -24,10 +25,9 @@ from pitlens.streaming.teams import (
     PLAYER_CORRELATIONS,
     TeamTracker,
     pair_correlation_job,
+    upsert_teams,
 )
 
-log = logging.getLogger(__name__)
-
 TEAM_HISTORY = TableSpec(
     "team_history",
     {
@@ -47,63 +47,62 @@ TEAM_HISTORY = TableSpec(
 )
 
 
-def _upsert_teams(
-    catalog: Catalog, warehouse: Warehouse, alerts: DataFrame, bets: DataFrame, as_of: datetime
-) -> DataFrame:
-    table = warehouse.table(DETECTED_TEAMS, seed=catalog.teams)
-    upserted = table.upsert(teams.detect_teams(alerts, bets, catalog.players, as_of))
-    log.info("upserted %d teams as of %s", upserted.count(), as_of)
-    return table.read()
-
-
 def team_detection_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Group recently flagged players who keep sharing rounds, and upsert them into the team table."""
-    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output_dir)
-    return _upsert_teams(catalog, warehouse, catalog.anomalies, catalog.bets, as_of)
+    catalog = Catalog(spark, data_dir)
+    table = Warehouse.at(spark, output).table(DETECTED_TEAMS, seed=catalog.teams)
+    upsert_teams(table, catalog.anomalies, catalog.bets, catalog.players, as_of)
+    return table.read()
 
 
 def teams_end_to_end(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
+    output: Output = None,
     options: StreamOptions = BACKLOG,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Run the detectors and the feed into their tables, then the team job on those tables."""
-    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output_dir)
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
     anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
     feed = warehouse.table(GAME_EVENTS)
-    jobs = [*anomaly_table_jobs(anomalies, as_of), feed_job(feed)]
-    StreamRunner(catalog, warehouse, options).run(*jobs)
+    store = anomaly_store(anomalies, as_of)
+    StreamRunner(catalog, warehouse, options).run(
+        betting_job("betting", WINDOW_DETECTORS, store), wonging_job(store), feed_job(feed)
+    )
+    table = warehouse.table(DETECTED_TEAMS, seed=catalog.teams)
     alerts = anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback))
-    return _upsert_teams(catalog, warehouse, alerts, feed_bets(feed.read()), as_of)
+    upsert_teams(table, alerts, feed_bets(feed.read()), catalog.players, as_of)
+    return table.read()
 
 
 def team_detection_schedule(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, during: TimeRange = NIGHT
+    spark: SparkSession, data_dir: str, *, output: Output = None, during: TimeRange = NIGHT
 ) -> DataFrame:
     """Carry out the half-hourly team runs that fall due in a range and are not yet in the table.
 
-    The table's latest detection is the bookmark, so it can never disagree with the stored counts.
+    Runs are due on every full and half hour after the range's start. The table's latest detection
+    is the bookmark, so it can never disagree with the stored counts.
     """
     catalog, every = Catalog(spark, data_dir), TEAM_RULES.run_interval
-    history = Warehouse.at(spark, output_dir).table(TEAM_HISTORY)
+    history = Warehouse.at(spark, output).table(TEAM_HISTORY)
     done = time_span(history.read(), "detected_at") if history.exists() else None
-    runs_done = max((done.end - during.start) // every, 0) if done else 0
-    due = TimeRange(during.start + (runs_done + 1) * every, during.end)
+    after = max(done.end, during.start) if done else during.start
+    due = TimeRange(after - (after - EPOCH) % every + every, during.end)
     if due.start <= due.end:
-        history.upsert(teams.team_history(teams.scheduled_teams(catalog.anomalies, catalog.bets, due)))
+        found = teams.scheduled_teams(catalog.anomalies, catalog.bets, due)
+        history.upsert(teams.team_history(found))
     return history.read()
 
 
 def team_detection_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Keep suspected teams current straight from the bet and seat streams."""
-    warehouse = Warehouse.at(spark, output_dir)
+    warehouse = Warehouse.at(spark, output)
     tracker, runner = TeamTracker(warehouse), StreamRunner(Catalog(spark, data_dir), warehouse, options)
     if options.mode is Mode.LIVE:
         runner.run(*tracker.flag_jobs(), tracker.presence_job())
@@ -115,11 +114,12 @@ def team_detection_stream(
 
 
 def pair_correlation_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, options: StreamOptions = BACKLOG
+    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
 ) -> DataFrame:
     """Track how closely two players' stakes move together in the rounds they share."""
-    warehouse = Warehouse.at(spark, output_dir)
-    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(pair_correlation_job(warehouse))
+    warehouse = Warehouse.at(spark, output)
+    job = pair_correlation_job(warehouse, options.round_horizon)
+    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(job)
     return warehouse.table(PLAYER_CORRELATIONS).read()
 
 

@@ -31,7 +31,7 @@ DEALER_ID = "HOUSE"
 HIGH_CONFIDENCE = Decimal("0.80")
 ALLOWED_LATENESS = timedelta(seconds=5)
 
-# How far back a streaming job looks for the rest of a round that spans micro-batches.
+# How far a live job looks for the rest of a round that spans micro-batches.
 MAX_ROUND_DURATION = timedelta(minutes=30)
 
 # Settings assumed where the roster has none for a gaming table or a player.

@@ -1,4 +1,4 @@
-"""Result tables in the PostgreSQL database that the dashboard reads.
+"""Copies of result tables in the PostgreSQL database that the dashboard reads.
 
 Spark's JDBC writer can only append. Executors therefore load a staging table in parallel, and one
 transaction moves its rows into the target, so a write happens whole or not at all.
@@ -6,14 +6,12 @@ transaction moves its rows into the target, so a write happens whole or not at a
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlens import schemas
-from pitlens.rules import METRIC_COLUMNS
-from pitlens.sinks.table import TableSpec
-from pitlens.sinks.warehouse import DETECTED_TEAMS, PLAYER_ANOMALIES
+from pitlens.sinks.table import Table, TableSpec
+from pitlens.storage import cached
 
 # PostgreSQL's names for those Spark types that it spells differently.
 _SQL_TYPES = {
@@ -58,60 +56,51 @@ class Database:
         writer = rows.repartition(self.max_connections).write
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def scan(self, table: str) -> DataFrame:
-        """A table's rows. Filters and column choices are pushed down to the database."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
-
-    def table(self, spec: TableSpec) -> "DatabaseTable":
-        """A result table with the writing methods of ``Table``, created if it is missing."""
-        updates = {name: f"excluded.{name}" for name in spec.layout if name not in spec.key}
-        if spec is DETECTED_TEAMS:
-            del updates["team_name"]
-        elif spec is PLAYER_ANOMALIES:
-            spec = replace(spec, layout=schemas.ANOMALIES)
-            scores = ["anomaly_confidence", *(n for names in METRIC_COLUMNS.values() for n in names)]
-            updates = {name: f"greatest({spec.name}.{name}, excluded.{name})" for name in scores}
-        elif spec.merge():
-            raise ValueError(f"the merge rules of {spec.name} have no SQL form")
-        columns = ", ".join(f"{name} {_SQL_TYPES.get(t, t)}" for name, t in spec.layout.items())
-        self.execute(
-            f"CREATE TABLE IF NOT EXISTS {spec.name} ({columns}, PRIMARY KEY ({', '.join(spec.key)}))"
-        )
-        return DatabaseTable(self, spec, updates)
 
+class MirroredTable(Table):
+    """A result table whose every write is repeated on a database table of the same name.
 
-@dataclass(frozen=True)
-class DatabaseTable:
-    """A keyed table in a ``Database``. ``updates`` is the SQL for each column that an upsert sets."""
+    Both writes are idempotent, so a job that fails between them heals when it runs again.
 
-    database: Database
-    spec: TableSpec
-    updates: Mapping[str, str]
+    Args:
+        updates: the SQL for each column that an upsert changes on a stored key.
+    """
 
-    def read(self) -> DataFrame:
-        return self.spec.conform(self.database.scan(self.spec.name))
+    def __init__(self, folder: str, spec: TableSpec, database: Database, updates: Mapping[str, str]):
+        super().__init__(database.spark, folder, spec)
+        self._database = database
+        self._updates = updates
+        columns = [f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in spec.layout.items()]
+        definition = ", ".join([*columns, f"PRIMARY KEY ({', '.join(spec.key)})"])
+        database.execute(f"CREATE TABLE IF NOT EXISTS {spec.name} ({definition})")
 
-    def upsert(self, rows: DataFrame) -> None:
-        assignments = ", ".join(f"{name} = {value}" for name, value in self.updates.items())
-        self._write(rows, f"DO UPDATE SET {assignments}")
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        written = super().upsert(rows)
+        assignments = ", ".join(f"{name} = {value}" for name, value in self._updates.items())
+        if not written.isEmpty():
+            self._mirror(written, f"DO UPDATE SET {assignments}")
+        return written
 
-    def insert_new(self, rows: DataFrame) -> None:
-        self._write(rows, "DO NOTHING")
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        with cached(rows):
+            self._mirror(rows, "DO NOTHING")
+            return super().insert_new(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._write(rows, "DO NOTHING", f"DELETE FROM {self.spec.name}")
+        super().replace_all(rows)
+        self._mirror(self.read(), "DO NOTHING", f"DELETE FROM {self.spec.name}")
 
-    def _write(self, rows: DataFrame, on_conflict: str, *first: str) -> None:
+    def _mirror(self, rows: DataFrame, on_conflict: str, *first: str) -> None:
         target, staging = self.spec.name, f"staging_{uuid.uuid4().hex}"
         columns, key = ", ".join(self.spec.layout), ", ".join(self.spec.key)
-        self.database.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {target} LIMIT 0")
+        self._database.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {target} LIMIT 0")
         try:
-            self.database.load(self.spec.conform(rows), staging)
+            self._database.load(self.spec.conform(rows), staging)
             # A task that is retried after its commit loads its rows twice, hence DISTINCT ON.
-            self.database.execute(
+            self._database.execute(
                 *first,
                 f"INSERT INTO {target} ({columns}) SELECT DISTINCT ON ({key}) {columns} "
                 f"FROM {staging} ON CONFLICT ({key}) {on_conflict}",
             )
         finally:
-            self.database.execute(f"DROP TABLE {staging}")
+            self._database.execute(f"DROP TABLE {staging}")

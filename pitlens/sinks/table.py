@@ -8,7 +8,8 @@ merged by a group-by when they are read, and small layers are regularly merged i
 
 import json
 import threading
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import TimeRange, utc_date
-from pitlens.operators.relational import time_span
+from pitlens.operators.relational import named, time_span, union_all
 from pitlens.operators.skew import fits_broadcast
 from pitlens.schemas import Layout, ddl
 from pitlens.storage import NewFolder, SharedPath, cached
@@ -33,12 +34,12 @@ def write_order() -> Column:
 
 def newest(column: str) -> Column:
     """Merge rule: the value written last, even if it is null."""
-    return F.max_by(column, write_order())
+    return F.expr(f"max_by({column}, _write_order)")
 
 
 def oldest(column: str) -> Column:
     """Merge rule: the value written first, even if it is null."""
-    return F.min_by(column, write_order())
+    return F.expr(f"min_by({column}, _write_order)")
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,12 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str | None = None
     date_column: str = "event_date"
-    merge: Callable[[], Mapping[str, Column]] = dict
+    merge: Callable[[], dict[str, Column]] = dict
     present_if: str = "true"
 
+    def merge_rules(self) -> dict[str, Column]:
+        return {name: newest(name) for name in self.layout if name not in self.key} | self.merge()
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in this layout. Absent columns, and values that do not fit, become null."""
         present = set(rows.columns)
@@ -76,8 +80,8 @@ class TableSpec:
 class _Layer:
     name: str
     dates: list[str] | None
-    updates_keys: bool
-    merges: int = 0
+    size: int
+    updates_keys: bool = False
 
     def on_dates(self, keep: Callable[[date], bool]) -> "_Layer":
         if self.dates is None:
@@ -115,38 +119,44 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and merge into stored ones. Returns the rows as they were written."""
-        return self._add(rows, updates_keys=True)
+        return self._add(rows, updates_keys=lambda _: True)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows unchecked, for logs whose readers drop repeats. Returns the rows as written."""
-        return self._add(rows, updates_keys=False)
+        return self._add(rows, updates_keys=lambda _: False)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Insert the rows whose key is not stored yet, and return those."""
-        if not self.exists():
-            return self.append(rows)
-        key = list(self.spec.key)
+        checked = self._latest()[1]
+
+        def was_overtaken(layers: list[_Layer]) -> bool:
+            # Another writer may have stored the same keys since, so readers must merge them.
+            return layers != checked
+
+        if not checked:
+            return self._add(rows, was_overtaken)
+        key, dated_by = list(self.spec.key), self.spec.dated_by
         with cached(rows):
-            during = time_span(rows, self.spec.dated_by) if self.spec.dated_by else None
-            if self.spec.dated_by and during is None:
+            during = time_span(rows, dated_by) if dated_by else None
+            if dated_by and during is None:
                 return self._rows([])
             stored = self.read(during).select(key)
             if fits_broadcast(rows):
                 # A small batch probes the stored keys where they lie instead of shuffling them.
                 stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
-            return self.append(rows.join(stored, key, "left_anti"))
+            return self._add(rows.join(stored, key, "left_anti"), was_overtaken)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        layer = self._write(rows, updates_keys=False)
+        layer = self._write(rows)
         self._publish(lambda _: [layer])
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace the dates that the rows fall on and empty any further ``dates``."""
-        layer = self._write(rows, updates_keys=False)
-        covered = {*dates, *map(date.fromisoformat, layer.dates)}
+        new = self._write(rows)
+        covered = {*dates, *map(date.fromisoformat, new.dates)}
         self._publish(
-            lambda layers: [old.on_dates(lambda day: day not in covered) for old in layers] + [layer]
+            lambda layers: [old.on_dates(lambda day: day not in covered) for old in layers] + [new]
         )
 
     def unused_folders(self) -> list[str]:
@@ -155,61 +165,68 @@ class Table:
         names = [name for name in self._folder.child_names() if name.startswith("layer=")]
         return [f"{self._folder}/{name}" for name in names if name not in in_use]
 
-    def _add(self, rows: DataFrame, updates_keys: bool) -> DataFrame:
-        layer = self._write(rows, updates_keys)
-        if _with_data([layer]):
-            self._merge_small_layers(self._publish(lambda layers: [*layers, layer]))
-        return self._rows([layer])
+    def _add(self, rows: DataFrame, updates_keys: Callable[[list[_Layer]], bool]) -> DataFrame:
+        new = self._write(rows)
+        if _with_data([new]):
+            layers = self._publish(lambda old: [*old, replace(new, updates_keys=updates_keys(old))])
+            self._merge_small_layers(layers)
+        return self._rows([new])
 
     def _merge_small_layers(self, layers: list[_Layer]) -> None:
-        """Merge neighbours that were merged equally often, so a row is rewritten log(n) times."""
-        runs = (layers[i : i + LAYERS_PER_MERGE] for i in range(len(layers) - LAYERS_PER_MERGE + 1))
-        run = next((run for run in runs if len({layer.merges for layer in run}) == 1), None)
+        """Merge a layer with all newer ones once these are many and together twice its size.
+
+        That keeps both the number of layers and the rewrites of any row logarithmic.
+        """
+        runs = (layers[first:] for first in range(len(layers) - LAYERS_PER_MERGE + 1))
+        run = next((run for run in runs if 3 * run[0].size <= sum(new.size for new in run)), None)
         if run is None:
             return
-        rows = self._rows(run)
-        rows = rows.repartitionByRange(self.spec.dated_by) if self.spec.dated_by else rows
-        merged = self._write(rows, any(layer.updates_keys for layer in run))
-        merged = replace(merged, merges=run[0].merges + 1)
+        in_order = self._rows(run).orderBy(self.spec.dated_by or list(self.spec.key))
+        merged = replace(self._write(in_order), updates_keys=any(old.updates_keys for old in run))
 
         def swap(current: list[_Layer]) -> list[_Layer]:
             if any(layer not in current for layer in run):
                 return current
             return [merged if old == run[0] else old for old in current if old not in run[1:]]
 
-        self._merge_small_layers(self._publish(swap))
+        self._publish(swap)
 
-    def _write(self, rows: DataFrame, updates_keys: bool) -> _Layer:
+    def _write(self, rows: DataFrame) -> _Layer:
         folder, spec = NewFolder(self._spark, str(self._folder), "layer="), self.spec
         rows = spec.conform(rows)
         if not spec.dated_by:
             rows.write.parquet(str(folder))
-            return _Layer(folder.token, None, updates_keys)
+            return _Layer(folder.token, None, folder.size())
         dated = rows.withColumn(spec.date_column, utc_date(spec.dated_by))
         dated.write.partitionBy(spec.date_column).parquet(str(folder))
         dates = [child.partition("=")[2] for child in folder.child_names() if "=" in child]
+        layer = _Layer(folder.token, dates, folder.size())
         if not dates:
             folder.discard()
-        return _Layer(folder.token, dates, updates_keys)
+        return layer
 
     def _rows(self, layers: list[_Layer]) -> DataFrame:
-        layers, spec = _with_data(layers), self.spec
-        if not layers:
-            return spec.conform(self._spark.range(0).limit(0))
-        paths = [
-            f"{self._folder}/layer={layer.name}" + (f"/{spec.date_column}={day}" if day else "")
-            for layer in layers
-            for day in layer.dates or [None]
-        ]
-        reader = self._spark.read.schema(f"{ddl(spec.layout)}, layer string")
-        rows = reader.option("basePath", str(self._folder)).parquet(*paths)
-        if any(layer.updates_keys for layer in layers[1:]):
+        """The layers' rows. Only dates on which one layer can update another are shuffled."""
+        by_date = defaultdict(list)
+        for layer in layers:
+            for day in [None] if layer.dates is None else layer.dates:
+                by_date[day].append(layer)
+        settled, contested = [], []
+        for day, stack in by_date.items():
+            paths = contested if any(layer.updates_keys for layer in stack[1:]) else settled
+            partition = f"/{self.spec.date_column}={day}" if day else ""
+            paths += [f"{self._folder}/layer={layer.name}{partition}" for layer in stack]
+
+        parts = [self._scan(settled)] if settled else []
+        if contested:
             position = F.array_position(F.lit([layer.name for layer in layers]), F.col("layer"))
-            rules = {name: newest(name) for name in spec.layout if name not in spec.key}
-            rules.update(spec.merge())
-            versions = rows.withColumn("_write_order", position).groupBy(*spec.key)
-            rows = versions.agg(*(rule.alias(name) for name, rule in rules.items()))
-        return spec.conform(rows)
+            versions = self._scan(contested).withColumn("_write_order", position)
+            parts.append(versions.groupBy(*self.spec.key).agg(*named(self.spec.merge_rules())))
+        return union_all(*map(self.spec.conform, parts or [self._spark.range(0).limit(0)]))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{ddl(self.spec.layout)}, layer string")
+        return reader.option("basePath", str(self._folder)).parquet(*paths)
 
     def _latest(self) -> tuple[int, list[_Layer]]:
         """The newest version. Numbers are consecutive, so it is found without a listing."""

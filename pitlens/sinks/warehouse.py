@@ -1,36 +1,44 @@
-"""Where jobs keep their results, and the definitions of the tables that several jobs share."""
+"""Where jobs keep their results."""
 
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pitlens import schemas
-from pitlens.operators.detectors import ALERT_KEY
-from pitlens.rules import METRIC_COLUMNS
-from pitlens.sinks.table import Table, TableSpec, oldest, write_order
+from pitlens.sinks.database import Database, MirroredTable
+from pitlens.sinks.specs import DATABASE_UPDATES
+from pitlens.sinks.table import Table, TableSpec
 from pitlens.storage import fresh_folder
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of result tables, stream checkpoints and exports. Reusing it resumes the jobs."""
+    """A folder of result tables, stream checkpoints and exports. Reusing it resumes the jobs.
+
+    With a ``database``, the tables behind the dashboard are kept there as well.
+    """
 
     spark: SparkSession
     folder: str
+    database: Database | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> "Warehouse":
-        """The warehouse in ``folder``, or a new empty one on the cluster's shared storage."""
-        return cls(spark, str(folder or fresh_folder(spark, "warehouse")).rstrip("/"))
+    def at(cls, spark: SparkSession, output: "Output") -> "Warehouse":
+        """The given warehouse, the one in a given folder, or a new one on shared storage."""
+        if isinstance(output, Warehouse):
+            return output
+        return cls(spark, str(output or fresh_folder(spark, "warehouse")).rstrip("/"))
 
     def table(self, spec: TableSpec, seed: DataFrame | None = None) -> Table:
         """A result table. One that does not exist yet starts as a copy of ``seed``."""
-        table = Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        folder = f"{self.folder}/{spec.name}"
+        if self.database and spec.name in DATABASE_UPDATES:
+            table = MirroredTable(folder, spec, self.database, DATABASE_UPDATES[spec.name])
+        else:
+            table = Table(self.spark, folder, spec)
         if seed is not None and not table.exists():
-            table.replace_all(seed)
+            table.insert_new(seed)
         return table
 
     def checkpoint_folder(self, job_name: str) -> str:
@@ -41,76 +49,4 @@ class Warehouse:
         return f"{self.folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-# Unrounded alerts. Of several on one key the strongest stays, in whatever order they come.
-ALERTS = TableSpec(
-    "alerts",
-    {
-        "player_id": "string",
-        "anomaly_type": "string",
-        "anomaly_detected_at": "timestamp",
-        "anomaly_confidence": "double",
-        "score": "double",
-    },
-    ALERT_KEY,
-    dated_by="anomaly_detected_at",
-    date_column="detection_date",
-    merge=lambda: {"anomaly_confidence": F.max("anomaly_confidence"), "score": F.max("score")},
-)
-
-
-def _anomaly_merge() -> dict[str, Column]:
-    """A detector sets the confidence and its own metrics; everything else stays as first stored.
-
-    Imported rows have no ``score``, so any detector result outranks them, even a lower one.
-    """
-    strength = F.struct("score", write_order())
-    rules = {name: oldest(name) for name in schemas.ANOMALIES if name not in ALERT_KEY}
-    for anomaly_type, names in METRIC_COLUMNS.items():
-        for name in names:
-            is_own = F.col("anomaly_type") == anomaly_type
-            rules[name] = F.when(is_own, F.max_by(name, strength)).otherwise(rules[name])
-    rules["anomaly_confidence"] = F.max_by("anomaly_confidence", strength)
-    return rules | {"score": F.max("score")}
-
-
-# Alerts as the dashboard and the team job read them: rounded, with a column per metric.
-PLAYER_ANOMALIES = TableSpec(
-    "player_anomalies",
-    schemas.ANOMALIES | {"score": "double"},
-    ALERT_KEY,
-    dated_by="anomaly_detected_at",
-    date_column="detection_date",
-    merge=_anomaly_merge,
-)
-
-GAME_EVENTS = TableSpec(
-    "game_events",
-    {
-        "event_id": "string",
-        "event_time": "timestamp",
-        "table_id": "string",
-        "round_id": "string",
-        "event_type": "string",
-        "player_id": "string",
-        "summary": "string",
-        "bankroll_after": "decimal(12,2)",
-    },
-    ("event_id", "event_time"),
-    dated_by="event_time",
-)
-
-# Investigators rename teams, so a refresh leaves the stored name alone.
-DETECTED_TEAMS = TableSpec(
-    "detected_teams",
-    schemas.TEAMS,
-    ("detected_team_id",),
-    merge=lambda: {"team_name": oldest("team_name")},
-)
-
-QUARANTINE = TableSpec(
-    "quarantine",
-    schemas.WIRE_MESSAGES | {"reason": "string", "schema_id": "bigint"},
-    schemas.MESSAGE_KEY,
-    dated_by="arrived_at",
-    date_column="arrival_date",
-)
+Output = Warehouse | str | None

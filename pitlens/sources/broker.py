@@ -4,6 +4,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,15 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "snappy",
 }
 
+# Producers call three fields differently than the event tables do.
+FIELD_NAMES = {"timestamp": "event_us", "result": "hand_result", "action": "player_action"}
+
 
 class WireSource(ABC):
     """A stream source that decodes its event tables from messages, so any job can run on it."""
 
+    repeats_offsets: ClassVar[bool] = False
+
     @abstractmethod
     def messages(self, topics: Sequence[str], files_per_batch: int | None) -> DataFrame:
         """The topics' undecoded messages as one stream."""
@@ -50,6 +56,7 @@ class RecordedBroker(WireSource):
     """The messages and schemas stored in a data folder."""
 
     catalog: Catalog
+    repeats_offsets: ClassVar[bool] = True
 
     def messages(self, topics: Sequence[str], files_per_batch: int | None) -> DataFrame:
         recorded = self.catalog.stream("wire_messages", files_per_batch)
@@ -94,8 +101,13 @@ class KafkaBroker(WireSource):
         with urlopen(f"{self.registry_url.rstrip('/')}/schemas", timeout=60) as response:
             listed = json.load(response)
         # One schema can be listed under several subjects.
-        rows = {e["id"]: (e["id"], e["subject"], e["version"], e["schema"]) for e in listed}
-        return self.spark.createDataFrame(list(rows.values()), ddl(WIRE_SCHEMAS))
+        avro = {entry["id"]: entry for entry in listed if entry.get("schemaType", "AVRO") == "AVRO"}
+        rows = [
+            (schema_id, entry["subject"], entry["version"], text)
+            for schema_id, entry in avro.items()
+            if (text := _in_table_terms(entry["schema"]))
+        ]
+        return self.spark.createDataFrame(rows, ddl(WIRE_SCHEMAS))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the results of ``encode_events``, in the order in which each partition holds them."""
@@ -103,6 +115,16 @@ class KafkaBroker(WireSource):
         to_kafka_records(messages, self.topic_names).write.format("kafka").options(**options).save()
 
 
+def _in_table_terms(schema_text: str) -> str | None:
+    """A record schema with its fields renamed, which leaves its binary form alone; else None."""
+    schema = json.loads(schema_text)
+    if not isinstance(schema, dict) or "fields" not in schema:
+        return None
+    for declared in schema["fields"]:
+        declared["name"] = FIELD_NAMES.get(declared["name"], declared["name"])
+    return json.dumps(schema)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of ``wire_messages``."""
     return records.select(

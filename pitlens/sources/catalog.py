@@ -3,20 +3,39 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitlens.functions.time import ALL_TIME, TimeRange
+from pitlens.operators.feed import render_feed
 from pitlens.operators.relational import union_all
 from pitlens.schemas import EVENT_TABLES, INPUT_TABLES, ddl
+from pitlens.sinks import specs
+from pitlens.sinks.table import Table, TableSpec
 from pitlens.storage import SharedPath
 
+# The result tables that supersede an input table when they lie in the same folder.
+_SUPERSEDED_BY = {
+    "stored_anomalies": specs.PLAYER_ANOMALIES,
+    "stored_teams": specs.DETECTED_TEAMS,
+    "players": specs.PLAYERS,
+    "gaming_tables": specs.GAMING_TABLES,
+}
+
 
 @dataclass(frozen=True)
 class Catalog:
-    """A folder holding ``<table>.parquet``, a file or a folder of files, for each input table."""
+    """A folder holding ``<table>.parquet``, a file or a folder of files, for each input table.
+
+    If the folder is also the jobs' warehouse, the alerts, teams, roster and feed that they stored
+    there are read instead. That is how one job, or the dashboard, sees the results of another.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, table: str) -> DataFrame:
+        if table in _SUPERSEDED_BY and (stored := self._result(_SUPERSEDED_BY[table])):
+            return stored.read().select(*INPUT_TABLES[table])
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self._path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,5 +85,21 @@ class Catalog:
     def teams(self) -> DataFrame:
         return self.read("stored_teams")
 
+    def anomalies_during(self, during: TimeRange) -> DataFrame:
+        """The alerts detected in a range."""
+        if stored := self._result(specs.PLAYER_ANOMALIES):
+            return stored.read(during)
+        return self.anomalies.where(during.contains(F.col("anomaly_detected_at")))
+
+    def feed(self, during: TimeRange = ALL_TIME) -> DataFrame:
+        """The feed rows in a range. Unless the feed is stored, a redelivered event repeats."""
+        if stored := self._result(specs.GAME_EVENTS):
+            return stored.read(during)
+        return render_feed(self.events.where(during.contains_micros(F.col("event_us"))))
+
+    def _result(self, spec: TableSpec) -> Table | None:
+        table = Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return table if table.exists() else None
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

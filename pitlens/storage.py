@@ -35,6 +35,10 @@ class SharedPath:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

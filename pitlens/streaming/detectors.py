@@ -13,6 +13,7 @@ from pitlens.operators.detectors import (
     strongest,
     wonging_findings,
 )
+from pitlens.operators.windows import PANE
 from pitlens.rules import (
     CARD_COUNTING,
     DETECTOR_RULES,
@@ -21,8 +22,8 @@ from pitlens.rules import (
     DetectorRules,
 )
 from pitlens.schemas import MESSAGE_KEY
-from pitlens.sinks.database import DatabaseTable
 from pitlens.sinks.table import Table
+from pitlens.sources.broker import WireSource
 from pitlens.streaming.job import Inputs, StreamJob, once
 
 # Takes one micro-batch of alerts, unique by key, and merges it into wherever they are kept.
@@ -47,7 +48,7 @@ def betting_job(
     def plan(inputs: Inputs) -> DataFrame:
         bets = inputs.table("bet_events").select(*once_per, *_BET_COLUMNS).dropna()
         timed = inputs.watermarked(bets)
-        return betting_findings(once(timed) if once_per else timed, anomaly_types, rules)
+        return betting_findings(once(timed, PANE) if once_per else timed, anomaly_types, rules)
 
     return StreamJob(name, plan, lambda findings: store(strongest(findings)))
 
@@ -76,25 +77,20 @@ DETECTOR_JOBS = {
 }
 
 
-def wire_detector_jobs(store: AlertStore, rules: DetectorRules = DETECTOR_RULES) -> list[StreamJob]:
-    """The three detectors for a broker source: each bet is decoded, and each offset counted, once."""
+def wire_detector_jobs(
+    broker: WireSource, store: AlertStore, rules: DetectorRules = DETECTOR_RULES
+) -> list[StreamJob]:
+    """The three detectors for a broker. Each bet is decoded once and each offset counts once."""
+    once_per = MESSAGE_KEY if broker.repeats_offsets else ()
     return [
-        betting_job("wire_betting", WINDOW_DETECTORS, store, rules, once_per=MESSAGE_KEY),
+        betting_job("wire_betting", WINDOW_DETECTORS, store, rules, once_per),
         replace(wonging_job(store, rules), name="wire_wonging"),
     ]
 
 
-def anomaly_table_jobs(
-    anomalies: Table | DatabaseTable,
-    created_at: datetime | None = None,
-    rules: DetectorRules = DETECTOR_RULES,
-) -> list[StreamJob]:
-    """The three detectors as separate jobs that share the dashboard's anomaly table.
+def anomaly_store(anomalies: Table, created_at: datetime | None = None) -> AlertStore:
+    """Merges alerts into the dashboard's anomaly table.
 
     New rows are stamped ``created_at``, or by default with the time of their write.
     """
-
-    def store(alerts: DataFrame) -> None:
-        anomalies.upsert(as_anomaly_rows(alerts, created_at))
-
-    return [job(store, rules) for job in DETECTOR_JOBS.values()]
+    return lambda alerts: anomalies.upsert(as_anomaly_rows(alerts, created_at))

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pitlens.operators.feed import FEED_FIELDS, HIGH_VOLUME_TYPES, render_feed
 from pitlens.operators.wire import decode_messages, decoded_events, failed_messages
 from pitlens.schemas import MESSAGE_KEY
-from pitlens.sinks.database import DatabaseTable
 from pitlens.sinks.table import Table
 from pitlens.storage import cached
 from pitlens.streaming.job import StreamJob
 
 
-def feed_job(feed: Table | DatabaseTable) -> StreamJob:
+def feed_job(feed: Table) -> StreamJob:
     """From the four event streams to the feed table."""
     return StreamJob(
         "game_feed",
@@ -27,9 +26,7 @@ def feed_job(feed: Table | DatabaseTable) -> StreamJob:
     )
 
 
-def wire_feed_job(
-    registry: Callable[[], DataFrame], feed: Table | DatabaseTable, quarantine: Table
-) -> StreamJob:
+def wire_feed_job(registry: Callable[[], DataFrame], feed: Table, quarantine: Table) -> StreamJob:
     """From undecoded messages to the feed table, with failed ones going to quarantine.
 
     The registry is read again for each micro-batch, so a new schema version needs no restart.

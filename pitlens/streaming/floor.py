@@ -10,7 +10,7 @@ from pitlens.functions.stats import distinct_sketch
 from pitlens.functions.time import TimeRange, interval
 from pitlens.operators.games import house_totals, settle_bets
 from pitlens.operators.relational import named, time_span, union_all
-from pitlens.operators.windows import by_pane, by_window
+from pitlens.operators.windows import PANE, by_pane, by_window
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.streaming.job import Inputs, StreamJob, once
@@ -37,7 +37,8 @@ def house_pnl_job(warehouse: Warehouse) -> StreamJob:
         outcomes = inputs.table("outcome_events").select(
             "event_id", "event_us", "table_id", cents("payout").alias("won")
         )
-        steps = by_pane(once(inputs.watermarked(outcomes)), "table_id").agg(*named(house_totals()))
+        distinct = once(inputs.watermarked(outcomes), per=PANE)
+        steps = by_pane(distinct, "table_id").agg(*named(house_totals()))
         return steps.withColumn("window_end", F.col("pane.end"))
 
     return StreamJob("house_pnl", plan, warehouse.table(HOUSE_PNL).insert_new)
@@ -99,7 +100,7 @@ FLOOR_ACTIVITY = TableSpec(
 def floor_activity_job(warehouse: Warehouse) -> StreamJob:
     """Estimated numbers of players, gaming tables and rounds in each detector window.
 
-    The state is three fixed-size sketches per pane and per window, however large the floor.
+    The state is three fixed-size sketches per window, however large the floor.
     """
     counted = {
         "distinct_players": ["player_id"],
@@ -109,14 +110,10 @@ def floor_activity_job(warehouse: Warehouse) -> StreamJob:
 
     def plan(inputs: Inputs) -> DataFrame:
         bets = inputs.table("bet_events").select("event_us", "player_id", "table_id", "round_id")
-        panes = by_pane(inputs.watermarked(bets)).agg(
-            F.count("*").alias("bets"),
-            *(distinct_sketch(*columns).alias(name) for name, columns in counted.items()),
-        )
-        windows = by_window(panes).agg(
-            F.sum("bets").alias("bets"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
+        estimates = {
+            name: F.hll_sketch_estimate(distinct_sketch(*columns)) for name, columns in counted.items()
+        }
+        windows = by_window(inputs.watermarked(bets)).agg(F.count("*").alias("bets"), *named(estimates))
         return windows.withColumn("window_end", F.col("window.end"))
 
     return StreamJob("floor_activity", plan, warehouse.table(FLOOR_ACTIVITY).insert_new)

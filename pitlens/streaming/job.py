@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitlens.functions.time import interval, micros
 from pitlens.operators.relational import union_all
-from pitlens.rules import ALLOWED_LATENESS
+from pitlens.rules import ALLOWED_LATENESS, MAX_ROUND_DURATION
 from pitlens.schemas import EVENT_TABLES
 from pitlens.storage import SharedPath
 
@@ -33,12 +33,27 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class StreamOptions:
+    """How streaming jobs run.
+
+    Attributes:
+        lateness: how far the watermark trails the newest event.
+        files_per_batch: the most input files in one micro-batch; by default all that are there.
+    """
+
     mode: Mode = Mode.BACKLOG
     lateness: timedelta = ALLOWED_LATENESS
     files_per_batch: int | None = None
     max_restarts: int = 10
     restart_delay: timedelta = timedelta(seconds=15)
 
+    @property
+    def round_horizon(self) -> timedelta | None:
+        """How far a job searches its log for the rest of a round; None means all of it.
+
+        Only live jobs have a limit, which keeps the cost of a micro-batch from growing with time.
+        """
+        return MAX_ROUND_DURATION if self.mode is Mode.LIVE else None
+
 
 BACKLOG = StreamOptions()
 
@@ -90,13 +105,18 @@ class Inputs:
         )
 
 
-def once(watermarked: DataFrame) -> DataFrame:
+def once(watermarked: DataFrame, per: timedelta | None = None) -> DataFrame:
     """Reduce identical rows of a stream to one, which is released when the watermark passes it.
 
-    An aggregate does this rather than ``dropDuplicates`` because it collapses copies before the
-    shuffle, so a storm of redeliveries cannot pile up in one task.
+    With ``per``, rows wait for the end of their step of that length, and late ones are accepted
+    until then. An aggregate does this rather than ``dropDuplicates`` because it collapses copies
+    before the shuffle, so a storm of redeliveries cannot pile up in one task.
     """
-    return watermarked.groupBy(*watermarked.columns).count().drop("count")
+    content = [name for name in watermarked.columns if name != "event_time"]
+    if per is None:
+        return watermarked.groupBy(*content, "event_time").count().drop("count")
+    steps = watermarked.groupBy(*content, F.window("event_time", interval(per))).count()
+    return steps.select(*content, F.window_time("window").alias("event_time"))
 
 
 @dataclass(frozen=True)

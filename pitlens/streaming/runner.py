@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,7 +80,8 @@ class StreamRunner:
         with ThreadPoolExecutor(len(jobs), thread_name_prefix="stream") as pool:
             outcomes = [pool.submit(self._run_job, job) for job in jobs]
             try:
-                wait(outcomes, return_when=FIRST_EXCEPTION)
+                ended, _ = wait(outcomes, return_when=FIRST_EXCEPTION)
+                outcomes.sort(key=lambda outcome: outcome not in ended)
             except KeyboardInterrupt:
                 if self._options.mode is not Mode.LIVE:
                     raise
@@ -116,23 +116,25 @@ class StreamRunner:
 
     def _supervise(self, job: StreamJob, options: StreamOptions) -> StreamingQuery:
         """Run the job to its end, restarting it from its checkpoint after each failure."""
-        restarts = 0
+        query, restarts = self._start(job, options), 0
         while True:
-            query = self._start(job, options)
             try:
-                while not query.awaitTermination(1):
-                    if self._stopping.is_set():
-                        query.stop()
-                        return query
-                return query
-            except StreamingQueryException:
+                return self._await(self._start(job, options) if restarts else query)
+            except Exception:
                 if restarts == options.max_restarts:
                     raise
                 restarts += 1
-                log.exception("%s failed; restart %d of %d", job.name, restarts, options.max_restarts)
+                log.exception("%s failed; restart %d/%d", job.name, restarts, options.max_restarts)
                 if self._stopping.wait(options.restart_delay.total_seconds()):
                     raise
 
+    def _await(self, query: StreamingQuery) -> StreamingQuery:
+        while not query.awaitTermination(1):
+            if self._stopping.is_set():
+                query.stop()
+                break
+        return query
+
     def _start(self, job: StreamJob, options: StreamOptions) -> StreamingQuery:
         def store(batch: DataFrame, _batch_id: int) -> None:
             with scratch_scope():

@@ -1,47 +1,58 @@
 """The long-running service: from broker topics to the tables behind the dashboard."""
 
+import logging
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.operators.detectors import as_anomaly_rows
-from pitlens.operators.relational import union_all
-from pitlens.sinks.database import Database
-from pitlens.sinks.warehouse import GAME_EVENTS, PLAYER_ANOMALIES, QUARANTINE, Warehouse
+from pitlens.functions.time import TimeRange
+from pitlens.operators.feed import feed_bets
+from pitlens.operators.relational import time_span, union_all
+from pitlens.rules import TEAM_RULES
+from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES, QUARANTINE
+from pitlens.sinks.table import Table
+from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.broker import WireSource
-from pitlens.streaming.detectors import wire_detector_jobs
+from pitlens.sources.catalog import Catalog
+from pitlens.streaming.detectors import anomaly_store, wire_detector_jobs
 from pitlens.streaming.feed import wire_feed_job
-from pitlens.streaming.job import StreamOptions
+from pitlens.streaming.job import Mode, StreamJob, StreamOptions
 from pitlens.streaming.runner import StreamRunner
+from pitlens.streaming.teams import upsert_teams
+
+log = logging.getLogger(__name__)
 
 
 class Surveillance:
-    """The detectors and the feed on one broker.
+    """The detectors, the feed and the periodic team job on one broker.
 
-    Alerts and feed rows go to the database if there is one, and to the warehouse otherwise.
-    Checkpoints and quarantined messages always stay in the warehouse.
+    Live, the team job runs at the start and every half hour by the clock. In a run that ends by
+    itself, it runs once at the end, as of the newest event.
     """
 
     def __init__(
-        self,
-        broker: WireSource,
-        warehouse: Warehouse,
-        options: StreamOptions,
-        database: Database | None = None,
+        self, broker: WireSource, roster: Catalog, warehouse: Warehouse, options: StreamOptions
     ):
         self._broker = broker
+        self._roster = roster
+        self._is_live = options.mode is Mode.LIVE
+        self._round_horizon = options.round_horizon
         self._runner = StreamRunner(broker, warehouse, options)
-        self._anomalies = (database or warehouse).table(PLAYER_ANOMALIES)
-        self._feed = (database or warehouse).table(GAME_EVENTS)
+        self._anomalies = warehouse.table(PLAYER_ANOMALIES)
+        self._feed = warehouse.table(GAME_EVENTS)
+        self._teams = warehouse.table(DETECTED_TEAMS)
         self._quarantine = warehouse.table(QUARANTINE)
 
     def run(self) -> None:
-        jobs = [
-            *wire_detector_jobs(lambda alerts: self._anomalies.upsert(as_anomaly_rows(alerts))),
-            wire_feed_job(self._broker.registry, self._feed, self._quarantine),
-        ]
+        jobs = wire_detector_jobs(self._broker, anomaly_store(self._anomalies))
+        jobs.append(wire_feed_job(self._broker.registry, self._feed, self._quarantine))
+        if self._is_live:
+            jobs.append(self._periodic_team_job())
         self._runner.run(*(replace(job, name=f"service_{job.name}") for job in jobs))
+        if not self._is_live and (span := time_span(self._feed.read(), "event_time")):
+            self._detect_teams(span.end)
 
     def stop(self) -> None:
         """Store what has arrived and make ``run`` return."""
@@ -49,14 +60,36 @@ class Surveillance:
 
     def inventory(self) -> DataFrame:
         """Per table and kind of row: how many are stored, and their earliest and latest time."""
-        tables = {"anomaly_type": self._anomalies, "event_type": self._feed, "reason": self._quarantine}
+
+        def rows_of(table: Table, kind: str, time: str) -> DataFrame:
+            name = f"'{table.spec.name}' AS table_name"
+            return table.read().selectExpr(name, f"{kind} AS kind", f"{time} AS at")
+
         rows = union_all(
-            *(
-                table.read().select(F.lit(table.spec.name), kind, table.spec.dated_by)
-                .toDF("table_name", "kind", "at")
-                for kind, table in tables.items()
-            )
+            rows_of(self._anomalies, "anomaly_type", "anomaly_detected_at"),
+            rows_of(self._feed, "event_type", "event_time"),
+            rows_of(self._teams, "'TEAM'", "detected_at"),
+            rows_of(self._quarantine, "reason", "arrived_at"),
         )
         return rows.groupBy("table_name", "kind").agg(
-            F.count("*").alias("stored_rows"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+            F.count("*").alias("stored_rows"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
         )
+
+    def _periodic_team_job(self) -> StreamJob:
+        """A stream of clock ticks, so that Spark's trigger does the scheduling."""
+        ticks = self._roster.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+
+        def on_tick(_: DataFrame) -> None:
+            try:
+                self._detect_teams(datetime.now(UTC))
+            except Exception:
+                log.exception("the team job failed; its table is unchanged until the next run")
+
+        return StreamJob("teams", lambda _: ticks.load(), on_tick, flush_every=TEAM_RULES.run_interval)
+
+    def _detect_teams(self, as_of: datetime) -> None:
+        recent = TimeRange(start=as_of - TEAM_RULES.lookback)
+        bets = feed_bets(self._feed.read(recent.widened(self._round_horizon)))
+        upsert_teams(self._teams, self._anomalies.read(recent), bets, self._roster.players, as_of)

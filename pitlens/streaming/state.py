@@ -1,12 +1,13 @@
 """Streaming jobs that keep a current picture: of the players, the shoes and the alerts."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange, event_time
+from pitlens.functions.time import ALL_TIME, TimeRange, event_time
 from pitlens.operators.alerts import entry_warnings
+from pitlens.operators.coplay import whole_rounds
 from pitlens.operators.dashboard import (
     PANEL_COLUMNS,
     detected_during,
@@ -17,11 +18,10 @@ from pitlens.operators.feed import feed_events
 from pitlens.operators.relational import latest_event, time_span, union_all
 from pitlens.operators.shoe import current_shoes, dealt_cards
 from pitlens.operators.skew import lookup
-from pitlens.rules import MAX_ROUND_DURATION
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.catalog import Catalog
-from pitlens.storage import materialize
+from pitlens.storage import cached, materialize
 from pitlens.streaming.job import Inputs, StreamJob
 
 PLAYER_STATE = TableSpec(
@@ -92,7 +92,9 @@ SHOE_STATE = TableSpec(
 )
 
 
-def shoe_count_job(warehouse: Warehouse, catalog: Catalog) -> StreamJob:
+def shoe_count_job(
+    warehouse: Warehouse, catalog: Catalog, round_horizon: timedelta | None = None
+) -> StreamJob:
     """Each gaming table's current count, the same however its cards arrive.
 
     A late card can land anywhere in the sequence, so a counter that only adds up would drift.
@@ -100,27 +102,31 @@ def shoe_count_job(warehouse: Warehouse, catalog: Catalog) -> StreamJob:
     """
     log, state = warehouse.table(_CARD_LOG), warehouse.table(SHOE_STATE)
 
-    def recount(tables: DataFrame, since: datetime | None) -> DataFrame:
-        cards = lookup(log.read(TimeRange(since)), tables.select("table_id"), "table_id", "left_semi")
+    def cards_at(tables: DataFrame, during: TimeRange) -> DataFrame:
+        return lookup(log.read(during), tables.select("table_id"), "table_id", "left_semi")
+
+    def count(cards: DataFrame) -> DataFrame:
         return current_shoes(cards.drop("event_time"), catalog.gaming_tables)
 
     def store(cards: DataFrame) -> None:
         arrived = log.append(cards.withColumn("event_time", event_time()))
         if not state.exists():
-            state.upsert(current_shoes(log.read().drop("event_time"), catalog.gaming_tables))
+            state.upsert(count(log.read()))
             return
-        before = state.read().select("table_id", "counted_from", F.col("restarted").alias("had_restart"))
         touched = arrived.groupBy("table_id").agg(F.min("event_time").alias("arrived_from"))
-        touched = materialize(touched.join(before, "table_id", "left"))
+        touched = materialize(touched.join(state.read(), "table_id", "left"))
         if not (span := time_span(touched, F.least("arrived_from", "counted_from"))):
             return
-        shoes = materialize(recount(touched, span.start - MAX_ROUND_DURATION))
+        recent = TimeRange(start=span.start)
+        history = log.read(recent.widened(round_horizon))
+        shoes = materialize(count(whole_rounds(cards_at(touched, recent), history)))
 
         # A late card can show that the last restart was none. Those tables need their full history.
-        has_restart = F.col("restarted") & (F.col("counted_from") >= F.lit(span.start))
-        undone = touched.where("had_restart").join(shoes.where(has_restart), "table_id", "left_anti")
+        confirmed = shoes.where(F.col("restarted") & recent.contains(F.col("counted_from")))
+        undone = touched.where("restarted").join(confirmed, "table_id", "left_anti")
         if not undone.isEmpty():
-            shoes = union_all(shoes.join(undone, "table_id", "left_anti"), recount(undone, None))
+            recounted = count(cards_at(undone, ALL_TIME))
+            shoes = union_all(shoes.join(undone, "table_id", "left_anti"), recounted)
         state.upsert(shoes)
 
     return StreamJob("shoe_count", lambda inputs: dealt_cards(inputs.table("play_events")), store)
@@ -155,9 +161,10 @@ def entry_warning_job(
         return seats.select("event_id", "event_us", "player_id", "table_id", "true_count")
 
     def store(seats: DataFrame) -> None:
-        if span := time_span(seats, event_time()):
-            alerts = detected_during(catalog.anomalies, TimeRange(span.start - lookback, span.end))
-            warnings.insert_new(entry_warnings(seats, alerts, catalog.players, lookback))
+        with cached(seats):
+            if span := time_span(seats, event_time()):
+                alerts = catalog.anomalies_during(TimeRange(span.start - lookback, span.end))
+                warnings.insert_new(entry_warnings(seats, alerts, catalog.players, lookback))
 
     return StreamJob("entry_warnings", plan, store)
 

@@ -1,30 +1,51 @@
-"""Streaming jobs about players who play together."""
+"""Keeping the tables about players who play together current."""
 
+import logging
 import threading
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens import schemas
 from pitlens.functions.time import MINUTE, TimeRange, event_time
-from pitlens.operators.coplay import PAIR, ROUND, meetings, presence, with_both_players
+from pitlens.operators.coplay import (
+    PAIR,
+    ROUND,
+    meetings,
+    presence,
+    whole_rounds,
+    with_both_players,
+)
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.network import opening_bets, pair_correlations
 from pitlens.operators.relational import time_span
 from pitlens.operators.skew import lookup
-from pitlens.operators.teams import count_links, star_teams
+from pitlens.operators.teams import count_links, detect_teams, star_teams
 from pitlens.operators.windows import PANE, WINDOW
-from pitlens.rules import MAX_ROUND_DURATION, TEAM_RULES, TeamRules
-from pitlens.sinks.table import TableSpec
+from pitlens.rules import TEAM_RULES, TeamRules
+from pitlens.sinks.table import Table, TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.storage import materialize
 from pitlens.streaming.detectors import card_counting_job, wonging_job
 from pitlens.streaming.job import Inputs, StreamJob
 
+log = logging.getLogger(__name__)
+
 _SEAT = dict.fromkeys([*ROUND, "player_id"], "string")
 _PAIR = dict.fromkeys(PAIR, "string")
 
+
+def upsert_teams(
+    teams: Table, alerts: DataFrame, bets: DataFrame, players: DataFrame, as_of: datetime
+) -> int:
+    """One run of the periodic team job. Logs and returns the number of teams upserted."""
+    upserted = teams.upsert(detect_teams(alerts, bets, players, as_of)).count()
+    log.info("upserted %d teams as of %s", upserted, as_of)
+    return upserted
+
+
 _FLAGS = TableSpec(
     "team_flags",
     {"player_id": "string", "flagged_at": "timestamp"},
@@ -85,8 +106,8 @@ class TeamTracker:
             flags = materialize(self._flags.read())
             flagged = lookup(self._presence.read(), flags.select("player_id"), "player_id", "left_semi")
             concerned = changes.select("player_id").distinct()
-            their_rounds = lookup(flagged, concerned, "player_id", "left_semi").select(ROUND)
-            present = materialize(flagged.distinct().join(their_rounds, ROUND, "left_semi"))
+            their_seats = lookup(flagged, concerned, "player_id", "left_semi")
+            present = materialize(whole_rounds(their_seats, flagged).distinct())
             met = meetings(present, self._rules.min_shared_rounds)
             founders = self._links.upsert(count_links(met, self._rules)).select("player_id_1")
 
@@ -114,7 +135,7 @@ PLAYER_CORRELATIONS = TableSpec(
 )
 
 
-def pair_correlation_job(warehouse: Warehouse) -> StreamJob:
+def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None = None) -> StreamJob:
     """Keeps ``PLAYER_CORRELATIONS`` current, once per window slide.
 
     Bets are logged, and the windows that a micro-batch can affect are worked out again from the
@@ -122,20 +143,23 @@ def pair_correlation_job(warehouse: Warehouse) -> StreamJob:
     of which a stream-stream self-join would do.
     """
     log, correlations = warehouse.table(_OPENING_BET_LOG), warehouse.table(PLAYER_CORRELATIONS)
-    reach = WINDOW + MAX_ROUND_DURATION
 
     def plan(inputs: Inputs) -> DataFrame:
         bets = counted_bets(inputs.table("bet_events"))
         return bets.select(*_SEAT, "event_id", "event_us", "bet_amount")
 
+    def completed(bets: DataFrame, span: TimeRange) -> DataFrame:
+        return whole_rounds(bets, log.read(span.widened(round_horizon)))
+
     def store(bets: DataFrame) -> None:
         is_first = not log.exists()
         arrived = log.append(opening_bets(bets).withColumn("event_time", event_time()))
         if is_first:
             correlations.upsert(pair_correlations(arrived))
         elif span := time_span(arrived, "event_time"):
-            affected = TimeRange(span.start, span.end + reach)
-            openers = materialize(opening_bets(log.read(TimeRange(span.start - reach, affected.end))))
+            touched = time_span(completed(arrived, span), "event_time")
+            affected, inside = TimeRange(touched.start, touched.end + WINDOW), touched.widened(WINDOW)
+            openers = materialize(opening_bets(completed(log.read(inside), inside)))
             current = pair_correlations(openers).where(affected.contains(F.col("window_end")))
             # A stored window that no longer has enough rounds gets nulls, which withdraws it.
             key = list(PLAYER_CORRELATIONS.key)

@@ -51,7 +51,7 @@ def catalog_of(spark, tmp_path):
 
 
 @pytest.fixture
-def output_dir(tmp_path):
+def output(tmp_path):
     return str(tmp_path / "warehouse")
 
 

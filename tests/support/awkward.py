@@ -131,7 +131,7 @@ def _play(dice: _Dice, seconds: float) -> dict:
 def _crowded_rounds(dice: _Dice) -> list[dict]:
     sizes = [40] * 11 + [36, 44, 5, 5, 5]
     return [
-        bet(name, 100 + number, dice.choice(AMOUNTS), table_id="crowded")
+        bet(name, 100 + number, dice.choice(AMOUNTS), table_id="crowded", event_id=f"{name}/{number}")
         for number, size in enumerate(sizes)
         for name in dice.sample(CROWD, size)
     ]

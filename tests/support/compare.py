@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pitlens.schemas import INPUT_TABLES
 
 
-def _records(table: pa.Table) -> list[dict]:
+def arrow_records(table: pa.Table) -> list[dict]:
+    """An Arrow table as dicts, with timestamps as epoch microseconds."""
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return pa.table(columns, names=table.column_names).to_pylist()
 
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dicts, with timestamps as epoch microseconds."""
-    return _records(rows.toArrow())
+    return arrow_records(rows.toArrow())
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -33,7 +34,7 @@ def query(data_dir: str, sql: str) -> list[dict]:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
-        return _records(connection.sql(sql).to_arrow_table())
+        return arrow_records(connection.sql(sql).to_arrow_table())
 
 
 def _sort_key(row: tuple) -> list:

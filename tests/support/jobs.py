@@ -1,9 +1,33 @@
-"""Running jobs in tests."""
+"""Running jobs in tests, and the SQL that states each one's result."""
 
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlens.plans import (
+    broker,
+    broker_sql,
+    cards,
+    cards_sql,
+    casework,
+    casework_sql,
+    dashboard,
+    dashboard_sql,
+    detection,
+    detection_sql,
+    feed,
+    feed_sql,
+    games,
+    games_sql,
+    monitoring,
+    monitoring_sql,
+    players,
+    players_sql,
+    roster,
+    roster_sql,
+    teams,
+    teams_sql,
+)
 from pitlens.streaming.job import Mode, StreamOptions
 
 # Without restarts, a broken job fails its test at once.
@@ -11,8 +35,92 @@ BACKLOG = StreamOptions(max_restarts=0)
 CATCH_UP = StreamOptions(Mode.CATCH_UP, max_restarts=0)
 LIVE = StreamOptions(Mode.LIVE, max_restarts=0)
 
+STATEMENTS = {
+    detection.card_counting_stream: detection_sql.CARD_COUNTING_ALERTS,
+    detection.bet_spread_stream: detection_sql.BET_SPREAD_ALERTS,
+    detection.wonging_stream: detection_sql.WONGING_ALERTS,
+    detection.detector_suite_upsert: detection_sql.MERGED_ANOMALIES,
+    detection.bet_window_stats: detection_sql.BET_WINDOW_STATS,
+    detection.anomaly_backfill: detection_sql.BACKFILLED_FINDINGS,
+    feed.game_feed_stream: feed_sql.GAME_FEED,
+    feed.card_action_feed: feed_sql.HAND_HISTORY,
+    feed.feed_overlap_backfill: feed_sql.OVERLAPPING_LOAD_COUNTS,
+    broker.wire_start_at_latest: broker_sql.CONSUMER_POSITIONS,
+    dashboard.total_anomalies: dashboard_sql.TOTAL_ANOMALIES,
+    dashboard.unique_flagged_players: dashboard_sql.UNIQUE_FLAGGED_PLAYERS,
+    dashboard.high_confidence_alerts: dashboard_sql.HIGH_CONFIDENCE_ALERTS,
+    dashboard.avg_confidence: dashboard_sql.AVG_CONFIDENCE,
+    dashboard.anomalies_by_type: dashboard_sql.ANOMALIES_BY_TYPE,
+    dashboard.dashboard_figures_stream: dashboard_sql.HEADLINE_FIGURES,
+    dashboard.detection_accuracy: dashboard_sql.DETECTION_ACCURACY,
+    dashboard.live_game_feed: dashboard_sql.TABLE_FEED,
+    dashboard.active_tables: dashboard_sql.ACTIVE_TABLES,
+    dashboard.detected_teams_view: dashboard_sql.TEAMS_PANEL,
+    dashboard.priority_blacklist: dashboard_sql.PRIORITY_BLACKLIST,
+    dashboard.watchlist_from_events: dashboard_sql.WATCHLIST,
+    teams.team_detection_upsert: teams_sql.TEAMS_FROM_STORED_ALERTS,
+    teams.teams_end_to_end: teams_sql.TEAMS_FROM_MERGED_ALERTS,
+    teams.team_detection_schedule: teams_sql.TEAM_HISTORY,
+    teams.team_detection_stream: teams_sql.LIVE_TEAMS,
+    teams.pair_correlation_stream: teams_sql.PAIR_CORRELATIONS,
+    teams.team_components: teams_sql.WHOLE_TEAMS,
+    teams.hops_to_flagged: teams_sql.HOPS_TO_FLAGGED,
+    teams.suspicion_rank: teams_sql.SUSPICION_RANK,
+    teams.coplay_pairs: teams_sql.COPLAY_PAIRS,
+    teams.spotter_call_ins: teams_sql.SPOTTER_CALL_INS,
+    teams.suspected_team_profit: teams_sql.TEAM_PROFIT,
+    roster.roster_load_players: roster_sql.LOADED_PLAYERS,
+    roster.roster_load_tables: roster_sql.LOADED_GAMING_TABLES,
+    roster.roster_rejects: roster_sql.REFUSED_LINES,
+    roster.roster_export: roster_sql.EXPORTED_LINES,
+    roster.player_profiles_load: roster_sql.PLAYER_PROFILES,
+    cards.shoe_epochs: cards_sql.SHOE_EPOCHS,
+    cards.hi_lo_counts: cards_sql.HI_LO_COUNTS,
+    cards.true_count_audit: cards_sql.TRUE_COUNT_AUDIT,
+    cards.live_shoe_count_stream: cards_sql.CURRENT_SHOES,
+    cards.hand_totals: cards_sql.HAND_TOTALS,
+    cards.settlement_audit: cards_sql.SETTLEMENT_AUDIT,
+    games.game_summary: games_sql.GAME_SUMMARY,
+    games.round_history: games_sql.ROUND_HISTORY,
+    games.player_session_stats: games_sql.SESSION_STATS,
+    games.session_limit_flags: games_sql.SESSION_LIMIT_FLAGS,
+    games.bankroll_reconciliation: games_sql.BANKROLL_GAPS,
+    games.house_pnl: games_sql.HOUSE_PNL,
+    games.house_pnl_stream: games_sql.HOUSE_PNL_STEPS,
+    games.bet_settlement_stream: games_sql.SETTLEMENTS,
+    players.bet_z_scores: players_sql.BET_Z_SCORES,
+    players.bet_change_rate: players_sql.BET_CHANGE_RATE,
+    players.bet_ramp_adherence: players_sql.RAMP_ADHERENCE,
+    players.bet_ramp_fit: players_sql.RAMP_FIT,
+    players.edge_by_true_count: players_sql.EDGE_BY_TRUE_COUNT,
+    players.seat_stints: players_sql.SEAT_STINTS,
+    players.wonging_consistency: players_sql.WONGING_CONSISTENCY,
+    players.action_deviation: players_sql.ACTION_DEVIATION,
+    players.player_state_stream: players_sql.PLAYER_STATE,
+    players.betting_sessions_stream: players_sql.BETTING_SESSIONS,
+    casework.alert_episodes: casework_sql.ALERT_EPISODES,
+    casework.time_to_first_alert: casework_sql.TIME_TO_FIRST_ALERT,
+    casework.flagged_player_entry_stream: casework_sql.ENTRY_WARNINGS,
+    casework.detector_recall: casework_sql.DETECTOR_RECALL,
+    casework.counting_threshold_sweep: casework_sql.COUNTING_THRESHOLD_SWEEP,
+    casework.team_recovery: casework_sql.TEAM_RECOVERY,
+    monitoring.topic_throughput: monitoring_sql.TOPIC_THROUGHPUT,
+    monitoring.late_bet_audit: monitoring_sql.LATE_BETS,
+    monitoring.bet_spread_late_drop: monitoring_sql.SPREAD_WITH_LATE_DROPS,
+}
+
+
+def is_stream(job) -> bool:
+    return "options" in inspect.signature(job).parameters
+
 
 def run(job, spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
-    if "options" in inspect.signature(job).parameters:
+    if is_stream(job):
         arguments.setdefault("options", BACKLOG)
     return job(spark, data_dir, **arguments)
+
+
+def selected_jobs(request, **parameters) -> list:
+    """The ``job`` of each test that is to run in the requesting module with these parameters."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    return [case["job"] for case in cases if parameters.items() <= case.items()]
