@@ -110,9 +110,11 @@ def _add_flags(command: argparse.ArgumentParser, parameters: set[str]) -> None:
         add("--first-start", **time, default=now, help="when the consumer first connects")
     if "during" in parameters:
         add("--from", dest="start", **time, help="by default a day before --to")
-        add("--to", dest="end", **time, default=now, help="by default now")
+        add("--to", dest="end", **time, help="by default now, or open for a live job")
     if "table_id" in parameters:
         add("--table-id", required=True, help="the gaming table")
+    if "load_file" in parameters:
+        add("--load-file", help="a tab-separated file to load instead of the roster_lines table")
     if "broker" in parameters:
         add("--kafka", nargs=2, metavar=("SERVERS", "REGISTRY_URL"), help="a live broker")
         add("--kafka-option", **settings, help="an option of Spark's Kafka connector")
@@ -120,17 +122,21 @@ def _add_flags(command: argparse.ArgumentParser, parameters: set[str]) -> None:
 
 
 def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, object]:
-    plain = ("as_of", "first_start", "table_id")
+    plain = ("as_of", "first_start", "table_id", "load_file")
     arguments = {name: getattr(flags, name) for name in plain if name in flags}
     if "output" in flags:
-        login = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
+        login = {
+            key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ
+        }
         database = Database(spark, flags.jdbc_url, login) if flags.jdbc_url else None
         arguments["output"] = replace(Warehouse.at(spark, flags.output), database=database)
     if "mode" in flags:
         lateness = timedelta(seconds=flags.lateness)
         arguments["options"] = StreamOptions(Mode(flags.mode), lateness, flags.files_per_batch)
     if "end" in flags:
-        arguments["during"] = TimeRange(flags.start or flags.end - DAY, flags.end)
+        end = flags.end or datetime.now(UTC)
+        is_live = getattr(flags, "mode", None) == Mode.LIVE.value
+        arguments["during"] = TimeRange(flags.start or end - DAY, flags.end if is_live else end)
     if getattr(flags, "kafka", None):
         topics, options = dict(flags.topic), dict(flags.kafka_option)
         arguments["broker"] = KafkaBroker(spark, *flags.kafka, topics, options)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ROUNDING_NOISE = 1e-12
+
 
 def distinct_sketch(*columns: Column | str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of the columns' distinct values.
@@ -22,6 +24,14 @@ def distinct_sketch(*columns: Column | str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), 14)
 
 
+def exceeds(statistic: Column, threshold: Column | float) -> Column:
+    """Whether a computed statistic is above a threshold by more than rounding noise.
+
+    Round stakes do hit thresholds exactly, and the order of summation must not decide those cases.
+    """
+    return statistic > threshold + ROUNDING_NOISE
+
+
 def varies(name: str) -> Column:
     """Aggregate: whether the group holds two different values."""
     return F.min(name) < F.max(name)

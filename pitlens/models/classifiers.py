@@ -3,7 +3,6 @@
 Part of the labelled rows is held out: their labels reach the quality report and never the model.
 """
 
-import json
 import logging
 from collections.abc import Sequence
 
@@ -31,7 +30,9 @@ def score_counters(behaviour: DataFrame, players: DataFrame, model_folder: str)
     """Each registered player in ``behaviour`` with a ``score`` from 0 to 1 for not being casual."""
     label = (F.col("player_role") != CASUAL_ROLE).alias("is_counter")
     labels = players.select("player_id", _held_out("player_id"), label)
-    return _score_yes_no(behaviour.join(labels, "player_id"), ["player_id"], "is_counter", model_folder)
+    return _score_yes_no(
+        behaviour.join(labels, "player_id"), ["player_id"], "is_counter", model_folder
+    )
 
 
 def score_teammates(behaviour: DataFrame, players: DataFrame, model_folder: str) -> DataFrame:
@@ -55,7 +56,9 @@ def predict_roles(behaviour: DataFrame, players: DataFrame, model_folder: str) -
     return predicted
 
 
-def _score_yes_no(examples: DataFrame, key: Sequence[str], label: str, model_folder: str) -> DataFrame:
+def _score_yes_no(
+    examples: DataFrame, key: Sequence[str], label: str, model_folder: str
+) -> DataFrame:
     scored, classes = _fit_and_apply(examples, key, label, model_folder)
     if True in classes:
         score = F.get("beliefs", classes.index(True))
@@ -80,13 +83,14 @@ def _fit_and_apply(
     training = examples.where(~F.col("held_out"))
     classes = _classes(training, label)
     description = {"features": features, "classes": classes}
-    SharedPath(examples.sparkSession, model_folder).publish_text("inputs.json", json.dumps(description))
+    SharedPath(examples.sparkSession, model_folder).publish_json("inputs.json", description)
     if len(classes) < 2:
         return examples.withColumn("beliefs", F.array(F.lit(1.0))), classes
 
     class_index = F.array_position(F.lit(classes), F.col(label)) - 1
     learner = LogisticRegression(regParam=0.01, maxIter=40, tol=1e-4)
-    learner.fit(training.select("features", class_index.alias("label"))).save(f"{model_folder}/model")
+    model = learner.fit(training.select("features", class_index.alias("label")))
+    model.save(f"{model_folder}/model")
     scored = LogisticRegressionModel.load(f"{model_folder}/model").transform(examples)
     return scored.withColumn("beliefs", vector_to_array(F.col("probability"))), classes
 
@@ -103,11 +107,13 @@ def _report(
 ) -> None:
     """Log the quality on the held-out rows and save it beside the model as ``quality.json``."""
     held_out = scored.where("held_out")
-    positives = F.count_if(ranked_label or F.lit(False))
-    rows, accuracy, positives = held_out.agg(F.count("*"), F.avg(is_right.cast("int")), positives).first()
+    rows, accuracy, positives = held_out.agg(
+        F.count("*"), F.avg(is_right.cast("int")), F.count_if(ranked_label or F.lit(False))
+    ).first()
     quality = {"held_out_rows": rows, "accuracy": accuracy}
     if 0 < positives < rows:
         ranked = held_out.select("score", F.col(ranked_label).cast("double").alias("label"))
-        quality["roc_auc"] = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(ranked)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        quality["roc_auc"] = evaluator.evaluate(ranked)
     log.info("%s: %s", model_folder, quality)
-    SharedPath(scored.sparkSession, model_folder).publish_text("quality.json", json.dumps(quality))
+    SharedPath(scored.sparkSession, model_folder).publish_json("quality.json", quality)

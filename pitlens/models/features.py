@@ -59,7 +59,7 @@ def player_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
         .agg(
             F.sum("bets").alias("bets"),
             F.log(F.count("*")).alias("log_tables"),
-            *((F.sum(F.col(name) * F.col("bets")) / F.sum("bets")).alias(name) for name in per_table),
+            *(F.expr(f"sum({name} * bets) / sum(bets) AS {name}") for name in per_table),
         )
     )
     seating = each_event_once(seats, "player_id", "true_count").groupBy("player_id").agg(
@@ -99,7 +99,7 @@ def with_playing_habits(behaviour: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def pair_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
-    """Per frequent pair, features of how the two move together and of what kind of players they are.
+    """Per frequent pair, features of how the two move together and of how each one plays.
 
     Each is symmetric in the two players, so the order of their ids tells the model nothing.
     """
@@ -130,7 +130,9 @@ def window_behaviour(
 ) -> DataFrame:
     """Per player, gaming table and ``window_end``: the ``hand_count`` and features of the play."""
     place = [*SITTING, "event_us"]
-    stats = bet_window_stats(each_event_once(bets, *place, "bet_amount", "true_count", "is_shuffle"))
+    stats = bet_window_stats(
+        each_event_once(bets, *place, "bet_amount", "true_count", "is_shuffle")
+    )
     favourable_seats = seats.where(F.col("true_count") >= DETECTOR_RULES.favourable_count)
     others = union_all(
         each_event_once(outcomes, *place, "payout"),

@@ -1,6 +1,5 @@
 """Models that need no labels: betting styles, and play that fits no usual pattern."""
 
-import json
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -28,12 +27,14 @@ def cluster(rows: DataFrame, features: Sequence[str], k: int, model_folder: str)
     if not size:
         return rows.withColumn("cluster_id", F.lit(0))
 
-    standardised = ((F.col(name) - mean) / scale for name, mean, scale in zip(features, means, scales))
+    standardised = (
+        (F.col(name) - mean) / scale for name, mean, scale in zip(features, means, scales)
+    )
     points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=k, seed=21, maxIter=50, tol=1e-2, predictionCol="cluster_id").fit(points)
     centres = [(centre * scales + means).tolist() for centre in model.clusterCenters()]
     saved = {"features": list(features), "means": means, "scales": scales, "centres": centres}
-    SharedPath(rows.sparkSession, model_folder).publish_text("centres.json", json.dumps(saved))
+    SharedPath(rows.sparkSession, model_folder).publish_json("centres.json", saved)
     return model.transform(points).drop("features")
 
 
@@ -59,10 +60,12 @@ def score_outliers(
         "covariance": covariance.tolist(),
         "threshold": threshold,
     }
-    SharedPath(rows.sparkSession, model_folder).publish_text("usual.json", json.dumps(saved))
+    SharedPath(rows.sparkSession, model_folder).publish_json("usual.json", saved)
     deviations = (
         F.struct((F.abs(F.col(name) - mean) / scale).alias("z"), F.lit(name).alias("feature"))
-        for name, mean, scale in zip(features, means.tolist(), np.sqrt(np.diag(covariance)).tolist())
+        for name, mean, scale in zip(
+            features, means.tolist(), np.sqrt(np.diag(covariance)).tolist()
+        )
     )
     return rows.withColumn("outlier_score", score).withColumns(
         {
@@ -76,7 +79,8 @@ def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.n
     """The features' means and covariance matrix, which a small ridge keeps invertible."""
     pairs = combinations_with_replacement(features, 2)
     found = rows.agg(
-        F.array(*(F.avg(name) for name in features)), F.array(*(F.covar_pop(*pair) for pair in pairs))
+        F.array(*(F.avg(name) for name in features)),
+        F.array(*(F.covar_pop(*pair) for pair in pairs)),
     ).first()
     means, upper = (np.nan_to_num(np.array(values, float)) for values in found)
     covariance = np.zeros((len(features), len(features)))

@@ -49,7 +49,7 @@ def alert_episodes(alerts: DataFrame, max_gap: timedelta = WINDOW) -> DataFrame:
 def time_to_first_alert(
     alerts: DataFrame, bets: DataFrame, seats: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
-    """Per flagged player: when they were first seen and caught, and what they won on either side."""
+    """Per flagged player: when they were seen and caught, and what they won before and after."""
     first = F.min(F.struct("anomaly_detected_at", "anomaly_type"))
     first_alerts = alerts.groupBy("player_id").agg(
         first["anomaly_detected_at"].alias("first_alert_at"),
@@ -59,7 +59,9 @@ def time_to_first_alert(
     events = union_all(
         each_event_once(bets, *place, F.lit("bet").alias("kind")),
         each_event_once(seats, *place, F.lit("seat").alias("kind")),
-        each_event_once(outcomes, *place, F.lit("outcome").alias("kind"), cents("payout").alias("won")),
+        each_event_once(
+            outcomes, *place, F.lit("outcome").alias("kind"), cents("payout").alias("won")
+        ),
     ).drop("event_id")
     kind, is_before = F.col("kind"), F.col("event_us") < F.unix_micros("first_alert_at")
     first_seen_us = F.min(F.when(kind != "outcome", F.col("event_us")))
@@ -92,7 +94,9 @@ def entry_warnings(
     detected_us = F.unix_micros("anomaly_detected_at").alias("event_us")
     history = alerts.select("player_id", "anomaly_type", detected_us, "anomaly_confidence")
     history = lookup(history, seats.select("player_id").distinct(), "player_id", "left_semi")
-    rows = trailing_stats(union_all(entries, history), ["player_id"], "anomaly_confidence", lookback)
+    rows = trailing_stats(
+        union_all(entries, history), ["player_id"], "anomaly_confidence", lookback
+    )
     warned = rows.where(F.col("event_id").isNotNull() & (F.col("past_count") > 0))
     names = players.select("player_id", "player_name")
     return lookup(warned, names, "player_id", like=seats).select(
@@ -117,7 +121,7 @@ def hourly_player_sketches(alerts: DataFrame) -> DataFrame:
 
 
 def trailing_day_players(sketches: DataFrame) -> DataFrame:
-    """For each sketched hour, the estimated number of flagged players in it and in the day up to it."""
+    """Per sketched hour, the estimated flagged players in it and in the day up to its end."""
     hours_later = F.col("hours_later")
     later_end = F.timestamp_micros(F.unix_micros("hour_end") + hours_later * micros(HOUR))
     own_estimate = F.when(hours_later == 0, F.hll_sketch_estimate("players"))

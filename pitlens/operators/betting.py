@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import cents, ratio, total
-from pitlens.functions.stats import correlation, varies
+from pitlens.functions.stats import correlation, exceeds, varies
 from pitlens.operators.coplay import ROUND
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.games import round_winnings
@@ -39,12 +39,12 @@ def bet_z_scores(bets: DataFrame, min_history: int = 20, threshold: float = 3.0)
             F.col("past_stddev").alias("history_stddev"),
             z_score.alias("z_score"),
         )
-        .where(F.col("z_score") > threshold)
+        .where(exceeds(F.col("z_score"), threshold))
     )
 
 
 def bet_change_rate(bets: DataFrame, min_hands: int = 5) -> DataFrame:
-    """Per player, gaming table and window: how often the stake changes, and how often with the count.
+    """Per player, table and window: how often the stake changes, and how often with the count.
 
     Each bet is compared with its predecessor once. That step then counts in the windows which hold
     both bets, so the bets are not sorted again for every window.
@@ -84,7 +84,9 @@ def ramp_adherence(
 ) -> DataFrame:
     """Per player with a ramp, how their bets compare with the stake that it calls for."""
     funds = (F.col("bankroll_after") + F.col("bet_amount")).alias("funds")
-    stakes = each_event_once(bets, *SITTING, "bet_amount", F.rint("true_count").alias("count"), funds)
+    stakes = each_event_once(
+        bets, *SITTING, "bet_amount", F.rint("true_count").alias("count"), funds
+    )
     ramps = profiles.select("player_id", "ramp_counts", "ramp_units")
     placed = lookup(
         with_table_settings(stakes, gaming_tables, "table_min", "table_max", like=bets),
@@ -108,7 +110,9 @@ def ramp_adherence(
     )
 
 
-def ramp_fit(bets: DataFrame, gaming_tables: DataFrame, min_bets: int = MIN_PROFILE_BETS) -> DataFrame:
+def ramp_fit(
+    bets: DataFrame, gaming_tables: DataFrame, min_bets: int = MIN_PROFILE_BETS
+) -> DataFrame:
     """Per player, the least-squares line of the stake, in table minimums, on the true count."""
     stakes = each_event_once(counted_bets(bets), *SITTING, "bet_amount", "true_count")
     with_minimum = gaming_tables.where(F.col("table_min") > 0)

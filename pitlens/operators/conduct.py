@@ -24,7 +24,9 @@ def seat_stints(seats: DataFrame, plays: DataFrame, bets: DataFrame) -> DataFram
     kind = F.col("kind")
 
     def as_kind(row_kind: int, events: DataFrame, detail: Column | str) -> DataFrame:
-        return events.select("event_id", *SITTING, "event_us", F.lit(row_kind).alias("kind"), detail)
+        return events.select(
+            "event_id", *SITTING, "event_us", F.lit(row_kind).alias("kind"), detail
+        )
 
     # Most players are seated from the start of a game, and their bets belong to no stint.
     stakes = as_kind(_BET, bets, cents("bet_amount").alias("staked"))

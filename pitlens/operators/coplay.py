@@ -78,7 +78,9 @@ def _meetings_despite_crowds(present: DataFrame, crowded: DataFrame, min_shared:
         *(lookup(candidates, _side(aside, i, ROUND), f"player_id_{i}", "inner") for i in (1, 2))
     ).distinct()
     for i in (1, 2):
-        to_check = to_check.join(_side(in_crowds.drop("crowd"), i, ROUND), [*ROUND, f"player_id_{i}"])
+        to_check = to_check.join(
+            _side(in_crowds.drop("crowd"), i, ROUND), [*ROUND, f"player_id_{i}"]
+        )
     return union_all(found, to_check)
 
 

@@ -61,13 +61,15 @@ def late_bets(bets: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFr
 def spread_with_late_drops(
     bets: DataFrame, lateness: timedelta = ALLOWED_LATENESS, rules: DetectorRules = DETECTOR_RULES
 ) -> DataFrame:
-    """The windows that alert on spread with all their bets, or with only those that came in time."""
+    """The windows that alert on spread with all their bets, or with those that came in time."""
     sitting = ["player_id", "table_id"]
     arrivals = _arrivals(counted_bets(bets), *sitting, "bet_amount")
     panes = (
         lookup(arrivals, _watermarks(bets, lateness), "arrived_us", "inner")
         .groupBy(
-            *sitting, pane_number(F.col("second_us")).alias("pane"), _windows_missed().alias("missed")
+            *sitting,
+            pane_number(F.col("second_us")).alias("pane"),
+            _windows_missed().alias("missed"),
         )
         .agg(
             F.count("*").alias("bets"),

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlens.functions.stats import exceeds
 from pitlens.functions.time import event_second, utc_date
 from pitlens.operators.relational import each_event_once, union_all
 from pitlens.operators.windows import PANES_PER_WINDOW, pane_end, pane_number, sliding_correlation
@@ -59,7 +60,7 @@ def betting_findings(
     hands, r, spread = F.col("hand_count"), F.col("count_corr"), F.col("bet_spread")
     verdicts = {
         CARD_COUNTING: F.when(
-            (hands >= rules.counting_min_hands) & (r > rules.counting_threshold),
+            (hands >= rules.counting_min_hands) & exceeds(r, rules.counting_threshold),
             _verdict(
                 CARD_COUNTING, r, (r - rules.counting_threshold) / rules.counting_confidence_span
             ),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import ratio
+from pitlens.functions.stats import exceeds
 from pitlens.operators.detectors import bet_window_stats
 from pitlens.operators.relational import union_all
 from pitlens.operators.roster import with_roles
@@ -61,7 +62,7 @@ def counting_threshold_sweep(
         F.map_from_arrays(F.lit(list(min_hands)), F.lit([0.0] * len(min_hands))).alias("best")
     )
     positive = F.col("is_positive")
-    flagged = (r > F.col("threshold_pct") / 100).eqNullSafe(True)
+    flagged = exceeds(r, F.col("threshold_pct") / 100).eqNullSafe(True)
     hits = F.col("true_positives")
     return (
         union_all(per_player, no_player)

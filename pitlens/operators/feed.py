@@ -36,8 +36,8 @@ def feed_events(events: DataFrame) -> DataFrame:
     return events.where(~F.col("event_type").isin(*HIGH_VOLUME_TYPES))
 
 
-def render_feed(events: DataFrame, *carried: str) -> DataFrame:
-    """Feed rows for batch or streaming events, followed by the ``carried`` input columns.
+def render_feed(events: DataFrame) -> DataFrame:
+    """Feed rows for batch or streaming events.
 
     Copies stay in. Remove them afterwards: grouping raw events would turn -0.0 into 0.0.
     """
@@ -52,7 +52,6 @@ def render_feed(events: DataFrame, *carried: str) -> DataFrame:
         "player_id",
         switch(event_type, _summaries(), "").alias("summary"),
         bankroll.alias("bankroll_after"),
-        *carried,
     )
 
 
@@ -65,7 +64,9 @@ def _summaries() -> dict[str, Column]:
     listed = F.coalesce(F.array_size("active_player_ids"), F.lit(0))
     count = format_tenths(F.col("true_count"))
     return {
-        "bet": join_text("Bet $", format_whole(stake), "  (bankroll: $", format_whole(bankroll), ")"),
+        "bet": join_text(
+            "Bet $", format_whole(stake), "  (bankroll: $", format_whole(bankroll), ")"
+        ),
         "outcome": join_text(
             F.upper("hand_result"),
             F.when(payout >= 0, "  +$").otherwise("  $"),

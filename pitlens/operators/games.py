@@ -14,7 +14,7 @@ from pitlens.functions.money import MONEY, cents, or_zero, ratio, rounded_ratio,
 from pitlens.functions.time import SECOND, micros, step_number
 from pitlens.operators.coplay import ROUND
 from pitlens.operators.ordered import running, totals_between
-from pitlens.operators.relational import latest_event, named, of_type, union_all
+from pitlens.operators.relational import each_event_once, latest_event, named, of_type, union_all
 from pitlens.operators.roster import with_table_settings
 from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import SESSION_LIMIT_DEFAULTS
@@ -37,7 +37,7 @@ def with_game_no(rows: DataFrame, plays: DataFrame) -> DataFrame:
     The openings are sorted in among the rows and counted, which avoids a range join.
     """
     first_rounds = of_type(plays, "round_start").where(F.col("round_number") == 1)
-    openings = first_rounds.select("event_id", "table_id", "event_us")
+    openings = materialize(each_event_once(first_rounds, "table_id", "event_us"))
     merged = union_all(rows.withColumn("is_row", F.lit(True)), openings)
     opens = F.col("is_row").isNull().cast("int")
     numbered = running(merged, ["table_id"], ["event_us", "is_row"], totals={"game_no": opens})

@@ -19,7 +19,9 @@ _STEPS_PER_LINEAGE_CUT = 5
 def both_directions(links: DataFrame, *carried: str) -> DataFrame:
     """Each link twice, as ``player_id`` and ``neighbour``."""
     ends = [F.col("player_id_1"), F.col("player_id_2")]
-    directions = [F.struct(a.alias("player_id"), b.alias("neighbour")) for a, b in (ends, ends[::-1])]
+    directions = [
+        F.struct(a.alias("player_id"), b.alias("neighbour")) for a, b in (ends, ends[::-1])
+    ]
     return links.select(F.inline(F.array(*directions)), *carried)
 
 
@@ -100,7 +102,9 @@ def personalised_rank(
         .fillna({"is_seed": False})
     )
     share = F.col(weight) / F.col("strength") * damping
-    weighted = lookup(edges, nodes, "player_id").select("player_id", "neighbour", share.alias("share"))
+    weighted = lookup(edges, nodes, "player_id").select(
+        "player_id", "neighbour", share.alias("share")
+    )
     shares = SkewedFacts(materialize(weighted), "player_id")
 
     def seeded(amount: float) -> DataFrame:
@@ -128,9 +132,8 @@ def label_communities(links: DataFrame, weight: str, max_sweeps: int = 10) -> Da
     edges = materialize(both_directions(links, weight))
     voters = SkewedFacts(edges, "player_id")
     first_label = F.struct((-F.col("own_vote")).alias("precedence"), F.col("player_id").alias("id"))
-    labels = materialize(
-        edges.groupBy("player_id").agg(F.max(weight).alias("own_vote")).withColumn("label", first_label)
-    )
+    heaviest = edges.groupBy("player_id").agg(F.max(weight).alias("own_vote"))
+    labels = materialize(heaviest.withColumn("label", first_label))
     for _ in range(max_sweeps):
         heard = voters.join(labels).select(
             F.col("neighbour").alias("player_id"), "label", F.col(weight).alias("votes")

@@ -24,7 +24,9 @@ def _valuation() -> dict[str, Column]:
     rank = F.col("card_rank")
     low = F.sum(points(rank))
     is_soft = (F.count_if(rank == "ACE") > 0) & (low + 10 <= BLACKJACK)
-    return {"cards": F.count("*"), "total": low + F.when(is_soft, 10).otherwise(0), "is_soft": is_soft}
+    return {
+        "cards": F.count("*"), "total": low + F.when(is_soft, 10).otherwise(0), "is_soft": is_soft
+    }
 
 
 def hand_totals(plays: DataFrame) -> DataFrame:

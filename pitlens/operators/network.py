@@ -11,6 +11,7 @@ from pitlens.operators.coplay import (
     frequent_pairs,
     meetings,
     presence,
+    whole_rounds,
     with_both_players,
 )
 from pitlens.operators.ordered import trailing_stats
@@ -94,17 +95,15 @@ def spotter_call_ins(
     are the other bettors of its round whose bets over the window before it were nearly flat.
     """
     sitting = ["player_id", "table_id"]
+    favourable = seats.where(F.col("true_count") >= favourable_count)
     entries = each_event_once(
-        seats.where(F.col("true_count") >= favourable_count),
-        *ROUND,
-        "event_us",
-        F.col("player_id").alias("entrant_id"),
+        favourable, *ROUND, "event_us", F.col("player_id").alias("entrant_id")
     )
+    present = whole_rounds(favourable, bets.select(*ROUND, "player_id")).distinct()
     bystanders = materialize(
-        lookup(bets.select(*ROUND, "player_id"), entries, ROUND, "inner")
+        lookup(present, entries, ROUND, "inner", like=bets)
         .where(F.col("player_id") != F.col("entrant_id"))
         .drop("round_id")
-        .distinct()
     )
     stakes = bets.select("event_id", *sitting, "event_us", "bet_amount")
     their_bets = lookup(stakes, bystanders.select(sitting).distinct(), sitting, "left_semi")

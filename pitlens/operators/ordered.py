@@ -3,7 +3,7 @@
 A window partitioned by gaming table or player sends all rows of a busy key to one task. The
 operators here cut *hot* keys into time slices. Each slice is reduced to one summary row, a second
 window runs over those few summaries, and its result is joined back as the slice's starting point.
-Other keys stay whole and cost a single shuffle. Either way the result is that of the plain window.
+Without hot keys there is just one shuffle. Either way the result is that of the plain window.
 
 Identical input rows count once, so redelivered events need no shuffle of their own beforehand.
 Keys must not be null.
@@ -36,7 +36,7 @@ def _slice_width(rows: DataFrame) -> timedelta:
 
 @dataclass(frozen=True)
 class _Timeline:
-    """Distinct ``rows`` partitioned by the ``cell`` columns, and the ``hot_rows`` among them."""
+    """Distinct ``rows``, the ``cell`` columns to partition them by, and which are ``hot_rows``."""
 
     rows: DataFrame
     cell: list[str]
@@ -44,15 +44,13 @@ class _Timeline:
 
 
 def _timeline(rows: DataFrame, keys: Sequence[str], epoch_us: str) -> _Timeline:
-    in_slices = rows.withColumn(_SLICE, step_number(F.col(epoch_us), _slice_width(rows)))
-    cell = [*keys, _SLICE]
-    if not keys:
-        return _Timeline(in_slices.distinct(), cell, in_slices.distinct())
-    if not (hot := HotKeys(rows, keys)):
+    if keys and not (hot := HotKeys(rows, keys)):
         return _Timeline(rows.repartition(*keys).distinct(), list(keys), None)
-    hot_rows = in_slices.where(hot.is_hot()).distinct()
-    whole = rows.where(~hot.is_hot()).withColumn(_SLICE, F.lit(0))
-    return _Timeline(union_all(hot_rows, whole).repartition(*cell).distinct(), cell, hot_rows)
+    # A key may be hot because of copies, which no slicing would separate. They collapse first.
+    is_hot = hot.is_hot() if keys else F.lit(True)
+    time_slice = F.when(is_hot, step_number(F.col(epoch_us), _slice_width(rows))).otherwise(0)
+    sliced = rows.distinct().withColumn(_SLICE, time_slice)
+    return _Timeline(sliced, [*keys, _SLICE], sliced.where(is_hot))
 
 
 def running(
@@ -111,7 +109,9 @@ def totals_between(
     A range join would pair all spans of a busy key with all its facts. Here the facts are totalled
     cumulatively, and a span takes the total at its end minus the total just before its start.
     """
-    bounds = F.expr("array(struct(first_us - 1 AS at, -1 AS sign), struct(last_us AS at, 1 AS sign))")
+    bounds = F.expr(
+        "array(struct(first_us - 1 AS at, -1 AS sign), struct(last_us AS at, 1 AS sign))"
+    )
     merged = union_all(
         spans.select("*", F.inline(bounds).alias("_at_us", "_sign")),
         facts.withColumnRenamed("event_us", "_at_us"),
@@ -213,30 +213,31 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
     Adds ``past_count``, ``past_min``, ``past_max``, ``past_mean``, ``past_stddev`` (population)
     and ``past_last_us``.
 
-    Spark recomputes a sliding frame for every row, which is quadratic. Here time is cut into slices,
-    and the span is the tail of an earlier slice plus the head of the row's own, which are both
-    growing frames. A hot key has narrower slices, and summaries of the whole ones in the middle.
+    Spark recomputes a sliding frame for every row, which is quadratic. Here the span is the tail
+    of an earlier time slice plus the head of the row's own, which are both growing frames. A hot
+    key has narrower slices, and summaries stand for the whole ones in the middle.
     """
     hot, cell = HotKeys(rows, keys), [*keys, _SLICE]
+    slices = _slices_dividing(span, span // _slice_width(rows))
     if hot:
-        slices = _slices_dividing(span, span // _slice_width(rows))
-        hot_rows = _in_span_slices(rows.where(hot.is_hot()).distinct(), value, span, slices)
-        sliced = union_all(hot_rows, _in_span_slices(rows.where(~hot.is_hot()), value, span, 1))
+        per_span = F.when(hot.is_hot(), slices).otherwise(1)
+        sliced = _in_span_slices(rows.distinct(), value, span, per_span)
     else:
-        sliced = _in_span_slices(rows, value, span, 1)
+        sliced = _in_span_slices(rows.repartition(*keys).distinct(), value, span, F.lit(1))
 
     in_cell = Window.partitionBy(*cell)
     head = in_cell.orderBy("_offset").rangeBetween(_FIRST, -1)
     tail = in_cell.orderBy(F.desc("_offset")).rangeBetween(_FIRST, 0)
     parts = {"head": ("NOT _expires", head), "tail": ("_expires", tail)}
-    described = sliced.repartition(*cell).distinct()
-    for part, (belongs, frame) in parts.items():
-        stats = _part_stats(f"if({belongs}, {value}, NULL)")
-        described = described.withColumns({f"_{part}_{n}": s.over(frame) for n, s in stats.items()})
-    described = described.where("NOT _expires")
+    edges = {
+        f"_{part}_{name}": stat.over(frame)
+        for part, (belongs, frame) in parts.items()
+        for name, stat in _part_stats(f"if({belongs}, {value}, NULL)").items()
+    }
+    described = sliced.withColumns(edges).where("NOT _expires")
     if not hot:
         return _pool(described, list(parts), rows.columns)
-    middles = _whole_slices(hot_rows.where("NOT _expires"), keys, value, slices)
+    middles = _whole_slices(sliced.where(hot.is_hot()).where("NOT _expires"), keys, value, slices)
     return _pool(described.join(middles, cell, "left"), [*parts, "middle"], rows.columns)
 
 
@@ -249,16 +250,14 @@ def _slices_dividing(span: timedelta, wanted: int) -> int:
     raise ValueError(f"a span of {span} cannot be cut into equal slices")
 
 
-def _in_span_slices(rows: DataFrame, value: str, span: timedelta, slices: int) -> DataFrame:
-    """Each row in its own slice, and each value again in the slice a span later, where it expires."""
+def _in_span_slices(rows: DataFrame, value: str, span: timedelta, per_span: Column) -> DataFrame:
+    """Each row in its own slice, and each value again in the slice where it expires."""
     expires = F.expr(f"explode(if({value} IS NULL, array(false), array(false, true)))")
-    own_slice = step_number(F.col("event_us"), span / slices)
-    return rows.withColumn("_expires", expires).withColumns(
-        {
-            _SLICE: own_slice + F.when(F.col("_expires"), slices).otherwise(0),
-            "_offset": F.pmod("event_us", F.lit(micros(span / slices))),
-        }
-    )
+    width_us = F.call_function("div", F.lit(micros(span)), per_span)
+    offset = F.pmod("event_us", width_us)
+    own_slice = F.call_function("div", F.col("event_us") - offset, width_us)
+    time_slice = own_slice + F.when(F.col("_expires"), per_span).otherwise(0)
+    return rows.withColumn("_expires", expires).withColumns({_SLICE: time_slice, "_offset": offset})
 
 
 def _part_stats(value: str) -> dict[str, Column]:
@@ -272,7 +271,8 @@ def _whole_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: int)
     filled = F.collect_list(F.when(F.col("count") > 0, F.struct(*_PART_STATS))).over(frame)
 
     def weighted_mean(term: str) -> str:
-        return f"try_divide(aggregate(parts, 0D, (sum, p) -> sum + p.count * {term}), _middle_count)"
+        weighted = f"aggregate(parts, 0D, (sum, p) -> sum + p.count * {term})"
+        return f"try_divide({weighted}, _middle_count)"
 
     return (
         summaries.select(*keys, _SLICE, filled.alias("parts"))

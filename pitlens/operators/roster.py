@@ -134,14 +134,18 @@ def check_profiles(players: DataFrame) -> DataFrame:
         "unknown_role": F.col("player_role").isin(*PLAYER_ROLES),
         "no_bankroll": reduce(and_, (F.col(name) > 0 for name in money)),
         "missing_setting": reduce(and_, (F.col(name).isNotNull() for name in strategy + limits)),
-        "bad_ramp": F.forall(steps, lambda step: step["count"].isNotNull() & step["units"].isNotNull()),
+        "bad_ramp": F.forall(
+            steps, lambda step: step["count"].isNotNull() & step["units"].isNotNull()
+        ),
     }
     faults = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items()]
 
     def doubles(*names: str) -> list[Column]:
         return [F.col(name).cast("double") for name in names]
 
-    return players.withColumn("steps", F.transform(entries, ramp_step)).select(
+    # Stored, because every filter on the result would otherwise parse the JSON again.
+    decoded = materialize(players.withColumn("steps", F.transform(entries, ramp_step)))
+    return decoded.select(
         "player_id",
         "player_role",
         "team_id",

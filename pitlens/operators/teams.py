@@ -33,7 +33,9 @@ def flagged_players(alerts: DataFrame, as_of: datetime, rules: TeamRules = TEAM_
     return flagging_alerts(alerts, rules).where(recent).select("player_id").distinct()
 
 
-def count_links(met: DataFrame, rules: TeamRules = TEAM_RULES, per: Sequence[str] = ()) -> DataFrame:
+def count_links(
+    met: DataFrame, rules: TeamRules = TEAM_RULES, per: Sequence[str] = ()
+) -> DataFrame:
     """From meetings to links: the pairs with enough distinct round ids, as ``shared_rounds``."""
     links = met.groupBy(*per, *PAIR).agg(F.count_distinct("round_id").alias("shared_rounds"))
     return links.where(F.col("shared_rounds") >= rules.min_shared_rounds)
@@ -60,7 +62,8 @@ def _team_id(player: str) -> Column:
 def _team_correlation(rules: TeamRules) -> Column:
     """Aggregate over links: their mean number of shared rounds, on a scale from 0 to 1."""
     full = F.count("*") * rules.full_correlation_rounds
-    return rounded_ratio(F.least(F.sum("shared_rounds"), full), full, 3, 2).alias("team_correlation")
+    shared = F.least(F.sum("shared_rounds"), full)
+    return rounded_ratio(shared, full, 3, 2).alias("team_correlation")
 
 
 def star_teams(

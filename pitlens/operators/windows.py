@@ -2,7 +2,7 @@
 
 Grouping rows straight into overlapping windows handles each of them six times. In batch they are
 therefore reduced to non-overlapping panes first, and only the panes are copied into their windows.
-A stream cannot do that: a late row whose pane has closed must still reach the windows that are open.
+A stream cannot do that: a late row whose pane has closed must still reach its open windows.
 """
 
 from datetime import timedelta

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pitlens.functions import avro
 from pitlens.functions.text import switch
 from pitlens.operators.skew import lookup
-from pitlens.schemas import EVENT_FIELDS
+from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
 from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
@@ -122,10 +122,33 @@ def decoded_events(decoded: DataFrame) -> DataFrame:
 
 
 def failed_messages(decoded: DataFrame) -> DataFrame:
-    """The rows of ``decode_messages`` that do not, each message once and with its original bytes."""
+    """The other rows of ``decode_messages``: each failed message once, with its original bytes."""
     return decoded.where(F.col("reason").isNotNull()).drop(*EVENT_FIELDS).distinct()
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Of the decoded events with one id and time, the one that arrived first."""
+    key = ["event_id", "event_us"]
+    details = [name for name in events.columns if name in EVENT_FIELDS and name not in key]
+    first = F.min_by(F.struct(*details, "arrived_at"), F.struct("arrived_at", *MESSAGE_KEY))
+    return events.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
+
+
+def topic_of_type() -> Column:
+    """The topic to which an event's type is routed."""
+    return switch(F.col("event_type"), TYPE_TOPICS, SHARED_TOPIC)
+
+
+def _schemas_of_types(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each ``event_type`` that occurs, the oldest ``schema_id`` that is named after it."""
+    words = "transform(split(event_type, '_'), w -> upper(left(w, 1)) || lower(substr(w, 2)))"
+    types = events.select("event_type").distinct()
+    wanted = types.withColumn("record", F.expr(f"array_join({words}, '') || 'Event'"))
+    declared = F.substring_index(F.get_json_object("schema_text", "$.name"), ".", -1)
+    matches = wanted.join(registry.withColumn("record", declared), "record")
+    return matches.groupBy("event_type").agg(F.min("schema_id").alias("schema_id"))
+
+
 def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     """A message for each event: ``topic``, ``msg_key``, ``schema_id`` and ``msg_value``.
 
@@ -133,16 +156,7 @@ def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     oldest one named after the event's type. ``msg_value`` is null if there is none or the event
     does not satisfy it. ``event_id`` and ``event_us`` are passed through.
     """
-    words = F.split("event_type", "_")
-    capitalised = F.transform(
-        words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
-    )
-    record_name = F.concat(F.array_join(capitalised, ""), F.lit("Event")).alias("record")
-    declared_name = F.substring_index(F.get_json_object("schema_text", "$.name"), ".", -1)
-    oldest = registry.groupBy(declared_name.alias("record")).agg(F.min("schema_id").alias("schema_id"))
-    types = events.select("event_type").distinct().select("event_type", record_name)
-    type_schemas = materialize(types.join(oldest, "record").drop("record"))
-
+    type_schemas = materialize(_schemas_of_types(events, registry))
     fields = [name for name in EVENT_FIELDS if name in events.columns]
     typed = lookup(events.select(fields), type_schemas, "event_type")
     kept = ["event_id", "event_us", "event_type", "table_id", "schema_id"]
@@ -156,7 +170,7 @@ def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     return _map_per_schema(typed, registry, convert, result).select(
         "event_id",
         "event_us",
-        switch(F.col("event_type"), TYPE_TOPICS, SHARED_TOPIC).alias("topic"),
+        topic_of_type().alias("topic"),
         F.col("table_id").alias("msg_key"),
         "schema_id",
         F.concat(header, "payload").alias("msg_value"),

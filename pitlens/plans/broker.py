@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlens.operators import wire
+from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF
-from pitlens.schemas import MESSAGE_KEY
+from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
 from pitlens.sinks.exports import in_publishing_order, write_topic_folders
-from pitlens.sinks.specs import GAME_EVENTS, QUARANTINE
+from pitlens.sinks.specs import EVENT_ARCHIVES, GAME_EVENTS, QUARANTINE
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.broker import KafkaBroker, RecordedBroker
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming import positions
-from pitlens.streaming.feed import wire_feed_job
+from pitlens.streaming.feed import wire_archive_job, wire_feed_job
 from pitlens.streaming.job import BACKLOG, StreamOptions
 from pitlens.streaming.runner import StreamRunner
 from pitlens.streaming.service import Surveillance
@@ -42,10 +43,27 @@ def wire_feed_ingest(
 ) -> DataFrame:
     """Stream framed messages into the game feed, setting bad ones aside and carrying on."""
     broker, warehouse = RecordedBroker(Catalog(spark, data_dir)), Warehouse.at(spark, output)
-    feed = warehouse.table(GAME_EVENTS)
-    job = wire_feed_job(broker.registry, feed, warehouse.table(QUARANTINE))
-    StreamRunner(broker, warehouse, options).run(job)
-    return feed.read()
+    StreamRunner(broker, warehouse, options).run(wire_feed_job(broker, warehouse))
+    return warehouse.table(GAME_EVENTS).read()
+
+
+def wire_archive_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    broker: KafkaBroker | None = None,
+) -> DataFrame:
+    """Archive messages as the four event tables, so that the batch jobs can run on live play.
+
+    Without a ``broker`` it reads the data folder's recorded messages. Returns all archived events.
+    """
+    source = broker or RecordedBroker(Catalog(spark, data_dir))
+    warehouse = Warehouse.at(spark, output)
+    StreamRunner(source, warehouse, options).run(wire_archive_job(source, warehouse))
+    archived = union_all(*(warehouse.table(spec).read() for spec in EVENT_ARCHIVES.values()))
+    return archived.select(*EVENT_FIELDS, "arrived_at")
 
 
 def wire_start_at_latest(

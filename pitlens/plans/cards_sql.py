@@ -1,6 +1,6 @@
 """The results of the card jobs in DuckDB SQL."""
 
-from pitlens.plans.common_sql import BETS, OUTCOMES, PLAYS
+from pitlens.plans.common_sql import BETS, OUTCOMES, PLAYS, exceeds
 
 _CARDS = f"""(
     SELECT *, least(coalesce(list_position(
@@ -58,6 +58,21 @@ SELECT table_id, count(*) AS bets, count(*) - count(gap) AS unchecked,
        coalesce(max(gap) FILTER (gap > 1e-6), 0) AS max_gap
 FROM gaps GROUP BY ALL"""
 
+PENETRATION_AUDIT = f"""
+WITH closing AS (
+    SELECT *, if(nth = max(nth) OVER (PARTITION BY table_id, round_id), cards_remaining, NULL)
+        AS left_after_round
+    FROM {_COUNTED}),
+shuffles AS (
+    SELECT table_id, coalesce(penetration, 0.65) AS penetration,
+           1 - lag(left_after_round IGNORE NULLS) OVER (PARTITION BY table_id ORDER BY nth)
+               / ({_FULL_SHOE}) AS dealt
+    FROM closing QUALIFY restarts AND dealt IS NOT NULL)
+SELECT table_id, penetration, count(*) AS shuffles, avg(dealt) AS mean_dealt,
+       max(dealt) AS max_dealt,
+       count(*) FILTER ({exceeds("dealt", "penetration + 0.1")}) AS late_shuffles
+FROM shuffles GROUP BY ALL"""
+
 HAND_TOTALS = f"""
 WITH hands AS (
     SELECT table_id, round_id, recipient_id, hand_index, count(*) AS cards,

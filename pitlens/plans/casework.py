@@ -32,7 +32,9 @@ def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.time_to_first_alert(raised, catalog.bets, catalog.seats, catalog.outcomes)
 
 
-def approx_flagged_players(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
+def approx_flagged_players(
+    spark: SparkSession, data_dir: str, *, output: Output = None
+) -> DataFrame:
     """Estimate the flagged players of every hour and trailing day from saved hourly sketches."""
     sketches = Warehouse.at(spark, output).table(PLAYER_SKETCHES)
     sketches.upsert(alerts.hourly_player_sketches(Catalog(spark, data_dir).anomalies))

@@ -1,6 +1,15 @@
 """The results of the casework jobs in DuckDB SQL."""
 
-from pitlens.plans.common_sql import BETS, HOUR_US, OUTCOMES, SEATS, STORED_ALERTS, WINDOW_US, total
+from pitlens.plans.common_sql import (
+    BETS,
+    HOUR_US,
+    OUTCOMES,
+    SEATS,
+    STORED_ALERTS,
+    WINDOW_US,
+    exceeds,
+    total,
+)
 from pitlens.plans.detection_sql import ALERTS, BET_WINDOW_STATS
 from pitlens.plans.teams_sql import MEMBERSHIPS
 
@@ -30,7 +39,8 @@ SELECT caught AS player_id,
        (SELECT make_timestamp(min(event_us)) FROM {_BETS_AND_SEATS} WHERE player_id = caught)
            AS first_seen_at,
        make_timestamp(caught_us) AS first_alert_at, anomaly_type AS first_alert_type,
-       (SELECT count(*) FROM {BETS} WHERE player_id = caught AND event_us < caught_us) AS bets_before,
+       (SELECT count(*) FROM {BETS} WHERE player_id = caught AND event_us < caught_us)
+           AS bets_before,
        (SELECT {total("payout")} FROM {OUTCOMES} WHERE player_id = caught AND event_us < caught_us)
            AS won_before,
        (SELECT {total("payout")} FROM {OUTCOMES} WHERE player_id = caught AND event_us >= caught_us)
@@ -68,7 +78,7 @@ WITH grid AS (
     FROM unnest([10, 20, 40]) AS hands(min_hands), range(30, 91, 5) AS levels(threshold_pct)),
 caught AS (
     SELECT DISTINCT grid.*, player_id, true AS is_caught FROM grid JOIN ({BET_WINDOW_STATS})
-        ON hand_count >= min_hands AND count_corr > threshold_pct / 100),
+        ON hand_count >= min_hands AND {exceeds("count_corr", "threshold_pct / 100")}),
 population AS (
     SELECT player_id, player_role <> 'casual' AS is_counter
     FROM players SEMI JOIN bet_events USING (player_id))

@@ -4,6 +4,7 @@ The statements favour the most literal form over speed, so that they share no te
 Spark plans that they check. Their timestamps are UTC, without a zone.
 """
 
+from pitlens.functions.stats import ROUNDING_NOISE
 from pitlens.functions.time import micros
 from pitlens.plans.defaults import AS_OF
 
@@ -36,6 +37,11 @@ def correlation(x: str, y: str) -> str:
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
 
 
+def exceeds(statistic: str, threshold: str) -> str:
+    """Above the threshold, with exact ties not left to rounding noise."""
+    return f"{statistic} > {threshold} + {ROUNDING_NOISE}"
+
+
 def in_windows(rows: str) -> str:
     """Each row six times, with the ``end_us`` of each sliding window that holds it."""
     return f"""(SELECT e.*, (event_us // {PANE_US} + nth) * {PANE_US} AS end_us

@@ -9,7 +9,7 @@ from pitlens.operators import dashboard
 from pitlens.operators.detectors import detect_alerts
 from pitlens.operators.feed import as_events
 from pitlens.operators.relational import union_all
-from pitlens.plans.defaults import AS_OF, LAST_DAY
+from pitlens.plans.defaults import AS_OF, FIRST_TABLE, LAST_DAY
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.job import BACKLOG, StreamOptions
@@ -21,27 +21,37 @@ def _figures(spark: SparkSession, data_dir: str, during: TimeRange) -> DataFrame
     return dashboard.headline_figures(Catalog(spark, data_dir).anomalies_during(during))
 
 
-def total_anomalies(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def total_anomalies(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """How many alerts were raised in the range."""
     return _figures(spark, data_dir, during).select("total_anomalies")
 
 
-def unique_flagged_players(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def unique_flagged_players(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """How many different players were flagged in the range."""
     return _figures(spark, data_dir, during).select("unique_players")
 
 
-def high_confidence_alerts(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def high_confidence_alerts(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """How many alerts in the range have a confidence above 0.80."""
     return _figures(spark, data_dir, during).select("high_confidence")
 
 
-def avg_confidence(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def avg_confidence(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """The mean confidence of the alerts in the range, in percent."""
     return _figures(spark, data_dir, during).select("avg_confidence")
 
 
-def anomalies_by_type(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def anomalies_by_type(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """How many alerts each detector raised in the range."""
     return _figures(spark, data_dir, during).select(*dashboard.PANEL_COLUMNS.values())
 
@@ -61,14 +71,16 @@ def dashboard_figures_stream(
     return warehouse.table(DASHBOARD_FIGURES).read()
 
 
-def detection_accuracy(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def detection_accuracy(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """Per detector, the percentage of its alerts that hit a player of a fitting true role."""
     catalog = Catalog(spark, data_dir)
     return dashboard.detection_accuracy(catalog.anomalies_during(during), catalog.players)
 
 
 def live_game_feed(
-    spark: SparkSession, data_dir: str, *, table_id: str = "TABLE_000001", during: TimeRange = LAST_DAY
+    spark: SparkSession, data_dir: str, *, table_id: str = FIRST_TABLE, during: TimeRange = LAST_DAY
 ) -> DataFrame:
     """The feed of one gaming table, newest first, with player names."""
     catalog = Catalog(spark, data_dir)
@@ -80,12 +92,16 @@ def active_tables(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
     return dashboard.active_tables(Catalog(spark, data_dir).feed(TimeRange(start=as_of - HOUR)))
 
 
-def detected_teams_view(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def detected_teams_view(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """The suspected teams last seen in the range, with their members and true team names."""
     return dashboard.teams_panel(Catalog(spark, data_dir).teams, during)
 
 
-def priority_blacklist(spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY) -> DataFrame:
+def priority_blacklist(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
+) -> DataFrame:
     """The players flagged in the range, ranked by confidence, number of alerts and profit."""
     catalog = Catalog(spark, data_dir)
     alerts = catalog.anomalies_during(during)
@@ -96,4 +112,6 @@ def watchlist_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking straight from raw events, with each player's last known bankroll."""
     catalog = Catalog(spark, data_dir)
     alerts = detect_alerts(catalog.bets, catalog.seats)
-    return dashboard.threat_ranking(alerts, catalog.players, union_all(catalog.bets, catalog.outcomes))
+    return dashboard.threat_ranking(
+        alerts, catalog.players, union_all(catalog.bets, catalog.outcomes)
+    )

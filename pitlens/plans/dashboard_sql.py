@@ -71,7 +71,8 @@ FROM stored_teams WHERE {in_last_day("epoch_us(detected_at)")}"""
 def _threat_ranking(alerts: str, sightings: str, bankroll: str) -> str:
     return f"""
 WITH raised AS (
-    SELECT player_id, array_to_string(list_sort(list(DISTINCT anomaly_type)), ', ') AS anomaly_types,
+    SELECT player_id,
+           array_to_string(list_sort(list(DISTINCT anomaly_type)), ', ') AS anomaly_types,
            count(*) AS anomaly_count,
            max({rounded("anomaly_confidence", "DECIMAL(3,2)")}) AS highest_confidence
     FROM {alerts} GROUP BY player_id),

@@ -1,4 +1,4 @@
-"""The times that jobs assume unless told otherwise. No batch job reads the clock."""
+"""The parameters that jobs assume unless told otherwise. No batch job reads the clock."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -8,3 +8,6 @@ from pitlens.functions.time import DAY, TimeRange
 AS_OF = datetime(2025, 3, 15, 3, tzinfo=UTC)
 NIGHT = TimeRange(AS_OF - timedelta(hours=6), AS_OF)
 LAST_DAY = TimeRange(AS_OF - DAY, AS_OF)
+
+# The gaming table that the feed panel opens with.
+FIRST_TABLE = "TABLE_000001"

@@ -7,6 +7,7 @@ from pitlens.plans.common_sql import (
     STORED_ALERTS,
     WINDOW_US,
     correlation,
+    exceeds,
     in_windows,
     rounded,
 )
@@ -27,7 +28,7 @@ def _findings(bets: str) -> str:
 WITH stats AS ({_window_stats(bets)})
 SELECT player_id, table_id, 'CARD_COUNTING' AS anomaly_type, window_end AS anomaly_detected_at,
        least((count_corr - 0.5) / 0.3, 1) AS anomaly_confidence, count_corr AS score
-FROM stats WHERE hand_count >= 20 AND count_corr > 0.5
+FROM stats WHERE hand_count >= 20 AND {exceeds("count_corr", "0.5")}
 UNION ALL
 SELECT player_id, table_id, 'HIGH_BET_SPREAD', window_end, least(bet_spread / 20, 1), bet_spread
 FROM stats WHERE hand_count >= 5 AND bet_spread >= 8

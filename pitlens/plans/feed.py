@@ -29,9 +29,8 @@ def game_feed_stream(
 ) -> DataFrame:
     """Flatten the four event streams into one readable feed that holds each event once."""
     warehouse = Warehouse.at(spark, output)
-    feed = warehouse.table(GAME_EVENTS)
-    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(feed_job(feed))
-    return feed.read()
+    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(feed_job(warehouse))
+    return warehouse.table(GAME_EVENTS).read()
 
 
 def card_action_feed(spark: SparkSession, data_dir: str) -> DataFrame:

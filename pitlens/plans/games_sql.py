@@ -52,7 +52,8 @@ WITH games AS (
            count(DISTINCT round_id) FILTER (is_shuffle) AS total_shuffles,
            {total("bet_amount", "DECIMAL(15,2)")} AS total_bets_placed,
            {total("payout", "DECIMAL(15,2)")} AS total_payouts,
-           (100 * {total("payout")})::HUGEINT AS won, (100 * {total("abs(payout)")})::HUGEINT AS moved
+           (100 * {total("payout")})::HUGEINT AS won,
+           (100 * {total("abs(payout)")})::HUGEINT AS moved
     FROM {_in_games(EVENTS)} GROUP BY ALL)
 SELECT table_id, game_no, make_timestamp(first_us) AS started_at,
        make_timestamp(last_us) AS ended_at,
@@ -121,5 +122,6 @@ SELECT e.event_id, e.player_id, e.table_id, e.round_id, make_timestamp(e.event_u
        bet_amount, count(payout) AS outcomes, sum({rounded("payout")})::DECIMAL(20,2) AS net_payout,
        make_timestamp(max(x.event_us)) AS settled_at
 FROM {BETS} e LEFT JOIN {OUTCOMES} x
-    ON {_SAME_ROUND} AND x.player_id = e.player_id AND x.event_us - e.event_us BETWEEN 0 AND {PANE_US}
+    ON {_SAME_ROUND} AND x.player_id = e.player_id
+    AND x.event_us - e.event_us BETWEEN 0 AND {PANE_US}
 GROUP BY ALL"""

@@ -53,7 +53,9 @@ def lookalike_bettors(spark: SparkSession, data_dir: str, *, matches: int = 3) -
     return nearest_neighbours(profiles, "player_id", STYLE_COLUMNS, matches)
 
 
-def behaviour_outlier_scores(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
+def behaviour_outlier_scores(
+    spark: SparkSession, data_dir: str, *, output: Output = None
+) -> DataFrame:
     """Score each player's windows by how unusual they are, to catch what the three rules miss."""
     catalog = Catalog(spark, data_dir)
     windows = features.window_behaviour(catalog.bets, catalog.seats, catalog.outcomes)

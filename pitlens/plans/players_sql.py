@@ -10,6 +10,7 @@ from pitlens.plans.common_sql import (
     SEATS,
     WINDOW_US,
     correlation,
+    exceeds,
     in_windows,
     total,
 )
@@ -17,13 +18,14 @@ from pitlens.plans.roster_sql import PLAYER_PROFILES
 
 BET_Z_SCORES = f"""
 SELECT event_id, player_id, table_id, bet_amount, count(*) OVER past AS history_bets,
-       avg(bet_amount) OVER past AS history_mean, stddev_pop(bet_amount) OVER past AS history_stddev,
+       avg(bet_amount) OVER past AS history_mean,
+       stddev_pop(bet_amount) OVER past AS history_stddev,
        (bet_amount - history_mean) / history_stddev AS z_score
 FROM {COUNTED_BETS}
 WINDOW past AS (PARTITION BY player_id, table_id ORDER BY event_us
                 RANGE BETWEEN {WINDOW_US} PRECEDING AND 1 PRECEDING)
 QUALIFY history_bets >= 20 AND min(bet_amount) OVER past < max(bet_amount) OVER past
-    AND z_score > 3"""
+    AND {exceeds("z_score", "3")}"""
 
 BET_CHANGE_RATE = f"""
 WITH steps AS (
@@ -126,7 +128,8 @@ judged AS (
         ORDER BY popularity DESC, player_action) AS deviates
     FROM moves)
 SELECT player_id, count(*) AS actions, count(*) FILTER (deviates) AS deviations,
-       deviations / actions AS deviation_rate, count(*) FILTER (true_count >= 1) AS high_count_actions,
+       deviations / actions AS deviation_rate,
+       count(*) FILTER (true_count >= 1) AS high_count_actions,
        count(*) FILTER (deviates AND true_count >= 1) AS high_count_deviations
 FROM judged GROUP BY player_id"""
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pitlens import schemas
 from pitlens.operators import roster
+from pitlens.operators.roster import GAMING_TABLE_FILE, PLAYER_FILE, RosterFile
 from pitlens.plans.defaults import AS_OF
 from pitlens.sinks.exports import write_lines
 from pitlens.sinks.specs import GAMING_TABLES, PLAYERS
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
+from pitlens.sources.load_files import read_load_file
 
 UNUSABLE_PROFILES = TableSpec(
     "unusable_profiles", {"player_id": "string", "reason": "string"}, ("player_id",)
@@ -21,35 +23,52 @@ UNUSABLE_PROFILES = TableSpec(
 
 def refused_lines_of(target: TableSpec) -> TableSpec:
     """The table that holds the lines which the last load of ``target`` refused."""
-    return TableSpec(f"{target.name}_refused", schemas.ROSTER_LINES | {"reason": "string"}, ("line_id",))
+    return TableSpec(
+        f"{target.name}_refused", schemas.ROSTER_LINES | {"reason": "string"}, ("line_id",)
+    )
 
 
-def _load(
-    catalog: Catalog, warehouse: Warehouse, file: roster.RosterFile, target: TableSpec, as_of: datetime
-) -> DataFrame:
-    checked = roster.check_lines(catalog.read("roster_lines"), file)
+def _lines(catalog: Catalog, file: RosterFile, load_file: str | None) -> DataFrame:
+    if load_file:
+        return read_load_file(catalog.spark, load_file, file.target)
+    return catalog.read("roster_lines")
+
+
+def _load(checked: DataFrame, warehouse: Warehouse, spec: TableSpec, as_of: datetime) -> DataFrame:
     is_loaded = F.col("reason").isNull()
-    warehouse.table(refused_lines_of(target)).replace_all(checked.where(~is_loaded))
+    warehouse.table(refused_lines_of(spec)).replace_all(checked.where(~is_loaded))
     stamps = {"created_at": F.lit(as_of), "updated_at": F.lit(as_of)}
-    table = warehouse.table(target)
+    table = warehouse.table(spec)
     table.replace_all(checked.where(is_loaded).withColumns(stamps))
     return table.read()
 
 
 def roster_load_players(
-    spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    as_of: datetime = AS_OF,
+    load_file: str | None = None,
 ) -> DataFrame:
-    """Replace the player table with the valid lines of its load file, and set the others aside."""
-    warehouse = Warehouse.at(spark, output)
-    return _load(Catalog(spark, data_dir), warehouse, roster.PLAYER_FILE, PLAYERS, as_of)
+    """Replace the player table with the valid lines of a load file, and set the others aside."""
+    lines = _lines(Catalog(spark, data_dir), PLAYER_FILE, load_file)
+    checked = roster.check_lines(lines, PLAYER_FILE)
+    return _load(checked, Warehouse.at(spark, output), PLAYERS, as_of)
 
 
 def roster_load_tables(
-    spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    as_of: datetime = AS_OF,
+    load_file: str | None = None,
 ) -> DataFrame:
-    """Replace the gaming table settings with the valid lines of their load file."""
-    warehouse = Warehouse.at(spark, output)
-    return _load(Catalog(spark, data_dir), warehouse, roster.GAMING_TABLE_FILE, GAMING_TABLES, as_of)
+    """Replace the gaming table settings with the valid lines of a load file."""
+    lines = _lines(Catalog(spark, data_dir), GAMING_TABLE_FILE, load_file)
+    checked = roster.check_lines(lines, GAMING_TABLE_FILE)
+    return _load(checked, Warehouse.at(spark, output), GAMING_TABLES, as_of)
 
 
 def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

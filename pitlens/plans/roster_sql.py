@@ -14,7 +14,8 @@ def _is_acceptable(name: str, sql_type: str) -> str:
     if name == "bet_spread":
         # json_valid also lets trailing commas and the words for non-finite numbers through.
         unquoted = r"""regexp_replace(bet_spread, '"(\\.|[^"\\])*"', '0', 'g')"""
-        return rf"json_valid(bet_spread) AND NOT regexp_matches({unquoted}, '(?i),\s*[]}}]|nan|inf')"
+        is_lenient = rf"regexp_matches({unquoted}, '(?i),\s*[]}}]|nan|inf')"
+        return f"json_valid(bet_spread) AND NOT {is_lenient}"
     if sql_type == "string":
         return "true"
     pattern = _INTEGER if sql_type == "int" else _NUMBER
@@ -22,8 +23,12 @@ def _is_acceptable(name: str, sql_type: str) -> str:
 
 
 def _checked(file: RosterFile) -> str:
-    fields = (f"nullif(parts[{i}], {_NULL_MARK}) AS {name}" for i, name in enumerate(file.fields, 1))
-    acceptable = (f"({name} IS NULL OR {_is_acceptable(name, t)})" for name, t in file.fields.items())
+    fields = (
+        f"nullif(parts[{i}], {_NULL_MARK}) AS {name}" for i, name in enumerate(file.fields, 1)
+    )
+    acceptable = (
+        f"({name} IS NULL OR {_is_acceptable(name, t)})" for name, t in file.fields.items()
+    )
     return f"""
 WITH split AS (
     SELECT line_id, target_table, string_split(line_text, chr(9)) AS parts, {", ".join(fields)}
@@ -39,7 +44,9 @@ FROM judged"""
 
 
 def _loaded(file: RosterFile, *stamps: str) -> str:
-    columns = [f"TRY_CAST({name} AS {sql_type}) AS {name}" for name, sql_type in file.fields.items()]
+    columns = [
+        f"TRY_CAST({name} AS {sql_type}) AS {name}" for name, sql_type in file.fields.items()
+    ]
     columns += [f"make_timestamp({AS_OF_US}) AS {name}" for name in stamps]
     return f"SELECT {', '.join(columns)} FROM ({_checked(file)}) WHERE reason IS NULL"
 
@@ -58,7 +65,8 @@ _EXPORTED_FIELDS = ", ".join(
     rf"coalesce(regexp_replace({name}::VARCHAR, '[\t\n]', ' ', 'g'), {_NULL_MARK})"
     for name in PLAYER_FILE.fields
 )
-EXPORTED_LINES = f"SELECT player_id, concat_ws(chr(9), {_EXPORTED_FIELDS}) AS line_text FROM players"
+EXPORTED_LINES = f"""
+SELECT player_id, concat_ws(chr(9), {_EXPORTED_FIELDS}) AS line_text FROM players"""
 
 PLAYER_PROFILES = f"""
 WITH entries AS (

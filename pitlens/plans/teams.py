@@ -50,7 +50,7 @@ TEAM_HISTORY = TableSpec(
 def team_detection_upsert(
     spark: SparkSession, data_dir: str, *, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Group recently flagged players who keep sharing rounds, and upsert them into the team table."""
+    """Upsert teams of recently flagged players who keep sharing rounds into the team table."""
     catalog = Catalog(spark, data_dir)
     table = Warehouse.at(spark, output).table(DETECTED_TEAMS, seed=catalog.teams)
     upsert_teams(table, catalog.anomalies, catalog.bets, catalog.players, as_of)
@@ -71,7 +71,7 @@ def teams_end_to_end(
     feed = warehouse.table(GAME_EVENTS)
     store = anomaly_store(anomalies, as_of)
     StreamRunner(catalog, warehouse, options).run(
-        betting_job("betting", WINDOW_DETECTORS, store), wonging_job(store), feed_job(feed)
+        betting_job("betting", WINDOW_DETECTORS, store), wonging_job(store), feed_job(warehouse)
     )
     table = warehouse.table(DETECTED_TEAMS, seed=catalog.teams)
     alerts = anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback))
@@ -103,7 +103,9 @@ def team_detection_stream(
 ) -> DataFrame:
     """Keep suspected teams current straight from the bet and seat streams."""
     warehouse = Warehouse.at(spark, output)
-    tracker, runner = TeamTracker(warehouse), StreamRunner(Catalog(spark, data_dir), warehouse, options)
+    tracker, runner = TeamTracker(warehouse), StreamRunner(
+        Catalog(spark, data_dir), warehouse, options
+    )
     if options.mode is Mode.LIVE:
         runner.run(*tracker.flag_jobs(), tracker.presence_job())
     else:

@@ -28,8 +28,8 @@ _MEETINGS = """(
 
 
 def _flagged(alerts: str = "stored_anomalies") -> str:
-    return f"""SELECT player_id FROM {alerts}
-               WHERE {_IS_FLAGGING} AND epoch_us(anomaly_detected_at) >= {_CUTOFF_US} GROUP BY ALL"""
+    return f"""SELECT DISTINCT player_id FROM {alerts}
+               WHERE {_IS_FLAGGING} AND epoch_us(anomaly_detected_at) >= {_CUTOFF_US}"""
 
 
 def _links(condition: str) -> str:

@@ -20,7 +20,9 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit picks it."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(
+        map={**SESSION_DEFAULTS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

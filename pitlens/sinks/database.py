@@ -66,7 +66,9 @@ class MirroredTable(Table):
         updates: the SQL for each column that an upsert changes on a stored key.
     """
 
-    def __init__(self, folder: str, spec: TableSpec, database: Database, updates: Mapping[str, str]):
+    def __init__(
+        self, folder: str, spec: TableSpec, database: Database, updates: Mapping[str, str]
+    ):
         super().__init__(database.spark, folder, spec)
         self._database = database
         self._updates = updates

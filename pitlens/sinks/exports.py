@@ -22,7 +22,8 @@ def write_topic_folders(messages: DataFrame, folder: str) -> DataFrame:
     status = F.when(F.col("msg_value").isNotNull(), "published").otherwise("refused")
     labelled = messages.withColumn("status", status)
     in_publishing_order(labelled).write.partitionBy("status", "topic").parquet(folder)
-    return messages.sparkSession.read.schema(labelled.schema).parquet(folder).select(messages.columns)
+    written = messages.sparkSession.read.schema(labelled.schema).parquet(folder)
+    return written.select(messages.columns)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

@@ -82,6 +82,11 @@ QUARANTINE = TableSpec(
     date_column="arrival_date",
 )
 
+EVENT_ARCHIVES = {
+    name: TableSpec(name, layout | {"event_time": "timestamp"}, GAME_EVENTS.key, "event_time")
+    for name, layout in schemas.EVENT_TABLES.items()
+}
+
 PLAYERS = TableSpec("players", schemas.PLAYERS, ("player_id",))
 GAMING_TABLES = TableSpec("gaming_tables", schemas.GAMING_TABLES, ("table_id",))
 

@@ -20,7 +20,7 @@ from pitlens.functions.time import TimeRange, utc_date
 from pitlens.operators.relational import named, time_span, union_all
 from pitlens.operators.skew import fits_broadcast
 from pitlens.schemas import Layout, ddl
-from pitlens.storage import NewFolder, SharedPath, cached
+from pitlens.storage import NewFolder, SharedPath, materialize, scratch_scope
 
 LAYERS_PER_MERGE = 8
 
@@ -104,7 +104,7 @@ class Table:
         self._known_version = 0
 
     def exists(self) -> bool:
-        """Whether anything has been written."""
+        """Whether a write, even of no rows, has succeeded."""
         return self._latest()[0] > 0
 
     def read(self, during: TimeRange | None = None) -> DataFrame:
@@ -136,15 +136,16 @@ class Table:
         if not checked:
             return self._add(rows, was_overtaken)
         key, dated_by = list(self.spec.key), self.spec.dated_by
-        with cached(rows):
-            during = time_span(rows, dated_by) if dated_by else None
+        with scratch_scope():
+            offered = materialize(self.spec.conform(rows))
+            during = time_span(offered, dated_by) if dated_by else None
             if dated_by and during is None:
                 return self._rows([])
             stored = self.read(during).select(key)
-            if fits_broadcast(rows):
+            if fits_broadcast(offered):
                 # A small batch probes the stored keys where they lie instead of shuffling them.
-                stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
-            return self._add(rows.join(stored, key, "left_anti"), was_overtaken)
+                stored = stored.join(F.broadcast(offered.select(key)), key, "left_semi")
+            return self._add(offered.join(stored, key, "left_anti"), was_overtaken)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -167,7 +168,7 @@ class Table:
 
     def _add(self, rows: DataFrame, updates_keys: Callable[[list[_Layer]], bool]) -> DataFrame:
         new = self._write(rows)
-        if _with_data([new]):
+        if _with_data([new]) or not self.exists():
             layers = self._publish(lambda old: [*old, replace(new, updates_keys=updates_keys(old))])
             self._merge_small_layers(layers)
         return self._rows([new])
@@ -246,6 +247,6 @@ class Table:
             while True:
                 version, layers = self._latest()
                 layers = _with_data(change(layers))
-                listing = json.dumps([asdict(layer) for layer in layers])
-                if self._versions.publish_text(f"{version + 1}.json", listing):
+                listing = [asdict(layer) for layer in layers]
+                if self._versions.publish_json(f"{version + 1}.json", listing):
                     return layers

@@ -110,7 +110,7 @@ class KafkaBroker(WireSource):
         return self.spark.createDataFrame(rows, ddl(WIRE_SCHEMAS))
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the results of ``encode_events``, in the order in which each partition holds them."""
+        """Send the results of ``encode_events``, keeping the order within each partition."""
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
         to_kafka_records(messages, self.topic_names).write.format("kafka").options(**options).save()
 

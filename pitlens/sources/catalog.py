@@ -14,7 +14,7 @@ from pitlens.sinks.table import Table, TableSpec
 from pitlens.storage import SharedPath
 
 # The result tables that supersede an input table when they lie in the same folder.
-_SUPERSEDED_BY = {
+_SUPERSEDED_BY = specs.EVENT_ARCHIVES | {
     "stored_anomalies": specs.PLAYER_ANOMALIES,
     "stored_teams": specs.DETECTED_TEAMS,
     "players": specs.PLAYERS,
@@ -26,8 +26,8 @@ _SUPERSEDED_BY = {
 class Catalog:
     """A folder holding ``<table>.parquet``, a file or a folder of files, for each input table.
 
-    If the folder is also the jobs' warehouse, the alerts, teams, roster and feed that they stored
-    there are read instead. That is how one job, or the dashboard, sees the results of another.
+    If the folder is also the jobs' warehouse, batch reads prefer the events, alerts, teams, roster
+    and feed stored there. That is how one job, or the dashboard, sees the results of another.
     """
 
     spark: SparkSession

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and lineage cuts that survive executor loss."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -67,6 +68,9 @@ class SharedPath:
             stream.close()
         return not target.exists() and self._fs.rename(draft._path, target._path)
 
+    def publish_json(self, name: str, content: object) -> bool:
+        return self.publish_text(name, json.dumps(content))
+
 
 class NewFolder(SharedPath):
     """A folder under a random name of its own, and so the only kind of path that may be removed."""

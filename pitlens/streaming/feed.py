@@ -1,24 +1,28 @@
-"""The game feed as streaming jobs.
+"""Streaming jobs that store each event once: as a line of the feed, or whole in the archive.
 
 Repeats are told by the stored table rather than by stream state. That holds for a copy however late
 it comes, and leaves no state to grow.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlens.functions.time import event_time
+from pitlens.operators import wire
 from pitlens.operators.feed import FEED_FIELDS, HIGH_VOLUME_TYPES, render_feed
-from pitlens.operators.wire import decode_messages, decoded_events, failed_messages
-from pitlens.schemas import MESSAGE_KEY
-from pitlens.sinks.table import Table
-from pitlens.storage import cached
+from pitlens.schemas import EVENT_FIELDS, TABLE_TOPICS
+from pitlens.sinks.specs import EVENT_ARCHIVES, GAME_EVENTS, QUARANTINE
+from pitlens.sinks.warehouse import Warehouse
+from pitlens.sources.broker import WireSource
+from pitlens.storage import materialize
 from pitlens.streaming.job import StreamJob
 
 
-def feed_job(feed: Table) -> StreamJob:
+def feed_job(warehouse: Warehouse) -> StreamJob:
     """From the four event streams to the feed table."""
+    feed = warehouse.table(GAME_EVENTS)
     return StreamJob(
         "game_feed",
         lambda inputs: render_feed(inputs.events()),
@@ -26,23 +30,51 @@ def feed_job(feed: Table) -> StreamJob:
     )
 
 
-def wire_feed_job(registry: Callable[[], DataFrame], feed: Table, quarantine: Table) -> StreamJob:
-    """From undecoded messages to the feed table, with failed ones going to quarantine.
+def wire_feed_job(broker: WireSource, warehouse: Warehouse) -> StreamJob:
+    """From undecoded messages to the feed table."""
+    feed = warehouse.table(GAME_EVENTS)
+
+    def store(events: DataFrame) -> None:
+        feed.insert_new(render_feed(wire.first_deliveries(events)))
+
+    is_wanted = ~F.col("event_type").isin(*HIGH_VOLUME_TYPES)
+    return _decoding_job("wire_feed", broker, warehouse, FEED_FIELDS, is_wanted, store)
+
+
+def wire_archive_job(broker: WireSource, warehouse: Warehouse) -> StreamJob:
+    """From undecoded messages to the four event tables, on which the batch jobs can then run."""
+    archives = {TABLE_TOPICS[name]: warehouse.table(spec) for name, spec in EVENT_ARCHIVES.items()}
+
+    def store(events: DataFrame) -> None:
+        for topic, archive in archives.items():
+            own = wire.first_deliveries(events.where(wire.topic_of_type() == topic))
+            archive.insert_new(own.withColumn("event_time", event_time()))
+
+    return _decoding_job("wire_archive", broker, warehouse, EVENT_FIELDS, F.lit(True), store)
+
+
+def _decoding_job(
+    name: str,
+    broker: WireSource,
+    warehouse: Warehouse,
+    fields: Iterable[str],
+    is_wanted: Column,
+    store_events: Callable[[DataFrame], None],
+) -> StreamJob:
+    """Decode all topics, quarantine the messages that fail and pass on the wanted events.
 
     The registry is read again for each micro-batch, so a new schema version needs no restart.
     """
-    arrival = ["arrived_at", *MESSAGE_KEY]
-    details = [name for name in feed.spec.layout if name not in feed.spec.key]
+    quarantine = warehouse.table(QUARANTINE)
+    is_no_event = F.expr("event_id IS NULL OR event_us IS NULL OR event_type IS NULL")
+    reason = F.coalesce("reason", F.when(is_no_event, "not_an_event"))
 
     def store(messages: DataFrame) -> None:
-        decoded = decode_messages(messages, registry(), FEED_FIELDS)
-        is_anonymous = F.col("event_id").isNull() | F.col("event_us").isNull()
-        reason = F.coalesce("reason", F.when(is_anonymous | F.col("event_type").isNull(), "no_event"))
-        needed = reason.isNotNull() | ~F.col("event_type").isin(*HIGH_VOLUME_TYPES)
-        with cached(decoded.where(needed).withColumn("reason", reason)) as checked:
-            quarantine.insert_new(failed_messages(checked))
-            first = F.min_by(F.struct(*details), F.struct(*arrival)).alias("first")
-            firsts = render_feed(decoded_events(checked), *arrival).groupBy(*feed.spec.key).agg(first)
-            feed.insert_new(firsts.select(*feed.spec.key, "first.*"))
-
-    return StreamJob("wire_feed", lambda inputs: inputs.table("wire_messages"), store)
+        decoded = wire.decode_messages(messages, broker.registry(), fields)
+        kept = materialize(
+            decoded.where(reason.isNotNull() | is_wanted).withColumn("reason", reason)
+        )
+        quarantine.insert_new(wire.failed_messages(kept))
+        store_events(wire.decoded_events(kept))
+
+    return StreamJob(name, lambda inputs: inputs.table("wire_messages"), store)

@@ -60,7 +60,9 @@ BETTING_SESSIONS = TableSpec(
 )
 
 
-def betting_sessions_job(warehouse: Warehouse, max_gap: timedelta = timedelta(minutes=5)) -> StreamJob:
+def betting_sessions_job(
+    warehouse: Warehouse, max_gap: timedelta = timedelta(minutes=5)
+) -> StreamJob:
     """Stakes and spread over whole sittings, which end after ``max_gap`` without a bet."""
 
     def plan(inputs: Inputs) -> DataFrame:
@@ -111,9 +113,12 @@ def floor_activity_job(warehouse: Warehouse) -> StreamJob:
     def plan(inputs: Inputs) -> DataFrame:
         bets = inputs.table("bet_events").select("event_us", "player_id", "table_id", "round_id")
         estimates = {
-            name: F.hll_sketch_estimate(distinct_sketch(*columns)) for name, columns in counted.items()
+            name: F.hll_sketch_estimate(distinct_sketch(*columns))
+            for name, columns in counted.items()
         }
-        windows = by_window(inputs.watermarked(bets)).agg(F.count("*").alias("bets"), *named(estimates))
+        windows = by_window(inputs.watermarked(bets)).agg(
+            F.count("*").alias("bets"), *named(estimates)
+        )
         return windows.withColumn("window_end", F.col("window.end"))
 
     return StreamJob("floor_activity", plan, warehouse.table(FLOOR_ACTIVITY).insert_new)

@@ -93,7 +93,9 @@ class Inputs:
             self._end_signal.publish_text("reached", "end of input\n")
         signal = events.sparkSession.readStream.text(str(self._end_signal))
         timed = union_all(
-            events.withColumn("event_time", F.timestamp_micros(F.col("event_us") + micros(held_for))),
+            events.withColumn(
+                "event_time", F.timestamp_micros(F.col("event_us") + micros(held_for))
+            ),
             signal.select(F.lit(END_OF_TIME).alias("event_time")),
         )
         self._watermarks += 1

@@ -58,7 +58,9 @@ class BacklogClosedError(RuntimeError):
 class StreamRunner:
     """Runs jobs side by side on one source, with their checkpoints in one warehouse."""
 
-    def __init__(self, source: StreamSource, warehouse: Warehouse, options: StreamOptions = BACKLOG):
+    def __init__(
+        self, source: StreamSource, warehouse: Warehouse, options: StreamOptions = BACKLOG
+    ):
         self._spark = warehouse.spark
         self._source = source
         self._warehouse = warehouse
@@ -108,6 +110,10 @@ class StreamRunner:
         if options.mode is Mode.BACKLOG and options.files_per_batch and not was_closed:
             # The end must not be signalled, nor the watermark move, before the last file is read.
             self._supervise(job, replace(options, mode=Mode.CATCH_UP, lateness=_NEVER_LATE))
+            if self._stopping.is_set():
+                return
+        if options.mode is Mode.BACKLOG:
+            options = replace(options, files_per_batch=None)
         query = self._supervise(job, options)
         if options.mode is Mode.LIVE and self._stopping.is_set():
             self._start(job, replace(options, mode=Mode.CATCH_UP)).awaitTermination()
@@ -161,7 +167,9 @@ class StreamRunner:
             return writer.start()
 
     def _end_signal(self, job: StreamJob) -> SharedPath:
-        return SharedPath(self._spark, f"{self._warehouse.checkpoint_folder(job.name)}/end_of_input")
+        return SharedPath(
+            self._spark, f"{self._warehouse.checkpoint_folder(job.name)}/end_of_input"
+        )
 
 
 @contextmanager

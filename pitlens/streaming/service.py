@@ -37,6 +37,7 @@ class Surveillance:
     ):
         self._broker = broker
         self._roster = roster
+        self._warehouse = warehouse
         self._is_live = options.mode is Mode.LIVE
         self._round_horizon = options.round_horizon
         self._runner = StreamRunner(broker, warehouse, options)
@@ -47,7 +48,7 @@ class Surveillance:
 
     def run(self) -> None:
         jobs = wire_detector_jobs(self._broker, anomaly_store(self._anomalies))
-        jobs.append(wire_feed_job(self._broker.registry, self._feed, self._quarantine))
+        jobs.append(wire_feed_job(self._broker, self._warehouse))
         if self._is_live:
             jobs.append(self._periodic_team_job())
         self._runner.run(*(replace(job, name=f"service_{job.name}") for job in jobs))
@@ -87,7 +88,9 @@ class Surveillance:
             except Exception:
                 log.exception("the team job failed; its table is unchanged until the next run")
 
-        return StreamJob("teams", lambda _: ticks.load(), on_tick, flush_every=TEAM_RULES.run_interval)
+        return StreamJob(
+            "teams", lambda _: ticks.load(), on_tick, flush_every=TEAM_RULES.run_interval
+        )
 
     def _detect_teams(self, as_of: datetime) -> None:
         recent = TimeRange(start=as_of - TEAM_RULES.lookback)

@@ -153,7 +153,7 @@ ENTRY_WARNINGS = TableSpec(
 def entry_warning_job(
     warehouse: Warehouse, catalog: Catalog, lookback: timedelta = timedelta(hours=2)
 ) -> StreamJob:
-    """A warning for each recently flagged player who sits down, against the alerts as they are then."""
+    """A warning for each recently flagged player who sits down. Alerts are read for each batch."""
     warnings = warehouse.table(ENTRY_WARNINGS)
 
     def plan(inputs: Inputs) -> DataFrame:

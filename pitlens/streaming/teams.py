@@ -62,7 +62,9 @@ _LINKS = TableSpec(
 
 _TEAM_COLUMNS = "detected_team_id member_count team_correlation detected_at team_name player_ids"
 LIVE_TEAMS = TableSpec(
-    "live_teams", {name: schemas.TEAMS[name] for name in _TEAM_COLUMNS.split()}, ("detected_team_id",)
+    "live_teams",
+    {name: schemas.TEAMS[name] for name in _TEAM_COLUMNS.split()},
+    ("detected_team_id",),
 )
 
 
@@ -104,7 +106,9 @@ class TeamTracker:
             if not (self._flags.exists() and self._presence.exists()) or changes.isEmpty():
                 return
             flags = materialize(self._flags.read())
-            flagged = lookup(self._presence.read(), flags.select("player_id"), "player_id", "left_semi")
+            flagged = lookup(
+                self._presence.read(), flags.select("player_id"), "player_id", "left_semi"
+            )
             concerned = changes.select("player_id").distinct()
             their_seats = lookup(flagged, concerned, "player_id", "left_semi")
             present = materialize(whole_rounds(their_seats, flagged).distinct())
@@ -121,7 +125,12 @@ class TeamTracker:
 _OPENING_BET_LOG = TableSpec(
     "opening_bet_log",
     _SEAT
-    | {"event_id": "string", "event_us": "bigint", "event_time": "timestamp", "bet_amount": "double"},
+    | {
+        "event_id": "string",
+        "event_us": "bigint",
+        "event_time": "timestamp",
+        "bet_amount": "double",
+    },
     ("event_id",),
     dated_by="event_time",
 )
@@ -139,8 +148,8 @@ def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None =
     """Keeps ``PLAYER_CORRELATIONS`` current, once per window slide.
 
     Bets are logged, and the windows that a micro-batch can affect are worked out again from the
-    log. A late bet therefore corrects its windows, and rounds of any size are paired safely, neither
-    of which a stream-stream self-join would do.
+    log. A late bet therefore corrects its windows, and rounds of any size are paired safely,
+    neither of which a stream-stream self-join would do.
     """
     log, correlations = warehouse.table(_OPENING_BET_LOG), warehouse.table(PLAYER_CORRELATIONS)
 
@@ -158,7 +167,8 @@ def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None =
             correlations.upsert(pair_correlations(arrived))
         elif span := time_span(arrived, "event_time"):
             touched = time_span(completed(arrived, span), "event_time")
-            affected, inside = TimeRange(touched.start, touched.end + WINDOW), touched.widened(WINDOW)
+            affected = TimeRange(touched.start, touched.end + WINDOW)
+            inside = touched.widened(WINDOW)
             openers = materialize(opening_bets(completed(log.read(inside), inside)))
             current = pair_correlations(openers).where(affected.contains(F.col("window_end")))
             # A stored window that no longer has enough rounds gets nulls, which withdraws it.

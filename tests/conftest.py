@@ -47,7 +47,9 @@ def empty_night(tmp_path_factory):
 def catalog_of(spark, tmp_path):
     """Builds a data folder from rows given by table name; the other tables are empty."""
     numbers = count()
-    return lambda **tables: Catalog(spark, write_tables(tmp_path / f"data{next(numbers)}", **tables))
+    return lambda **tables: Catalog(
+        spark, write_tables(tmp_path / f"data{next(numbers)}", **tables)
+    )
 
 
 @pytest.fixture
@@ -57,7 +59,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Makes small rows take the routes for large data: hot keys are split and nothing is broadcast."""
+    """Sends small rows the way of large data: hot keys are split and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

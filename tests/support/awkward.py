@@ -1,7 +1,7 @@
 """A small night of play, made up for the tests to be as awkward as the table layouts allow.
 
-It has ties in time, events on window boundaries, reused and overcrowded rounds, a dominant table and
-player, rounding ties, repeated rows, nulls, unusual ids and deliberately corrupted messages.
+It has ties in time, events on window boundaries, reused and overcrowded rounds, a dominant table
+and player, rounding ties, repeated rows, nulls, unusual ids and deliberately corrupted messages.
 """
 
 import random
@@ -131,7 +131,13 @@ def _play(dice: _Dice, seconds: float) -> dict:
 def _crowded_rounds(dice: _Dice) -> list[dict]:
     sizes = [40] * 11 + [36, 44, 5, 5, 5]
     return [
-        bet(name, 100 + number, dice.choice(AMOUNTS), table_id="crowded", event_id=f"{name}/{number}")
+        bet(
+            name,
+            100 + number,
+            dice.choice(AMOUNTS),
+            table_id="crowded",
+            event_id=f"{name}/{number}",
+        )
         for number, size in enumerate(sizes)
         for name in dice.sample(CROWD, size)
     ]
@@ -176,9 +182,13 @@ def _players(dice: _Dice) -> list[dict]:
 
 
 def _roster_lines(dice: _Dice) -> list[dict]:
-    numbers = ["\\N", "", "9.994", "9.995", "-0.005", "007", "1e2", "+1", " 1", "1.", ".5", "٣", "1\n"]
+    numbers = [
+        "\\N", "", "9.994", "9.995", "-0.005", "007", "1e2", "+1", " 1", "1.", ".5", "٣", "1\n"
+    ]
     numbers += ["9" * 45, "0." + "4" * 45, "2147483648", "1.0"]
-    ramps = ['{"a": 1} x', "{'a': 1}", "[1,]", "1,2", "NaN", "01", "", '"text"', '{"a":1,"a":2}', " 1 "]
+    ramps = [
+        '{"a": 1} x', "{'a': 1}", "[1,]", "1,2", "NaN", "01", "", '"text"', '{"a":1,"a":2}', " 1 "
+    ]
     lines = []
     for line_id in dice.sample(range(1000), 400):
         target = dice.choice(["players"] * 5 + ["gaming_tables"] * 3 + ["Players"])
@@ -188,7 +198,9 @@ def _roster_lines(dice: _Dice) -> list[dict]:
         else:
             role, ramp = dice.choice(["casual", "😀" * 20, "x" * 21] + ["spotter"] * 6), "{}"
             ramp = dice.choice(ramps) if dice.random() < 0.3 else ramp
-            fields = [key, role, "\\N", "1", "2", '"Q\\t"', "", "1", "0", "0", ramp, "1", "1", "0", "1"]
+            fields = [
+                key, role, "\\N", "1", "2", '"Q\\t"', "", "1", "0", "0", ramp, "1", "1", "0", "1"
+            ]
         if dice.random() < 0.5:
             fields[dice.randrange(1, len(fields))] = dice.choice(numbers)
         text = "\t".join(fields)
@@ -202,7 +214,9 @@ def _messages(dice: _Dice, events: list[dict]) -> list[dict]:
     for number, sent in enumerate(events):
         is_newer = sent["event_type"] == "bet" and dice.random() < 0.3
         try:
-            value = plain_avro.frame(sent | {"note": dice.maybe("ñ")}, 2**32 - 1 if is_newer else None)
+            value = plain_avro.frame(
+                sent | {"note": dice.maybe("ñ")}, 2**32 - 1 if is_newer else None
+            )
         except (KeyError, ValueError):
             continue
         damaged = [

@@ -77,6 +77,7 @@ STATEMENTS = {
     cards.shoe_epochs: cards_sql.SHOE_EPOCHS,
     cards.hi_lo_counts: cards_sql.HI_LO_COUNTS,
     cards.true_count_audit: cards_sql.TRUE_COUNT_AUDIT,
+    cards.penetration_audit: cards_sql.PENETRATION_AUDIT,
     cards.live_shoe_count_stream: cards_sql.CURRENT_SHOES,
     cards.hand_totals: cards_sql.HAND_TOTALS,
     cards.settlement_audit: cards_sql.SETTLEMENT_AUDIT,
@@ -122,5 +123,7 @@ def run(job, spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
 
 def selected_jobs(request, **parameters) -> list:
     """The ``job`` of each test that is to run in the requesting module with these parameters."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     return [case["job"] for case in cases if parameters.items() <= case.items()]

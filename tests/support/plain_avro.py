@@ -26,7 +26,9 @@ def record_schema(name: str, own_fields: str) -> dict:
 _STAKE = "bet_amount bankroll_after true_count cards_remaining is_shuffle"
 SCHEMAS = {
     1: record_schema("BetEvent", f"player_id team_id? {_STAKE}"),
-    2: record_schema("OutcomeEvent", "player_id hand_result payout player_hand_value? bankroll_after"),
+    2: record_schema(
+        "OutcomeEvent", "player_id hand_result payout player_hand_value? bankroll_after"
+    ),
     3: record_schema("SeatEvent", "player_id team_id? true_count cards_remaining"),
     4: record_schema("RoundStartEvent", "round_number active_player_ids"),
     5: record_schema("CardDealtEvent", "recipient_id card_rank is_hidden? cards_remaining"),
@@ -52,7 +54,9 @@ def write_long(number: int) -> bytes:
 def write(declared, value) -> bytes:
     """Raises ValueError for a null that the type does not allow."""
     if isinstance(declared, list):
-        index = next(i for i, branch in enumerate(declared) if (branch == "null") == (value is None))
+        index = next(
+            i for i, branch in enumerate(declared) if (branch == "null") == (value is None)
+        )
         return write_long(index) + write(declared[index], value)
     kind = declared["type"] if isinstance(declared, dict) else declared
     if (kind == "null") != (value is None):
@@ -134,7 +138,9 @@ def frame(event: dict, schema_id: int | None = None, schemas: dict = SCHEMAS) ->
     return b"\0" + schema_id.to_bytes(4) + write(schemas[schema_id], event)
 
 
-def message(value: bytes | None, offset: int, topic: str = "bet_events", seconds: float = 0) -> dict:
+def message(
+    value: bytes | None, offset: int, topic: str = "bet_events", seconds: float = 0
+) -> dict:
     return {
         "topic": topic,
         "partition_no": offset % 2,

@@ -48,10 +48,14 @@ def event(event_type: str, seconds: float = 0, **fields) -> dict:
 
 def bet(player: str, seconds: float, amount: float = 25.0, count: float = 0.0, **fields) -> dict:
     usual = {"bankroll_after": 1000.0, "cards_remaining": 200, "is_shuffle": False}
-    return event("bet", seconds, player_id=player, bet_amount=amount, true_count=count, **usual | fields)
+    return event(
+        "bet", seconds, player_id=player, bet_amount=amount, true_count=count, **usual | fields
+    )
 
 
-def outcome(player: str, seconds: float, payout: float = 25.0, result: str = "win", **fields) -> dict:
+def outcome(
+    player: str, seconds: float, payout: float = 25.0, result: str = "win", **fields
+) -> dict:
     own = {"player_id": player, "payout": payout, "hand_result": result, "bankroll_after": 1000.0}
     return event("outcome", seconds, **own | fields)
 
@@ -91,7 +95,9 @@ def player(player_id: str, role: str = "casual", **fields) -> dict:
 
 def rounds_together(players: str | list[str], rounds: int, first: int = 0, **fields) -> list[dict]:
     """A bet by each of the players in each of several rounds, one second apart."""
-    return [bet(name, second, **fields) for second in range(first, first + rounds) for name in players]
+    return [
+        bet(name, second, **fields) for second in range(first, first + rounds) for name in players
+    ]
 
 
 def write_tables(folder: Path | str, **tables: list[dict]) -> str:

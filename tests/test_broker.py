@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitlens.operators import wire
-from pitlens.plans import broker, detection, detection_sql, feed_sql
+from pitlens.plans import broker, detection, detection_sql, feed_sql, games, games_sql
 from pitlens.plans.common_sql import EVENTS
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY, TABLE_TOPICS, WIRE_MESSAGES
 from pitlens.sinks.specs import QUARANTINE
@@ -26,7 +26,7 @@ def schemas_of(data_dir: str) -> dict[int, dict]:
 
 
 class Recording:
-    """A data folder's messages, decoded by brute force; ``as_events`` holds them as event tables."""
+    """A data folder's messages decoded by brute force, also as event tables in ``as_events``."""
 
     def __init__(self, data_dir: str, scratch: Path):
         self.data_dir, self.decoded, self.failed = data_dir, [], []
@@ -77,12 +77,22 @@ def test_the_feed_from_messages_equals_the_feed_from_their_events(spark, recordi
     assert_same_rows(quarantined(spark, output), recording.failed)
 
 
+def test_batch_jobs_run_on_the_archive(spark, recording, output):
+    archived = run(broker.wire_archive_stream, spark, recording.data_dir, output=output)
+    events = query(recording.as_events, f"SELECT DISTINCT * EXCLUDE (arrived_at) FROM {EVENTS}")
+    assert_same_rows(records(archived.drop("arrived_at")), events)
+    expected = query(recording.as_events, games_sql.HOUSE_PNL)
+    assert_same_rows(records(games.house_pnl(spark, output)), expected)
+
+
 def test_alerts_from_messages_equal_the_alerts_from_their_events(spark, recording):
     stored = run(detection.wire_detectors_stream, spark, recording.data_dir)
     assert_same_rows(records(stored), query(recording.as_events, detection_sql.ALERTS))
 
 
-def test_the_first_message_of_an_event_counts_and_new_schemas_are_picked_up(spark, catalog_of, output):
+def test_the_first_message_of_an_event_counts_and_new_schemas_are_picked_up(
+    spark, catalog_of, output
+):
     original = bet("A", 0, 10.0)
     resent = [frame(original | {"bet_amount": amount}) for amount in (20.0, 30.0)]
     arrived = [message(resent[0], 1, seconds=5), message(frame(original), 2, seconds=4)]
@@ -90,7 +100,9 @@ def test_the_first_message_of_an_event_counts_and_new_schemas_are_picked_up(spar
     run(broker.wire_feed_ingest, spark, data, output=output, options=CATCH_UP)
 
     newer = frame(bet("B", 1, 40.0), REGISTRY[-1]["schema_id"])
-    write_tables(data, wire_messages=[message(resent[1], 3), message(newer, 4)], wire_schemas=REGISTRY[-1:])
+    write_tables(
+        data, wire_messages=[message(resent[1], 3), message(newer, 4)], wire_schemas=REGISTRY[-1:]
+    )
     stored = run(broker.wire_feed_ingest, spark, data, output=output, options=CATCH_UP)
     assert [summary[:7] for summary in values(stored, "summary")] == ["Bet $10", "Bet $40"]
 
@@ -107,7 +119,9 @@ def test_published_messages(spark, recording, output):
         topic = plain_avro.TOPICS.get(event["event_type"], "blackjack")
         route = {"event_id": event["event_id"], "topic": topic, "msg_key": event["table_id"]}
         expected.append(route | {"schema_id": schema_id, "msg_value": value})
-    assert_same_rows(records(broker.event_publish(spark, recording.data_dir, output=output)), expected)
+    assert_same_rows(
+        records(broker.event_publish(spark, recording.data_dir, output=output)), expected
+    )
 
     folders = list(Path(output).glob("outbox/*/status=published/topic=*"))
     assert len(folders) == len(TABLE_TOPICS)
@@ -144,4 +158,5 @@ def test_the_registry_listing_is_read_in_the_tables_field_names(spark, tmp_path)
     ]
     (tmp_path / "schemas").write_text(json.dumps(listing))
     (row,) = records(KafkaBroker(spark, "unused", tmp_path.as_uri()).registry())
-    assert (row["schema_id"], json.loads(row["schema_text"])["fields"][0]["name"]) == (7, "event_us")
+    assert row["schema_id"] == 7
+    assert json.loads(row["schema_text"])["fields"][0]["name"] == "event_us"

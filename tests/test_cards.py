@@ -20,7 +20,8 @@ def test_hand_values(catalog_of):
         for rank in ranks.split()
     ]
     valued = hands.hand_totals(catalog_of(play_events=plays).plays)
-    assert values(valued, "recipient_id", "total", "is_soft", "is_bust", "is_pair", "is_natural") == [
+    flags = ["is_soft", "is_bust", "is_pair", "is_natural"]
+    assert values(valued, "recipient_id", "total", *flags) == [
         ("bust", 25, False, True, False, False),
         ("hard", 16, False, False, False, False),
         ("natural", 21, True, False, False, True),
@@ -38,7 +39,8 @@ def test_a_shuffle_restarts_the_count_but_a_refill_does_not(catalog_of):
     expected = [(0, 1), (0, 2), (0, 3), (0, 4), (1, 1), (1, 2)]
     assert values(counts, "count_epoch", "running_count") == expected
     epochs = shoe.shoe_epochs(catalog.plays, catalog.gaming_tables)
-    assert values(epochs, "count_epoch", "cards", "rounds", "refills") == [(0, 4, 2, 1), (1, 2, 1, 0)]
+    expected = [(0, 4, 2, 1), (1, 2, 1, 0)]
+    assert values(epochs, "count_epoch", "cards", "rounds", "refills") == expected
 
 
 def test_a_late_card_can_undo_a_restart_of_the_live_count(spark, catalog_of, output):

@@ -1,7 +1,7 @@
 """The database mirror, without a server.
 
-Its SQL runs on in-process DuckDB, which shares PostgreSQL's upsert syntax. The JDBC calls run on the
-in-memory Derby that is embedded in Spark's own JVM.
+Its SQL runs on in-process DuckDB, which shares PostgreSQL's upsert syntax. The JDBC calls run on
+the in-memory Derby that is embedded in Spark's own JVM.
 """
 
 import threading
@@ -63,12 +63,15 @@ def test_the_database_ends_up_like_the_warehouse(spark, awkward_night, warehouse
 
 
 def test_a_team_renamed_in_the_database_keeps_its_name(spark, catalog_of, warehouse):
-    data = catalog_of(bet_events=rounds_together("AB", 10), stored_anomalies=[alert("A"), alert("B")]).folder
+    alerts = [alert("A"), alert("B")]
+    data = catalog_of(bet_events=rounds_together("AB", 10), stored_anomalies=alerts).folder
     teams.team_detection_upsert(spark, data, output=warehouse)
     warehouse.database.execute("UPDATE detected_teams SET team_name = 'renamed'")
     write_tables(data, bet_events=rounds_together("AB", 10, first=10))
     teams.team_detection_upsert(spark, data, output=warehouse)
-    expected = {"team_name": "renamed", "team_correlation": Decimal("0.40"), "player_ids": ["A", "B"]}
+    expected = {
+        "team_name": "renamed", "team_correlation": Decimal("0.40"), "player_ids": ["A", "B"]
+    }
     assert warehouse.database.rows("detected_teams", expected) == [expected]
 
 

@@ -69,7 +69,9 @@ def test_pooled_correlation_survives_stakes_that_barely_vary(catalog_of):
     stakes = 1e6 + counts + dice.normal(size=180)
     rows = [bet("A", 10 * nth, *pair) for nth, pair in enumerate(zip(stakes, counts))]
     whole = bet_window_stats(catalog_of(bet_events=rows).bets).where("hand_count = 180")
-    assert values(whole, "count_corr") == [pytest.approx(np.corrcoef(stakes, counts)[0, 1], abs=1e-9)]
+    assert values(whole, "count_corr") == [
+        pytest.approx(np.corrcoef(stakes, counts)[0, 1], abs=1e-9)
+    ]
 
 
 def test_the_suite_replaces_only_its_own_metrics_and_is_repeatable(spark, catalog_of, output):
@@ -77,7 +79,8 @@ def test_the_suite_replaces_only_its_own_metrics_and_is_repeatable(spark, catalo
     data = catalog_of(seat_events=[seat("A", 0.5, 1.005)], stored_anomalies=[stored]).folder
     for _ in range(2):
         (row,) = records(run(detection.detector_suite_upsert, spark, data, output=output))
-        assert (row["anomaly_confidence"], row["wonging_score"]) == (Decimal("0.50"), Decimal("1.01"))
+        assert row["anomaly_confidence"] == Decimal("0.50")
+        assert row["wonging_score"] == Decimal("1.01")
         assert (row["count_corr"], row["created_at"]) == (Decimal("0.5"), None)
 
 
@@ -87,4 +90,5 @@ def test_a_backfill_replaces_the_dates_it_covers_and_no_others(spark, catalog_of
     second = catalog_of(seat_events=[seat("new", days[1], 2.0), seat("harmless", days[2], 0.0)])
     detection.anomaly_backfill(spark, first.folder, output=output)
     stored = detection.anomaly_backfill(spark, second.folder, output=output)
-    assert values(stored, "anomaly_detected_at", "player_id") == [(at(0), "old"), (at(days[1]), "new")]
+    expected = [(at(0), "old"), (at(days[1]), "new")]
+    assert values(stored, "anomaly_detected_at", "player_id") == expected

@@ -32,11 +32,15 @@ def assert_close_counts(estimated: dict, exact: dict) -> None:
 
 def test_flagged_player_estimates(spark, night):
     estimated = records(casework.approx_flagged_players(spark, night))
-    assert_close_counts(by("hour_end", estimated), by("hour_end", query(night, EXACT_FLAGGED_PLAYERS)))
+    assert_close_counts(
+        by("hour_end", estimated), by("hour_end", query(night, EXACT_FLAGGED_PLAYERS))
+    )
 
 
 def test_floor_activity_estimates(spark, night):
-    estimated = by("window_end", records(run(monitoring.approx_floor_activity_stream, spark, night)))
+    estimated = by(
+        "window_end", records(run(monitoring.approx_floor_activity_stream, spark, night))
+    )
     exact = by("window_end", query(night, EXACT_FLOOR_ACTIVITY))
     assert_close_counts(estimated, exact)
     assert all(estimated[end]["bets"] == row["bets"] for end, row in exact.items())

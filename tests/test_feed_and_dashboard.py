@@ -49,18 +49,22 @@ def test_hand_history_lines(spark, catalog_of):
 def test_repeating_a_load_inserts_nothing(spark, catalog_of):
     data = catalog_of(bet_events=[bet("A", 0)] * 2 + [bet("B", 0)]).folder
     report = feed.feed_overlap_backfill(spark, data, loads=[LAST_DAY, LAST_DAY])
-    assert values(report, "load_no", "offered", "inserted", "ignored") == [(1, 3, 2, 1), (2, 3, 0, 3)]
+    expected = [(1, 3, 2, 1), (2, 3, 0, 3)]
+    assert values(report, "load_no", "offered", "inserted", "ignored") == expected
 
 
 def test_profit_is_known_only_while_the_latest_event_is_a_bet(spark, catalog_of):
     data = catalog_of(
         players=[player("settled"), player("winning")],
-        stored_anomalies=[alert(name, anomaly_confidence="1") for name in ("settled", "winning", "?")],
+        stored_anomalies=[
+            alert(name, anomaly_confidence="1") for name in ("settled", "winning", "?")
+        ],
         bet_events=[bet(name, 0, bankroll_after=2000.0) for name in ("settled", "winning")],
         outcome_events=[outcome("settled", 1)],
     ).folder
-    ranking = dashboard.priority_blacklist(spark, data).select("player_id", "net_profit", "threat_score")
-    assert [tuple(row) for row in ranking.collect()] == [("winning", 1000, 3), ("settled", None, 0)]
+    ranking = dashboard.priority_blacklist(spark, data).collect()
+    scores = [(row.player_id, row.net_profit, row.threat_score) for row in ranking]
+    assert scores == [("winning", 1000, 3), ("settled", None, 0)]
 
 
 def test_the_dashboard_sees_what_jobs_store_in_its_folder(spark, catalog_of):

@@ -47,7 +47,9 @@ def test_correlation_of_a_flat_bettor_is_null(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     valid = ["{}", "null", " 1.5e3 ", '"a"', '{"a": [1, {}], "a": 2}', json.dumps("😀")]
-    invalid = ["", "1 2", "1,2", "{} x", "[1,]", "{'a': 1}", "NaN", "01", '"\t"', '"\\x"', '{"a": 1']
+    invalid = [
+        "", "1 2", "1,2", "{} x", "[1,]", "{'a': 1}", "NaN", "01", '"\t"', '"\\x"', '{"a": 1'
+    ]
     invalid += ['1, "b": 2', '1, "end": true}', '1], "end": true}']
     expected = [True] * len(valid) + [False] * len(invalid)
     assert evaluate(spark, "x string", valid + invalid, is_json(F.col("x"))) == expected

@@ -43,9 +43,8 @@ def valued_rows(key: str, first_us: int, last_us: int) -> list[dict]:
 
 def test_running(rows):
     value = F.col("value")
-    actual = running(
-        rows, ["key"], ORDER, totals={"total": value}, previous={"last": value}, peaks={"top": value}
-    )
+    columns = {"totals": {"total": value}, "previous": {"last": value}, "peaks": {"top": value}}
+    actual = running(rows, ["key"], ORDER, **columns)
     expected = []
     for row in ROWS:
         before = earlier_values(row)
@@ -88,12 +87,12 @@ def test_trailing_stats(rows):
 
 
 def test_totals_between(rows):
-    spans = rows.selectExpr(
-        "id AS span", "key", "event_us AS first_us", f"event_us + id % 40 * {micros(MINUTE)}L AS last_us"
-    )
+    end = f"event_us + id % 40 * {micros(MINUTE)}L AS last_us"
+    spans = rows.selectExpr("id AS span", "key", "event_us AS first_us", end)
     expected = []
     for span in records(spans.distinct()):
         inside = valued_rows(span["key"], span["first_us"], span["last_us"])
-        last, total = max((r["event_us"] for r in inside), default=None), sum(r["value"] for r in inside)
+        last = max((row["event_us"] for row in inside), default=None)
+        total = sum(row["value"] for row in inside)
         expected.append(span | {"matches": len(inside), "value": total, "last_match_us": last})
     assert_same_rows(records(totals_between(spans, rows.dropna(), ["key"], ["value"])), expected)

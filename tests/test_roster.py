@@ -9,7 +9,9 @@ from tests.support.rows import player
 
 
 def lines(target: str, *texts: str) -> list[dict]:
-    return [{"line_id": n, "target_table": target, "line_text": text} for n, text in enumerate(texts)]
+    return [
+        {"line_id": n, "target_table": target, "line_text": text} for n, text in enumerate(texts)
+    ]
 
 
 def test_exported_files_load_back_as_the_same_players(spark, awkward_night, catalog_of, output):
@@ -22,7 +24,9 @@ def test_exported_files_load_back_as_the_same_players(spark, awkward_night, cata
     for row in expected:
         if row["player_name"]:
             row["player_name"] = row["player_name"].replace("\t", " ").replace("\n", " ")
-    assert_same_rows(records(roster.roster_load_players(spark, data).select(*PLAYER_FIELDS)), expected)
+    assert_same_rows(
+        records(roster.roster_load_players(spark, data).select(*PLAYER_FIELDS)), expected
+    )
 
 
 def test_a_load_replaces_the_table_and_sets_refused_lines_aside(spark, catalog_of, output):
@@ -38,6 +42,15 @@ def test_a_load_replaces_the_table_and_sets_refused_lines_aside(spark, catalog_o
     assert values(refused, "line_id", "reason") == expected
 
 
+def test_a_load_file_keeps_its_line_order_across_splits(spark, empty_night, tmp_path):
+    file = tmp_path / "tables.tsv"
+    file.write_bytes("".join(f"T\r{n // 7}\t{n}\t500\t6\t0.65\n" for n in range(700)).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    loaded = roster.roster_load_tables(session, empty_night, load_file=str(file))
+    assert values(loaded, "table_min") == list(range(0, 700, 7))
+
+
 def test_ramps_are_decoded_and_unusable_players_reported(spark, catalog_of, output):
     players = [
         player("good", bet_spread='{"10": 1, "-2": "2.5", "010": 3}'),
@@ -47,4 +60,6 @@ def test_ramps_are_decoded_and_unusable_players_reported(spark, catalog_of, outp
     profiles = roster.player_profiles_load(spark, catalog_of(players=players).folder, output=output)
     assert values(profiles, "ramp_counts", "ramp_units") == [([-2, 10], [2.5, 3.0])]
     report = Warehouse(spark, output).table(roster.UNUSABLE_PROFILES).read()
-    assert values(report, "player_id", "reason") == [("broke", "no_bankroll"), ("wordy", "bad_ramp")]
+    assert values(report, "player_id", "reason") == [
+        ("broke", "no_bankroll"), ("wordy", "bad_ramp")
+    ]

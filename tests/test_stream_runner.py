@@ -30,7 +30,8 @@ def wait_until(condition, seconds: float = 90) -> None:
 
 def test_by_default_jobs_allow_five_seconds_and_restart_ten_times():
     options = StreamOptions()
-    assert (options.lateness.seconds, options.max_restarts, options.restart_delay.seconds) == (5, 10, 15)
+    assert options.lateness == timedelta(seconds=5)
+    assert (options.max_restarts, options.restart_delay) == (10, timedelta(seconds=15))
 
 
 def test_a_job_that_keeps_failing_gives_up_after_its_restarts(spark, catalog_of, output):
@@ -131,7 +132,9 @@ def test_the_service_turns_messages_into_alerts_feed_and_teams(spark, catalog_of
     events = rounds_together("AB", 10, just_now) + [seat(name, just_now, 2.0) for name in "AB"]
     messages = [message(frame(e), n, TOPICS[e["event_type"]]) for n, e in enumerate(events)]
     catalog = catalog_of(wire_messages=[*messages, message(b"", 99)], wire_schemas=REGISTRY)
-    inventory = run(broker.live_broker_to_database, spark, catalog.folder, output=output, options=CATCH_UP)
+    inventory = run(
+        broker.live_broker_to_database, spark, catalog.folder, output=output, options=CATCH_UP
+    )
     assert values(inventory, "table_name", "kind", "stored_rows") == [
         ("detected_teams", "TEAM", 1),
         ("game_events", "BET", 20),
@@ -150,4 +153,5 @@ def test_the_service_turns_messages_into_alerts_feed_and_teams(spark, catalog_of
         finally:
             service.stop()
         running.result()
-    assert values(service.inventory(), "kind", "stored_rows") == values(inventory, "kind", "stored_rows")
+    counts = ["kind", "stored_rows"]
+    assert values(service.inventory(), *counts) == values(inventory, *counts)

@@ -106,7 +106,9 @@ def test_concurrent_small_writes_are_all_kept_and_merged(spark, output, notes, d
 
 def test_racing_inserts_store_a_key_once(spark, output, notes, table):
     with ThreadPoolExecutor(3) as pool:
-        list(pool.map(lambda _: Table(spark, output, SPEC).insert_new(notes((1, 1, "a"))), range(3)))
+        list(
+            pool.map(lambda _: Table(spark, output, SPEC).insert_new(notes((1, 1, "a"))), range(3))
+        )
     assert values(table.read(), "text") == ["a"]
 
 

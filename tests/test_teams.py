@@ -22,7 +22,8 @@ def test_teams_are_stars_of_flagged_players_with_ten_shared_rounds(spark, catalo
         players=[player("A", team_id="CREW"), player("B")],
     ).folder
     found = teams.team_detection_upsert(spark, data)
-    assert values(found, "team_name", "player_ids", "team_detection_accuracy", "actual_team_ids") == [
+    columns = ["team_name", "player_ids", "team_detection_accuracy", "actual_team_ids"]
+    assert values(found, *columns) == [
         ("AP_CLUSTER_A", ["A", "B", "C"], Decimal("0.3333"), ["CREW"]),
         ("AP_CLUSTER_B", ["B", "C"], 0, None),
     ]
@@ -66,10 +67,13 @@ def test_components_of_long_shuffled_chains(spark):
 
 def test_the_nearest_source_wins_and_then_the_smallest(spark):
     chain = "ZbcdefghijklA"
-    links = spark.createDataFrame([sorted(link) for link in zip(chain, chain[1:])] + [["x", "y"]], LINKS)
+    links = spark.createDataFrame(
+        [sorted(link) for link in zip(chain, chain[1:])] + [["x", "y"]], LINKS
+    )
     sources = spark.createDataFrame([("Z",), ("A",)], "player_id string")
     expected = [(name, min(i, 12 - i), "Z" if i < 6 else "A") for i, name in enumerate(chain)]
-    assert values(graph.nearest_sources(links, sources), "player_id", "hops", "source") == sorted(expected)
+    reached = graph.nearest_sources(links, sources)
+    assert values(reached, "player_id", "hops", "source") == sorted(expected)
 
 
 def test_a_weak_bridge_does_not_merge_two_communities(spark):
@@ -82,7 +86,9 @@ def test_a_weak_bridge_does_not_merge_two_communities(spark):
 
 
 def test_communities_hold_true_teammates_and_few_strangers(spark, large_night):
-    community = dict(values(teams.team_communities(spark, large_night), "player_id", "community_id"))
+    community = dict(
+        values(teams.team_communities(spark, large_night), "player_id", "community_id")
+    )
     roster = query(large_night, "SELECT player_id, team_id FROM players WHERE team_id IS NOT NULL")
     crew = {row["player_id"]: row["team_id"] for row in roster}
     pairs = list(combinations(community, 2))
