@@ -72,7 +72,8 @@ class SkewedFacts:
 
     Details that pass the size check are broadcast. Otherwise the facts of hot keys are salted and
     their details copied to match. Adaptive skew handling alone is not enough, because it leaves a
-    join alone when one side is an aggregate on the join key.
+    join alone when one side is an aggregate on the join key. A stream cannot be measured in
+    advance, so all its keys count as hot.
 
     Args:
         like: rows with the same spread of keys that are cheaper to scan than the facts.
@@ -87,12 +88,15 @@ class SkewedFacts:
         """``how`` is inner, left, left_semi or left_anti."""
         if fits_broadcast(details):
             return self._facts.join(F.broadcast(details), self._keys, how)
-        if not self._hot_keys:
+        if self._like.isStreaming:
+            parts = F.lit(shuffle_partitions(details.sparkSession))
+        elif self._hot_keys:
+            parts = self._hot_keys.parts()
+        else:
             return self._facts.join(details, self._keys, how)
         # Neither term depends on row order, so a retried task sends each row to the same place.
         # The second one also spreads identical rows.
         salt = F.hash(*self._facts.columns).cast("bigint") + F.spark_partition_id()
-        parts = self._hot_keys.parts()
         spread = self._facts.withColumn("_salt", F.pmod(salt, parts).cast("int"))
         copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")

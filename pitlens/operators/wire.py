@@ -18,7 +18,6 @@ from pitlens.functions import avro
 from pitlens.functions.text import switch
 from pitlens.operators.skew import lookup
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
-from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
 # The codec travels with the tasks, so executors need not have this package installed.
@@ -52,10 +51,7 @@ def _map_per_schema(
     if len(shipped) <= MAX_SHIPPED_SCHEMAS:
         rows = rows.withColumn("schema_text", F.lit(None).cast("string"))
     else:
-        shipped, salts = {}, shuffle_partitions(rows.sparkSession)
-        copies = registry.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-        rows = spread.join(copies, ["schema_id", "salt"], "left")
+        rows = lookup(rows, registry, "schema_id")
     layout = to_arrow_schema(result)
 
     def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,22 @@
-"""Session set-up for the command line. The library itself runs on any session."""
+"""Spark settings. The library runs on any session; ``build_session`` makes a well-tuned one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that speed up transfers and change no result. Jobs may fill them in on any session.
+TRANSFER_DEFAULTS = {
+    # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # At any lower limit Spark measures the whole Arrow batch after each row. The row limit stays.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+
+SESSION_DEFAULTS = TRANSFER_DEFAULTS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +33,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session leaves unset, for the length of the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; hot keys are split in proportion."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlens.session import TRANSFER_DEFAULTS, defaults_applied
+
 
 def in_publishing_order(messages: DataFrame) -> DataFrame:
     """Each topic's messages with every gaming table's together, in event-time order.
@@ -21,7 +23,8 @@ def write_topic_folders(messages: DataFrame, folder: str) -> DataFrame:
     """
     status = F.when(F.col("msg_value").isNotNull(), "published").otherwise("refused")
     labelled = messages.withColumn("status", status)
-    in_publishing_order(labelled).write.partitionBy("status", "topic").parquet(folder)
+    with defaults_applied(messages.sparkSession, TRANSFER_DEFAULTS):
+        in_publishing_order(labelled).write.partitionBy("status", "topic").parquet(folder)
     written = messages.sparkSession.read.schema(labelled.schema).parquet(folder)
     return written.select(messages.columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.operators.relational import union_all
+from pitlens.operators.skew import lookup
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.streaming.job import Inputs, StreamJob
@@ -42,9 +43,9 @@ def consumer_job(warehouse: Warehouse, start_offsets: DataFrame) -> StreamJob:
     def plan(inputs: Inputs) -> DataFrame:
         offset = F.col("msg_offset")
         seen = F.bitmap_construct_agg(F.pmod(offset, F.lit(2**_BLOCK_BITS)))
+        messages = inputs.table("wire_messages").select(*_PARTITION, offset)
         return (
-            inputs.table("wire_messages")
-            .join(starts.read(), [*_PARTITION], "left")
+            lookup(messages, starts.read(), [*_PARTITION])
             .where(F.col("start_offset").isNull() | (offset >= F.col("start_offset")))
             .groupBy(*_PARTITION, F.shiftright(offset, _BLOCK_BITS).alias("block"))
             .agg(

@@ -3,17 +3,15 @@
 import logging
 import threading
 import zlib
-from collections.abc import Iterator
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitlens.functions.time import interval
-from pitlens.session import is_local
+from pitlens.session import TRANSFER_DEFAULTS, defaults_applied, is_local
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.storage import SharedPath, scratch_scope
 from pitlens.streaming.job import BACKLOG, Inputs, Mode, StreamJob, StreamOptions, StreamSource
@@ -22,15 +20,14 @@ log = logging.getLogger(__name__)
 
 _NEVER_LATE = timedelta(days=365_000)
 
-# Applied to each query, unless the session has its own value.
-_QUERY_DEFAULTS = {
+# Each query copies these as it starts, unless the session has its own value.
+_QUERY_DEFAULTS = TRANSFER_DEFAULTS | {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # On a local disk the default checkpoint manager starts several processes for each file.
@@ -163,7 +160,7 @@ class StreamRunner:
         if is_local(self._spark) and end_signal.is_local():
             cores = str(self._spark.sparkContext.defaultParallelism)
             settings |= _LOCAL_DISK_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
-        with _starting, _defaults_applied(self._spark, settings):
+        with _starting, defaults_applied(self._spark, settings):
             return writer.start()
 
     def _end_signal(self, job: StreamJob) -> SharedPath:
@@ -172,19 +169,6 @@ class StreamRunner:
         )
 
 
-@contextmanager
-def _defaults_applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of the block; a query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _dropped_rows(query: StreamingQuery) -> int:
     return sum(
         operator.numRowsDroppedByWatermark

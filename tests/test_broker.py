@@ -59,7 +59,7 @@ def test_decoding(spark, recording):
     assert_same_rows(records(broker.wire_decode(spark, recording.data_dir)), recording.decoded)
 
 
-def test_decoding_with_a_registry_too_large_to_ship(spark, recording, monkeypatch):
+def test_decoding_with_a_registry_too_large_to_ship(spark, recording, monkeypatch, as_if_large):
     monkeypatch.setattr(wire, "MAX_SHIPPED_SCHEMAS", 2)
     assert_same_rows(records(broker.wire_decode(spark, recording.data_dir)), recording.decoded)
 
