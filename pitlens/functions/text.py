@@ -41,7 +41,7 @@ def format_tenths(value: Column) -> Column:
     scaled = fraction * 10
     rounding_error = fraction * 2 - (scaled - fraction * 8)
     nudge = F.when(scaled % 1 == 0.5, F.signum(rounding_error) / 4).otherwise(0)
-    tenths = F.rint(scaled + nudge).cast("int")
+    tenths = F.rint(scaled + nudge).try_cast("int")
     whole = size - fraction + (fraction > 0.95).cast("int")
     return join_text(_minus_sign(value), _digits(whole), ".", tenths % 10)
 

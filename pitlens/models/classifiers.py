@@ -12,8 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.operators.coplay import PAIR, with_both_players
+from pitlens.operators.coplay import with_both_players
 from pitlens.rules import CASUAL_ROLE
+from pitlens.schemas import PAIR
 from pitlens.storage import SharedPath, materialize
 
 log = logging.getLogger(__name__)

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.stats import correlation
-from pitlens.operators.betting import MIN_PROFILE_BETS, SITTING
-from pitlens.operators.coplay import PAIR, frequent_pairs, presence, with_both_players
+from pitlens.operators.betting import MIN_PROFILE_BETS
+from pitlens.operators.coplay import frequent_pairs, presence, with_both_players
 from pitlens.operators.detectors import bet_window_stats
 from pitlens.operators.relational import each_event_once, named, of_type, union_all
 from pitlens.operators.windows import by_pane, by_window
 from pitlens.rules import DETECTOR_RULES
+from pitlens.schemas import PAIR, SITTING
 from pitlens.storage import materialize
 
 WINDOW_FEATURES = (

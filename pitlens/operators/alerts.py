@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import cents, total
 from pitlens.functions.stats import distinct_sketch
 from pitlens.functions.time import DAY, HOUR, event_time, floor_to, micros, step_number
-from pitlens.operators.ordered import trailing_stats
 from pitlens.operators.relational import each_event_once, union_all
 from pitlens.operators.skew import lookup
+from pitlens.operators.trailing import trailing_stats
 from pitlens.operators.windows import WINDOW
 from pitlens.storage import materialize
 

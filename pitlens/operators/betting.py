@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from pitlens.functions.money import cents, ratio, total
 from pitlens.functions.stats import correlation, exceeds, varies
-from pitlens.operators.coplay import ROUND
+from pitlens.operators.accounts import round_winnings
 from pitlens.operators.detectors import counted_bets
-from pitlens.operators.games import round_winnings
-from pitlens.operators.ordered import running, trailing_stats
+from pitlens.operators.ordered import running
 from pitlens.operators.relational import each_event_once, named
 from pitlens.operators.roster import with_roles, with_table_settings
 from pitlens.operators.skew import lookup
+from pitlens.operators.trailing import trailing_stats
 from pitlens.operators.windows import PANES_PER_WINDOW, WINDOW, pane_end, pane_number
+from pitlens.schemas import PLAY, SITTING
 from pitlens.storage import materialize
 
-SITTING = ["player_id", "table_id"]
-
 # Fewer bets than this say little about a player's style.
 MIN_PROFILE_BETS = 20
 STYLE_COLUMNS = ("count_corr", "bet_variation", "mean_count")
@@ -157,13 +156,12 @@ def edge_by_true_count(bets: DataFrame, outcomes: DataFrame, players: DataFrame)
 
     A *play* is a player's first bet in a round, with everything they won in that round.
     """
-    play = ["player_id", *ROUND]
     first = F.min(F.struct("event_us", "event_id", "bet_amount", "true_count")).alias("first")
     bucket = F.rint("first.true_count").try_cast("bigint").alias("count_bucket")
     per_player = (
-        bets.groupBy(*play)
+        bets.groupBy(*PLAY)
         .agg(first)
-        .join(round_winnings(outcomes), play, "left")
+        .join(round_winnings(outcomes), PLAY, "left")
         .groupBy("player_id", bucket)
         .agg(
             F.count("*").alias("plays"),

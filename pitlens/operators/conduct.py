@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import cents, total
-from pitlens.operators.betting import SITTING
 from pitlens.operators.ordered import running
 from pitlens.operators.relational import each_event_once, of_type, union_all
 from pitlens.operators.skew import lookup
 from pitlens.rules import DETECTOR_RULES
+from pitlens.schemas import SITTING
 from pitlens.storage import materialize
 
 # The order of a player's rows within one instant.

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pitlens.operators.relational import union_all
 from pitlens.operators.skew import lookup
 from pitlens.rules import TEAM_RULES
+from pitlens.schemas import PAIR, PLAY, ROUND
 from pitlens.storage import materialize
 
-ROUND = ["table_id", "round_id"]
-PAIR = ["player_id_1", "player_id_2"]
-
 # Rounds with more players than this are crowded.
 MAX_PLAIN_ROUND = 32
 _PLAYERS_PER_BLOCK = 256
@@ -62,15 +60,14 @@ def _meetings_despite_crowds(present: DataFrame, crowded: DataFrame, min_shared:
     ``min_shared`` rounds still meet in the least crowded of them, so pairing the remaining rounds
     finds every frequent pair. The rounds set aside are then only looked up for those pairs.
     """
-    seat = [*ROUND, "player_id"]
     sized = materialize(lookup(present, crowded, ROUND))
     plain = sized.where(F.col("crowd").isNull()).drop("crowd")
     in_crowds = sized.where(F.col("crowd").isNotNull())
 
     most_crowded_first = Window.partitionBy("player_id").orderBy(F.desc("crowd"), *ROUND)
     ranked = in_crowds.withColumn("rank", F.row_number().over(most_crowded_first))
-    aside = materialize(ranked.where(F.col("rank") < min_shared).select(seat))
-    remaining = in_crowds.join(aside, seat, "left_anti")
+    aside = materialize(ranked.where(F.col("rank") < min_shared).select(PLAY))
+    remaining = in_crowds.join(aside, PLAY, "left_anti")
     found = materialize(union_all(_pair_up(plain, plain, ROUND), _pair_up_in_blocks(remaining)))
 
     candidates = found.select(PAIR).distinct()

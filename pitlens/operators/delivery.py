@@ -13,6 +13,7 @@ from pitlens.operators.relational import union_all
 from pitlens.operators.skew import lookup
 from pitlens.operators.windows import PANES_PER_WINDOW, pane_end, pane_number
 from pitlens.rules import ALLOWED_LATENESS, DETECTOR_RULES, DetectorRules
+from pitlens.schemas import SITTING
 from pitlens.storage import materialize
 
 
@@ -27,7 +28,8 @@ def _arrivals(bets: DataFrame, *columns: str) -> DataFrame:
 def _watermarks(bets: DataFrame, lateness: timedelta) -> DataFrame:
     """For each instant of arrival, the ``watermark_us`` set by all strictly earlier arrivals."""
     instants = _arrivals(bets).groupBy("arrived_us").agg(F.max("second_us").alias("second_us"))
-    seen = running(instants, [], ["arrived_us"], peaks={"newest_us": F.col("second_us")})
+    one_stream = materialize(instants.withColumn("stream", F.lit("bets")))
+    seen = running(one_stream, ["stream"], ["arrived_us"], peaks={"newest_us": F.col("second_us")})
     watermark = F.col("newest_us") - micros(lateness)
     return materialize(seen.select("arrived_us", watermark.alias("watermark_us")))
 
@@ -62,12 +64,11 @@ def spread_with_late_drops(
     bets: DataFrame, lateness: timedelta = ALLOWED_LATENESS, rules: DetectorRules = DETECTOR_RULES
 ) -> DataFrame:
     """The windows that alert on spread with all their bets, or with those that came in time."""
-    sitting = ["player_id", "table_id"]
-    arrivals = _arrivals(counted_bets(bets), *sitting, "bet_amount")
+    arrivals = _arrivals(counted_bets(bets), *SITTING, "bet_amount")
     panes = (
         lookup(arrivals, _watermarks(bets, lateness), "arrived_us", "inner")
         .groupBy(
-            *sitting,
+            *SITTING,
             pane_number(F.col("second_us")).alias("pane"),
             _windows_missed().alias("missed"),
         )
@@ -90,7 +91,7 @@ def spread_with_late_drops(
     every, in_time = F.lit(True), F.col("nth") >= F.col("missed")
     return (
         panes.withColumn("nth", F.explode(F.lit(list(range(PANES_PER_WINDOW)))))
-        .groupBy(*sitting, pane_end(F.col("pane") + F.col("nth")).alias("window_end"))
+        .groupBy(*SITTING, pane_end(F.col("pane") + F.col("nth")).alias("window_end"))
         .agg(
             size(every).alias("bets"),
             size(~in_time).alias("dropped_bets"),

@@ -1,23 +1,20 @@
-"""Games, rounds and the money that moves in them.
+"""Games, their rounds, and each player's session in them.
 
 Events carry no game id. A game opens with a ``round_start`` numbered 1, and an event's ``game_no``
 is the number of games opened at its gaming table up to its own instant.
 """
 
-from datetime import timedelta
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import MONEY, cents, or_zero, ratio, rounded_ratio, total
 from pitlens.functions.time import SECOND, micros, step_number
-from pitlens.operators.coplay import ROUND
 from pitlens.operators.ordered import running, totals_between
 from pitlens.operators.relational import each_event_once, latest_event, named, of_type, union_all
 from pitlens.operators.roster import with_table_settings
 from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import SESSION_LIMIT_DEFAULTS
+from pitlens.schemas import ROUND
 from pitlens.storage import materialize
 
 GAME = ["table_id", "game_no"]
@@ -44,18 +41,20 @@ def with_game_no(rows: DataFrame, plays: DataFrame) -> DataFrame:
     return numbered.where("is_row").drop("is_row")
 
 
-def _bets(bets: DataFrame, *columns: Column | str) -> DataFrame:
+def stakes(bets: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each bet's id, the given columns and the amount ``staked`` in cents."""
     return bets.select("event_id", *columns, cents("bet_amount").alias("staked"))
 
 
-def _outcomes(outcomes: DataFrame, *columns: Column | str) -> DataFrame:
+def winnings(outcomes: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each outcome's id, the given columns and the amount ``won`` in cents."""
     return outcomes.select("event_id", *columns, cents("payout").alias("won"))
 
 
 def _sessions(bets: DataFrame, outcomes: DataFrame, plays: DataFrame) -> DataFrame:
     """Per player and game: the counts of ``RESULT_GROUPS``, ``total_staked`` and ``bankroll``."""
     shared = ["player_id", "table_id", "event_us", "bankroll_after"]
-    events = union_all(_bets(bets, *shared), outcomes.select("event_id", *shared, "hand_result"))
+    events = union_all(stakes(bets, *shared), outcomes.select("event_id", *shared, "hand_result"))
     results = {
         name: F.count_if(F.col("hand_result").isin(*kinds)) for name, kinds in RESULT_GROUPS.items()
     }
@@ -110,38 +109,6 @@ def session_limit_flags(
     )
 
 
-def house_totals() -> dict[str, Column]:
-    """Aggregates over distinct outcomes whose payout in cents is ``won``: the house's side."""
-    won = F.col("won")
-    return {
-        "hands_played": F.count("*"),
-        "dealer_wins": total(F.when(won < 0, -won)),
-        "dealer_losses": total(F.when(won > 0, won)),
-        "house_profit": total(-won),
-    }
-
-
-def house_pnl(outcomes: DataFrame) -> DataFrame:
-    """The house's wins, losses, profit and edge at each gaming table."""
-    is_blackjack = (F.col("hand_result") == "blackjack").alias("is_blackjack")
-    edge = ratio(F.col("house_profit") * 100, F.col("dealer_wins") + F.col("dealer_losses"))
-    return (
-        _outcomes(outcomes, "table_id", is_blackjack)
-        .distinct()
-        .groupBy("table_id")
-        .agg(*named(house_totals()), F.count_if("is_blackjack").alias("blackjacks_dealt"))
-        .select(
-            "table_id",
-            "dealer_wins",
-            "dealer_losses",
-            "hands_played",
-            "blackjacks_dealt",
-            "house_profit",
-            or_zero(edge, "double").alias("house_edge_pct"),
-        )
-    )
-
-
 def game_summary(
     bets: DataFrame,
     outcomes: DataFrame,
@@ -185,8 +152,8 @@ def _game_totals(
     is_start = F.col("event_type") == "round_start"
     shuffled_round = F.when(F.col("is_shuffle"), F.col("round_id")).alias("shuffled_round")
     events = union_all(
-        _bets(bets, *place, "player_id", shuffled_round),
-        _outcomes(outcomes, *place, F.lit(True).alias("is_outcome")),
+        stakes(bets, *place, "player_id", shuffled_round),
+        winnings(outcomes, *place, F.lit(True).alias("is_outcome")),
         # Seats and most plays only stretch the game's span, so they travel without their ids.
         seats.select(place),
         plays.select(
@@ -255,8 +222,8 @@ def round_history(plays: DataFrame, bets: DataFrame, outcomes: DataFrame) -> Dat
     start = F.when(before["is_start"] & (before["round_number"] == F.col("round_number")), before)
 
     activity = union_all(
-        _bets(bets, *ROUND, "player_id"),
-        _outcomes(outcomes, *ROUND),
+        stakes(bets, *ROUND, "player_id"),
+        winnings(outcomes, *ROUND),
         of_type(plays, "card_dealt").select("event_id", *ROUND, F.lit(True).alias("is_card")),
     )
     rounds = distinct_per(activity, ROUND).groupBy(*ROUND)
@@ -278,63 +245,3 @@ def round_history(plays: DataFrame, bets: DataFrame, outcomes: DataFrame) -> Dat
         or_zero("staked").alias("total_staked"),
         or_zero("won").alias("total_payout"),
     )
-
-
-def round_winnings(outcomes: DataFrame) -> DataFrame:
-    """Per player and round, the number of distinct ``outcomes`` and what they ``won`` in all."""
-    play = ["player_id", *ROUND]
-    plays = distinct_per(_outcomes(outcomes, *play), play).groupBy(*play)
-    return plays.agg(F.count("*").alias("outcomes"), F.sum("won").alias("won"))
-
-
-def settle_bets(bets: DataFrame, outcomes: DataFrame, within: timedelta) -> DataFrame:
-    """Each bet once, with the outcomes that its player got in that round ``within`` a time."""
-    play = ["player_id", *ROUND]
-    spans = bets.select(
-        "event_id",
-        *play,
-        "bet_amount",
-        F.col("event_us").alias("first_us"),
-        (F.col("event_us") + micros(within)).alias("last_us"),
-    )
-    return totals_between(spans, _outcomes(outcomes, *play, "event_us"), play, ["won"]).select(
-        "event_id",
-        *play,
-        F.timestamp_micros("first_us").alias("bet_at"),
-        "bet_amount",
-        F.col("matches").alias("outcomes"),
-        F.when(F.col("matches") > 0, F.col("won")).try_cast(MONEY).alias("net_payout"),
-        F.timestamp_micros("last_match_us").alias("settled_at"),
-    )
-
-
-def bankroll_gaps(
-    bets: DataFrame, outcomes: DataFrame, plays: DataFrame, tolerance: Decimal = Decimal("0.05")
-) -> DataFrame:
-    """The bets after which a player's bankroll moved by more than their logged outcomes explain."""
-    opening = (cents("bankroll_after") + cents("bet_amount")).alias("opening")
-    placed = bets.select("event_id", "player_id", *ROUND, "event_us", opening)
-    followed = running(
-        materialize(with_game_no(placed, plays)),
-        SESSION,
-        ["event_us", "event_id"],
-        previous={"bet": F.struct("event_id", "round_id", "opening")},
-    )
-    steps = followed.where(F.col("bet").isNotNull()).select(
-        "player_id", "table_id", "bet.*", F.col("opening").alias("actual")
-    )
-    expected = F.col("opening") + or_zero("won")
-    gap = F.col("actual") - expected
-    return (
-        lookup(steps, round_winnings(outcomes), ["player_id", *ROUND], like=bets)
-        .where(F.abs(gap) > tolerance)
-        .select(
-            "event_id",
-            "player_id",
-            *ROUND,
-            or_zero("outcomes", "bigint").alias("outcomes"),
-            expected.try_cast(MONEY).alias("expected_bankroll"),
-            F.col("actual").try_cast(MONEY).alias("actual_bankroll"),
-            gap.try_cast(MONEY).alias("gap"),
-        )
-    )

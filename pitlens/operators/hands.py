@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.functions.cards import BLACKJACK, points
-from pitlens.operators.coplay import ROUND
 from pitlens.operators.relational import named, of_type
 from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import DEALER_ID
+from pitlens.schemas import ROUND
 from pitlens.storage import materialize
 
 _RECIPIENT = [*ROUND, "recipient_id"]

@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import ratio
 from pitlens.operators import graph
 from pitlens.operators.coplay import (
-    PAIR,
-    ROUND,
     frequent_pairs,
     meetings,
     presence,
     whole_rounds,
     with_both_players,
 )
-from pitlens.operators.ordered import trailing_stats
 from pitlens.operators.relational import each_event_once, union_all
 from pitlens.operators.skew import lookup
+from pitlens.operators.trailing import trailing_stats
 from pitlens.operators.windows import WINDOW, sliding_correlation
 from pitlens.rules import DETECTOR_RULES, TEAM_RULES
+from pitlens.schemas import PAIR, ROUND, SITTING
 from pitlens.storage import materialize
 
 
@@ -94,7 +93,6 @@ def spotter_call_ins(
     A spotter keeps the count at low stakes and calls a big player in. The witnesses of an entry
     are the other bettors of its round whose bets over the window before it were nearly flat.
     """
-    sitting = ["player_id", "table_id"]
     favourable = seats.where(F.col("true_count") >= favourable_count)
     entries = each_event_once(
         favourable, *ROUND, "event_us", F.col("player_id").alias("entrant_id")
@@ -105,9 +103,9 @@ def spotter_call_ins(
         .where(F.col("player_id") != F.col("entrant_id"))
         .drop("round_id")
     )
-    stakes = bets.select("event_id", *sitting, "event_us", "bet_amount")
-    their_bets = lookup(stakes, bystanders.select(sitting).distinct(), sitting, "left_semi")
-    history = trailing_stats(union_all(their_bets, bystanders), sitting, "bet_amount", WINDOW)
+    stakes = bets.select("event_id", *SITTING, "event_us", "bet_amount")
+    their_bets = lookup(stakes, bystanders.select(SITTING).distinct(), SITTING, "left_semi")
+    history = trailing_stats(union_all(their_bets, bystanders), SITTING, "bet_amount", WINDOW)
     witnessed = history.where(
         F.col("entrant_id").isNotNull()
         & (F.col("past_count") >= min_bets)

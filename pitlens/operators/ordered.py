@@ -1,7 +1,7 @@
 """Order-dependent columns for keys whose rows could overwhelm a single task.
 
 A window partitioned by gaming table or player sends all rows of a busy key to one task. The
-operators here cut *hot* keys into time slices. Each slice is reduced to one summary row, a second
+operators here cut *hot* keys into consecutive slices. Each is reduced to one summary row, a second
 window runs over those few summaries, and its result is joined back as the slice's starting point.
 Without hot keys there is just one shuffle. Either way the result is that of the plain window.
 
@@ -11,28 +11,16 @@ Keys must not be null.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlens.functions.stats import between_parts_sql, pooled_mean_sql, sum_present_sql
-from pitlens.functions.time import HOUR, micros, step_number
 from pitlens.operators.relational import named, union_all
 from pitlens.operators.skew import HotKeys
-from pitlens.session import shuffle_partitions
 
 _SLICE = "_slice"
 _FIRST = Window.unboundedPreceding
 
-# A trailing frame reads this many slice summaries at most, which keeps that step linear.
-_MAX_SLICES_PER_SPAN = 600
-
-
-def _slice_width(rows: DataFrame) -> timedelta:
-    """An hour of a hot key is spread over as many slices as the session has shuffle partitions."""
-    return HOUR / shuffle_partitions(rows.sparkSession)
-
 
 @dataclass(frozen=True)
 class _Timeline:
@@ -43,14 +31,12 @@ class _Timeline:
     hot_rows: DataFrame | None
 
 
-def _timeline(rows: DataFrame, keys: Sequence[str], epoch_us: str) -> _Timeline:
-    if keys and not (hot := HotKeys(rows, keys)):
+def _timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Timeline:
+    if not (hot := HotKeys(rows, keys)):
         return _Timeline(rows.repartition(*keys).distinct(), list(keys), None)
     # A key may be hot because of copies, which no slicing would separate. They collapse first.
-    is_hot = hot.is_hot() if keys else F.lit(True)
-    time_slice = F.when(is_hot, step_number(F.col(epoch_us), _slice_width(rows))).otherwise(0)
-    sliced = rows.distinct().withColumn(_SLICE, time_slice)
-    return _Timeline(sliced, [*keys, _SLICE], sliced.where(is_hot))
+    sliced = rows.distinct().withColumn(_SLICE, hot.slice_number([*keys, *order]))
+    return _Timeline(sliced, [*keys, _SLICE], sliced.where(hot.is_hot()))
 
 
 def running(
@@ -65,12 +51,12 @@ def running(
     """Add columns that depend on the earlier rows of the same key.
 
     Args:
-        order: ascending sort columns, the first of which is a time in epoch microseconds.
+        order: ascending sort columns, with nulls first.
         totals: sums of exact numbers up to and including each row.
         previous: the last non-null value before each row.
         peaks: the greatest value before each row.
     """
-    timeline = _timeline(rows, keys, order[0])
+    timeline = _timeline(rows, keys, order)
     in_cell = Window.partitionBy(*timeline.cell).orderBy(*order)
     so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(_FIRST, -1)
@@ -148,7 +134,7 @@ def running_segments(
     * ``segment_total``: the sum of the non-null integer ``value`` over the segment so far;
     * ``remembered``: the last non-null ``remember`` before the row, in whichever segment.
     """
-    timeline = _timeline(rows, keys, order[0])
+    timeline = _timeline(rows, keys, order)
     in_cell = Window.partitionBy(*timeline.cell).orderBy(*order)
     so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
     segment, total = F.col("segment"), F.col("segment_total")
@@ -193,119 +179,3 @@ def running_segments(
             F.coalesce("remembered", "_remembered").alias("remembered"),
         )
     )
-
-
-# Aggregates that describe the values of one part of a trailing span, and can be pooled with others.
-_PART_STATS = {
-    "count": "count({0})",
-    "min": "min({0})",
-    "max": "max({0})",
-    "mean": "avg(double({0}))",
-    "variance": "var_pop({0})",
-    "last_us": "max(if({0} IS NULL, NULL, event_us))",
-}
-
-
-def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timedelta) -> DataFrame:
-    """Describe, for each row, the key's non-null values in the ``span`` before its ``event_us``.
-
-    The span includes its start but not the row's own instant. Rows with a null ``value`` only ask.
-    Adds ``past_count``, ``past_min``, ``past_max``, ``past_mean``, ``past_stddev`` (population)
-    and ``past_last_us``.
-
-    Spark recomputes a sliding frame for every row, which is quadratic. Here the span is the tail
-    of an earlier time slice plus the head of the row's own, which are both growing frames. A hot
-    key has narrower slices, and summaries stand for the whole ones in the middle.
-    """
-    hot, cell = HotKeys(rows, keys), [*keys, _SLICE]
-    slices = _slices_dividing(span, span // _slice_width(rows))
-    if hot:
-        per_span = F.when(hot.is_hot(), slices).otherwise(1)
-        sliced = _in_span_slices(rows.distinct(), value, span, per_span)
-    else:
-        sliced = _in_span_slices(rows.repartition(*keys).distinct(), value, span, F.lit(1))
-
-    in_cell = Window.partitionBy(*cell)
-    head = in_cell.orderBy("_offset").rangeBetween(_FIRST, -1)
-    tail = in_cell.orderBy(F.desc("_offset")).rangeBetween(_FIRST, 0)
-    parts = {"head": ("NOT _expires", head), "tail": ("_expires", tail)}
-    edges = {
-        f"_{part}_{name}": stat.over(frame)
-        for part, (belongs, frame) in parts.items()
-        for name, stat in _part_stats(f"if({belongs}, {value}, NULL)").items()
-    }
-    described = sliced.withColumns(edges).where("NOT _expires")
-    if not hot:
-        return _pool(described, list(parts), rows.columns)
-    middles = _whole_slices(sliced.where(hot.is_hot()).where("NOT _expires"), keys, value, slices)
-    return _pool(described.join(middles, cell, "left"), [*parts, "middle"], rows.columns)
-
-
-def _slices_dividing(span: timedelta, wanted: int) -> int:
-    """A number of slices near ``wanted`` that cuts the span into equal whole microseconds."""
-    most = max(2, min(wanted, _MAX_SLICES_PER_SPAN))
-    for slices in range(most, 1, -1):
-        if micros(span) % slices == 0:
-            return slices
-    raise ValueError(f"a span of {span} cannot be cut into equal slices")
-
-
-def _in_span_slices(rows: DataFrame, value: str, span: timedelta, per_span: Column) -> DataFrame:
-    """Each row in its own slice, and each value again in the slice where it expires."""
-    expires = F.expr(f"explode(if({value} IS NULL, array(false), array(false, true)))")
-    width_us = F.call_function("div", F.lit(micros(span)), per_span)
-    offset = F.pmod("event_us", width_us)
-    own_slice = F.call_function("div", F.col("event_us") - offset, width_us)
-    time_slice = own_slice + F.when(F.col("_expires"), per_span).otherwise(0)
-    return rows.withColumn("_expires", expires).withColumns({_SLICE: time_slice, "_offset": offset})
-
-
-def _part_stats(value: str) -> dict[str, Column]:
-    return {name: F.expr(sql.format(value)) for name, sql in _PART_STATS.items()}
-
-
-def _whole_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: int) -> DataFrame:
-    """For each slice, the pooled statistics of the ``slices - 1`` slices just before it."""
-    summaries = rows.groupBy(*keys, _SLICE).agg(*named(_part_stats(value)))
-    frame = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(1 - slices, -1)
-    filled = F.collect_list(F.when(F.col("count") > 0, F.struct(*_PART_STATS))).over(frame)
-
-    def weighted_mean(term: str) -> str:
-        weighted = f"aggregate(parts, 0D, (sum, p) -> sum + p.count * {term})"
-        return f"try_divide({weighted}, _middle_count)"
-
-    return (
-        summaries.select(*keys, _SLICE, filled.alias("parts"))
-        .withColumn("_middle_count", F.expr("aggregate(parts, 0L, (sum, p) -> sum + p.count)"))
-        .withColumn("_middle_mean", F.expr(weighted_mean("p.mean")))
-        .selectExpr(
-            "* EXCEPT (parts)",
-            f"{weighted_mean('(p.variance + pow(p.mean - _middle_mean, 2))')} AS _middle_variance",
-            "array_min(parts.min) AS _middle_min",
-            "array_max(parts.max) AS _middle_max",
-            "array_max(parts.last_us) AS _middle_last_us",
-        )
-    )
-
-
-def _pool(described: DataFrame, parts: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    def each(stat: str) -> list[str]:
-        return [f"_{part}_{stat}" for part in parts]
-
-    counts = each("count")
-    offsets = [f"({mean} - past_mean)" for mean in each("mean")]
-    within = sum_present_sql([f"_{part}_count * _{part}_variance" for part in parts])
-    squares = f"{within} + {between_parts_sql(counts, offsets, offsets)}"
-    return described.selectExpr(
-        "*",
-        f"{sum_present_sql(counts)} AS past_count",
-        f"{pooled_mean_sql(counts, each('mean'))} AS past_mean",
-    ).selectExpr(
-        *columns,
-        "past_count",
-        "past_mean",
-        f"sqrt(try_divide({squares}, past_count)) AS past_stddev",
-        f"least({', '.join(each('min'))}) AS past_min",
-        f"greatest({', '.join(each('max'))}) AS past_max",
-        f"greatest({', '.join(each('last_us'))}) AS past_last_us",
-    )

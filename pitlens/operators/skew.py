@@ -1,5 +1,6 @@
-"""Joins and de-duplication that hold up when one key carries much of the data."""
+"""Finding and splitting the keys that carry much of the data."""
 
+import json
 import math
 from collections.abc import Sequence
 from functools import cached_property
@@ -14,7 +15,8 @@ MIN_HOT_ROWS = 2_000
 
 _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 2**18
-_PARTS_PER_FAIR_SHARE = 4
+_PARTS_PER_FAIR_SHARE = 8
+_MAX_SLICES = 20_000
 
 
 class HotKeys:
@@ -28,13 +30,17 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         partitions = max(shuffle_partitions(rows.sparkSession), 8)
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
-        self._bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {buckets})"
+        self._rows = rows
+        self._bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
         loads = dict(rows.groupBy(F.expr(self._bucket)).count().collect())
         fair_share = sum(loads.values()) / partitions
+        hot = {
+            bucket: load for bucket, load in loads.items() if load > max(fair_share, MIN_HOT_ROWS)
+        }
+        self._hot_row_count = sum(hot.values())
         self._parts = {
             bucket: math.ceil(load / fair_share * _PARTS_PER_FAIR_SHARE)
-            for bucket, load in loads.items()
-            if load > max(fair_share, MIN_HOT_ROWS)
+            for bucket, load in hot.items()
         }
 
     def __bool__(self) -> bool:
@@ -51,6 +57,28 @@ class HotKeys:
         by_bucket = ", ".join(f"{bucket}L, {parts}" for bucket, parts in self._parts.items())
         return F.when(self.is_hot(), F.expr(f"map({by_bucket})[{self._bucket}]")).otherwise(1)
 
+    def slice_number(self, order: Sequence[Column | str], at_most: int = _MAX_SLICES) -> Column:
+        """A number below ``at_most`` that rises with ``order`` and cuts the hot rows into slices.
+
+        The cuts are a sample of those rows, so slices are small however the values cluster. Rows
+        of other keys get 0.
+        """
+        place = F.struct(*order)
+        wanted = min(sum(self._parts.values()), at_most // 2)
+        one_in = math.ceil(self._hot_row_count / wanted)
+        is_sampled = F.pmod(F.xxhash64(*self._rows.columns), one_in) == 0
+        sample = self._rows.where(self.is_hot() & is_sampled).select(place.alias("cut")).distinct()
+        listed = sample.limit(at_most - 1).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        as_json = listed.select(F.to_json("cuts")).first()[0]
+        cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType)
+
+        def advance(passed: Column, stride: Column) -> Column:
+            is_beyond = F.get(cuts, passed + stride - 1) <= place
+            return F.when(is_beyond, passed + stride).otherwise(passed)
+
+        halvings = [2**power for power in range(len(json.loads(as_json)).bit_length(), -1, -1)]
+        return F.when(self.is_hot(), F.aggregate(F.lit(halvings), F.lit(0), advance)).otherwise(0)
+
 
 def distinct_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, ahead of grouping them by ``keys``.

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from pitlens.functions.money import cents, or_zero, rounded_ratio
 from pitlens.functions.time import TimeRange, micros, step_number
-from pitlens.operators.coplay import PAIR, ROUND, meetings, with_both_players
+from pitlens.operators.coplay import meetings, with_both_players
 from pitlens.operators.graph import connected_components
 from pitlens.operators.relational import each_event_once, union_all
 from pitlens.operators.skew import lookup
 from pitlens.rules import TEAM_RULES, TeamRules
+from pitlens.schemas import PAIR, ROUND
 from pitlens.storage import materialize
 
 TEAM_ID_PREFIX = "TEAM_"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlens.operators import games
+from pitlens.operators import accounts, games
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
@@ -66,12 +66,12 @@ def session_limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def bankroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find money that moves without an event, such as a busted double, between a player's bets."""
     catalog = Catalog(spark, data_dir)
-    return games.bankroll_gaps(catalog.bets, catalog.outcomes, catalog.plays)
+    return accounts.bankroll_gaps(catalog.bets, catalog.outcomes, catalog.plays)
 
 
 def house_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The house's wins, losses, profit and edge at each gaming table."""
-    return games.house_pnl(Catalog(spark, data_dir).outcomes)
+    return accounts.house_pnl(Catalog(spark, data_dir).outcomes)
 
 
 def house_pnl_stream(

@@ -13,6 +13,12 @@ def ddl(layout: Layout) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in layout.items())
 
 
+# The columns that identify a round, a player at a gaming table, a player in a round, and a pair.
+ROUND = ["table_id", "round_id"]
+SITTING = ["player_id", "table_id"]
+PLAY = ["player_id", *ROUND]
+PAIR = ["player_id_1", "player_id_2"]
+
 # Every field that an event of any type can carry. event_us is epoch microseconds.
 EVENT_FIELDS = {
     "event_id": "string",

@@ -5,11 +5,12 @@ it comes, and leaves no state to grow.
 """
 
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import event_time
+from pitlens.functions.time import TimeRange, event_time
 from pitlens.operators import wire
 from pitlens.operators.feed import FEED_FIELDS, HIGH_VOLUME_TYPES, render_feed
 from pitlens.schemas import EVENT_FIELDS, TABLE_TOPICS
@@ -19,6 +20,8 @@ from pitlens.sources.broker import WireSource
 from pitlens.storage import materialize
 from pitlens.streaming.job import StreamJob
 
+_CALENDAR = TimeRange(datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC))
+
 
 def feed_job(warehouse: Warehouse) -> StreamJob:
     """From the four event streams to the feed table."""
@@ -66,7 +69,8 @@ def _decoding_job(
     The registry is read again for each micro-batch, so a new schema version needs no restart.
     """
     quarantine = warehouse.table(QUARANTINE)
-    is_no_event = F.expr("event_id IS NULL OR event_us IS NULL OR event_type IS NULL")
+    has_date = _CALENDAR.contains_micros(F.col("event_us"))
+    is_no_event = F.col("event_id").isNull() | F.col("event_type").isNull() | ~has_date
     reason = F.coalesce("reason", F.when(is_no_event, "not_an_event"))
 
     def store(messages: DataFrame) -> None:

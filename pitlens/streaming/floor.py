@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import MONEY, cents, total
 from pitlens.functions.stats import distinct_sketch
 from pitlens.functions.time import TimeRange, interval
-from pitlens.operators.games import house_totals, settle_bets
+from pitlens.operators.accounts import house_totals, settle_bets
 from pitlens.operators.relational import named, time_span, union_all
 from pitlens.operators.windows import PANE, by_pane, by_window
 from pitlens.sinks.table import TableSpec

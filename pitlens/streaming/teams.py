@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlens import schemas
 from pitlens.functions.time import MINUTE, TimeRange, event_time
-from pitlens.operators.coplay import (
-    PAIR,
-    ROUND,
-    meetings,
-    presence,
-    whole_rounds,
-    with_both_players,
-)
+from pitlens.operators.coplay import meetings, presence, whole_rounds, with_both_players
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.network import opening_bets, pair_correlations
 from pitlens.operators.relational import time_span
@@ -25,6 +18,7 @@ from pitlens.operators.skew import lookup
 from pitlens.operators.teams import count_links, detect_teams, star_teams
 from pitlens.operators.windows import PANE, WINDOW
 from pitlens.rules import TEAM_RULES, TeamRules
+from pitlens.schemas import PAIR, ROUND
 from pitlens.sinks.table import Table, TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.storage import materialize

@@ -17,7 +17,7 @@ from tests.support import plain_avro
 from tests.support.compare import assert_same_rows, query, records, values
 from tests.support.jobs import CATCH_UP, run
 from tests.support.plain_avro import REGISTRY, frame, message
-from tests.support.rows import bet, write_tables
+from tests.support.rows import bet, seat, write_tables
 
 
 def schemas_of(data_dir: str) -> dict[int, dict]:
@@ -107,6 +107,17 @@ def test_the_first_message_of_an_event_counts_and_new_schemas_are_picked_up(
     assert [summary[:7] for summary in values(stored, "summary")] == ["Bet $10", "Bet $40"]
 
 
+def test_absurd_values_in_a_valid_record_do_not_stop_the_feed(spark, catalog_of, output):
+    events = [
+        bet("A", 0, float("inf")), seat("B", 0, float("nan")), bet("C", 0, event_us=2**63 - 1)
+    ]
+    messages = [message(frame(event), offset) for offset, event in enumerate(events)]
+    data = catalog_of(wire_messages=messages, wire_schemas=REGISTRY).folder
+    stored = run(broker.wire_feed_ingest, spark, data, output=output)
+    assert values(stored, "player_id") == ["A", "B"]
+    assert [row["reason"] for row in quarantined(spark, output)] == ["not_an_event"]
+
+
 def test_published_messages(spark, recording, output):
     schemas, expected = schemas_of(recording.data_dir), []
     for event in query(recording.data_dir, f"SELECT DISTINCT ON (event_id) * FROM {EVENTS}"):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import MINUTE, micros
-from pitlens.operators.ordered import running, running_segments, totals_between, trailing_stats
+from pitlens.operators.ordered import running, running_segments, totals_between
+from pitlens.operators.trailing import trailing_stats
 from tests.support.compare import assert_same_rows, records
 
 _DICE = random.Random(3)

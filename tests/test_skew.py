@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import MINUTE
-from pitlens.operators.ordered import running, trailing_stats
+from pitlens.operators.ordered import running
 from pitlens.operators.skew import HotKeys, distinct_per, lookup
+from pitlens.operators.trailing import trailing_stats
 from tests.support.compare import values
 
 SIZE = 30_000
@@ -55,10 +56,12 @@ def test_salted_lookup_equals_a_plain_join(cluster, facts, how):
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
-def test_ordered_operators_spread_a_hot_key(facts):
-    counted = running(facts, ["key"], ["event_us"], totals={"nth": F.col("one")})
+@pytest.mark.parametrize("speed_up", [1, 720_000], ids=["over six hours", "within a second"])
+def test_ordered_operators_spread_a_hot_key(facts, speed_up):
+    rows = facts.withColumn("event_us", F.expr(f"event_us div {speed_up}"))
+    counted = running(rows, ["key"], ["event_us"], totals={"nth": F.col("one")})
     assert largest_task(counted, "nth") < SIZE / 8
-    assert largest_task(trailing_stats(facts, ["key"], "one", 30 * MINUTE), "past_max") < SIZE / 8
+    assert largest_task(trailing_stats(rows, ["key"], "one", 30 * MINUTE), "past_max") < SIZE / 8
 
 
 def test_copies_collapse_before_they_are_shuffled(facts):

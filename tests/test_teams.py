@@ -8,6 +8,7 @@ from pitlens.functions.time import TimeRange
 from pitlens.operators import coplay, graph
 from pitlens.plans import teams, teams_sql
 from pitlens.plans.defaults import NIGHT
+from pitlens.schemas import PAIR
 from tests.support.compare import assert_same_rows, query, records, values
 from tests.support.rows import alert, player, rounds_together
 
@@ -45,14 +46,14 @@ def test_pairs_from_crowded_rounds_match_brute_force(spark, monkeypatch):
     seats = [("T", str(number), name) for number, seated in enumerate(rounds) for name in seated]
     pairs = coplay.frequent_pairs(spark.createDataFrame(seats, SEATS), min_shared=4)
     expected = sorted((*pair, rounds) for pair, rounds in shared.items() if rounds >= 4)
-    assert values(pairs, *coplay.PAIR, "shared_rounds") == expected
+    assert values(pairs, *PAIR, "shared_rounds") == expected
 
 
 def test_one_enormous_round_is_not_paired_up(spark):
     crowd = spark.range(50_000).selectExpr("'T'", "'jammed'", "concat('P', id)")
     regulars = [("T", str(number), name) for number in range(9) for name in ("P1", "P2")]
     met = coplay.meetings(spark.createDataFrame(regulars, SEATS).union(crowd), min_shared=10)
-    assert values(met, *coplay.PAIR) == [("P1", "P2")] * 10
+    assert values(met, *PAIR) == [("P1", "P2")] * 10
 
 
 def test_components_of_long_shuffled_chains(spark):
