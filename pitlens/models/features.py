@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlens.functions.stats import correlation
 from pitlens.operators.betting import MIN_PROFILE_BETS
 from pitlens.operators.coplay import frequent_pairs, presence, with_both_players
-from pitlens.operators.detectors import bet_window_stats
+from pitlens.operators.detectors import bet_window_stats, window_verdicts
 from pitlens.operators.relational import each_event_once, named, of_type, union_all
 from pitlens.operators.windows import by_pane, by_window
 from pitlens.rules import DETECTOR_RULES
@@ -129,7 +129,10 @@ def pair_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
 def window_behaviour(
     bets: DataFrame, seats: DataFrame, outcomes: DataFrame, min_hands: int = 5
 ) -> DataFrame:
-    """Per player, gaming table and ``window_end``: the ``hand_count`` and features of the play."""
+    """Per player, gaming table and ``window_end``: the ``hand_count`` and ``WINDOW_FEATURES``.
+
+    ``caught_by_rules`` tells whether one of the three detectors finds something in the window.
+    """
     place = [*SITTING, "event_us"]
     stats = bet_window_stats(
         each_event_once(bets, *place, "bet_amount", "true_count", "is_shuffle")
@@ -154,9 +157,10 @@ def window_behaviour(
         "favourable_entries": F.log1p("entries"),
     }
     key = [*SITTING, "window_end"]
+    caught = F.coalesce(*window_verdicts().values()).isNotNull() | F.col("entries").isNotNull()
     return (
         stats.where(hands >= min_hands)
         .join(results.withColumn("window_end", F.col("window.end")), key, "left")
-        .select(*key, hands, *named(features))
+        .select(*key, hands, caught.alias("caught_by_rules"), *named(features))
         .fillna(0.0)
     )

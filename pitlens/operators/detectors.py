@@ -48,28 +48,29 @@ def bet_window_stats(bets: DataFrame) -> DataFrame:
     )
 
 
-def betting_findings(
-    bets: DataFrame,
-    anomaly_types: tuple[str, ...] = WINDOW_DETECTORS,
-    rules: DetectorRules = DETECTOR_RULES,
-) -> DataFrame:
-    """Findings of the card-counting and bet-spread detectors, from one shared aggregate.
+def window_verdicts(rules: DetectorRules = DETECTOR_RULES) -> dict[str, Column]:
+    """What each window detector makes of a row of ``bet_window_stats``; null if it finds nothing.
 
     A counter's stake follows the true count, and ranges far above their smallest bet.
     """
     hands, r, spread = F.col("hand_count"), F.col("count_corr"), F.col("bet_spread")
-    verdicts = {
-        CARD_COUNTING: F.when(
-            (hands >= rules.counting_min_hands) & exceeds(r, rules.counting_threshold),
-            _verdict(
-                CARD_COUNTING, r, (r - rules.counting_threshold) / rules.counting_confidence_span
-            ),
-        ),
-        HIGH_BET_SPREAD: F.when(
-            (hands >= rules.spread_min_hands) & (spread >= rules.spread_threshold),
-            _verdict(HIGH_BET_SPREAD, spread, spread / rules.spread_full_confidence),
-        ),
+    counts = (hands >= rules.counting_min_hands) & exceeds(r, rules.counting_threshold)
+    counting_confidence = (r - rules.counting_threshold) / rules.counting_confidence_span
+    spreads = (hands >= rules.spread_min_hands) & (spread >= rules.spread_threshold)
+    spread_confidence = spread / rules.spread_full_confidence
+    return {
+        CARD_COUNTING: F.when(counts, _verdict(CARD_COUNTING, r, counting_confidence)),
+        HIGH_BET_SPREAD: F.when(spreads, _verdict(HIGH_BET_SPREAD, spread, spread_confidence)),
     }
+
+
+def betting_findings(
+    bets: DataFrame,
+    anomaly_types: tuple[str, ...] = WINDOW_DETECTORS,
+    rules: DetectorRules = DETECTOR_RULES,
+) -> DataFrame:
+    """Findings of the card-counting and bet-spread detectors, from one shared aggregate."""
+    verdicts = window_verdicts(rules)
     verdict = F.explode(F.array(*(verdicts[anomaly_type] for anomaly_type in anomaly_types)))
     judged = bet_window_stats(bets).withColumn("verdict", verdict)
     return _findings(judged.where(F.col("verdict").isNotNull()), F.col("window_end"))

@@ -32,11 +32,12 @@ class HotKeys:
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
         self._rows = rows
         self._bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-        loads = dict(rows.groupBy(F.expr(self._bucket)).count().collect())
-        fair_share = sum(loads.values()) / partitions
-        hot = {
-            bucket: load for bucket, load in loads.items() if load > max(fair_share, MIN_HOT_ROWS)
-        }
+        loads = rows.groupBy(F.expr(self._bucket).alias("bucket")).count()
+        sizeable = F.collect_list(
+            F.when(F.col("count") > MIN_HOT_ROWS, F.struct("bucket", "count"))
+        )
+        fair_share, candidates = loads.agg(F.sum("count") / partitions, sizeable).first()
+        hot = {bucket: load for bucket, load in candidates if load > fair_share}
         self._hot_row_count = sum(hot.values())
         self._parts = {
             bucket: math.ceil(load / fair_share * _PARTS_PER_FAIR_SHARE)
@@ -65,9 +66,8 @@ class HotKeys:
         """
         place = F.struct(*order)
         wanted = min(sum(self._parts.values()), at_most // 2)
-        one_in = math.ceil(self._hot_row_count / wanted)
-        is_sampled = F.pmod(F.xxhash64(*self._rows.columns), one_in) == 0
-        sample = self._rows.where(self.is_hot() & is_sampled).select(place.alias("cut")).distinct()
+        hot_places = self._rows.where(self.is_hot()).select(place.alias("cut"))
+        sample = hot_places.sample(min(wanted / self._hot_row_count, 1.0), seed=0).distinct()
         listed = sample.limit(at_most - 1).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         as_json = listed.select(F.to_json("cuts")).first()[0]
         cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType)

@@ -12,13 +12,15 @@ from tests.support.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # The odd time zone shows up any result that depends on the session's.
     settings = {
+        # The odd time zone shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries end before the optimizing compiler could pay off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("pitlens-tests", "local[*]", settings)
+    session = build_session("pitlens-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

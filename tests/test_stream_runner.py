@@ -105,7 +105,7 @@ def test_a_live_job_stores_pending_rows_when_it_is_stopped(spark, catalog_of, ou
     catalog, warehouse = catalog_of(bet_events=[bet("A", 0)]), Warehouse(spark, output)
     feed, runner = warehouse.table(GAME_EVENTS), StreamRunner(catalog, warehouse, LIVE)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(runner.run, replace(feed_job(feed), flush_every=DAY))
+        running = pool.submit(runner.run, replace(feed_job(warehouse), flush_every=DAY))
         try:
             wait_until(feed.exists)
             write_tables(catalog.folder, bet_events=[bet("B", 1)])

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -87,6 +88,18 @@ def test_a_failed_write_changes_nothing_and_readers_keep_their_version(table, no
     assert any(folder in opened_earlier.inputFiles()[0] for folder in table.unused_folders())
 
 
+def test_tasks_that_die_midway_and_are_retried_write_each_row_once(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor made up for the test")
+
+    rows = spark.range(0, 100, 1, 4).mapInArrow(die_on_first_attempt, "id long")
+    table.insert_new(storage.materialize(rows).withColumn("at", F.lit(day(1))))
+    table.append(rows.withColumn("at", F.lit(day(2))))
+    assert values(table.read(), "id") == sorted(list(range(100)) * 2)
+
+
 @pytest.mark.parametrize("dated_by", ["at", None])
 def test_concurrent_small_writes_are_all_kept_and_merged(spark, output, notes, dated_by):
     spec = replace(SPEC, dated_by=dated_by)
