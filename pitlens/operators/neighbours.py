@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.operators.relational import union_all
+from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
 _BITS_PER_AXIS = 21
-_POINTS_PER_TASK = 100_000
+_MIN_POINTS_PER_TASK = 200
+_MAX_POINTS_PER_TASK = 100_000
 
 # Irrational steps give each curve a different offset on each axis and at every scale.
 _SHIFT_STEPS = (math.sqrt(2), math.sqrt(3), math.sqrt(5))
@@ -41,6 +43,8 @@ def nearest_neighbours(
     ).first()
     low, extent = (low, high - low) if size and low < high else (0.0, 1.0)
     scaled = [F.expr(f"least(greatest(({axis} - {low}D) / {extent}D, 0), 1)") for axis in axes]
+    worthwhile = min(shuffle_partitions(points.sparkSession), size // _MIN_POINTS_PER_TASK)
+    tasks = max(worthwhile, size // _MAX_POINTS_PER_TASK + 1)
 
     def closest_in_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -64,7 +68,7 @@ def nearest_neighbours(
         shifted = [(coordinate + curve * step % 1) / 2 for coordinate, step in steps]
         return (
             points.withColumn("_place", _z_order(shifted))
-            .repartitionByRange(size // _POINTS_PER_TASK + 1, "_place", *axes, key)
+            .repartitionByRange(tasks, "_place", *axes, key)
             .sortWithinPartitions("_place", *axes, key)
             .mapInArrow(closest_in_run, f"{key} string, neighbour_id string, distance double")
         )

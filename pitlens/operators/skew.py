@@ -31,11 +31,11 @@ class HotKeys:
         partitions = max(shuffle_partitions(rows.sparkSession), 8)
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
         self._rows = rows
-        self._bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+        # As text, a key hashes alike on both sides of a join even if their integer types differ.
+        as_text = ", ".join(f"string({key})" for key in keys)
+        self._bucket = f"pmod(xxhash64({as_text}), {buckets})"
         loads = rows.groupBy(F.expr(self._bucket).alias("bucket")).count()
-        sizeable = F.collect_list(
-            F.when(F.col("count") > MIN_HOT_ROWS, F.struct("bucket", "count"))
-        )
+        sizeable = F.expr(f"collect_list((bucket, count)) FILTER (WHERE count > {MIN_HOT_ROWS})")
         fair_share, candidates = loads.agg(F.sum("count") / partitions, sizeable).first()
         hot = {bucket: load for bucket, load in candidates if load > fair_share}
         self._hot_row_count = sum(hot.values())
@@ -67,8 +67,10 @@ class HotKeys:
         place = F.struct(*order)
         wanted = min(sum(self._parts.values()), at_most // 2)
         hot_places = self._rows.where(self.is_hot()).select(place.alias("cut"))
-        sample = hot_places.sample(min(wanted / self._hot_row_count, 1.0), seed=0).distinct()
-        listed = sample.limit(at_most - 1).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        sample = hot_places.sample(min(wanted / self._hot_row_count, 1.0), seed=0)
+        listed = sample.agg(
+            F.sort_array(F.slice(F.collect_set("cut"), 1, at_most - 1)).alias("cuts")
+        )
         as_json = listed.select(F.to_json("cuts")).first()[0]
         cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType)
 

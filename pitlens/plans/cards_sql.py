@@ -97,3 +97,38 @@ SELECT event_id, table_id, round_id, player_id, hand_result,
 FROM {OUTCOMES} JOIN single p USING (table_id, round_id) JOIN single d USING (table_id, round_id)
 WHERE p.recipient_id = player_id AND d.recipient_id = 'HOUSE'
   AND hand_result NOT IN ('surrender', expected_result)"""
+
+BASIC_STRATEGY_AUDIT = f"""
+WITH moves AS (SELECT * FROM {PLAYS} WHERE event_type = 'action' AND player_id IS NOT NULL),
+held AS (
+    SELECT m.event_id, count(*) AS cards, bool_or(points = 1) AND sum(points) <= 11 AS soft,
+           sum(points) + if(soft, 10, 0) AS total,
+           if(count(DISTINCT c.card_rank) = 1, sum(points) / 2, NULL) AS pair
+    FROM moves m JOIN {_CARDS} c USING (table_id, round_id)
+    WHERE c.recipient_id = m.player_id AND c.event_us <= m.event_us GROUP BY m.event_id),
+advised AS (
+    SELECT *, dealer_upcard_value AS up,
+        CASE WHEN cards = 2 AND (pair IN (1, 8) OR pair = 9 AND up NOT IN (1, 7, 10)
+                 OR pair IN (2, 3, 7) AND up BETWEEN 2 AND 7 OR pair = 6 AND up BETWEEN 2 AND 6
+                 OR pair = 4 AND up IN (5, 6)) THEN 'SPLIT'
+             WHEN cards = 2 AND NOT soft
+                 AND (total = 16 AND up IN (1, 9, 10) OR total = 15 AND up = 10) THEN 'SURRENDER'
+             WHEN cards = 2 AND NOT soft AND (total = 11 OR total = 10 AND up BETWEEN 2 AND 9
+                 OR total = 9 AND up BETWEEN 3 AND 6) THEN 'DOUBLE'
+             WHEN cards = 2 AND soft AND total BETWEEN 13 AND 19
+                 AND up BETWEEN [5, 5, 4, 4, 3, 2, 6][total::INTEGER - 12] AND 6 THEN 'DOUBLE'
+             WHEN soft THEN if(total >= if(up BETWEEN 2 AND 8, 18, 19), 'STAND', 'HIT')
+             WHEN total >= if(up BETWEEN 4 AND 6, 12, if(up IN (2, 3), 13, 17)) AND total <= 21
+                 THEN 'STAND'
+             ELSE 'HIT' END AS best,
+        bool_or(player_action = 'SPLIT') OVER (
+            PARTITION BY player_id, table_id, round_id ORDER BY event_us, event_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS has_split
+    FROM moves LEFT JOIN held USING (event_id)),
+verdicts AS (
+    SELECT player_id, if(cards >= 2 AND total = player_hand_value AND up BETWEEN 1 AND 10
+                         AND has_split IS NOT TRUE, player_action <> best, NULL) AS departs
+    FROM advised)
+SELECT player_id, count(departs) AS judged, count(*) - judged AS unjudged,
+       count(*) FILTER (departs) AS departures, 1 - departures / nullif(judged, 0) AS adherence
+FROM verdicts GROUP BY player_id"""

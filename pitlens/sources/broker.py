@@ -74,6 +74,7 @@ class KafkaBroker(WireSource):
     Attributes:
         topic_names: the cluster's own name for any topic that it calls differently.
         options: further options for Spark's Kafka connector, such as ``maxOffsetsPerTrigger``.
+        connector: the name of the Spark data source that speaks to the cluster.
     """
 
     spark: SparkSession
@@ -81,6 +82,7 @@ class KafkaBroker(WireSource):
     registry_url: str
     topic_names: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def consumer_options(self, topics: Sequence[str]) -> dict[str, str]:
         """A new job starts at the latest offsets; after that its checkpoint decides."""
@@ -94,8 +96,8 @@ class KafkaBroker(WireSource):
         }
 
     def messages(self, topics: Sequence[str], files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.consumer_options(topics))
-        return from_kafka_records(reader.load())
+        reader = self.spark.readStream.format(self.connector)
+        return _from_kafka_records(reader.options(**self.consumer_options(topics)).load())
 
     def registry(self) -> DataFrame:
         with urlopen(f"{self.registry_url.rstrip('/')}/schemas", timeout=60) as response:
@@ -112,7 +114,8 @@ class KafkaBroker(WireSource):
     def publish(self, messages: DataFrame) -> None:
         """Send the results of ``encode_events``, keeping the order within each partition."""
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
-        to_kafka_records(messages, self.topic_names).write.format("kafka").options(**options).save()
+        records = _to_kafka_records(messages, self.topic_names)
+        records.write.format(self.connector).options(**options).mode("append").save()
 
 
 def _in_table_terms(schema_text: str) -> str | None:
@@ -125,7 +128,7 @@ def _in_table_terms(schema_text: str) -> str | None:
     return json.dumps(schema)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of ``wire_messages``."""
     return records.select(
         "topic",
@@ -137,7 +140,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, topic_names: Mapping[str, str]) -> DataFrame:
+def _to_kafka_records(messages: DataFrame, topic_names: Mapping[str, str]) -> DataFrame:
     """The publishable messages in the layout of Spark's Kafka sink."""
     records = messages.where(F.col("msg_value").isNotNull()).select(
         "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")

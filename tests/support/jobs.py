@@ -81,6 +81,7 @@ STATEMENTS = {
     cards.live_shoe_count_stream: cards_sql.CURRENT_SHOES,
     cards.hand_totals: cards_sql.HAND_TOTALS,
     cards.settlement_audit: cards_sql.SETTLEMENT_AUDIT,
+    cards.basic_strategy_audit: cards_sql.BASIC_STRATEGY_AUDIT,
     games.game_summary: games_sql.GAME_SUMMARY,
     games.round_history: games_sql.ROUND_HISTORY,
     games.player_session_stats: games_sql.SESSION_STATS,

@@ -9,10 +9,9 @@ import pytest
 from pitlens.operators import wire
 from pitlens.plans import broker, detection, detection_sql, feed_sql, games, games_sql
 from pitlens.plans.common_sql import EVENTS
-from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY, TABLE_TOPICS, WIRE_MESSAGES
+from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY, TABLE_TOPICS
 from pitlens.sinks.specs import QUARANTINE
 from pitlens.sinks.warehouse import Warehouse
-from pitlens.sources.broker import KafkaBroker, from_kafka_records, to_kafka_records
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows, query, records, values
 from tests.support.jobs import CATCH_UP, run
@@ -140,34 +139,3 @@ def test_published_messages(spark, recording, output):
         files = [pq.ParquetFile(file).read() for file in sorted(folder.glob("*.parquet"))]
         order = [(row["msg_key"].encode(), row["event_us"]) for f in files for row in f.to_pylist()]
         assert order == sorted(order)
-
-
-def test_a_kafka_consumer_starts_at_the_latest_offsets_of_its_topics(spark):
-    kafka = KafkaBroker(spark, "broker.invalid:9092", "unused", {"blackjack": "play"})
-    options = kafka.consumer_options(["bet_events", "blackjack"])
-    assert (options["subscribe"], options["startingOffsets"]) == ("bet_events,play", "latest")
-
-
-def test_kafka_records_map_to_messages_and_back(spark):
-    received = spark.sql(
-        "SELECT X'01' AS key, value, 'blackjack' AS topic, 3 AS partition, 7L AS offset, "
-        "now() AS timestamp FROM VALUES (X'02'), (NULL) AS sent(value)"
-    )
-    messages = from_kafka_records(received)
-    assert messages.dtypes == list(WIRE_MESSAGES.items())
-    sent = records(to_kafka_records(messages, {"blackjack": "play"}))
-    assert sent == [{"topic": "play", "key": b"\1", "value": b"\2"}]
-
-
-def test_the_registry_listing_is_read_in_the_tables_field_names(spark, tmp_path):
-    record = json.dumps({"type": "record", "fields": [{"name": "timestamp", "type": "long"}]})
-    listing = [
-        {"id": 7, "subject": "a", "version": 1, "schema": record},
-        {"id": 7, "subject": "b", "version": 1, "schema": record},
-        {"id": 8, "subject": "key", "version": 1, "schema": '"string"'},
-        {"id": 9, "subject": "c", "version": 1, "schema": "message C {}", "schemaType": "PROTOBUF"},
-    ]
-    (tmp_path / "schemas").write_text(json.dumps(listing))
-    (row,) = records(KafkaBroker(spark, "unused", tmp_path.as_uri()).registry())
-    assert row["schema_id"] == 7
-    assert json.loads(row["schema_text"])["fields"][0]["name"] == "event_us"

@@ -1,5 +1,6 @@
 from pitlens.operators import hands, shoe
 from pitlens.plans import cards
+from pitlens.sources.catalog import Catalog
 from tests.support.compare import values
 from tests.support.jobs import CATCH_UP, run
 from tests.support.rows import card, write_tables
@@ -31,6 +32,12 @@ def test_hand_values(catalog_of):
     ]
 
 
+def test_adherence_to_basic_strategy_tracks_registered_skill(spark, large_night):
+    rated = cards.basic_strategy_audit(spark, large_night).where("judged >= 50")
+    with_skill = rated.join(Catalog(spark, large_night).players, "player_id")
+    assert with_skill.dropna(subset=["skill"]).corr("adherence", "skill") > 0.7
+
+
 def test_a_shuffle_restarts_the_count_but_a_refill_does_not(catalog_of):
     deals = [("a", 1), ("a", 0), ("a", 311), ("b", 310), ("c", 311), ("c", 310)]
     plays = [card("TWO", second, left, round_id=name) for second, (name, left) in enumerate(deals)]

@@ -82,8 +82,7 @@ def test_lookalike_bettors(spark, night):
 
 
 @pytest.mark.parametrize("size", [1, 3, 4500])
-def test_neighbours_among_a_cloud_a_line_and_a_pile_of_equal_points(spark, monkeypatch, size):
-    monkeypatch.setattr(neighbours, "_POINTS_PER_TASK", 1000)
+def test_neighbours_among_a_cloud_a_line_and_a_pile_of_equal_points(spark, size):
     cloud = np.random.default_rng(6).normal(size=(size, 3))
     cloud[1::3, :2] = cloud[2::3] = 0
     cloud[0] = 1e9
