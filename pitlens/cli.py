@@ -78,6 +78,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each job, with flags for the parameters that it has."""
     parser = argparse.ArgumentParser("pitlens", description="Blackjack surveillance jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -154,6 +155,7 @@ def run(spark: SparkSession, flags: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job in a session of its own."""
     flags = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pitlens").setLevel(logging.INFO)

@@ -9,7 +9,7 @@ from pitlens.functions.money import cents, total
 from pitlens.functions.stats import distinct_sketch
 from pitlens.functions.time import DAY, HOUR, event_time, floor_to, micros, step_number
 from pitlens.operators.relational import each_event_once, union_all
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, matching
 from pitlens.operators.trailing import trailing_stats
 from pitlens.operators.windows import WINDOW
 from pitlens.storage import materialize
@@ -93,7 +93,7 @@ def entry_warnings(
     entries = seats.select("event_id", "player_id", "table_id", "event_us", "true_count")
     detected_us = F.unix_micros("anomaly_detected_at").alias("event_us")
     history = alerts.select("player_id", "anomaly_type", detected_us, "anomaly_confidence")
-    history = lookup(history, seats.select("player_id").distinct(), "player_id", "left_semi")
+    history = matching(history, seats, ["player_id"])
     rows = trailing_stats(
         union_all(entries, history), ["player_id"], "anomaly_confidence", lookback
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import cents, total
 from pitlens.operators.ordered import running
 from pitlens.operators.relational import each_event_once, of_type, union_all
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, matching
 from pitlens.rules import DETECTOR_RULES
 from pitlens.schemas import SITTING
 from pitlens.storage import materialize
@@ -33,7 +33,7 @@ def seat_stints(seats: DataFrame, plays: DataFrame, bets: DataFrame) -> DataFram
     rows = union_all(
         as_kind(_SEAT, seats, "true_count"),
         as_kind(_UNSEAT, of_type(plays, "unseat"), "true_count"),
-        lookup(stakes, seats.select(SITTING).distinct(), SITTING, "left_semi"),
+        matching(stakes, seats, SITTING),
     )
     move = F.when(kind != _BET, F.struct("kind", "event_id"))
     ordered = running(rows, SITTING, ["event_us", "kind", "event_id"], previous={"move": move})

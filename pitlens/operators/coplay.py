@@ -24,11 +24,6 @@ def presence(bets: DataFrame) -> DataFrame:
     return bets.select(*ROUND, "player_id").distinct()
 
 
-def whole_rounds(some: DataFrame, everything: DataFrame) -> DataFrame:
-    """All rows of ``everything`` from the rounds that occur in ``some``."""
-    return lookup(everything, some.select(ROUND).distinct(), ROUND, "left_semi")
-
-
 def meetings(present: DataFrame, min_shared: int) -> DataFrame:
     """One row per round and pair in it, complete for all pairs who share ``min_shared`` rounds.
 

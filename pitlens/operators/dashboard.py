@@ -97,7 +97,7 @@ def table_feed(feed: DataFrame, players: DataFrame, table_id: str) -> DataFrame:
             player.alias("player"),
             F.col("summary").alias("details"),
         )
-        .orderBy(F.desc("event_time"))
+        .orderBy(F.desc("event_time"), "event_id")
     )
 
 
@@ -156,5 +156,6 @@ def threat_ranking(alerts: DataFrame, players: DataFrame, sightings: DataFrame)
             profit.alias("net_profit"),
             F.log10(F.greatest(weight, F.lit(1))).cast("decimal(5,2)").alias("threat_score"),
         )
-        .orderBy(F.desc("threat_score"))
+        # Most players tie at 0; the id lets the sort spread them over its partitions.
+        .orderBy(F.desc("threat_score"), "player_id")
     )

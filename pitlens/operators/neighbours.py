@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours among points in three dimensions.
+"""Exact nearest neighbours among points in three dimensions, without comparing all pairs.
 
 Points that are close in space are mostly close on a Z-order curve, and where one curve separates
-them a shifted one does not (Yao, Li and Kumar). Each point is compared with a fixed number of its
-neighbours on each of a few curves. The cost is a few sorts however the points are distributed:
-there are no cells or buckets for a dense cluster to overfill.
+them a shifted one does not (Yao, Li and Kumar). Sorting along a few curves therefore gives each
+point good first guesses. Any point that beats them lies within the distance of the worst guess, and
+is found by a join on grid cells of about that size. The points that search in one cell are thus
+few, however dense a cluster it holds.
 """
 
 import math
@@ -15,42 +16,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.operators.relational import union_all
+from pitlens.operators.skew import lookup
 from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
+# Distances that differ by less than this count as tied.
+TIE = 1e-10
+
+# Irrational shifts put the curves' seams in different places at every scale.
+_CURVE_SHIFTS = ((0, 0, 0), (math.sqrt(2) % 1, math.sqrt(3) % 1, math.sqrt(5) % 1))
+_GUESSES_PER_NEIGHBOUR = 8
 _BITS_PER_AXIS = 21
 _MIN_POINTS_PER_TASK = 200
 _MAX_POINTS_PER_TASK = 100_000
 
-# Irrational steps give each curve a different offset on each axis and at every scale.
-_SHIFT_STEPS = (math.sqrt(2), math.sqrt(3), math.sqrt(5))
 
+def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """Each point's ``k`` nearest others: ``neighbour_rank``, ``neighbour_id`` and ``distance``."""
+    points = materialize(points.select(key, *axes).toDF("id", *"xyz"))
+    guesses = materialize(_closest(_along_curves(points, k), k))
+    nearest = _closest(union_all(guesses, _better_than(guesses, points)), k)
+    return nearest.withColumnRenamed("id", key)
 
-def nearest_neighbours(
-    points: DataFrame, key: str, axes: Sequence[str], k: int, curves: int = 4, reach: int = 24
-) -> DataFrame:
-    """For each point, ``k`` others near it: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
-    Distances are exact and Euclidean. A point is compared with ``reach`` others on either side on
-    each of the ``curves``; raising either finds the true neighbours more often.
-    """
-    points = materialize(points.select(key, *axes))
-    # The grid spans nearly all points, so that a few far ones cannot make it too coarse.
+def _closest(candidates: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    return (
+        candidates.groupBy("id", "neighbour_id")
+        .agg(F.min("distance").alias("distance"))
+        .select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
+        .where(F.col("neighbour_rank") <= k)
+    )
+
+
+def _along_curves(points: DataFrame, k: int) -> DataFrame:
+    """For each point and curve, the ``k`` nearest of the points around it on that curve."""
+    # The curves span nearly all points, so that a few far ones cannot make them too coarse.
     size, low, high = points.agg(
         F.count("*"),
-        F.percentile_approx(F.least(*axes), 0.002),
-        F.percentile_approx(F.greatest(*axes), 0.998),
+        F.percentile_approx(F.least(*"xyz"), 0.002),
+        F.percentile_approx(F.greatest(*"xyz"), 0.998),
     ).first()
     low, extent = (low, high - low) if size and low < high else (0.0, 1.0)
-    scaled = [F.expr(f"least(greatest(({axis} - {low}D) / {extent}D, 0), 1)") for axis in axes]
-    worthwhile = min(shuffle_partitions(points.sparkSession), size // _MIN_POINTS_PER_TASK)
-    tasks = max(worthwhile, size // _MAX_POINTS_PER_TASK + 1)
+    scaled = [F.expr(f"least(greatest(({axis} - {low}D) / {extent}D, 0), 1)") for axis in "xyz"]
+    reach = k * _GUESSES_PER_NEIGHBOUR
+    worthwhile = size // max(_MIN_POINTS_PER_TASK, reach)
+    needed = size // _MAX_POINTS_PER_TASK + 1
+    tasks = max(min(worthwhile, shuffle_partitions(points.sparkSession)), needed)
 
     def closest_in_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
         run = pa.concat_batches(batches)
-        xyz = np.column_stack([run[axis].to_numpy() for axis in axes])
+        ids, xyz = run["id"], np.column_stack([run[axis].to_numpy() for axis in "xyz"])
         distances = np.full((len(run), 2 * reach + 1), np.inf)
         for step in range(1, reach + 1):
             apart = np.linalg.norm(xyz[step:] - xyz[:-step], axis=1)
@@ -59,27 +77,19 @@ def nearest_neighbours(
         slot = np.argpartition(distances, k, axis=1)[:, :k].ravel()
         exists = np.isfinite(distances[point, slot])
         point, slot = point[exists], slot[exists]
-        ids = run[key]
         columns = [ids.take(point), ids.take(point + slot - reach), distances[point, slot]]
-        yield pa.record_batch(columns, names=[key, "neighbour_id", "distance"])
+        yield pa.record_batch(columns, names=["id", "neighbour_id", "distance"])
 
-    def candidates(curve: int) -> DataFrame:
-        steps = zip(scaled, _SHIFT_STEPS, strict=True)
-        shifted = [(coordinate + curve * step % 1) / 2 for coordinate, step in steps]
+    def along(shifts: Sequence[float]) -> DataFrame:
+        place = _z_order([(value + shift) / 2 for value, shift in zip(scaled, shifts, strict=True)])
         return (
-            points.withColumn("_place", _z_order(shifted))
-            .repartitionByRange(tasks, "_place", *axes, key)
-            .sortWithinPartitions("_place", *axes, key)
-            .mapInArrow(closest_in_run, f"{key} string, neighbour_id string, distance double")
+            points.withColumn("place", place)
+            .repartitionByRange(tasks, "place", *"xyz", "id")
+            .sortWithinPartitions("place", *"xyz", "id")
+            .mapInArrow(closest_in_run, "id string, neighbour_id string, distance double")
         )
 
-    rank = F.dense_rank().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
-    return (
-        union_all(*map(candidates, range(curves)))
-        .select(key, rank.alias("neighbour_rank"), "neighbour_id", "distance")
-        .where(F.col("neighbour_rank") <= k)
-        .distinct()
-    )
+    return union_all(*map(along, _CURVE_SHIFTS))
 
 
 def _z_order(coordinates: Sequence[Column]) -> Column:
@@ -89,3 +99,31 @@ def _z_order(coordinates: Sequence[Column]) -> Column:
     """
     cells = (F.floor(coordinate * 2**_BITS_PER_AXIS) for coordinate in coordinates)
     return sum(F.conv(F.bin(cell), 8, 10).cast("bigint") * 2**i for i, cell in enumerate(cells))
+
+
+def _better_than(guesses: DataFrame, points: DataFrame) -> DataFrame:
+    """For each point, all others that are nearer than its worst guess."""
+    radius, side = F.col("radius"), F.col("side")
+    radii = guesses.groupBy("id").agg(F.max("distance").alias("radius")).where(radius > TIE)
+    # Sides are powers of two above a ball's diameter, so it touches two cells per axis at most.
+    balls = radii.withColumn("side", F.pow(2, F.ceil(F.log2(radius * 2.01))))
+    sides = balls.agg(F.collect_set(side)).first()[0]
+
+    def cell(coordinate: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0, so that the cell has a single name.
+        return F.rint(coordinate / side) + 0.0
+
+    searches = balls.join(points, "id")
+    placed = points.toDF("neighbour_id", "other_x", "other_y", "other_z")
+    placed = placed.withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+    for axis in "xyz":
+        ends = F.array(*(cell(F.col(axis) + sign * radius) for sign in (-1, 1)))
+        searches = searches.withColumn(f"cell_{axis}", F.explode(F.array_distinct(ends)))
+        placed = placed.withColumn(f"cell_{axis}", cell(F.col(f"other_{axis}")))
+
+    distance = F.sqrt(sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in "xyz"))
+    return (
+        lookup(placed, searches, ["side", "cell_x", "cell_y", "cell_z"], "inner")
+        .where((distance < radius - TIE) & (F.col("id") != F.col("neighbour_id")))
+        .select("id", "neighbour_id", distance.alias("distance"))
+    )

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from pitlens.functions.money import ratio
 from pitlens.operators import graph
-from pitlens.operators.coplay import (
-    frequent_pairs,
-    meetings,
-    presence,
-    whole_rounds,
-    with_both_players,
-)
+from pitlens.operators.coplay import frequent_pairs, meetings, presence, with_both_players
 from pitlens.operators.relational import each_event_once, union_all
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, matching
 from pitlens.operators.trailing import trailing_stats
 from pitlens.operators.windows import WINDOW, sliding_correlation
 from pitlens.rules import DETECTOR_RULES, TEAM_RULES
-from pitlens.schemas import PAIR, ROUND, SITTING
+from pitlens.schemas import PAIR, PLAY, ROUND, SITTING
 from pitlens.storage import materialize
 
 
@@ -51,7 +45,7 @@ def team_communities(bets: DataFrame, flagged: DataFrame, min_loyalty: float = 0
     ``community_id`` is named after the smallest member. ``cohesion`` is the share of the player's
     co-play with flagged players that falls within their own community.
     """
-    present = materialize(lookup(presence(bets), flagged, "player_id", "left_semi"))
+    present = materialize(presence(matching(bets.select(PLAY), flagged, ["player_id"])))
     links = materialize(frequent_pairs(present))
     travelled = present.groupBy("player_id").agg(F.count_distinct("table_id").alias("tables"))
     loyalty = F.col("shared_tables") / F.sqrt(F.col("tables_1") * F.col("tables_2"))
@@ -97,14 +91,14 @@ def spotter_call_ins(
     entries = each_event_once(
         favourable, *ROUND, "event_us", F.col("player_id").alias("entrant_id")
     )
-    present = whole_rounds(favourable, bets.select(*ROUND, "player_id")).distinct()
+    present = matching(bets.select(PLAY), favourable, ROUND).distinct()
     bystanders = materialize(
         lookup(present, entries, ROUND, "inner", like=bets)
         .where(F.col("player_id") != F.col("entrant_id"))
         .drop("round_id")
     )
     stakes = bets.select("event_id", *SITTING, "event_us", "bet_amount")
-    their_bets = lookup(stakes, bystanders.select(SITTING).distinct(), SITTING, "left_semi")
+    their_bets = matching(stakes, bystanders, SITTING)
     history = trailing_stats(union_all(their_bets, bystanders), SITTING, "bet_amount", WINDOW)
     witnessed = history.where(
         F.col("entrant_id").isNotNull()
@@ -124,7 +118,7 @@ def spotter_call_ins(
 def opening_bets(bets: DataFrame) -> DataFrame:
     """Each player's first bet in each round. Applying it to its own results merges them."""
     first = F.min(F.struct("event_us", "event_id", "bet_amount")).alias("first")
-    return bets.groupBy(*ROUND, "player_id").agg(first).select(*ROUND, "player_id", "first.*")
+    return bets.groupBy(*PLAY).agg(first).select(*PLAY, "first.*")
 
 
 def pair_correlations(

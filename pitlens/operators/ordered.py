@@ -12,7 +12,7 @@ Keys must not be null.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitlens.operators.relational import named, union_all
@@ -136,46 +136,55 @@ def running_segments(
     """
     timeline = _timeline(rows, keys, order)
     in_cell = Window.partitionBy(*timeline.cell).orderBy(*order)
-    so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
-    segment, total = F.col("segment"), F.col("segment_total")
-
-    def within_cells(cells: DataFrame) -> DataFrame:
-        counted = {
-            "segment": F.count(F.when(starts, 1)).over(so_far),
-            "segment_total": F.sum(value).over(so_far),
-            "remembered": F.last(remember, ignorenulls=True).over(before),
-        }
-        before_start = F.last(F.when(starts, total - value), ignorenulls=True).over(so_far)
-        restarted = total - F.coalesce(before_start, F.lit(0))
-        return cells.withColumns(counted).withColumn("segment_total", restarted)
-
+    local = _segments_within(timeline.rows, in_cell, starts, value, remember)
     if timeline.hot_rows is None:
-        return within_cells(timeline.rows)
+        return local
 
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    by_segment = Window.partitionBy(*keys, "segment").orderBy(_SLICE)
-    last_remembered = F.last(F.coalesce(remember, "remembered"), ignorenulls=True)
-    carried = (
-        within_cells(timeline.hot_rows)
+    slice_ends = (
+        _segments_within(timeline.hot_rows, in_cell, starts, value, remember)
         .withColumn("_closes_slice", F.lead(F.lit(False), 1, True).over(in_cell))
         .where("_closes_slice")
-        .withColumn("segment", F.sum(segment).over(by_slice))
-        .withColumn("segment_total", F.sum(total).over(by_segment))
-        .select(
-            *timeline.cell,
-            F.lag(segment).over(by_slice).alias("_segments"),
-            F.lag(total).over(by_slice).alias("_total"),
-            last_remembered.over(by_slice.rowsBetween(_FIRST, -1)).alias("_remembered"),
-        )
+        .withColumn("remembered", F.coalesce(remember, "remembered"))
+    )
+    inherited = F.coalesce(F.when(F.col("segment") == 0, F.col("_total")), F.lit(0))
+    return local.join(_segments_before(slice_ends, keys), timeline.cell, "left").select(
+        *rows.columns,
+        (F.col("segment") + F.coalesce("_segments", F.lit(0))).alias("segment"),
+        (F.col("segment_total") + inherited).alias("segment_total"),
+        F.coalesce("remembered", "_remembered").alias("remembered"),
     )
-    inherited = F.coalesce(F.when(segment == 0, F.col("_total")), F.lit(0))
+
+
+def _segments_within(
+    rows: DataFrame, in_cell: WindowSpec, starts: Column, value: Column, remember: Column
+) -> DataFrame:
+    """The columns of ``running_segments`` as if each cell were a key of its own."""
+    so_far, before = in_cell.rowsBetween(_FIRST, 0), in_cell.rowsBetween(_FIRST, -1)
+    counted = {
+        "segment": F.count(F.when(starts, 1)).over(so_far),
+        "segment_total": F.sum(value).over(so_far),
+        "remembered": F.last(remember, ignorenulls=True).over(before),
+    }
+    # Subtracting the total at the last start saves sorting again by segment.
+    total = F.col("segment_total")
+    at_start = F.last(F.when(starts, total - value), ignorenulls=True).over(so_far)
+    restarted = total - F.coalesce(at_start, F.lit(0))
+    return rows.withColumns(counted).withColumn("segment_total", restarted)
+
+
+def _segments_before(slice_ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the last row of each slice to the state in which each slice begins."""
+    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    by_segment = Window.partitionBy(*keys, "segment").orderBy(_SLICE)
+    remembered = F.last("remembered", ignorenulls=True).over(by_slice.rowsBetween(_FIRST, -1))
     return (
-        within_cells(timeline.rows)
-        .join(carried, timeline.cell, "left")
+        slice_ends.withColumn("segment", F.sum("segment").over(by_slice))
+        .withColumn("segment_total", F.sum("segment_total").over(by_segment))
         .select(
-            *rows.columns,
-            (segment + F.coalesce("_segments", F.lit(0))).alias("segment"),
-            (total + inherited).alias("segment_total"),
-            F.coalesce("remembered", "_remembered").alias("remembered"),
+            *keys,
+            _SLICE,
+            F.lag("segment").over(by_slice).alias("_segments"),
+            F.lag("segment_total").over(by_slice).alias("_total"),
+            remembered.alias("_remembered"),
         )
     )

@@ -102,26 +102,28 @@ def export_lines(rows: DataFrame, file: RosterFile) -> DataFrame:
     return rows.select(file.key, line.alias("line_text"))
 
 
-def check_profiles(players: DataFrame) -> DataFrame:
-    """Typed player profiles with their decoded bet ramp, and a ``reason`` if they are unusable.
+def _ramp_steps(text: str) -> Column:
+    """A JSON object's entries, last first, as ``count`` and ``units``; each is null if invalid."""
 
-    A ramp maps true counts, ascending in ``ramp_counts``, to multiples of the table minimum in
-    ``ramp_units``.
-    """
-
-    def ramp_step(entry: Column) -> Column:
+    def step(entry: Column) -> Column:
         key, value = entry["key"], entry["value"]
         json_type = F.schema_of_variant(value)
-        is_number = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") | (
-            (json_type == "STRING") & value.try_cast("string").rlike(_PLAIN_NUMBER)
-        )
+        is_quoted_number = (json_type == "STRING") & value.try_cast("string").rlike(_PLAIN_NUMBER)
+        is_number = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") | is_quoted_number
         return F.struct(
             F.when(key.rlike(_PLAIN_INTEGER), key.try_cast("int")).alias("count"),
             F.when(is_number, value.try_cast("double")).alias("units"),
         )
 
-    # Reversed, so that a search finds the last of several steps for one count.
-    entries = F.reverse(F.map_entries(F.from_json("bet_spread", "map<string, variant>")))
+    return F.transform(F.reverse(F.map_entries(F.from_json(text, "map<string, variant>"))), step)
+
+
+def check_profiles(players: DataFrame) -> DataFrame:
+    """Typed player profiles with their decoded bet ramp, and a ``reason`` if they are unusable.
+
+    A ramp maps true counts, ascending in ``ramp_counts``, to multiples of the table minimum in
+    ``ramp_units``. Of several steps for one count the last applies.
+    """
     steps = F.col("steps")
     counts = F.sort_array(F.array_distinct(steps["count"]))
     units = F.transform(
@@ -144,7 +146,7 @@ def check_profiles(players: DataFrame) -> DataFrame:
         return [F.col(name).cast("double") for name in names]
 
     # Stored, because every filter on the result would otherwise parse the JSON again.
-    decoded = materialize(players.withColumn("steps", F.transform(entries, ramp_step)))
+    decoded = materialize(players.withColumn("steps", _ramp_steps("bet_spread")))
     return decoded.select(
         "player_id",
         "player_role",

@@ -145,3 +145,8 @@ def lookup(
 ) -> DataFrame:
     """Join facts to details once, in the manner of ``SkewedFacts``."""
     return SkewedFacts(facts, on, like).join(details, how)
+
+
+def matching(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key also occurs in ``others``. Either side may have hot keys."""
+    return lookup(facts, others.select(*keys).distinct(), keys, "left_semi")

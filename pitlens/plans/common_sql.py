@@ -49,6 +49,7 @@ def in_windows(rows: str) -> str:
 
 
 def in_last_day(epoch_us: str) -> str:
+    """Whether a time lies in the dashboard's default range."""
     return f"{epoch_us} BETWEEN {AS_OF_US - 24 * HOUR_US} AND {AS_OF_US}"
 
 

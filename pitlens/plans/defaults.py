@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pitlens.functions.time import DAY, TimeRange
 
-# The night under review, and the dashboard's default range of one day up to its end.
+# The night of play to analyse, and the dashboard's default range of one day up to its end.
 AS_OF = datetime(2025, 3, 15, 3, tzinfo=UTC)
 NIGHT = TimeRange(AS_OF - timedelta(hours=6), AS_OF)
 LAST_DAY = TimeRange(AS_OF - DAY, AS_OF)

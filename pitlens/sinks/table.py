@@ -182,7 +182,7 @@ class Table:
         run = next((run for run in runs if 3 * run[0].size <= sum(new.size for new in run)), None)
         if run is None:
             return
-        in_order = self._rows(run).orderBy(self.spec.dated_by or list(self.spec.key))
+        in_order = self._rows(run).orderBy(*filter(None, [self.spec.dated_by, *self.spec.key]))
         merged = replace(self._write(in_order), updates_keys=any(old.updates_keys for old in run))
 
         def swap(current: list[_Layer]) -> list[_Layer]:

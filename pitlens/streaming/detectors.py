@@ -54,10 +54,12 @@ def betting_job(
 
 
 def card_counting_job(store: AlertStore, rules: DetectorRules = DETECTOR_RULES) -> StreamJob:
+    """The card-counting detector on its own."""
     return betting_job("card_counting", (CARD_COUNTING,), store, rules)
 
 
 def bet_spread_job(store: AlertStore, rules: DetectorRules = DETECTOR_RULES) -> StreamJob:
+    """The bet-spread detector on its own."""
     return betting_job("bet_spread", (HIGH_BET_SPREAD,), store, rules)
 
 

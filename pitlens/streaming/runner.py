@@ -114,8 +114,10 @@ class StreamRunner:
         query = self._supervise(job, options)
         if options.mode is Mode.LIVE and self._stopping.is_set():
             self._start(job, replace(options, mode=Mode.CATCH_UP)).awaitTermination()
-        if was_closed and _dropped_rows(query):
-            raise BacklogClosedError(job.name)
+        if dropped := _dropped_rows(query):
+            if was_closed:
+                raise BacklogClosedError(job.name)
+            log.warning("%s dropped %d recent updates that came too late", job.name, dropped)
 
     def _supervise(self, job: StreamJob, options: StreamOptions) -> StreamingQuery:
         """Run the job to its end, restarting it from its checkpoint after each failure."""

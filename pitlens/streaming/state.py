@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pitlens.functions.time import ALL_TIME, TimeRange, event_time
 from pitlens.operators.alerts import entry_warnings
-from pitlens.operators.coplay import whole_rounds
 from pitlens.operators.dashboard import (
     PANEL_COLUMNS,
     detected_during,
@@ -17,7 +16,8 @@ from pitlens.operators.dashboard import (
 from pitlens.operators.feed import feed_events
 from pitlens.operators.relational import latest_event, time_span, union_all
 from pitlens.operators.shoe import current_shoes, dealt_cards
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import matching
+from pitlens.schemas import ROUND
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.catalog import Catalog
@@ -103,7 +103,7 @@ def shoe_count_job(
     log, state = warehouse.table(_CARD_LOG), warehouse.table(SHOE_STATE)
 
     def cards_at(tables: DataFrame, during: TimeRange) -> DataFrame:
-        return lookup(log.read(during), tables.select("table_id"), "table_id", "left_semi")
+        return matching(log.read(during), tables, ["table_id"])
 
     def count(cards: DataFrame) -> DataFrame:
         return current_shoes(cards.drop("event_time"), catalog.gaming_tables)
@@ -117,9 +117,10 @@ def shoe_count_job(
         touched = materialize(touched.join(state.read(), "table_id", "left"))
         if not (span := time_span(touched, F.least("arrived_from", "counted_from"))):
             return
+        # Rounds are read whole, since only the first card of one can restart the count.
         recent = TimeRange(start=span.start)
         history = log.read(recent.widened(round_horizon))
-        shoes = materialize(count(whole_rounds(cards_at(touched, recent), history)))
+        shoes = materialize(count(matching(history, cards_at(touched, recent), ROUND)))
 
         # A late card can show that the last restart was none. Those tables need their full history.
         confirmed = shoes.where(F.col("restarted") & recent.contains(F.col("counted_from")))

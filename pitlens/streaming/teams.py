@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from pitlens import schemas
 from pitlens.functions.time import MINUTE, TimeRange, event_time
-from pitlens.operators.coplay import meetings, presence, whole_rounds, with_both_players
+from pitlens.operators.coplay import meetings, presence, with_both_players
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.network import opening_bets, pair_correlations
 from pitlens.operators.relational import time_span
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import matching
 from pitlens.operators.teams import count_links, detect_teams, star_teams
 from pitlens.operators.windows import PANE, WINDOW
 from pitlens.rules import TEAM_RULES, TeamRules
@@ -93,23 +93,23 @@ class TeamTracker:
         self._refresh(self._flags.upsert(latest))
 
     def _store_bets(self, bets: DataFrame) -> None:
-        self._refresh(self._presence.append(presence(bets)))
+        is_first = not self._presence.exists()
+        self._refresh(self._presence.append(presence(bets)), concerns_everyone=is_first)
 
-    def _refresh(self, changes: DataFrame) -> None:
+    def _refresh(self, changes: DataFrame, concerns_everyone: bool = False) -> None:
         with self._refreshing:
             if not (self._flags.exists() and self._presence.exists()) or changes.isEmpty():
                 return
             flags = materialize(self._flags.read())
-            flagged = lookup(
-                self._presence.read(), flags.select("player_id"), "player_id", "left_semi"
-            )
-            concerned = changes.select("player_id").distinct()
-            their_seats = lookup(flagged, concerned, "player_id", "left_semi")
-            present = materialize(whole_rounds(their_seats, flagged).distinct())
+            present = matching(self._presence.read(), flags, ["player_id"])
+            if not concerns_everyone:
+                their_seats = matching(present, changes, ["player_id"])
+                present = matching(present, their_seats, ROUND).distinct()
+            present = materialize(present)
             met = meetings(present, self._rules.min_shared_rounds)
-            founders = self._links.upsert(count_links(met, self._rules)).select("player_id_1")
+            recounted = self._links.upsert(count_links(met, self._rules))
 
-            links = lookup(self._links.read(), founders.distinct(), "player_id_1", "left_semi")
+            links = matching(self._links.read(), recounted, ["player_id_1"])
             detected_at = F.max(F.greatest("flagged_at_1", "flagged_at_2")).alias("detected_at")
             self._teams.upsert(
                 star_teams(with_both_players(links, flags), detected_at, rules=self._rules)
@@ -151,8 +151,8 @@ def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None =
         bets = counted_bets(inputs.table("bet_events"))
         return bets.select(*_SEAT, "event_id", "event_us", "bet_amount")
 
-    def completed(bets: DataFrame, span: TimeRange) -> DataFrame:
-        return whole_rounds(bets, log.read(span.widened(round_horizon)))
+    def whole_rounds_of(bets: DataFrame, span: TimeRange) -> DataFrame:
+        return matching(log.read(span.widened(round_horizon)), bets, ROUND)
 
     def store(bets: DataFrame) -> None:
         is_first = not log.exists()
@@ -160,10 +160,10 @@ def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None =
         if is_first:
             correlations.upsert(pair_correlations(arrived))
         elif span := time_span(arrived, "event_time"):
-            touched = time_span(completed(arrived, span), "event_time")
+            touched = time_span(whole_rounds_of(arrived, span), "event_time")
             affected = TimeRange(touched.start, touched.end + WINDOW)
             inside = touched.widened(WINDOW)
-            openers = materialize(opening_bets(completed(log.read(inside), inside)))
+            openers = materialize(opening_bets(whole_rounds_of(log.read(inside), inside)))
             current = pair_correlations(openers).where(affected.contains(F.col("window_end")))
             # A stored window that no longer has enough rounds gets nulls, which withdraws it.
             key = list(PLAYER_CORRELATIONS.key)

@@ -1,4 +1,4 @@
-"""Approximate jobs against exact answers."""
+"""Sketches and the neighbour search against exact answers."""
 
 from bisect import bisect_left, bisect_right
 
@@ -59,26 +59,24 @@ def test_stake_quantiles_have_nearly_the_right_rank(spark, night):
             assert first <= last and first - slack <= level * len(stakes) <= last + slack
 
 
-def assert_near_neighbours(found: list[dict], points: dict[str, list[float]]) -> None:
+def assert_nearest_neighbours(found: list[dict], points: dict[str, list[float]]) -> None:
     k, everyone = min(3, len(points) - 1), np.array(list(points.values()))
     found.sort(key=lambda row: (row["player_id"], row["distance"], row["neighbour_rank"]))
     ranks = [(name, rank) for name in sorted(points) for rank in range(1, k + 1)]
     assert [(row["player_id"], row["neighbour_rank"]) for row in found] == ranks
     assert len({(row["player_id"], row["neighbour_id"]) for row in found}) == len(found)
-    hits = 0
     for row in found:
         own = np.array(points[row["player_id"]])
         assert row["neighbour_id"] != row["player_id"]
         distance = np.linalg.norm(own - points[row["neighbour_id"]])
         assert row["distance"] == pytest.approx(distance, rel=1e-15, abs=1e-9)
-        hits += row["distance"] <= np.partition(np.linalg.norm(everyone - own, axis=1), k)[k] + 1e-9
-    assert hits >= 0.97 * len(found)
+        assert distance <= np.partition(np.linalg.norm(everyone - own, axis=1), k)[k] + 1e-9
 
 
 def test_lookalike_bettors(spark, night):
     styles = query(night, BETTING_STYLES)
     points = {row["player_id"]: [row[name] for name in STYLE_COLUMNS] for row in styles}
-    assert_near_neighbours(records(learning.lookalike_bettors(spark, night)), points)
+    assert_nearest_neighbours(records(learning.lookalike_bettors(spark, night)), points)
 
 
 @pytest.mark.parametrize("size", [1, 3, 4500])
@@ -89,4 +87,4 @@ def test_neighbours_among_a_cloud_a_line_and_a_pile_of_equal_points(spark, size)
     points = {f"P{number}": point for number, point in enumerate(cloud.tolist())}
     rows = spark.createDataFrame([(name, *p) for name, p in points.items()], ["player_id", *"xyz"])
     found = records(neighbours.nearest_neighbours(rows, "player_id", "xyz", 3))
-    assert_near_neighbours(found, points)
+    assert_nearest_neighbours(found, points)
