@@ -21,7 +21,7 @@ _PLAYERS_PER_BLOCK = 256
 
 def presence(bets: DataFrame) -> DataFrame:
     """One row for each round and player who bet in it."""
-    return bets.select(*ROUND, "player_id").distinct()
+    return bets.select(PLAY).distinct()
 
 
 def meetings(present: DataFrame, min_shared: int) -> DataFrame:

@@ -87,7 +87,7 @@ def settlement_audit(outcomes: DataFrame, plays: DataFrame) -> DataFrame:
         .when(dealer > player, "loss")
         .otherwise("push")
     )
-    with_hand = lookup(settled, player_hands, [*ROUND, "player_id"], "inner", like=outcomes)
+    with_hand = lookup(settled, player_hands, PLAY, "inner", like=outcomes)
     return (
         lookup(with_hand, dealer_hands, ROUND, "inner", like=outcomes)
         .withColumn("expected_result", expected)

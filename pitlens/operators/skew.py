@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.session import shuffle_partitions
+from pitlens.storage import materialize
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 2_000
@@ -149,4 +150,8 @@ def lookup(
 
 def matching(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key also occurs in ``others``. Either side may have hot keys."""
-    return lookup(facts, others.select(*keys).distinct(), keys, "left_semi")
+    wanted = others.select(*keys).distinct()
+    # The distinct keys are often far fewer than estimated; once stored, their true size decides.
+    if not fits_broadcast(wanted):
+        wanted = materialize(wanted)
+    return lookup(facts, wanted, keys, "left_semi")

@@ -14,9 +14,9 @@ from pitlens.functions.time import TimeRange, micros, step_number
 from pitlens.operators.coplay import meetings, with_both_players
 from pitlens.operators.graph import connected_components
 from pitlens.operators.relational import each_event_once, union_all
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, matching
 from pitlens.rules import TEAM_RULES, TeamRules
-from pitlens.schemas import PAIR, ROUND
+from pitlens.schemas import PAIR, PLAY
 from pitlens.storage import materialize
 
 TEAM_ID_PREFIX = "TEAM_"
@@ -47,10 +47,10 @@ def flagged_links(
 ) -> DataFrame:
     """Links between flagged players. A round counts if the smaller id's bet in it is recent."""
     is_recent = F.col("event_us") >= micros(as_of - rules.lookback)
-    placed = bets.select(*ROUND, "player_id", is_recent.alias("recent"))
+    placed = bets.select(*PLAY, is_recent.alias("recent"))
     present = materialize(
-        lookup(placed, flagged_players(alerts, as_of, rules), "player_id", "left_semi")
-        .groupBy(*ROUND, "player_id")
+        matching(placed, flagged_players(alerts, as_of, rules), ["player_id"])
+        .groupBy(*PLAY)
         .agg(F.max("recent").alias("recent"))
     )
     return count_links(meetings(present, rules.min_shared_rounds).where("recent_1"), rules)
@@ -133,11 +133,11 @@ def scheduled_teams(
 
     detected_at, event_us = F.col("anomaly_detected_at"), F.col("event_us")
     flags = flagging_alerts(alerts, rules).where(seen.contains(detected_at))
-    flagged = per_run(flags, F.unix_micros(detected_at), "player_id").distinct()
-    placed = per_run(bets.where(seen.contains_micros(event_us)), event_us, *ROUND, "player_id")
+    flagged = per_run(flags, F.unix_micros(detected_at), "player_id")
+    placed = per_run(bets.where(seen.contains_micros(event_us)), event_us, *PLAY)
     present = materialize(
-        lookup(placed, flagged, ["player_id", "run"], "left_semi")
-        .groupBy(*ROUND, "player_id")
+        matching(placed, flagged, ["player_id", "run"])
+        .groupBy(*PLAY)
         .agg(F.sort_array(F.collect_set("run")).alias("runs"))
     )
     met = meetings(present, rules.min_shared_rounds)

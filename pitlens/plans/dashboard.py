@@ -64,7 +64,10 @@ def dashboard_figures_stream(
     options: StreamOptions = BACKLOG,
     during: TimeRange = LAST_DAY,
 ) -> DataFrame:
-    """Keep all headline figures current, as one consistent snapshot, while alerts come in."""
+    """Keep all headline figures current, as one consistent snapshot, while alerts come in.
+
+    Alerts that were counted stay counted, so use a new ``output`` for a different range.
+    """
     warehouse = Warehouse.at(spark, output)
     job = dashboard_figures_job(warehouse, during)
     StreamRunner(Catalog(spark, data_dir), warehouse, options).run(job)

@@ -69,7 +69,7 @@ def detector_suite_upsert(
     anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
     store = jobs.anomaly_store(anomalies, None if options.mode is Mode.LIVE else as_of)
     runner = StreamRunner(catalog, warehouse, options)
-    runner.run(*(job(store) for job in jobs.DETECTOR_JOBS.values()))
+    runner.run(*(job(store).prefixed("suite") for job in jobs.DETECTOR_JOBS.values()))
     return anomalies.read().select(*schemas.ANOMALIES)
 
 

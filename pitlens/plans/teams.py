@@ -71,7 +71,9 @@ def teams_end_to_end(
     feed = warehouse.table(GAME_EVENTS)
     store = anomaly_store(anomalies, as_of)
     StreamRunner(catalog, warehouse, options).run(
-        betting_job("betting", WINDOW_DETECTORS, store), wonging_job(store), feed_job(warehouse)
+        betting_job("suite_betting", WINDOW_DETECTORS, store),
+        wonging_job(store).prefixed("suite"),
+        feed_job(warehouse),
     )
     table = warehouse.table(DETECTED_TEAMS, seed=catalog.teams)
     alerts = anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback))

@@ -1,7 +1,6 @@
 """The three detectors as streaming jobs."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -86,7 +85,7 @@ def wire_detector_jobs(
     once_per = MESSAGE_KEY if broker.repeats_offsets else ()
     return [
         betting_job("wire_betting", WINDOW_DETECTORS, store, rules, once_per),
-        replace(wonging_job(store, rules), name="wire_wonging"),
+        wonging_job(store, rules).prefixed("wire"),
     ]
 
 

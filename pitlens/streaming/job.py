@@ -1,7 +1,7 @@
 """What a streaming job consists of, and how it gets at its input."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from enum import Enum
 from typing import Protocol
@@ -92,10 +92,9 @@ class Inputs:
         if self._options.mode is Mode.BACKLOG:
             self._end_signal.publish_text("reached", "end of input\n")
         signal = events.sparkSession.readStream.text(str(self._end_signal))
+        release_time = F.timestamp_micros(F.col("event_us") + micros(held_for))
         timed = union_all(
-            events.withColumn(
-                "event_time", F.timestamp_micros(F.col("event_us") + micros(held_for))
-            ),
+            events.withColumn("event_time", release_time),
             signal.select(F.lit(END_OF_TIME).alias("event_time")),
         )
         self._watermarks += 1
@@ -136,3 +135,7 @@ class StreamJob:
     sink: Callable[[DataFrame], object]
     output_mode: str = "append"
     flush_every: timedelta = timedelta(seconds=2)
+
+    def prefixed(self, prefix: str) -> "StreamJob":
+        """The job under a longer name, and so with its own checkpoint, as each sink needs one."""
+        return replace(self, name=f"{prefix}_{self.name}")

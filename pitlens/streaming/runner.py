@@ -166,9 +166,7 @@ class StreamRunner:
             return writer.start()
 
     def _end_signal(self, job: StreamJob) -> SharedPath:
-        return SharedPath(
-            self._spark, f"{self._warehouse.checkpoint_folder(job.name)}/end_of_input"
-        )
+        return SharedPath(self._spark, self._warehouse.checkpoint_folder(job.name)) / "end_of_input"
 
 
 def _dropped_rows(query: StreamingQuery) -> int:

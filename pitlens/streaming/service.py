@@ -1,7 +1,6 @@
 """The long-running service: from broker topics to the tables behind the dashboard."""
 
 import logging
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -51,7 +50,7 @@ class Surveillance:
         jobs.append(wire_feed_job(self._broker, self._warehouse))
         if self._is_live:
             jobs.append(self._periodic_team_job())
-        self._runner.run(*(replace(job, name=f"service_{job.name}") for job in jobs))
+        self._runner.run(*(job.prefixed("service") for job in jobs))
         if not self._is_live and (span := time_span(self._feed.read(), "event_time")):
             self._detect_teams(span.end)
 

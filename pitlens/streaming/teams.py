@@ -80,7 +80,7 @@ class TeamTracker:
 
     def flag_jobs(self) -> list[StreamJob]:
         jobs = [card_counting_job(self._store_alerts), wonging_job(self._store_alerts)]
-        return [replace(job, name=f"team_{job.name}", flush_every=MINUTE) for job in jobs]
+        return [replace(job.prefixed("team"), flush_every=MINUTE) for job in jobs]
 
     def presence_job(self) -> StreamJob:
         def plan(inputs: Inputs) -> DataFrame:

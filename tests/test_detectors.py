@@ -84,6 +84,12 @@ def test_the_suite_replaces_only_its_own_metrics_and_is_repeatable(spark, catalo
         assert (row["count_corr"], row["created_at"]) == (Decimal("0.5"), None)
 
 
+def test_a_detector_and_the_suite_can_share_a_warehouse(spark, catalog_of, output):
+    data = catalog_of(seat_events=[seat("A", 0, 2.0)]).folder
+    for job in (detection.wonging_stream, detection.detector_suite_upsert):
+        assert values(run(job, spark, data, output=output), "player_id") == ["A"]
+
+
 def test_a_backfill_replaces_the_dates_it_covers_and_no_others(spark, catalog_of, output):
     days = [0, 86_400, 2 * 86_400]
     first = catalog_of(seat_events=[seat("old", seconds, 2.0) for seconds in days])

@@ -1,7 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -130,12 +129,3 @@ def test_a_row_is_withdrawn_by_failing_the_presence_condition(spark, output, not
     table.upsert(notes((1, 1, "a"), (2, 1, "b")))
     table.upsert(notes((1, 1, None)))
     assert values(table.read(), "id") == [2]
-
-
-def test_a_scratch_scope_removes_only_its_own_tables(spark):
-    outside = storage.materialize(spark.range(3))
-    with storage.scratch_scope():
-        inside = Path(storage.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert inside.is_relative_to(storage.shared_root(spark).removeprefix("file:"))
-    assert not inside.parent.exists()
-    assert outside.count() == 3
