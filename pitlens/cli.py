@@ -6,7 +6,7 @@ import logging
 import os
 import signal
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from pitlens.plans import (
     roster,
     teams,
 )
-from pitlens.rules import ALLOWED_LATENESS
+from pitlens.rules import ALLOWED_LATENESS, DETECTOR_RULES
 from pitlens.session import build_session
 from pitlens.sinks.database import Database
 from pitlens.sinks.warehouse import Warehouse
@@ -77,6 +77,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _rule(text: str) -> tuple[str, float]:
+    (name, value), usual = _setting(text), asdict(DETECTOR_RULES)
+    if name not in usual:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(usual)}")
+    return name, type(usual[name])(value)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with flags for the parameters that it has."""
     parser = argparse.ArgumentParser("pitlens", description="Blackjack surveillance jobs on Spark.")
@@ -105,6 +112,8 @@ def _add_flags(command: argparse.ArgumentParser, parameters: set[str]) -> None:
         add("--mode", choices=[mode.value for mode in Mode], default=Mode.BACKLOG.value)
         add("--lateness", type=float, default=ALLOWED_LATENESS.total_seconds(), metavar="SECONDS")
         add("--files-per-batch", type=int, help="the most input files in one micro-batch")
+    if "rules" in parameters:
+        add("--rule", **settings | {"type": _rule}, help="a detector threshold")
     if "as_of" in parameters:
         add("--as-of", **time, default=now, help="ISO 8601, UTC unless stated; by default now")
     if "first_start" in parameters:
@@ -134,6 +143,8 @@ def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str,
     if "mode" in flags:
         lateness = timedelta(seconds=flags.lateness)
         arguments["options"] = StreamOptions(Mode(flags.mode), lateness, flags.files_per_batch)
+    if "rule" in flags:
+        arguments["rules"] = replace(DETECTOR_RULES, **dict(flags.rule))
     if "end" in flags:
         end = flags.end or datetime.now(UTC)
         is_live = getattr(flags, "mode", None) == Mode.LIVE.value

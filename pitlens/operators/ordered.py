@@ -35,7 +35,8 @@ def _timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Ti
     if not (hot := HotKeys(rows, keys)):
         return _Timeline(rows.repartition(*keys).distinct(), list(keys), None)
     # A key may be hot because of copies, which no slicing would separate. They collapse first.
-    sliced = rows.distinct().withColumn(_SLICE, hot.slice_number([*keys, *order]))
+    number = F.when(hot.is_hot(), hot.cuts([*keys, *order]).passed()).otherwise(0)
+    sliced = rows.distinct().withColumn(_SLICE, number)
     return _Timeline(sliced, [*keys, _SLICE], sliced.where(hot.is_hot()))
 
 

@@ -1,8 +1,8 @@
 """Finding and splitting the keys that carry much of the data."""
 
-import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ MIN_HOT_ROWS = 2_000
 _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 2**18
 _PARTS_PER_FAIR_SHARE = 8
-_MAX_SLICES = 20_000
+_MAX_CUTS = 20_000
 
 
 class HotKeys:
@@ -59,28 +59,41 @@ class HotKeys:
         by_bucket = ", ".join(f"{bucket}L, {parts}" for bucket, parts in self._parts.items())
         return F.when(self.is_hot(), F.expr(f"map({by_bucket})[{self._bucket}]")).otherwise(1)
 
-    def slice_number(self, order: Sequence[Column | str], at_most: int = _MAX_SLICES) -> Column:
-        """A number below ``at_most`` that rises with ``order`` and cuts the hot rows into slices.
+    def cuts(self, order: Sequence[Column | str], at_most: int = _MAX_CUTS) -> "Cuts":
+        """Places in ``order`` that cut the hot rows into small slices.
 
-        The cuts are a sample of those rows, so slices are small however the values cluster. Rows
-        of other keys get 0.
+        They are a sample of those rows, so slices are small however the values cluster.
         """
         place = F.struct(*order)
         wanted = min(sum(self._parts.values()), at_most // 2)
         hot_places = self._rows.where(self.is_hot()).select(place.alias("cut"))
         sample = hot_places.sample(min(wanted / self._hot_row_count, 1.0), seed=0)
-        listed = sample.agg(
-            F.sort_array(F.slice(F.collect_set("cut"), 1, at_most - 1)).alias("cuts")
-        )
-        as_json = listed.select(F.to_json("cuts")).first()[0]
-        cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType)
+        listed = sample.agg(F.sort_array(F.slice(F.collect_set("cut"), 1, at_most)).alias("cuts"))
+        count, as_json = listed.select(F.size("cuts"), F.to_json("cuts")).first()
+        return Cuts(place, F.from_json(F.lit(as_json), listed.schema["cuts"].dataType), count)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """A row's ``place`` in some order, and a sorted constant array of ``count`` ``places``."""
+
+    place: Column
+    places: Column
+    count: int
+
+    def passed(self) -> Column:
+        """How many of the cuts lie at or before the row, by binary search."""
 
         def advance(passed: Column, stride: Column) -> Column:
-            is_beyond = F.get(cuts, passed + stride - 1) <= place
+            is_beyond = F.get(self.places, passed + stride - 1) <= self.place
             return F.when(is_beyond, passed + stride).otherwise(passed)
 
-        halvings = [2**power for power in range(len(json.loads(as_json)).bit_length(), -1, -1)]
-        return F.when(self.is_hot(), F.aggregate(F.lit(halvings), F.lit(0), advance)).otherwise(0)
+        halvings = [2**power for power in range(self.count.bit_length(), -1, -1)]
+        return F.aggregate(F.lit(halvings), F.lit(0), advance)
+
+    def is_on_one(self, passed: Column) -> Column:
+        """Whether the row lies exactly on the last cut that it has ``passed``."""
+        return F.get(self.places, passed - 1).eqNullSafe(self.place)
 
 
 def distinct_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,19 +39,14 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
     of an earlier time slice plus the head of the row's own, which are both growing frames. A hot
     key has narrower slices, and summaries stand for the whole ones in the middle.
     """
-    hot, cell = HotKeys(rows, keys), [*keys, _SLICE]
-    offset = F.pmod("event_us", F.lit(micros(span)))
-    distinct = (rows if hot else rows.repartition(*keys)).distinct()
-
-    # Each value appears in its own span and again in the next, at the offset where it expires.
-    expires = F.expr(f"explode(if({value} IS NULL, array(false), array(false, true)))")
-    span_number = step_number(F.col("event_us"), span) + F.col("_expires").cast("int")
-    within_span = hot.slice_number([offset], _SLICES_PER_SPAN) if hot else 0
-    sliced = distinct.withColumn("_expires", expires).withColumns(
-        {_SLICE: span_number * _SLICES_PER_SPAN + within_span, "_offset": offset}
-    )
-
-    in_cell = Window.partitionBy(*cell)
+    hot = HotKeys(rows, keys)
+    sliced = _slice_hot_keys(rows, hot, span) if hot else _one_slice_per_span(rows, keys, span)
+
+    # Each value appears in its own slice and again a span later, in the slice where it expires.
+    is_edge = f"{value} IS NOT NULL AND NOT _is_instant"
+    expires = F.expr(f"explode(if({is_edge}, array(false, true), array(false)))")
+    later = F.col(_SLICE) + F.when(F.col("_expires"), _SLICES_PER_SPAN).otherwise(0)
+    in_cell = Window.partitionBy(*keys, _SLICE, "_salt")
     head = in_cell.orderBy("_offset").rangeBetween(_FIRST, -1)
     tail = in_cell.orderBy(F.desc("_offset")).rangeBetween(_FIRST, 0)
     parts = {"head": ("NOT _expires", head), "tail": ("_expires", tail)}
@@ -60,11 +55,53 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
         for part, (belongs, frame) in parts.items()
         for name, stat in _part_stats(f"if({belongs}, {value}, NULL)").items()
     }
-    described = sliced.withColumns(edges).where("NOT _expires")
+    doubled = sliced.withColumn("_expires", expires).withColumn(_SLICE, later)
+    described = doubled.withColumns(edges).where("NOT _expires")
     if not hot:
         return _pool(described, list(parts), rows.columns)
-    middles = _whole_slices(sliced.where(hot.is_hot()).where("NOT _expires"), keys, value)
-    return _pool(described.join(middles, cell, "left"), [*parts, "middle"], rows.columns)
+    middles = _whole_slices(sliced.where(hot.is_hot()), keys, value)
+    for_each_salt = middles.withColumn("_salt", F.explode(F.sequence(F.lit(0), "last_salt")))
+    with_middles = described.join(for_each_salt, [*keys, _SLICE, "_salt"], "left")
+    return _pool(with_middles, [*parts, "middle"], rows.columns)
+
+
+def _offset(span: timedelta) -> Column:
+    return F.pmod("event_us", F.lit(micros(span)))
+
+
+def _one_slice_per_span(rows: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    return rows.repartition(*keys).distinct().withColumns(
+        {
+            _SLICE: step_number(F.col("event_us"), span) * _SLICES_PER_SPAN,
+            "_offset": _offset(span),
+            "_is_instant": F.lit(False),
+            "_salt": F.lit(0),
+        }
+    )
+
+
+def _slice_hot_keys(rows: DataFrame, hot: HotKeys, span: timedelta) -> DataFrame:
+    """Cut every span of a hot key at the same offsets.
+
+    An instant that is a cut forms a slice of its own. Its rows have neither head nor tail, so they
+    can be split freely, which matters when it was sampled because very many rows share it.
+    """
+    cuts, passed = hot.cuts([_offset(span)], _SLICES_PER_SPAN // 2 - 1), F.col("_passed")
+    is_instant = F.col("_is_instant")
+    salt = F.pmod(F.hash(*rows.columns), hot.parts())
+    within_span = passed * 2 - is_instant.cast("int")
+    return (
+        rows.distinct()
+        .withColumn("_passed", F.when(hot.is_hot(), cuts.passed()).otherwise(0))
+        .withColumn("_is_instant", cuts.is_on_one(passed))
+        .withColumns(
+            {
+                _SLICE: step_number(F.col("event_us"), span) * _SLICES_PER_SPAN + within_span,
+                "_offset": _offset(span),
+                "_salt": F.when(is_instant, salt).otherwise(0),
+            }
+        )
+    )
 
 
 def _part_stats(value: str) -> dict[str, Column]:
@@ -72,17 +109,22 @@ def _part_stats(value: str) -> dict[str, Column]:
 
 
 def _whole_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For each slice, the pooled statistics of the slices less than a span before it."""
-    summaries = rows.groupBy(*keys, _SLICE).agg(*named(_part_stats(value)))
-    frame = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(1 - _SLICES_PER_SPAN, -1)
-    filled = F.collect_list(F.when(F.col("count") > 0, F.struct(*_PART_STATS))).over(frame)
+    """For each slice, the pooled statistics of the slices wholly within its rows' span."""
+    summaries = rows.groupBy(*keys, _SLICE, "_is_instant").agg(
+        *named(_part_stats(value)), F.max("_salt").alias("last_salt")
+    )
+    frame = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(-_SLICES_PER_SPAN, -1)
+    filled = F.filter(
+        F.collect_list(F.when(F.col("count") > 0, F.struct(_SLICE, *_PART_STATS))).over(frame),
+        lambda other: F.col("_is_instant") | (other[_SLICE] > F.col(_SLICE) - _SLICES_PER_SPAN),
+    )
 
     def weighted_mean(term: str) -> str:
         weighted = f"aggregate(parts, 0D, (sum, p) -> sum + p.count * {term})"
         return f"try_divide({weighted}, _middle_count)"
 
     return (
-        summaries.select(*keys, _SLICE, filled.alias("parts"))
+        summaries.select(*keys, _SLICE, "last_salt", filled.alias("parts"))
         .withColumn("_middle_count", F.expr("aggregate(parts, 0L, (sum, p) -> sum + p.count)"))
         .withColumn("_middle_mean", F.expr(weighted_mean("p.mean")))
         .selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlens.operators import wire
 from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF
+from pitlens.rules import DETECTOR_RULES, DetectorRules
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
 from pitlens.sinks.exports import in_publishing_order, write_topic_folders
 from pitlens.sinks.specs import EVENT_ARCHIVES, GAME_EVENTS, QUARANTINE
@@ -104,6 +105,7 @@ def live_broker_to_database(
     output: Output = None,
     options: StreamOptions = BACKLOG,
     broker: KafkaBroker | None = None,
+    rules: DetectorRules = DETECTOR_RULES,
 ) -> DataFrame:
     """Run the detectors, the feed and the team job from a broker into the dashboard's tables.
 
@@ -113,6 +115,6 @@ def live_broker_to_database(
     """
     catalog = Catalog(spark, data_dir)
     source = broker or RecordedBroker(catalog)
-    service = Surveillance(source, catalog, Warehouse.at(spark, output), options)
+    service = Surveillance(source, catalog, Warehouse.at(spark, output), options, rules)
     service.run()
     return service.inventory()

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlens import schemas
 from pitlens.operators import detectors
 from pitlens.plans.defaults import AS_OF
-from pitlens.rules import CARD_COUNTING, HIGH_BET_SPREAD, WONGING_ENTRY
+from pitlens.rules import (
+    CARD_COUNTING,
+    DETECTOR_RULES,
+    HIGH_BET_SPREAD,
+    WONGING_ENTRY,
+    DetectorRules,
+)
 from pitlens.sinks.specs import ALERTS, PLAYER_ANOMALIES
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Output, Warehouse
@@ -27,33 +33,48 @@ FINDINGS = TableSpec(
 
 
 def _run_detector(
-    anomaly_type: str, catalog: Catalog, output: Output, options: StreamOptions
+    kind: str, catalog: Catalog, output: Output, options: StreamOptions, rules: DetectorRules
 ) -> DataFrame:
     warehouse = Warehouse.at(catalog.spark, output)
     alerts = warehouse.table(ALERTS)
-    StreamRunner(catalog, warehouse, options).run(jobs.DETECTOR_JOBS[anomaly_type](alerts.upsert))
-    return detectors.with_named_score(alerts.read(), anomaly_type)
+    StreamRunner(catalog, warehouse, options).run(jobs.DETECTOR_JOBS[kind](alerts.upsert, rules))
+    return detectors.with_named_score(alerts.read(), kind)
 
 
 def card_counting_stream(
-    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
 ) -> DataFrame:
     """Flag players whose stake follows the true count, from the bet stream."""
-    return _run_detector(CARD_COUNTING, Catalog(spark, data_dir), output, options)
+    return _run_detector(CARD_COUNTING, Catalog(spark, data_dir), output, options, rules)
 
 
 def bet_spread_stream(
-    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
 ) -> DataFrame:
     """Flag players whose largest bet is eight times their smallest or more, from the bet stream."""
-    return _run_detector(HIGH_BET_SPREAD, Catalog(spark, data_dir), output, options)
+    return _run_detector(HIGH_BET_SPREAD, Catalog(spark, data_dir), output, options, rules)
 
 
 def wonging_stream(
-    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
 ) -> DataFrame:
     """Flag players who sit down at a favourable count, from the seat stream."""
-    return _run_detector(WONGING_ENTRY, Catalog(spark, data_dir), output, options)
+    return _run_detector(WONGING_ENTRY, Catalog(spark, data_dir), output, options, rules)
 
 
 def detector_suite_upsert(
@@ -62,6 +83,7 @@ def detector_suite_upsert(
     *,
     output: Output = None,
     options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Run all three detectors side by side, merging their alerts into the stored alert table."""
@@ -69,18 +91,24 @@ def detector_suite_upsert(
     anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
     store = jobs.anomaly_store(anomalies, None if options.mode is Mode.LIVE else as_of)
     runner = StreamRunner(catalog, warehouse, options)
-    runner.run(*(job(store).prefixed("suite") for job in jobs.DETECTOR_JOBS.values()))
+    runner.run(*(job(store, rules).prefixed("suite") for job in jobs.DETECTOR_JOBS.values()))
     return anomalies.read().select(*schemas.ANOMALIES)
 
 
 def wire_detectors_stream(
-    spark: SparkSession, data_dir: str, *, output: Output = None, options: StreamOptions = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
 ) -> DataFrame:
     """Run the three detectors straight on framed broker messages of any schema version."""
     warehouse = Warehouse.at(spark, output)
     alerts = warehouse.table(ALERTS)
     broker = RecordedBroker(Catalog(spark, data_dir))
-    StreamRunner(broker, warehouse, options).run(*jobs.wire_detector_jobs(broker, alerts.upsert))
+    runner = StreamRunner(broker, warehouse, options)
+    runner.run(*jobs.wire_detector_jobs(broker, alerts.upsert, rules))
     return alerts.read()
 
 
@@ -89,11 +117,17 @@ def bet_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.bet_window_stats(Catalog(spark, data_dir).bets)
 
 
-def anomaly_backfill(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
+def anomaly_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    rules: DetectorRules = DETECTOR_RULES,
+) -> DataFrame:
     """Recompute the three detectors over stored history, replacing the dates that it covers."""
     catalog = Catalog(spark, data_dir)
     findings = Warehouse.at(spark, output).table(FINDINGS)
     # A covered date that has no findings any more must lose the ones stored for it.
     dates = detectors.covered_dates(catalog.bets, catalog.seats) if findings.exists() else []
-    findings.replace_dates(detectors.backfill_findings(catalog.bets, catalog.seats), dates)
+    findings.replace_dates(detectors.backfill_findings(catalog.bets, catalog.seats, rules), dates)
     return findings.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitlens.functions.time import TimeRange
 from pitlens.operators.feed import feed_bets
 from pitlens.operators.relational import time_span, union_all
-from pitlens.rules import TEAM_RULES
+from pitlens.rules import DETECTOR_RULES, TEAM_RULES, DetectorRules
 from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES, QUARANTINE
 from pitlens.sinks.table import Table
 from pitlens.sinks.warehouse import Warehouse
@@ -32,8 +32,14 @@ class Surveillance:
     """
 
     def __init__(
-        self, broker: WireSource, roster: Catalog, warehouse: Warehouse, options: StreamOptions
+        self,
+        broker: WireSource,
+        roster: Catalog,
+        warehouse: Warehouse,
+        options: StreamOptions,
+        rules: DetectorRules = DETECTOR_RULES,
     ):
+        self._rules = rules
         self._broker = broker
         self._roster = roster
         self._warehouse = warehouse
@@ -46,7 +52,7 @@ class Surveillance:
         self._quarantine = warehouse.table(QUARANTINE)
 
     def run(self) -> None:
-        jobs = wire_detector_jobs(self._broker, anomaly_store(self._anomalies))
+        jobs = wire_detector_jobs(self._broker, anomaly_store(self._anomalies), self._rules)
         jobs.append(wire_feed_job(self._broker, self._warehouse))
         if self._is_live:
             jobs.append(self._periodic_team_job())

@@ -25,9 +25,10 @@ def test_a_time_range_reaches_the_query(spark, catalog_of, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "result")), "total_anomalies") == [2]
 
 
-def test_a_stream_runs_into_its_output_folder(spark, catalog_of, output, capsys):
-    data = catalog_of(seat_events=[seat("P_42", 0, 2.0)]).folder
+def test_a_stream_runs_with_a_tuned_threshold(spark, catalog_of, output, capsys):
+    data = catalog_of(seat_events=[seat("P_42", 0, 0.6)]).folder
     words = ["wonging_stream", "--data", data, "--output", output, "--mode", "catch-up"]
+    words += ["--rule", "favourable_count=0.5"]
     cli.run(spark, cli.build_parser().parse_args(words))
     assert "P_42" in capsys.readouterr().out
     assert Path(output, "checkpoints", "wonging").is_dir()

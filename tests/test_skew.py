@@ -56,10 +56,14 @@ def test_salted_lookup_equals_a_plain_join(cluster, facts, how):
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
-@pytest.mark.parametrize("speed_up", [1, 720_000], ids=["over six hours", "within a second"])
+@pytest.mark.parametrize(
+    "speed_up", [1, 720_000, 10**12], ids=["over six hours", "within a second", "at one instant"]
+)
 def test_ordered_operators_spread_a_hot_key(facts, speed_up):
-    rows = facts.withColumn("event_us", F.expr(f"event_us div {speed_up}"))
-    counted = running(rows, ["key"], ["event_us"], totals={"nth": F.col("one")})
+    rows = facts.withColumns(
+        {"id": F.col("event_us"), "event_us": F.expr(f"event_us div {speed_up}")}
+    )
+    counted = running(rows, ["key"], ["event_us", "id"], totals={"nth": F.col("one")})
     assert largest_task(counted, "nth") < SIZE / 8
     assert largest_task(trailing_stats(rows, ["key"], "one", 30 * MINUTE), "past_max") < SIZE / 8
 
