@@ -197,7 +197,7 @@ def team_profit(teams: DataFrame, bets: DataFrame, outcomes: DataFrame) -> DataF
     has_bet = F.col("table_id").isNotNull()
     best_first = F.when(F.col("won").isNotNull(), F.struct(-F.col("won"), "player_id"))
     totals = (
-        lookup(activity, memberships(teams), "player_id", "inner", like=bets)
+        lookup(activity, materialize(memberships(teams)), "player_id", "inner", like=bets)
         .groupBy("detected_team_id")
         .agg(
             F.count_distinct(F.when(has_bet, F.col("player_id"))).alias("active_members"),

@@ -88,7 +88,7 @@ def detector_suite_upsert(
 ) -> DataFrame:
     """Run all three detectors side by side, merging their alerts into the stored alert table."""
     catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
-    anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
+    anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.read_or_empty("stored_anomalies"))
     store = jobs.anomaly_store(anomalies, None if options.mode is Mode.LIVE else as_of)
     runner = StreamRunner(catalog, warehouse, options)
     runner.run(*(job(store, rules).prefixed("suite") for job in jobs.DETECTOR_JOBS.values()))

@@ -52,7 +52,9 @@ def team_detection_upsert(
 ) -> DataFrame:
     """Upsert teams of recently flagged players who keep sharing rounds into the team table."""
     catalog = Catalog(spark, data_dir)
-    table = Warehouse.at(spark, output).table(DETECTED_TEAMS, seed=catalog.teams)
+    table = Warehouse.at(spark, output).table(
+        DETECTED_TEAMS, seed=catalog.read_or_empty("stored_teams")
+    )
     upsert_teams(table, catalog.anomalies, catalog.bets, catalog.players, as_of)
     return table.read()
 
@@ -67,7 +69,7 @@ def teams_end_to_end(
 ) -> DataFrame:
     """Run the detectors and the feed into their tables, then the team job on those tables."""
     catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
-    anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.anomalies)
+    anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.read_or_empty("stored_anomalies"))
     feed = warehouse.table(GAME_EVENTS)
     store = anomaly_store(anomalies, as_of)
     StreamRunner(catalog, warehouse, options).run(
@@ -75,7 +77,7 @@ def teams_end_to_end(
         wonging_job(store).prefixed("suite"),
         feed_job(warehouse),
     )
-    table = warehouse.table(DETECTED_TEAMS, seed=catalog.teams)
+    table = warehouse.table(DETECTED_TEAMS, seed=catalog.read_or_empty("stored_teams"))
     alerts = anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback))
     upsert_teams(table, alerts, feed_bets(feed.read()), catalog.players, as_of)
     return table.read()

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,15 @@ class Catalog:
             return stored.read().select(*INPUT_TABLES[table])
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self._path(table))
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """As ``read``, for a table that a new installation does not have yet."""
+        try:
+            return self.read(table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], ddl(INPUT_TABLES[table])).limit(0)
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that also picks up files added later."""
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))

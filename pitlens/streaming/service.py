@@ -34,21 +34,27 @@ class Surveillance:
     def __init__(
         self,
         broker: WireSource,
-        roster: Catalog,
+        catalog: Catalog,
         warehouse: Warehouse,
         options: StreamOptions,
         rules: DetectorRules = DETECTOR_RULES,
     ):
         self._rules = rules
         self._broker = broker
-        self._roster = roster
+        self._catalog = catalog
         self._warehouse = warehouse
         self._is_live = options.mode is Mode.LIVE
         self._round_horizon = options.round_horizon
         self._runner = StreamRunner(broker, warehouse, options)
-        self._anomalies = warehouse.table(PLAYER_ANOMALIES)
+
+        def history(table: str) -> DataFrame | None:
+            # In the data folder itself the new tables supersede the old, so they take those over.
+            supersedes = catalog.folder.rstrip("/") == warehouse.folder
+            return catalog.read_or_empty(table) if supersedes else None
+
+        self._anomalies = warehouse.table(PLAYER_ANOMALIES, history("stored_anomalies"))
+        self._teams = warehouse.table(DETECTED_TEAMS, history("stored_teams"))
         self._feed = warehouse.table(GAME_EVENTS)
-        self._teams = warehouse.table(DETECTED_TEAMS)
         self._quarantine = warehouse.table(QUARANTINE)
 
     def run(self) -> None:
@@ -85,7 +91,7 @@ class Surveillance:
 
     def _periodic_team_job(self) -> StreamJob:
         """A stream of clock ticks, so that Spark's trigger does the scheduling."""
-        ticks = self._roster.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        ticks = self._catalog.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
 
         def on_tick(_: DataFrame) -> None:
             try:
@@ -100,4 +106,5 @@ class Surveillance:
     def _detect_teams(self, as_of: datetime) -> None:
         recent = TimeRange(start=as_of - TEAM_RULES.lookback)
         bets = feed_bets(self._feed.read(recent.widened(self._round_horizon)))
-        upsert_teams(self._teams, self._anomalies.read(recent), bets, self._roster.players, as_of)
+        players = self._catalog.read_or_empty("players")
+        upsert_teams(self._teams, self._anomalies.read(recent), bets, players, as_of)

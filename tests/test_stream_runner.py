@@ -1,3 +1,4 @@
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -11,6 +12,7 @@ from pitlens.plans import broker, detection, games, teams
 from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.broker import RecordedBroker
+from pitlens.sources.catalog import Catalog
 from pitlens.streaming.feed import feed_job
 from pitlens.streaming.job import StreamJob, StreamOptions
 from pitlens.streaming.runner import BacklogClosedError, StreamRunner
@@ -18,7 +20,7 @@ from pitlens.streaming.service import Surveillance
 from tests.support.compare import values
 from tests.support.jobs import BACKLOG, CATCH_UP, LIVE, run
 from tests.support.plain_avro import REGISTRY, TOPICS, frame, message
-from tests.support.rows import START, at, bet, outcome, rounds_together, seat, write_tables
+from tests.support.rows import START, alert, at, bet, outcome, rounds_together, seat, write_tables
 
 
 def wait_until(condition, seconds: float = 90) -> None:
@@ -155,3 +157,16 @@ def test_the_service_turns_messages_into_alerts_feed_and_teams(spark, catalog_of
         running.result()
     counts = ["kind", "stored_rows"]
     assert values(service.inventory(), *counts) == values(inventory, *counts)
+
+
+def test_a_new_installation_needs_no_roster_and_keeps_earlier_alerts(spark, catalog_of, tmp_path):
+    full = catalog_of(
+        wire_messages=[message(frame(seat("new", 0, 2.0)), 0, "seat_events")],
+        wire_schemas=REGISTRY,
+        stored_anomalies=[alert("old")],
+    )
+    folder = tmp_path / "casino"
+    for table in ("wire_messages", "wire_schemas", "stored_anomalies"):
+        shutil.copytree(f"{full.folder}/{table}.parquet", folder / f"{table}.parquet")
+    run(broker.live_broker_to_database, spark, str(folder), output=str(folder))
+    assert values(Catalog(spark, str(folder)).anomalies, "player_id") == ["new", "old"]
