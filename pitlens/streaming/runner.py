@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 import zlib
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import replace
@@ -19,6 +20,7 @@ from pitlens.streaming.job import BACKLOG, Inputs, Mode, StreamJob, StreamOption
 log = logging.getLogger(__name__)
 
 _NEVER_LATE = timedelta(days=365_000)
+_STOP_GRACE = timedelta(seconds=20)
 
 # Each query copies these as it starts, unless the session has its own value.
 _QUERY_DEFAULTS = TRANSFER_DEFAULTS | {
@@ -74,7 +76,7 @@ class StreamRunner:
         for query in self._spark.streams.active:
             if query.name in names:
                 log.info("stopping the earlier instance of %s", query.name)
-                query.stop()
+                _stop_between_batches(query)
 
         with ThreadPoolExecutor(len(jobs), thread_name_prefix="stream") as pool:
             outcomes = [pool.submit(self._run_job, job) for job in jobs]
@@ -136,7 +138,7 @@ class StreamRunner:
     def _await(self, query: StreamingQuery) -> StreamingQuery:
         while not query.awaitTermination(1):
             if self._stopping.is_set():
-                query.stop()
+                _stop_between_batches(query)
                 break
         return query
 
@@ -169,6 +171,14 @@ class StreamRunner:
         return SharedPath(self._spark, self._warehouse.checkpoint_folder(job.name)) / "end_of_input"
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give a running micro-batch time to finish. One that is cut off is redone on the next run."""
+    deadline = time.monotonic() + _STOP_GRACE.total_seconds()
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def _dropped_rows(query: StreamingQuery) -> int:
     return sum(
         operator.numRowsDroppedByWatermark

@@ -139,3 +139,12 @@ def test_published_messages(spark, recording, output):
         files = [pq.ParquetFile(file).read() for file in sorted(folder.glob("*.parquet"))]
         order = [(row["msg_key"].encode(), row["event_us"]) for f in files for row in f.to_pylist()]
         assert order == sorted(order)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [broker.wire_decode, broker.wire_rejects, broker.wire_archive_stream, broker.event_publish],
+    ids=lambda job: job.__name__,
+)
+def test_no_input_gives_no_rows(spark, empty_night, job):
+    assert run(job, spark, empty_night).isEmpty()

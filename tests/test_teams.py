@@ -97,3 +97,17 @@ def test_communities_hold_true_teammates_and_few_strangers(spark, large_night):
     teammates = {(a, b) for a, b in pairs if crew.get(a, a) == crew.get(b, b)}
     assert len(together & teammates) >= 0.7 * len(together)
     assert len(together & teammates) >= 0.7 * len(teammates)
+
+
+def test_a_counter_who_meets_a_team_once_is_left_solo(spark, catalog_of, empty_night):
+    tables = {"T1": "ABS", "T2": "AB", "T3": "AB", "T4": "S", "T5": "SU"}
+    bets = [
+        row for name, seated in tables.items() for row in rounds_together(seated, 10, table_id=name)
+    ]
+    data = catalog_of(bet_events=bets * 2, stored_anomalies=[*map(alert, "ABS")]).folder
+    assert values(teams.team_communities(spark, data), "community_id", "is_solo", "cohesion") == [
+        ("COMMUNITY_A", False, 0.75),
+        ("COMMUNITY_A", False, 0.75),
+        ("COMMUNITY_S", True, 0.0),
+    ]
+    assert teams.team_communities(spark, empty_night).isEmpty()
