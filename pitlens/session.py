@@ -5,12 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that speed up transfers and change no result. Jobs may fill them in on any session.
+# Settings for moving data, which change no result. Jobs may fill them in on any session.
 TRANSFER_DEFAULTS = {
     # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # At any lower limit Spark measures the whole Arrow batch after each row. The row limit stays.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # A step in Python takes seconds, so a worker this silent has stalled and its task must fail.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "180s",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
 }
 
 SESSION_DEFAULTS = TRANSFER_DEFAULTS | {
@@ -28,9 +31,11 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit picks it."""
-    builder = SparkSession.builder.appName(name).config(
-        map={**SESSION_DEFAULTS, **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS)
+    if master and master.startswith("local"):
+        # Saturated loopback TCP connections to Python workers can stall on some kernels.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    builder = builder.config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
