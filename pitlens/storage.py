@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -108,10 +108,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting lineage, this gives the optimizer the true size of the result.
     """
+    return _store(rows, _scratch_folders.get())
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
+    outer_scope = _scratch_folders.get()
+    with scratch_scope():
+        return _store(compute(), outer_scope)
+
+
+def _store(rows: DataFrame, scope: list[NewFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    if (made := _scratch_folders.get()) is not None:
-        made.append(folder)
+    if scope is not None:
+        scope.append(folder)
     rows.write.parquet(str(folder))
     return spark.read.schema(rows.schema).parquet(str(folder))
 
