@@ -43,5 +43,10 @@ class Corpus:
         """``page_id``, ``url`` and ``html``."""
         return self._read("pages")
 
+    @property
+    def files(self) -> DataFrame:
+        """``doc_id``, ``path`` and ``text`` of documents that come from directory trees."""
+        return self._read("files")
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

@@ -7,6 +7,7 @@ from pitlens.llm.corpus import Corpus, is_held_out
 from pitlens.llm.decontamination import find_leaks, split_items
 from pitlens.llm.html_extraction import extract_main_text, learn_templates
 from pitlens.llm.language_id import fit_languages, identify_languages
+from pitlens.llm.license_scan import scan_licenses
 from pitlens.llm.near_dedup import group_near_duplicates
 from pitlens.llm.quality_classifier import fit_classifier, text_statistics
 from pitlens.llm.quality_rules import fit_log_ratios, judge_quality
@@ -64,6 +65,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, learn_templates(pages)).drop("html")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which licence covers every file of a collection of repositories."""
+    return scan_licenses(Corpus(spark, data_dir).files)
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, shards: int = 16, slot_maps: str | None = None
 ) -> DataFrame:
