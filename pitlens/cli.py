@@ -12,6 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.functions.time import DAY, TimeRange
+from pitlens.models.classifiers import MAX_ROLES
 from pitlens.plans import (
     broker,
     cards,
@@ -123,6 +124,8 @@ def _add_flags(command: argparse.ArgumentParser, parameters: set[str]) -> None:
         add("--to", dest="end", **time, help="by default now, or open for a live job")
     if "table_id" in parameters:
         add("--table-id", required=True, help="the gaming table")
+    if "max_roles" in parameters:
+        add("--max-roles", type=int, default=MAX_ROLES, help="the most roles in a sound roster")
     if "load_file" in parameters:
         add("--load-file", help="a tab-separated file to load instead of the roster_lines table")
     if "broker" in parameters:
@@ -132,7 +135,7 @@ def _add_flags(command: argparse.ArgumentParser, parameters: set[str]) -> None:
 
 
 def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, object]:
-    plain = ("as_of", "first_start", "table_id", "load_file")
+    plain = ("as_of", "first_start", "table_id", "max_roles", "load_file")
     arguments = {name: getattr(flags, name) for name in plain if name in flags}
     if "output" in flags:
         login = {

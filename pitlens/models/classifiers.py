@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # Players whose id ends in one of these characters are held out.
 HELD_OUT_ENDINGS = ("0", "5")
 
+MAX_ROLES = 1000
+
 
 def _held_out(player_id: str) -> Column:
     return F.substring(player_id, -1, 1).isin(*HELD_OUT_ENDINGS).alias("held_out")
@@ -45,11 +47,17 @@ def score_teammates(behaviour: DataFrame, players: DataFrame, model_folder: str)
     return _score_yes_no(examples, PAIR, "same_team", model_folder)
 
 
-def predict_roles(behaviour: DataFrame, players: DataFrame, model_folder: str) -> DataFrame:
-    """Each registered player in ``behaviour`` with the likeliest of the roles seen in training."""
+def predict_roles(
+    behaviour: DataFrame, players: DataFrame, model_folder: str, max_roles: int = MAX_ROLES
+) -> DataFrame:
+    """Each registered player in ``behaviour`` with the likeliest of the roles seen in training.
+
+    Raises:
+        ValueError: above ``max_roles`` roles, as the model holds a set of weights for each.
+    """
     labels = players.select("player_id", _held_out("player_id"), "player_role")
     examples = behaviour.join(labels, "player_id")
-    scored, roles = _fit_and_apply(examples, ["player_id"], "player_role", model_folder)
+    scored, roles = _fit_and_apply(examples, ["player_id"], "player_role", model_folder, max_roles)
     likeliest = F.array_position("beliefs", F.array_max("beliefs")) - 1
     role = F.get(F.lit(roles).cast("array<string>"), likeliest).alias("predicted_role")
     predicted = scored.select("player_id", "held_out", "player_role", role)
@@ -60,7 +68,7 @@ def predict_roles(behaviour: DataFrame, players: DataFrame, model_folder: str) -
 def _score_yes_no(
     examples: DataFrame, key: Sequence[str], label: str, model_folder: str
 ) -> DataFrame:
-    scored, classes = _fit_and_apply(examples, key, label, model_folder)
+    scored, classes = _fit_and_apply(examples, key, label, model_folder, max_classes=2)
     if True in classes:
         score = F.get("beliefs", classes.index(True))
     else:
@@ -71,7 +79,7 @@ def _score_yes_no(
 
 
 def _fit_and_apply(
-    examples: DataFrame, key: Sequence[str], label: str, model_folder: str
+    examples: DataFrame, key: Sequence[str], label: str, model_folder: str, max_classes: int
 ) -> tuple[DataFrame, list]:
     """Train and save a model, then score all examples with the saved copy.
 
@@ -82,7 +90,7 @@ def _fit_and_apply(
     features = [name for name in examples.columns if name not in (*key, label, "held_out")]
     examples = materialize(examples).withColumn("features", array_to_vector(F.array(*features)))
     training = examples.where(~F.col("held_out"))
-    classes = _classes(training, label)
+    classes = _classes(training, label, max_classes)
     description = {"features": features, "classes": classes}
     SharedPath(examples.sparkSession, model_folder).publish_json("inputs.json", description)
     if len(classes) < 2:
@@ -96,7 +104,7 @@ def _fit_and_apply(
     return scored.withColumn("beliefs", vector_to_array(F.col("probability"))), classes
 
 
-def _classes(training: DataFrame, label: str, at_most: int = 1000) -> list:
+def _classes(training: DataFrame, label: str, at_most: int) -> list:
     found = sorted(row[0] for row in training.select(label).distinct().take(at_most + 1))
     if len(found) > at_most:
         raise ValueError(f"{label} has more than {at_most} values, so it is not a class label")

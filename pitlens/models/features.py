@@ -126,9 +126,7 @@ def pair_behaviour(bets: DataFrame, seats: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, *named(features))
 
 
-def window_behaviour(
-    bets: DataFrame, seats: DataFrame, outcomes: DataFrame, min_hands: int = 5
-) -> DataFrame:
+def window_behaviour(bets: DataFrame, seats: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per player, gaming table and ``window_end``: the ``hand_count`` and ``WINDOW_FEATURES``.
 
     ``caught_by_rules`` tells whether one of the three detectors finds something in the window.
@@ -159,8 +157,7 @@ def window_behaviour(
     key = [*SITTING, "window_end"]
     caught = F.coalesce(*window_verdicts().values()).isNotNull() | F.col("entries").isNotNull()
     return (
-        stats.where(hands >= min_hands)
-        .join(results.withColumn("window_end", F.col("window.end")), key, "left")
+        stats.join(results.withColumn("window_end", F.col("window.end")), key, "left")
         .select(*key, hands, caught.alias("caught_by_rules"), *named(features))
         .fillna(0.0)
     )

@@ -21,13 +21,22 @@ def counter_classifier(spark: SparkSession, data_dir: str, *, output: Output = N
     return classifiers.score_counters(behaviour, catalog.players, folder)
 
 
-def role_classifier(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
-    """Learn to name a player's role from how they bet, sit down and play."""
+def role_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    max_roles: int = classifiers.MAX_ROLES,
+) -> DataFrame:
+    """Learn to name a player's role from how they bet, sit down and play.
+
+    A roster with more than ``max_roles`` different roles is taken to be faulty, and stops the job.
+    """
     catalog = Catalog(spark, data_dir)
     behaviour = features.regular_bettors(features.player_behaviour(catalog.bets, catalog.seats))
     behaviour = features.with_playing_habits(behaviour, catalog.plays)
     folder = _model_folder(spark, output, "roles")
-    return classifiers.predict_roles(behaviour, catalog.players, folder)
+    return classifiers.predict_roles(behaviour, catalog.players, folder, max_roles)
 
 
 def teammate_classifier(spark: SparkSession, data_dir: str, *, output: Output = None) -> DataFrame:
