@@ -122,34 +122,53 @@ def personalised_rank(
     return nodes.join(ranks, "player_id").select("player_id", "is_seed", "rank")
 
 
-def label_communities(links: DataFrame, weight: str, max_sweeps: int = 10) -> DataFrame:
+def label_communities(links: DataFrame, weight: str) -> DataFrame:
     """Weighted label propagation. Returns each linked ``player_id`` with a ``community`` label.
 
-    In every sweep a player takes the label with the greatest integer ``weight`` among their links.
-    Their own label counts as much as their heaviest link, which stops neighbours from swapping
-    labels for ever, and ties go to the label that started on the heavier link.
+    A player wants the label with the greatest positive integer ``weight`` among their links. Their
+    own label counts as much as their heaviest link on top, and ties go to the label that started on
+    the heavier link. Sweeps go on until nobody wants to move.
+
+    That always happens. Of two neighbours of whom one wants the label that the other is leaving,
+    one waits. So every sweep raises the total weight inside communities, which is bounded.
     """
     edges = materialize(both_directions(links, weight))
     voters = SkewedFacts(edges, "player_id")
     first_label = F.struct((-F.col("own_vote")).alias("precedence"), F.col("player_id").alias("id"))
     heaviest = edges.groupBy("player_id").agg(F.max(weight).alias("own_vote"))
     labels = materialize(heaviest.withColumn("label", first_label))
-    for _ in range(max_sweeps):
-        heard = voters.join(labels).select(
-            F.col("neighbour").alias("player_id"), "label", F.col(weight).alias("votes")
-        )
-        own = labels.select("player_id", "label", "own_vote", F.col("own_vote").alias("votes"))
-        labels = materialize(
-            union_all(heard, own)
-            .groupBy("player_id", "label")
-            .agg(F.sum("votes").alias("votes"), F.max("own_vote").alias("own_vote"))
-            .groupBy("player_id")
-            .agg(
-                F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"),
-                F.max_by("label", "own_vote").alias("old_label"),
-                F.max("own_vote").alias("own_vote"),
-            )
+    while True:
+        wishes = materialize(_wanted_labels(voters, labels, weight))
+        movers = wishes.where(F.col("wanted") != F.col("label"))
+        if movers.isEmpty():
+            return labels.select("player_id", F.col("label.id").alias("community"))
+        moved = wishes.join(_giving_way(voters, movers), "player_id", "left")
+        label = F.when(F.col("waits"), F.col("label")).otherwise(F.col("wanted"))
+        labels = materialize(moved.select("player_id", "own_vote", label.alias("label")))
+
+
+def _wanted_labels(voters: SkewedFacts, labels: DataFrame, weight: str) -> DataFrame:
+    heard = voters.join(labels).select(
+        F.col("neighbour").alias("player_id"), "label", F.col(weight).alias("votes")
+    )
+    return (
+        union_all(heard, labels.withColumn("votes", F.col("own_vote")))
+        .groupBy("player_id", "label")
+        .agg(F.sum("votes").alias("votes"), F.max("own_vote").alias("own_vote"))
+        .groupBy("player_id")
+        .agg(
+            F.min_by("label", F.struct(-F.col("votes"), "label")).alias("wanted"),
+            F.max_by("label", "own_vote").alias("label"),
+            F.max("own_vote").alias("own_vote"),
         )
-        if labels.where(F.col("label") != F.col("old_label")).isEmpty():
-            break
-    return labels.select("player_id", F.col("label.id").alias("community"))
+    )
+
+
+def _giving_way(voters: SkewedFacts, movers: DataFrame) -> DataFrame:
+    """Each ``player_id`` that ``waits`` for a neighbour who comes first in a fixed random order."""
+    leaving = movers.select(F.col("player_id").alias("neighbour"), F.col("label").alias("wanted"))
+    clashes = lookup(voters.join(movers), leaving, ["neighbour", "wanted"], "left_semi")
+    later = F.greatest(
+        *(F.struct(F.xxhash64(end), F.col(end).alias("id")) for end in ("player_id", "neighbour"))
+    )
+    return clashes.select(later["id"].alias("player_id"), F.lit(True).alias("waits")).distinct()
