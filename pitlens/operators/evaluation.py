@@ -10,6 +10,7 @@ from pitlens.functions.stats import exceeds
 from pitlens.operators.detectors import bet_window_stats
 from pitlens.operators.relational import union_all
 from pitlens.operators.roster import with_roles
+from pitlens.operators.skew import lookup
 from pitlens.rules import ANOMALY_TYPES, CASUAL_ROLE
 
 
@@ -96,17 +97,20 @@ def team_recovery(players: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("team_size"), F.count("is_found").alias("members_found"))
     )
     overlaps = (
-        members.join(suspects, "player_id")
+        lookup(suspects, members, "player_id", "inner")
         .groupBy("team_id", "detected_team_id", "suspects")
         .agg(F.count("*").alias("shared_members"))
     )
     shared = F.col("shared_members")
     jaccard = shared / (F.col("team_size") + F.col("suspects") - shared)
     match = F.struct("detected_team_id", shared, jaccard.alias("jaccard"))
-    return (
-        true_teams.join(overlaps, "team_id", "left")
-        .groupBy("team_id", "team_size", "members_found")
+    best = (
+        lookup(overlaps, true_teams, "team_id", like=members)
+        .groupBy("team_id")
         .agg(F.min_by(match, F.struct(-jaccard, "detected_team_id")).alias("best"))
+    )
+    return (
+        true_teams.join(best, "team_id", "left")
         .select("team_id", "team_size", "members_found", "best.*")
         .fillna(0, ["shared_members", "jaccard"])
     )
