@@ -1,15 +1,23 @@
 """Investigations that follow co-play outwards from flagged players."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.functions.money import ratio
+from pitlens.functions.time import micros
 from pitlens.operators import graph
-from pitlens.operators.coplay import frequent_pairs, meetings, presence, with_both_players
+from pitlens.operators.coplay import (
+    MAX_PLAIN_ROUND,
+    frequent_pairs,
+    meetings,
+    presence,
+    with_both_players,
+)
+from pitlens.operators.ordered import running
 from pitlens.operators.relational import each_event_once, union_all
 from pitlens.operators.skew import lookup, matching
 from pitlens.operators.trailing import trailing_stats
-from pitlens.operators.windows import WINDOW, sliding_correlation
+from pitlens.operators.windows import WINDOW, pane_number, sliding_correlation
 from pitlens.rules import DETECTOR_RULES, TEAM_RULES
 from pitlens.schemas import PAIR, PLAY, ROUND, SITTING
 from pitlens.storage import materialize
@@ -86,26 +94,38 @@ def spotter_call_ins(
 
     A spotter keeps the count at low stakes and calls a big player in. The witnesses of an entry
     are the other bettors of its round whose bets over the window before it were nearly flat.
+
+    A round has few entries, so each bettor is simply tested at each of them. Where faulty input
+    crowds many into one round, a bettor meets only those of the panes in which they pass the test.
     """
     favourable = seats.where(F.col("true_count") >= favourable_count)
-    entries = each_event_once(
-        favourable, *ROUND, "event_us", F.col("player_id").alias("entrant_id")
-    )
+    entrant, pane = F.col("player_id").alias("entrant_id"), pane_number(F.col("event_us"))
+    entries = each_event_once(favourable, *ROUND, "event_us", entrant, pane.alias("pane"))
     present = matching(bets.select(PLAY), favourable, ROUND).distinct()
+    stakes = bets.select("event_id", *SITTING, "event_us", "bet_amount")
+    is_flat = (
+        (F.col("past_count") >= min_bets)
+        & (F.col("past_min") > 0)
+        & (F.col("past_max") <= F.col("past_min") * max_spread)
+    )
+
+    in_round = F.sum("count").over(Window.partitionBy(*ROUND))
+    moments = materialize(entries.groupBy(*ROUND, "pane").count().withColumn("count", in_round))
+    attending = lookup(present, moments, ROUND, "inner", like=bets)
+    is_crowded = F.col("count") > MAX_PLAIN_ROUND
+    if not moments.where(is_crowded).isEmpty():
+        crowds = attending.where(is_crowded)
+        flat = _panes_where(is_flat, materialize(matching(stakes, crowds, SITTING)))
+        hopeful = matching(crowds, flat, [*SITTING, "pane"])
+        attending = materialize(union_all(attending.where(~is_crowded), hopeful))
     bystanders = materialize(
-        lookup(present, entries, ROUND, "inner", like=bets)
+        lookup(attending, entries, [*ROUND, "pane"], "inner")
         .where(F.col("player_id") != F.col("entrant_id"))
-        .drop("round_id")
+        .drop("round_id", "pane", "count")
     )
-    stakes = bets.select("event_id", *SITTING, "event_us", "bet_amount")
     their_bets = matching(stakes, bystanders, SITTING)
     history = trailing_stats(union_all(their_bets, bystanders), SITTING, "bet_amount", WINDOW)
-    witnessed = history.where(
-        F.col("entrant_id").isNotNull()
-        & (F.col("past_count") >= min_bets)
-        & (F.col("past_min") > 0)
-        & (F.col("past_max") <= F.col("past_min") * max_spread)
-    )
+    witnessed = history.where(F.col("entrant_id").isNotNull() & is_flat)
     pairs = witnessed.groupBy("entrant_id", F.col("player_id").alias("spotter_id")).agg(
         F.count("*").alias("call_ins"), F.count_distinct("table_id").alias("tables_shared")
     )
@@ -115,6 +135,21 @@ def spotter_call_ins(
     )
 
 
+def _panes_where(condition: Column, stakes: DataFrame) -> DataFrame:
+    """For each sitting, every ``pane`` in which a condition on its trailing stakes ever holds.
+
+    Those stakes change only just after a bet is placed and just after it leaves the window.
+    """
+    after = F.col("event_us") + 1
+    change = F.explode(F.array(after, after + micros(WINDOW))).alias("event_us")
+    asked = union_all(stakes, stakes.select(*SITTING, change))
+    states = trailing_stats(asked, SITTING, "bet_amount", WINDOW).where("event_id IS NULL")
+    states = materialize(states.select(*SITTING, "event_us", condition.alias("holds")))
+    ended = running(states, SITTING, ["event_us"], previous={"last": F.struct("event_us", "holds")})
+    panes = F.sequence(pane_number(F.col("last.event_us")), pane_number(F.col("event_us") - 1))
+    return ended.where("last.holds").select(*SITTING, F.explode(panes).alias("pane"))
+
+
 def opening_bets(bets: DataFrame) -> DataFrame:
     """Each player's first bet in each round. Applying it to its own results merges them."""
     first = F.min(F.struct("event_us", "event_id", "bet_amount")).alias("first")
