@@ -17,6 +17,17 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_an_outcome_outlives_the_scratch_tables_behind_it(spark):
+    steps = []
+
+    def doubled():
+        steps.append(storage.materialize(spark.range(3)))
+        return steps[0].union(steps[0])
+
+    assert storage.materialize_outcome(doubled).count() == 6
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
@@ -25,6 +36,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_root(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
     assert storage.shared_root(cluster) == "hdfs:///shared"
+    cluster.conf["spark.checkpoint.dir"] = "file:/mnt/scratch"
+    with pytest.warns(UserWarning, match="every machine"):
+        storage.shared_root(cluster)
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
