@@ -1,7 +1,10 @@
 """Event-time arithmetic. Nothing here depends on the session time zone."""
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,12 +64,16 @@ class TimeRange:
     start: datetime | None = None
     end: datetime | None = None
 
-    def widened(self, margin: timedelta | None) -> "TimeRange":
-        """The range with a margin at both ends; a margin of None opens them."""
-        if margin is None:
-            return TimeRange()
+    def widened(self, margin: timedelta) -> "TimeRange":
+        """The range with a margin at both ends."""
         return TimeRange(self.start and self.start - margin, self.end and self.end + margin)
 
+    def touches(self, day: date) -> bool:
+        """Whether some instant of the range lies on this UTC date."""
+        first = self.start.astimezone(UTC).date() if self.start else date.min
+        last = self.end.astimezone(UTC).date() if self.end else date.max
+        return first <= day <= last
+
     def contains(self, timestamp: Column) -> Column:
         return _between(timestamp, self.start, self.end)
 
@@ -78,6 +85,14 @@ class TimeRange:
 
 ALL_TIME = TimeRange()
 
+# The instants that have a calendar date. A faulty producer can send any 64-bit number as a time.
+CALENDAR = TimeRange(datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC))
+
+
+def in_any(ranges: Iterable[TimeRange], timestamp: Column) -> Column:
+    """Whether one of the ranges contains the timestamp."""
+    return reduce(operator.or_, (span.contains(timestamp) for span in ranges), F.lit(False))
+
 
 def _between(value: Column, low: object, high: object) -> Column:
     inside = value.isNotNull()

@@ -12,6 +12,7 @@ from pitlens.operators.games import SESSION, winnings, with_game_no
 from pitlens.operators.ordered import running, totals_between
 from pitlens.operators.relational import named
 from pitlens.operators.skew import distinct_per, lookup
+from pitlens.rules import EDGE_PER_COUNT, HAND_VARIANCE
 from pitlens.schemas import PLAY, ROUND
 from pitlens.storage import materialize
 
@@ -54,6 +55,28 @@ def round_winnings(outcomes: DataFrame) -> DataFrame:
     return plays.agg(F.count("*").alias("outcomes"), F.sum("won").alias("won"))
 
 
+def theoretical_win(bets: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per player, what their stakes at those counts should have won, against what they did win.
+
+    ``advantage_pct`` is the edge that their betting earns them, and ``luck_z`` says by how many
+    standard deviations their result beats it. Only a player's first bet in a round counts.
+    """
+    first = F.min(F.struct("event_us", "event_id", "bet_amount", "true_count")).alias("first")
+    plays = bets.groupBy(*PLAY).agg(first).join(round_winnings(outcomes), PLAY, "left")
+    staked = cents("first.bet_amount")
+    stake, edge = staked.cast("double"), EDGE_PER_COUNT * (F.col("first.true_count") - 1)
+    expected, deviation = F.sum(stake * edge), F.sqrt(F.sum(HAND_VARIANCE * stake * stake))
+    return plays.groupBy("player_id").agg(
+        F.count("*").alias("plays"),
+        F.count_if(F.col("outcomes").isNull()).alias("unsettled"),
+        total(staked).alias("total_staked"),
+        total("won").alias("actual_win"),
+        expected.alias("expected_win"),
+        ratio(expected * 100, total(staked)).alias("advantage_pct"),
+        ratio(total("won") - expected, deviation).alias("luck_z"),
+    )
+
+
 def settle_bets(bets: DataFrame, outcomes: DataFrame, within: timedelta) -> DataFrame:
     """Each bet once, with the outcomes that its player got in that round ``within`` a time."""
     spans = bets.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlens.functions.money import cents, ratio, rounded_ratio
 from pitlens.functions.time import TimeRange
 from pitlens.operators.relational import each_event_once, latest_event
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, matching
 from pitlens.rules import (
     CARD_COUNTING,
     DEALER_ID,
@@ -23,6 +23,8 @@ PANEL_COLUMNS = {
     WONGING_ENTRY: "wonging_entry",
 }
 
+_SIGHTING = ["player_id", "event_us", "event_id", "table_id", "bankroll_after"]
+
 
 def detected_during(alerts: DataFrame, during: TimeRange) -> DataFrame:
     """The alerts in the dashboard's chosen time range."""
@@ -136,7 +138,7 @@ def threat_ranking(alerts: DataFrame, players: DataFrame, sightings: DataFrame)
         )
     )
     whereabouts = (
-        sightings.where(F.col("player_id").isNotNull())
+        matching(sightings.select(_SIGHTING), alerts, ["player_id"])
         .groupBy("player_id")
         .agg(latest_event("table_id", "bankroll_after").alias("latest"))
         .select("player_id", "latest.table_id", "latest.bankroll_after")

@@ -1,18 +1,9 @@
-"""Hands valued from their cards, and logged results and moves checked against them."""
+"""Hands valued from their cards, and logged results checked against them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlens.functions.cards import (
-    BLACKJACK,
-    RANK_POINTS,
-    basic_strategy_move,
-    hand_total,
-    is_soft,
-    points,
-)
-from pitlens.functions.money import ratio
-from pitlens.operators.ordered import running
+from pitlens.functions.cards import BLACKJACK, hand_total, is_soft, points
 from pitlens.operators.relational import named, of_type
 from pitlens.operators.skew import distinct_per, lookup
 from pitlens.rules import DEALER_ID
@@ -104,53 +95,3 @@ def settlement_audit(outcomes: DataFrame, plays: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def basic_strategy_audit(plays: DataFrame) -> DataFrame:
-    """Per player, how many of their moves are the ones that basic strategy calls for.
-
-    An action logs only the hand's total, so the cards held are rebuilt from those dealt before it.
-    It is ``unjudged`` after a split, or if those cards do not add up to the logged total.
-    """
-    is_move, rank = F.col("is_move"), F.col("card_rank")
-    rows = (
-        of_type(plays, "card_dealt", "action")
-        .withColumn("is_move", F.col("event_type") == "action")
-        .withColumn(
-            "player_id", F.when(is_move, F.col("player_id")).otherwise(F.col("recipient_id"))
-        )
-        .dropna(subset=["player_id"])
-    )
-    order = ["event_us", "is_move", "event_id"]
-    details = ["card_rank", "player_action", "player_hand_value", "dealer_upcard_value"]
-    so_far = {
-        "cards": (~is_move).cast("int"),
-        "low": points(rank),
-        "aces": (rank == "ACE").cast("int"),
-    }
-    rank_no = F.array_position(F.lit(list(RANK_POINTS)), rank)
-    earlier = {
-        "top": rank_no, "minus_bottom": -rank_no, "has_split": F.col("player_action") == "SPLIT"
-    }
-    held = running(rows.select(*PLAY, *order, *details), PLAY, order, totals=so_far, peaks=earlier)
-
-    cards, low, aces = map(F.col, so_far)
-    upcard = F.col("dealer_upcard_value")
-    is_clear = (
-        (cards >= 2)
-        & (hand_total(low, aces) == F.col("player_hand_value"))
-        & upcard.between(1, 10)
-        & ~F.col("has_split").eqNullSafe(True)
-    )
-    best = basic_strategy_move(low, aces, cards, F.col("top") == -F.col("minus_bottom"), upcard)
-    return (
-        held.where(is_move)
-        .withColumn("departs", F.when(is_clear, F.col("player_action") != best))
-        .groupBy("player_id")
-        .agg(
-            F.count("departs").alias("judged"),
-            F.count_if(F.col("departs").isNull()).alias("unjudged"),
-            F.count_if("departs").alias("departures"),
-        )
-        .withColumn("adherence", 1 - ratio(F.col("departures"), F.col("judged")))
-    )

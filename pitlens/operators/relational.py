@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange, instant
+from pitlens.functions.time import MINUTE, TimeRange, instant, step_number
+
+_MAX_LISTED_MINUTES = 10_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -48,3 +51,18 @@ def time_span(rows: DataFrame, timestamp: Column | str) -> TimeRange | None:
     """The range from the earliest to the latest timestamp; None if there are no rows."""
     first, last = rows.agg(F.unix_micros(F.min(timestamp)), F.unix_micros(F.max(timestamp))).first()
     return None if first is None else TimeRange(instant(first), instant(last))
+
+
+def time_spans(rows: DataFrame, timestamp: Column | str, at_most: int = 16) -> list[TimeRange]:
+    """Ranges that cover all timestamps, and leave out the longest gaps between them."""
+    at = F.unix_micros(timestamp)
+    by_minute = rows.groupBy(step_number(at, MINUTE)).agg(F.min(at), F.max(at)).dropna()
+    minutes = by_minute.orderBy(by_minute[0]).take(_MAX_LISTED_MINUTES + 1)
+    if len(minutes) > _MAX_LISTED_MINUTES:
+        return [time_span(rows, timestamp)]
+    if not minutes:
+        return []
+    _, firsts, lasts = zip(*minutes)
+    by_gap = sorted(range(1, len(minutes)), key=lambda after: lasts[after - 1] - firsts[after])
+    cuts = [0, *sorted(by_gap[: at_most - 1]), len(minutes)]
+    return [TimeRange(instant(firsts[a]), instant(lasts[b - 1])) for a, b in pairwise(cuts)]

@@ -18,6 +18,7 @@ _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 2**18
 _PARTS_PER_FAIR_SHARE = 8
 _MAX_CUTS = 20_000
+_SIEVE_WORDS = 2**20
 
 
 class HotKeys:
@@ -168,3 +169,24 @@ def matching(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     if not fits_broadcast(wanted):
         wanted = materialize(wanted)
     return lookup(facts, wanted, keys, "left_semi")
+
+
+def sieved(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key occurs in ``others``, and a few more, without shuffling any of them.
+
+    It goes ahead of ``matching`` where nearly all facts will fail. The sieve is a Bloom filter of
+    a fixed size, so it can always be broadcast. With three million keys it passes one other row in
+    two hundred.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_SIEVE_WORDS))
+    one = F.lit(1).cast("bigint")
+    # A shift by more than 63 places wraps around, so each of these picks one bit of the word.
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, skipped).cast("int"))
+        for skipped in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(sieve), passes, "left_semi")

@@ -14,9 +14,9 @@ from pitlens.functions.time import TimeRange, micros, step_number
 from pitlens.operators.coplay import meetings, with_both_players
 from pitlens.operators.graph import connected_components
 from pitlens.operators.relational import each_event_once, union_all
-from pitlens.operators.skew import lookup, matching
+from pitlens.operators.skew import lookup, matching, sieved
 from pitlens.rules import TEAM_RULES, TeamRules
-from pitlens.schemas import PAIR, PLAY
+from pitlens.schemas import PAIR, PLAY, ROUND
 from pitlens.storage import materialize
 
 TEAM_ID_PREFIX = "TEAM_"
@@ -45,14 +45,24 @@ def count_links(
 def flagged_links(
     alerts: DataFrame, bets: DataFrame, as_of: datetime, rules: TeamRules = TEAM_RULES
 ) -> DataFrame:
-    """Links between flagged players. A round counts if the smaller id's bet in it is recent."""
-    is_recent = F.col("event_us") >= micros(as_of - rules.lookback)
-    placed = bets.select(*PLAY, is_recent.alias("recent"))
-    present = materialize(
-        matching(placed, flagged_players(alerts, as_of, rules), ["player_id"])
-        .groupBy(*PLAY)
-        .agg(F.max("recent").alias("recent"))
-    )
+    """Links between flagged players. A round counts if the smaller id's bet in it is recent.
+
+    The partner's bet may be of any age. Older bets are sieved by the recent rounds as they are
+    scanned, so what is shuffled follows the lookback and not the length of the history.
+    """
+    lookback = TimeRange(start=as_of - rules.lookback)
+    # Only a test on the column that is stored reaches the scan.
+    if "event_time" in bets.columns:
+        is_recent = lookback.contains(F.col("event_time"))
+    else:
+        is_recent = lookback.contains_micros(F.col("event_us"))
+    flagged = flagged_players(alerts, as_of, rules)
+    recent = matching(bets.where(is_recent).select(PLAY), flagged, ["player_id"])
+    # An older bet that passes the sieve by chance has no recent one to meet, and so never counts.
+    older = sieved(bets.where(~is_recent).select(PLAY), recent, ROUND)
+    older = matching(older, flagged, ["player_id"])
+    placed = union_all(recent.withColumn("recent", F.lit(True)), older)
+    present = materialize(placed.groupBy(*PLAY).agg(F.max("recent").alias("recent")))
     return count_links(meetings(present, rules.min_shared_rounds).where("recent_1"), rules)
 
 

@@ -28,6 +28,8 @@ def by_pane(rows: DataFrame, *keys: str) -> GroupedData:
 
 def by_window(rows: DataFrame, *keys: str) -> GroupedData:
     """Group pane aggregates, or a stream's events, by key and sliding ``window``."""
+    if "window" in rows.columns:
+        return rows.groupBy(*keys, "window")
     time = "pane" if "pane" in rows.columns else "event_time"
     return rows.groupBy(*keys, F.window(time, interval(WINDOW), interval(PANE)))
 

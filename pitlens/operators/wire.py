@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +18,6 @@ from pitlens.functions import avro
 from pitlens.functions.text import switch
 from pitlens.operators.skew import lookup
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
-from pitlens.storage import materialize
 
 # The codec travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro)
@@ -77,12 +76,16 @@ def _map_per_schema(
 
 
 def decode_messages(
-    messages: DataFrame, registry: DataFrame, fields: Iterable[str] = EVENT_FIELDS
+    messages: DataFrame,
+    registry: DataFrame,
+    fields: Iterable[str] = EVENT_FIELDS,
+    keep_bytes: bool = False,
 ) -> DataFrame:
     """Decode batch or streaming messages, each with the schema it was written with.
 
     Adds ``schema_id``, the requested event ``fields`` and a ``reason`` that is null if the message
-    decoded. Only failed messages keep their ``msg_value``. No message can make the job fail.
+    decoded. Without ``keep_bytes``, only failed messages keep their ``msg_value``. No message can
+    make the job fail.
     """
     value = F.col("msg_value")
     frame_fault = (
@@ -91,11 +94,11 @@ def decode_messages(
         .when(F.length(value) < HEADER_BYTES, "short_header")
     )
     schema_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
-    framed = messages.withColumns(
+    checked = messages.withColumns(
         {"reason": frame_fault, "schema_id": F.when(frame_fault.isNull(), schema_id)}
     )
     added = {name: F.lit(None).cast(EVENT_FIELDS[name]) for name in fields}
-    result = framed.withColumns(added).schema
+    result = checked.withColumns(added).schema
     wanted = {field.name: field.type for field in to_arrow_schema(result) if field.name in added}
 
     def convert(group: pa.RecordBatch, schema_text: str | None) -> dict[str, pa.Array]:
@@ -106,10 +109,10 @@ def decode_messages(
         payloads = pc.binary_replace_slice(values, 0, HEADER_BYTES, b"")
         event, intact = avro.decode(payloads, schema_text, wanted)
         columns["reason"] = pc.if_else(intact, None, "bad_payload")
-        columns["msg_value"] = pc.if_else(intact, None, values)
+        columns["msg_value"] = values if keep_bytes else pc.if_else(intact, None, values)
         return columns | {name: pc.if_else(intact, field, None) for name, field in event.items()}
 
-    return _map_per_schema(framed, registry, convert, result)
+    return _map_per_schema(checked, registry, convert, result)
 
 
 def decoded_events(decoded: DataFrame) -> DataFrame:
@@ -130,19 +133,33 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
 
 
+def originals(registry: DataFrame) -> DataFrame:
+    """The registry as it was before any upgrade: the lowest version of each subject."""
+    age = F.rank().over(Window.partitionBy("subject").orderBy("schema_version"))
+    return registry.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
 def topic_of_type() -> Column:
     """The topic to which an event's type is routed."""
     return switch(F.col("event_type"), TYPE_TOPICS, SHARED_TOPIC)
 
 
-def _schemas_of_types(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """For each ``event_type`` that occurs, the oldest ``schema_id`` that is named after it."""
-    words = "transform(split(event_type, '_'), w -> upper(left(w, 1)) || lower(substr(w, 2)))"
-    types = events.select("event_type").distinct()
-    wanted = types.withColumn("record", F.expr(f"array_join({words}, '') || 'Event'"))
+def framed(schema_id: Column, payload: Column) -> Column:
+    """The value of a message with this Avro record."""
+    return F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex(schema_id), 8, "0")), payload)
+
+
+def _record_of_type() -> Column:
+    """The name of the ``record`` for an event's type: CardDealtEvent for card_dealt."""
+    capitalised = F.initcap(F.replace("event_type", F.lit("_"), F.lit(" ")))
+    name = F.concat(F.replace(capitalised, F.lit(" ")), F.lit("Event"))
+    return F.when(~F.col("event_type").contains(" "), name).alias("record")
+
+
+def _oldest_schemas(registry: DataFrame) -> DataFrame:
+    """For each ``record`` name, its lowest ``schema_id``."""
     declared = F.substring_index(F.get_json_object("schema_text", "$.name"), ".", -1)
-    matches = wanted.join(registry.withColumn("record", declared), "record")
-    return matches.groupBy("event_type").agg(F.min("schema_id").alias("schema_id"))
+    return registry.groupBy(declared.alias("record")).agg(F.min("schema_id").alias("schema_id"))
 
 
 def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
@@ -152,9 +169,8 @@ def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     oldest one named after the event's type. ``msg_value`` is null if there is none or the event
     does not satisfy it. ``event_id`` and ``event_us`` are passed through.
     """
-    type_schemas = materialize(_schemas_of_types(events, registry))
     fields = [name for name in EVENT_FIELDS if name in events.columns]
-    typed = lookup(events.select(fields), type_schemas, "event_type")
+    typed = lookup(events.select(*fields, _record_of_type()), _oldest_schemas(registry), "record")
     kept = ["event_id", "event_us", "event_type", "table_id", "schema_id"]
 
     def convert(group: pa.RecordBatch, schema_text: str | None) -> dict[str, pa.Array]:
@@ -162,12 +178,11 @@ def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
         return columns | ({"payload": avro.encode(group, schema_text)} if schema_text else {})
 
     result = typed.select(*kept, F.lit(None).cast("binary").alias("payload")).schema
-    header = F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex("schema_id"), 8, "0")))
     return _map_per_schema(typed, registry, convert, result).select(
         "event_id",
         "event_us",
         topic_of_type().alias("topic"),
         F.col("table_id").alias("msg_key"),
         "schema_id",
-        F.concat(header, "payload").alias("msg_value"),
+        framed(F.col("schema_id"), F.col("payload")).alias("msg_value"),
     )

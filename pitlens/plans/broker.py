@@ -10,7 +10,7 @@ from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF
 from pitlens.rules import DETECTOR_RULES, DetectorRules
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
-from pitlens.sinks.exports import in_publishing_order, write_topic_folders
+from pitlens.sinks.exports import in_publishing_steps, write_topic_folders
 from pitlens.sinks.specs import EVENT_ARCHIVES, GAME_EVENTS, QUARANTINE
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.broker import KafkaBroker, RecordedBroker
@@ -18,6 +18,7 @@ from pitlens.sources.catalog import Catalog
 from pitlens.streaming import positions
 from pitlens.streaming.feed import wire_archive_job, wire_feed_job
 from pitlens.streaming.job import BACKLOG, StreamOptions
+from pitlens.streaming.mirror import TopicMirror
 from pitlens.streaming.runner import StreamRunner
 from pitlens.streaming.service import Surveillance
 
@@ -89,15 +90,38 @@ def event_publish(
     output: Output = None,
     broker: KafkaBroker | None = None,
 ) -> DataFrame:
-    """Frame the stored events as messages, into a folder per topic and optionally to a broker."""
+    """Frame the stored events as messages, into a folder per topic and optionally to a broker.
+
+    With a ``broker``, the schemas and their ids are those of its own registry.
+    """
     catalog = Catalog(spark, data_dir)
-    messages = wire.encode_events(catalog.events, catalog.read("wire_schemas")).distinct()
+    registry = (broker or RecordedBroker(catalog)).registry()
+    messages = wire.encode_events(catalog.events, registry).distinct()
     written = write_topic_folders(messages, Warehouse.at(spark, output).export_folder("outbox"))
     if broker:
-        broker.publish(in_publishing_order(written))
+        for step in in_publishing_steps(written):
+            broker.publish(step)
     return written.drop("event_us")
 
 
+def wire_mirror_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    broker: KafkaBroker | None = None,
+) -> DataFrame:
+    """Copy the recorded topics to a destination with its own registry, under that one's ids.
+
+    The destination is a folder per topic in the warehouse, and the ``broker`` if there is one.
+    """
+    source, warehouse = RecordedBroker(Catalog(spark, data_dir)), Warehouse.at(spark, output)
+    mirror = TopicMirror(source, warehouse, broker)
+    StreamRunner(source, warehouse, options).run(mirror.job())
+    return mirror.published().drop("arrived_at")
+
+
 def live_broker_to_database(
     spark: SparkSession,
     data_dir: str,

@@ -59,17 +59,18 @@ SELECT table_id, count(*) AS bets, count(*) - count(gap) AS unchecked,
 FROM gaps GROUP BY ALL"""
 
 PENETRATION_AUDIT = f"""
-WITH closing AS (
-    SELECT *, if(nth = max(nth) OVER (PARTITION BY table_id, round_id), cards_remaining, NULL)
-        AS left_after_round
-    FROM {_COUNTED}),
-shuffles AS (
-    SELECT table_id, coalesce(penetration, 0.65) AS penetration,
-           1 - lag(left_after_round IGNORE NULLS) OVER (PARTITION BY table_id ORDER BY nth)
-               / ({_FULL_SHOE}) AS dealt
-    FROM closing QUALIFY restarts AND dealt IS NOT NULL)
-SELECT table_id, penetration, count(*) AS shuffles, avg(dealt) AS mean_dealt,
-       max(dealt) AS max_dealt,
+WITH shuffles AS (
+    SELECT c.table_id, coalesce(c.penetration, 0.65) AS penetration,
+           c.round_id = b.round_id AS in_round,
+           1 - b.cards_remaining / nullif(c.cards_remaining + 1, 0) AS dealt
+    FROM (FROM {_COUNTED} WHERE cards_remaining = {_FULL_SHOE} - 1) c
+        JOIN {_COUNTED} b ON b.table_id = c.table_id AND b.nth = c.nth - 1
+    WHERE b.cards_remaining < c.cards_remaining AND NOT EXISTS (
+        FROM play_events s
+        WHERE s.event_type = 'round_start' AND s.round_number = 1 AND s.table_id = c.table_id
+          AND s.event_us > b.event_us AND s.event_us <= c.event_us))
+SELECT table_id, penetration, count(*) AS shuffles, count(*) FILTER (in_round) AS refills,
+       avg(dealt) AS mean_dealt, max(dealt) AS max_dealt,
        count(*) FILTER ({exceeds("dealt", "penetration + 0.1")}) AS late_shuffles
 FROM shuffles GROUP BY ALL"""
 
@@ -98,16 +99,61 @@ FROM {OUTCOMES} JOIN single p USING (table_id, round_id) JOIN single d USING (ta
 WHERE p.recipient_id = player_id AND d.recipient_id = 'HOUSE'
   AND hand_result NOT IN ('surrender', expected_result)"""
 
+_IN_TURN = "ORDER BY event_us, cards_remaining DESC NULLS LAST, event_id"
+
+
+def _low(hand: str) -> str:
+    return f"list_sum(list_select(points, {hand}))"
+
+
+# A hand is a list of places among the player's cards, and ``hands`` lists those still open.
+_REPLAYED = f"""(
+WITH RECURSIVE dealt AS (
+    SELECT table_id, round_id, recipient_id AS player_id, list(card_rank {_IN_TURN}) AS ranks,
+           list(points {_IN_TURN}) AS points
+    FROM {_CARDS} GROUP BY ALL),
+moves AS (
+    SELECT event_id, table_id, round_id, player_id, player_action, dealer_upcard_value,
+           player_hand_value, ranks, points,
+           row_number() OVER (PARTITION BY table_id, round_id, player_id {_IN_TURN}) AS nth
+    FROM {PLAYS} LEFT JOIN dealt USING (table_id, round_id, player_id)
+    WHERE event_type = 'action' AND player_id IS NOT NULL AND player_action IS NOT NULL),
+states AS (
+    SELECT table_id, round_id, player_id, 1 AS nth, [[1, 2]] AS hands, 1 AS held, 2 AS used
+    FROM dealt
+    UNION ALL
+    SELECT table_id, round_id, player_id, nth + 1,
+           CASE WHEN player_action = 'SPLIT'
+                    THEN [hands[1][:-2] || [used + 1]] || hands[2:] || [[hands[1][-1], used + 2]]
+                WHEN player_action = 'HIT' AND {_low("hands[1] || [used + 1]")} <= 21
+                    THEN [hands[1] || [used + 1]] || hands[2:]
+                WHEN player_action IN ('HIT', 'STAND', 'DOUBLE', 'SURRENDER') THEN hands[2:]
+                ELSE hands END,
+           held + (player_action = 'SPLIT')::INTEGER,
+           used + CASE player_action WHEN 'SPLIT' THEN 2 WHEN 'HIT' THEN 1 WHEN 'DOUBLE' THEN 1
+                                     ELSE 0 END
+    FROM states JOIN moves USING (table_id, round_id, player_id, nth) WHERE len(hands) > 0),
+valued AS (
+    SELECT *, list_select(ranks, hands[1]) AS card_ranks, {_low("hands[1]")} AS low,
+           low <= 11 AND 'ACE' IN list_distinct(card_ranks) AS soft,
+           (low + if(soft, 10, 0))::BIGINT AS total, len(card_ranks) AS cards,
+           cards = 2 AND coalesce(card_ranks[1] = card_ranks[2], false) AS is_pair
+    FROM moves LEFT JOIN states USING (table_id, round_id, player_id, nth))
+SELECT *, bool_and(coalesce(list_max(hands[1]) <= len(ranks) AND total = player_hand_value, false))
+              OVER (PARTITION BY table_id, round_id, player_id ORDER BY nth) AS traced
+FROM valued)"""
+
+HAND_REPLAY = f"""
+SELECT event_id, table_id, round_id, player_id, player_action, dealer_upcard_value, traced,
+       if(traced, held - len(hands), NULL)::INTEGER AS hand_index,
+       if(traced, held, NULL) AS hands_held, if(traced, card_ranks, NULL) AS card_ranks,
+       if(traced, total, NULL) AS total, if(traced, soft, NULL) AS is_soft,
+       if(traced, is_pair, NULL) AS is_pair
+FROM {_REPLAYED}"""
+
 BASIC_STRATEGY_AUDIT = f"""
-WITH moves AS (SELECT * FROM {PLAYS} WHERE event_type = 'action' AND player_id IS NOT NULL),
-held AS (
-    SELECT m.event_id, count(*) AS cards, bool_or(points = 1) AND sum(points) <= 11 AS soft,
-           sum(points) + if(soft, 10, 0) AS total,
-           if(count(DISTINCT c.card_rank) = 1, sum(points) / 2, NULL) AS pair
-    FROM moves m JOIN {_CARDS} c USING (table_id, round_id)
-    WHERE c.recipient_id = m.player_id AND c.event_us <= m.event_us GROUP BY m.event_id),
-advised AS (
-    SELECT *, dealer_upcard_value AS up,
+WITH advised AS (
+    SELECT *, dealer_upcard_value AS up, if(is_pair, low / 2, NULL) AS pair,
         CASE WHEN cards = 2 AND (pair IN (1, 8) OR pair = 9 AND up NOT IN (1, 7, 10)
                  OR pair IN (2, 3, 7) AND up BETWEEN 2 AND 7 OR pair = 6 AND up BETWEEN 2 AND 6
                  OR pair = 4 AND up IN (5, 6)) THEN 'SPLIT'
@@ -120,14 +166,10 @@ advised AS (
              WHEN soft THEN if(total >= if(up BETWEEN 2 AND 8, 18, 19), 'STAND', 'HIT')
              WHEN total >= if(up BETWEEN 4 AND 6, 12, if(up IN (2, 3), 13, 17)) AND total <= 21
                  THEN 'STAND'
-             ELSE 'HIT' END AS best,
-        bool_or(player_action = 'SPLIT') OVER (
-            PARTITION BY player_id, table_id, round_id ORDER BY event_us, event_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS has_split
-    FROM moves LEFT JOIN held USING (event_id)),
+             ELSE 'HIT' END AS best
+    FROM {_REPLAYED}),
 verdicts AS (
-    SELECT player_id, if(cards >= 2 AND total = player_hand_value AND up BETWEEN 1 AND 10
-                         AND has_split IS NOT TRUE, player_action <> best, NULL) AS departs
+    SELECT player_id, if(traced AND up BETWEEN 1 AND 10, player_action <> best, NULL) AS departs
     FROM advised)
 SELECT player_id, count(departs) AS judged, count(*) - judged AS unjudged,
        count(*) FILTER (departs) AS departures, 1 - departures / nullif(judged, 0) AS adherence

@@ -12,9 +12,10 @@ from pitlens.operators.relational import union_all
 from pitlens.plans.defaults import AS_OF, FIRST_TABLE, LAST_DAY
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
-from pitlens.streaming.job import BACKLOG, StreamOptions
+from pitlens.storage import materialize
+from pitlens.streaming.job import BACKLOG, Mode, StreamOptions
 from pitlens.streaming.runner import StreamRunner
-from pitlens.streaming.state import DASHBOARD_FIGURES, dashboard_figures_job
+from pitlens.streaming.state import PLAYER_STATE, HeadlineFigures, last_sightings
 
 
 def _figures(spark: SparkSession, data_dir: str, during: TimeRange) -> DataFrame:
@@ -68,10 +69,14 @@ def dashboard_figures_stream(
 
     Alerts that were counted stay counted, so use a new ``output`` for a different range.
     """
-    warehouse = Warehouse.at(spark, output)
-    job = dashboard_figures_job(warehouse, during)
-    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(job)
-    return warehouse.table(DASHBOARD_FIGURES).read()
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
+    figures = HeadlineFigures(warehouse, catalog, during)
+    jobs = [] if figures.follow_alert_table() else [figures.alert_stream_job()]
+    if options.mode is Mode.LIVE:
+        jobs.append(figures.alert_table_job())
+    if jobs:
+        StreamRunner(catalog, warehouse, options).run(*jobs)
+    return figures.table.read()
 
 
 def detection_accuracy(
@@ -105,16 +110,20 @@ def detected_teams_view(
 def priority_blacklist(
     spark: SparkSession, data_dir: str, *, during: TimeRange = LAST_DAY
 ) -> DataFrame:
-    """The players flagged in the range, ranked by confidence, number of alerts and profit."""
+    """The players flagged in the range, ranked by confidence, number of alerts and profit.
+
+    If ``player_state_stream`` keeps its table in the data folder, no event has to be read.
+    """
     catalog = Catalog(spark, data_dir)
-    alerts = catalog.anomalies_during(during)
-    return dashboard.threat_ranking(alerts, catalog.players, as_events(catalog.feed()))
+    alerts, state = catalog.anomalies_during(during), catalog.stored(PLAYER_STATE)
+    sightings = last_sightings(state.read()) if state else as_events(catalog.feed())
+    return dashboard.threat_ranking(alerts, catalog.players, sightings)
 
 
 def watchlist_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking straight from raw events, with each player's last known bankroll."""
     catalog = Catalog(spark, data_dir)
-    alerts = detect_alerts(catalog.bets, catalog.seats)
+    alerts = materialize(detect_alerts(catalog.bets, catalog.seats))
     return dashboard.threat_ranking(
         alerts, catalog.players, union_all(catalog.bets, catalog.outcomes)
     )

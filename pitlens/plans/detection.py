@@ -1,11 +1,12 @@
 """Jobs that raise alerts."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens import schemas
-from pitlens.operators import detectors
+from pitlens.operators import detectors, wire
 from pitlens.plans.defaults import AS_OF
 from pitlens.rules import (
     CARD_COUNTING,
@@ -21,6 +22,7 @@ from pitlens.sources.broker import RecordedBroker
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming import detectors as jobs
 from pitlens.streaming.job import BACKLOG, Mode, StreamOptions
+from pitlens.streaming.recovery import RecoveringDetectors
 from pitlens.streaming.runner import StreamRunner
 
 FINDINGS = TableSpec(
@@ -36,7 +38,8 @@ def _run_detector(
     kind: str, catalog: Catalog, output: Output, options: StreamOptions, rules: DetectorRules
 ) -> DataFrame:
     warehouse = Warehouse.at(catalog.spark, output)
-    alerts = warehouse.table(ALERTS)
+    # Detectors may run as separate applications, so each has a table that only it writes.
+    alerts = warehouse.table(replace(ALERTS, name=f"{kind.lower()}_alerts"))
     StreamRunner(catalog, warehouse, options).run(jobs.DETECTOR_JOBS[kind](alerts.upsert, rules))
     return detectors.with_named_score(alerts.read(), kind)
 
@@ -112,6 +115,32 @@ def wire_detectors_stream(
     return alerts.read()
 
 
+def schema_upgrade_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    rules: DetectorRules = DETECTOR_RULES,
+) -> DataFrame:
+    """Hold messages until their schema is registered, and report which alerts they then change.
+
+    A live run follows the registry as it grows. A recording does not tell when a schema came, so
+    other runs replay the upgrade at its worst: each subject has only its first version until all
+    messages are read.
+    """
+    broker, warehouse = RecordedBroker(Catalog(spark, data_dir)), Warehouse.at(spark, output)
+    runner = StreamRunner(broker, warehouse, options)
+    if options.mode is Mode.LIVE:
+        patient = RecoveringDetectors(warehouse, broker.registry, rules)
+        runner.run(patient.message_job(), patient.recovery_job())
+    else:
+        patient = RecoveringDetectors(warehouse, lambda: wire.originals(broker.registry()), rules)
+        runner.run(patient.message_job())
+    patient.recover(broker.registry())
+    return patient.effects()
+
+
 def bet_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The betting statistics behind the detectors, per player, gaming table and sliding window."""
     return detectors.bet_window_stats(Catalog(spark, data_dir).bets)

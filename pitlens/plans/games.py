@@ -63,6 +63,12 @@ def session_limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.session_limit_flags(catalog.bets, catalog.outcomes, catalog.plays, catalog.players)
 
 
+def theoretical_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell advantage from luck: what each player should have won, against what they did win."""
+    catalog = Catalog(spark, data_dir)
+    return accounts.theoretical_win(catalog.bets, catalog.outcomes)
+
+
 def bankroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find money that moves without an event, such as a busted double, between a player's bets."""
     catalog = Catalog(spark, data_dir)

@@ -125,3 +125,18 @@ FROM {BETS} e LEFT JOIN {OUTCOMES} x
     ON {_SAME_ROUND} AND x.player_id = e.player_id
     AND x.event_us - e.event_us BETWEEN 0 AND {PANE_US}
 GROUP BY ALL"""
+
+THEORETICAL_WIN = f"""
+WITH openers AS (
+    SELECT *, {rounded("bet_amount")} AS stake FROM bet_events
+    QUALIFY row_number() OVER (
+        PARTITION BY player_id, table_id, round_id ORDER BY event_us, event_id) = 1),
+results AS (
+    SELECT player_id, table_id, round_id, {total("payout")} AS won FROM {OUTCOMES} GROUP BY ALL)
+SELECT player_id, count(*) AS plays, count(*) - count(won) AS unsettled,
+       sum(stake)::DECIMAL(20,2) AS total_staked,
+       coalesce(sum(won), 0)::DECIMAL(20,2) AS actual_win,
+       sum(stake::DOUBLE * 0.005 * (true_count - 1)) AS expected_win,
+       100 * expected_win / nullif(total_staked, 0) AS advantage_pct,
+       (actual_win - expected_win) / nullif(sqrt(sum(1.3 * stake::DOUBLE ** 2)), 0) AS luck_z
+FROM openers LEFT JOIN results USING (player_id, table_id, round_id) GROUP BY player_id"""

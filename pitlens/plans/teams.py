@@ -1,6 +1,6 @@
 """Jobs that find and assess teams."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pitlens.functions.time import EPOCH, TimeRange
 from pitlens.operators import coplay, network, teams
 from pitlens.operators.detectors import WINDOW_DETECTORS
-from pitlens.operators.feed import feed_bets
 from pitlens.operators.relational import time_span
 from pitlens.plans.defaults import AS_OF, NIGHT
 from pitlens.rules import TEAM_RULES
-from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES
+from pitlens.sinks.specs import DETECTED_TEAMS, PLAYER_ANOMALIES
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Output, Warehouse
 from pitlens.sources.catalog import Catalog
@@ -20,12 +19,17 @@ from pitlens.streaming.detectors import anomaly_store, betting_job, wonging_job
 from pitlens.streaming.feed import feed_job
 from pitlens.streaming.job import BACKLOG, Mode, StreamOptions
 from pitlens.streaming.runner import StreamRunner
+from pitlens.streaming.team_service import (
+    TeamService,
+    evidence_by_then,
+    stored_evidence,
+    upsert_teams,
+)
 from pitlens.streaming.teams import (
     LIVE_TEAMS,
     PLAYER_CORRELATIONS,
     TeamTracker,
     pair_correlation_job,
-    upsert_teams,
 )
 
 TEAM_HISTORY = TableSpec(
@@ -67,22 +71,51 @@ def teams_end_to_end(
     options: StreamOptions = BACKLOG,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Run the detectors and the feed into their tables, then the team job on those tables."""
+    """Run the detectors and the feed into their tables, then the team job on those tables.
+
+    In live mode the team job runs beside them every half hour, and the clock replaces ``as_of``.
+    """
     catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
     anomalies = warehouse.table(PLAYER_ANOMALIES, seed=catalog.read_or_empty("stored_anomalies"))
-    feed = warehouse.table(GAME_EVENTS)
-    store = anomaly_store(anomalies, as_of)
-    StreamRunner(catalog, warehouse, options).run(
+    table = warehouse.table(DETECTED_TEAMS, seed=catalog.read_or_empty("stored_teams"))
+    evidence, is_live = stored_evidence(warehouse, catalog), options.mode is Mode.LIVE
+    store = anomaly_store(anomalies, None if is_live else as_of)
+    jobs = [
         betting_job("suite_betting", WINDOW_DETECTORS, store),
         wonging_job(store).prefixed("suite"),
         feed_job(warehouse),
-    )
-    table = warehouse.table(DETECTED_TEAMS, seed=catalog.read_or_empty("stored_teams"))
-    alerts = anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback))
-    upsert_teams(table, alerts, feed_bets(feed.read()), catalog.players, as_of)
+    ]
+    if is_live:
+        jobs.append(TeamService(warehouse, table, evidence).timer().prefixed("suite"))
+    StreamRunner(catalog, warehouse, options).run(*jobs)
+    as_of = datetime.now(UTC) if is_live else as_of
+    upsert_teams(table, *evidence(as_of), as_of)
     return table.read()
 
 
+def team_job_service(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: Output = None,
+    options: StreamOptions = BACKLOG,
+    during: TimeRange = NIGHT,
+) -> DataFrame:
+    """Run the team job on its own every half hour while alerts and bets arrive, and log each run.
+
+    In live mode it follows the clock until it is stopped. Otherwise its clock goes through
+    ``during``, and each run sees only what had been written by its time.
+    """
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, output)
+    table = warehouse.table(DETECTED_TEAMS, seed=catalog.read_or_empty("stored_teams"))
+    service = TeamService(warehouse, table, evidence_by_then(catalog))
+    if options.mode is Mode.LIVE:
+        StreamRunner(catalog, warehouse, options).run(service.timer())
+    else:
+        service.replay(during)
+    return service.run_log()
+
+
 def team_detection_schedule(
     spark: SparkSession, data_dir: str, *, output: Output = None, during: TimeRange = NIGHT
 ) -> DataFrame:
@@ -124,8 +157,7 @@ def pair_correlation_stream(
 ) -> DataFrame:
     """Track how closely two players' stakes move together in the rounds they share."""
     warehouse = Warehouse.at(spark, output)
-    job = pair_correlation_job(warehouse, options.round_horizon)
-    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(job)
+    StreamRunner(Catalog(spark, data_dir), warehouse, options).run(pair_correlation_job(warehouse))
     return warehouse.table(PLAYER_CORRELATIONS).read()
 
 

@@ -62,6 +62,32 @@ FROM stored_teams ANTI JOIN found USING (detected_team_id)"""
 TEAMS_FROM_STORED_ALERTS = _upserted_teams("stored_anomalies")
 TEAMS_FROM_MERGED_ALERTS = _upserted_teams(f"({MERGED_ANOMALIES})")
 
+TEAM_RUN_LOG = f"""
+WITH runs AS (
+    SELECT run_us, run_us - {2 * HOUR_US} AS from_us
+    FROM (SELECT {AS_OF_US} - range * {HOUR_US // 2} AS run_us FROM range(13))),
+suspects AS (
+    SELECT DISTINCT runs.*, player_id FROM runs, stored_anomalies
+    WHERE {_IS_FLAGGING} AND epoch_us(anomaly_detected_at) >= from_us
+      AND epoch_us(coalesce(created_at, anomaly_detected_at)) <= run_us),
+seen AS (FROM suspects JOIN bet_events USING (player_id) WHERE epoch_us(arrived_at) <= run_us),
+links AS (
+    SELECT run_us, x.player_id AS a, y.player_id AS b
+    FROM seen x JOIN seen y USING (run_us, table_id, round_id)
+    WHERE a < b AND x.event_us >= x.from_us GROUP BY ALL HAVING count(DISTINCT round_id) >= 10),
+new_teams AS (
+    SELECT min(run_us) AS since_us FROM links
+    WHERE 'TEAM_' || a NOT IN (SELECT detected_team_id FROM stored_teams) GROUP BY a)
+SELECT make_timestamp(r.run_us) AS run_at,
+       (SELECT count(*) FROM suspects WHERE run_us = r.run_us) AS flagged_players,
+       (SELECT count(DISTINCT a) FROM links WHERE run_us = r.run_us) AS teams_upserted,
+       (SELECT count(*) FROM new_teams WHERE since_us = r.run_us) AS teams_inserted,
+       (SELECT count(DISTINCT member) FROM (SELECT run_us, unnest([a, b]) AS member FROM links)
+        WHERE run_us = r.run_us) AS players_in_teams,
+       (SELECT count(*) FROM stored_teams)
+           + (SELECT count(*) FROM new_teams WHERE since_us <= r.run_us) AS teams_stored
+FROM runs r"""
+
 TEAM_HISTORY = f"""
 WITH runs AS (
     SELECT run_us, run_us - {2 * HOUR_US} AS from_us

@@ -31,8 +31,10 @@ DEALER_ID = "HOUSE"
 HIGH_CONFIDENCE = Decimal("0.80")
 ALLOWED_LATENESS = timedelta(seconds=5)
 
-# How far a live job looks for the rest of a round that spans micro-batches.
-MAX_ROUND_DURATION = timedelta(minutes=30)
+# Rules of thumb for blackjack: a player breaks even at a true count of 1 and gains this share of
+# the stake with each further point, and a hand's variance is this multiple of the squared stake.
+EDGE_PER_COUNT = 0.005
+HAND_VARIANCE = 1.3
 
 # Settings assumed where the roster has none for a gaming table or a player.
 TABLE_DEFAULTS = {

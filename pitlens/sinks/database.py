@@ -10,6 +10,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlens.operators.relational import time_spans
+from pitlens.operators.skew import matching
+from pitlens.schemas import Layout
 from pitlens.sinks.table import Table, TableSpec
 from pitlens.storage import cached
 
@@ -57,30 +60,35 @@ class Database:
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
 
+@dataclass(frozen=True)
+class Mirror:
+    """The columns of a table in the database, and the SQL for each that an upsert changes."""
+
+    layout: Layout
+    updates: Mapping[str, str]
+
+
 class MirroredTable(Table):
     """A result table whose every write is repeated on a database table of the same name.
 
-    Both writes are idempotent, so a job that fails between them heals when it runs again.
-
-    Args:
-        updates: the SQL for each column that an upsert changes on a stored key.
+    Both writes are idempotent, so a job that fails between them heals when it runs again. An upsert
+    sends its keys as they are after merging, so the database needs no merge rules of its own.
     """
 
-    def __init__(
-        self, folder: str, spec: TableSpec, database: Database, updates: Mapping[str, str]
-    ):
+    def __init__(self, folder: str, spec: TableSpec, database: Database, mirror: Mirror):
         super().__init__(database.spark, folder, spec)
         self._database = database
-        self._updates = updates
-        columns = [f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in spec.layout.items()]
+        self._columns, self._updates = list(mirror.layout), mirror.updates
+        columns = [f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in mirror.layout.items()]
         definition = ", ".join([*columns, f"PRIMARY KEY ({', '.join(spec.key)})"])
         database.execute(f"CREATE TABLE IF NOT EXISTS {spec.name} ({definition})")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        written = super().upsert(rows)
-        assignments = ", ".join(f"{name} = {value}" for name, value in self._updates.items())
+        written, dated_by = super().upsert(rows), self.spec.dated_by
         if not written.isEmpty():
-            self._mirror(written, f"DO UPDATE SET {assignments}")
+            stored = self.read(*time_spans(written, dated_by)) if dated_by else self.read()
+            assignments = ", ".join(f"{name} = {value}" for name, value in self._updates.items())
+            self._mirror(matching(stored, written, self.spec.key), f"DO UPDATE SET {assignments}")
         return written
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
@@ -94,10 +102,10 @@ class MirroredTable(Table):
 
     def _mirror(self, rows: DataFrame, on_conflict: str, *first: str) -> None:
         target, staging = self.spec.name, f"staging_{uuid.uuid4().hex}"
-        columns, key = ", ".join(self.spec.layout), ", ".join(self.spec.key)
+        columns, key = ", ".join(self._columns), ", ".join(self.spec.key)
         self._database.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {target} LIMIT 0")
         try:
-            self._database.load(self.spec.conform(rows), staging)
+            self._database.load(self.spec.conform(rows).select(self._columns), staging)
             # A task that is retried after its commit loads its rows twice, hence DISTINCT ON.
             self._database.execute(
                 *first,

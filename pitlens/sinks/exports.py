@@ -1,30 +1,43 @@
 """Files for other systems: message folders for a broker, and roster load files."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlens.operators.windows import pane_number
 from pitlens.session import TRANSFER_DEFAULTS, defaults_applied
+from pitlens.storage import materialize
+
+_MESSAGE_ORDER = ["topic", "msg_key", "event_us", "event_id"]
 
 
-def in_publishing_order(messages: DataFrame) -> DataFrame:
-    """Each topic's messages with every gaming table's together, in event-time order.
+def in_publishing_steps(messages: DataFrame) -> Iterator[DataFrame]:
+    """Encoded messages in the portions, and the order, in which a broker should get them.
 
-    Ranges rather than hashes decide the partitions, so a busy table spans consecutive ones.
+    A portion is one slide of the detectors' window, so no gaming table runs far enough ahead to
+    close a window of another. Within it a table's messages are in one partition, by event time.
     """
-    order = [name for name in ("status", "topic") if name in messages.columns]
-    order += ["msg_key", "event_us", "event_id"]
-    return messages.repartitionByRange(*order).sortWithinPartitions(*order)
+    by_time = materialize(messages.dropna(subset=["msg_value"]).orderBy("event_us", "event_id"))
+    at = F.col("event_us")
+    steps = by_time.groupBy(pane_number(at).alias("pane")).agg(F.min(at), F.max(at))
+    for _, first_us, last_us in steps.orderBy("pane").toLocalIterator():
+        step = by_time.where(at.between(first_us, last_us)).repartition("msg_key")
+        yield step.sortWithinPartitions("event_us", "event_id")
 
 
 def write_topic_folders(messages: DataFrame, folder: str) -> DataFrame:
     """Write encoded messages to ``status=published/topic=...`` and read them all back.
 
-    Events that could not be encoded go under ``status=refused``.
+    Every gaming table's messages are together, in event-time order. Ranges rather than hashes
+    decide the files, so a busy table spans consecutive ones. Events that could not be encoded go
+    under ``status=refused``.
     """
     status = F.when(F.col("msg_value").isNotNull(), "published").otherwise("refused")
     labelled = messages.withColumn("status", status)
     with defaults_applied(messages.sparkSession, TRANSFER_DEFAULTS):
-        in_publishing_order(labelled).write.partitionBy("status", "topic").parquet(folder)
+        ordered = labelled.orderBy("status", *_MESSAGE_ORDER)
+        ordered.write.partitionBy("status", "topic").parquet(folder)
     written = messages.sparkSession.read.schema(labelled.schema).parquet(folder)
     return written.select(messages.columns)
 

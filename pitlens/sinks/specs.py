@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitlens import schemas
 from pitlens.operators.detectors import ALERT_KEY
 from pitlens.rules import METRIC_COLUMNS
+from pitlens.sinks.database import Mirror
 from pitlens.sinks.table import TableSpec, oldest, write_order
 
 # Unrounded alerts. Of several on one key the strongest stays, in whatever order they come.
@@ -91,26 +92,26 @@ PLAYERS = TableSpec("players", schemas.PLAYERS, ("player_id",))
 GAMING_TABLES = TableSpec("gaming_tables", schemas.GAMING_TABLES, ("table_id",))
 
 
-def _overwritten(spec: TableSpec, *kept: str) -> dict[str, str]:
-    return {name: f"excluded.{name}" for name in spec.layout if name not in (*spec.key, *kept)}
+def _overwritten(spec: TableSpec, *kept: str) -> Mirror:
+    changing = (name for name in spec.layout if name not in (*spec.key, *kept))
+    return Mirror(spec.layout, {name: f"excluded.{name}" for name in changing})
 
 
-def _anomaly_updates() -> dict[str, str]:
-    stored = PLAYER_ANOMALIES.name
-    is_stronger = f"({stored}.score IS NULL OR excluded.score >= {stored}.score)"
-    conditions = dict.fromkeys(["anomaly_confidence", "score"], is_stronger)
-    for anomaly_type, names in METRIC_COLUMNS.items():
-        is_own = f"excluded.anomaly_type = '{anomaly_type}'"
-        conditions |= dict.fromkeys(names, f"{is_own} AND {is_stronger}")
-    return {
-        name: f"CASE WHEN {condition} THEN excluded.{name} ELSE {stored}.{name} END"
-        for name, condition in conditions.items()
+def _anomaly_mirror() -> Mirror:
+    """The dashboard's own columns, of which a detector changes the confidence and its metrics."""
+    updates = {
+        name: f"CASE WHEN excluded.anomaly_type = '{anomaly_type}' "
+        f"THEN excluded.{name} ELSE {PLAYER_ANOMALIES.name}.{name} END"
+        for anomaly_type, names in METRIC_COLUMNS.items()
+        for name in names
     }
+    updates["anomaly_confidence"] = "excluded.anomaly_confidence"
+    return Mirror(schemas.ANOMALIES, updates)
 
 
-# The tables that the dashboard's database mirrors, with their merge rules in its SQL.
-DATABASE_UPDATES = {
-    PLAYER_ANOMALIES.name: _anomaly_updates(),
+# The tables that the dashboard's database mirrors.
+MIRRORS = {
+    PLAYER_ANOMALIES.name: _anomaly_mirror(),
     DETECTED_TEAMS.name: _overwritten(DETECTED_TEAMS, "team_name"),
     GAME_EVENTS.name: _overwritten(GAME_EVENTS),
     PLAYERS.name: _overwritten(PLAYERS),

@@ -3,28 +3,45 @@
 Each write adds an immutable folder, a *layer*, and then publishes a small numbered file that lists
 the table's current layers. Readers follow only that list, so a failed write is invisible and a
 running reader is never disturbed. An upsert costs as much as its own rows: versions of a key are
-merged by a group-by when they are read, and small layers are regularly merged into larger ones.
+merged by a group-by when they are read, and the small layers of a date are merged now and then.
 """
 
 import json
+import logging
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Executor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, replace
-from datetime import UTC, date
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange, utc_date
-from pitlens.operators.relational import named, time_span, union_all
+from pitlens.functions.time import TimeRange, in_any, utc_date
+from pitlens.operators.relational import named, time_spans, union_all
 from pitlens.operators.skew import fits_broadcast
 from pitlens.schemas import Layout, ddl
-from pitlens.storage import NewFolder, SharedPath, materialize, scratch_scope
+from pitlens.storage import NewFolder, SharedPath, cached
+
+log = logging.getLogger(__name__)
 
 LAYERS_PER_MERGE = 8
 
 _publishing = threading.Lock()
+_merging_pool: ContextVar[Executor | None] = ContextVar("merging_pool", default=None)
+
+
+@contextmanager
+def merging_in(pool: Executor) -> Iterator[None]:
+    """Inside the block, writes leave the merging of small layers to a pool instead of waiting."""
+    token = _merging_pool.set(pool)
+    try:
+        yield
+    finally:
+        _merging_pool.reset(token)
 
 
 def write_order() -> Column:
@@ -52,6 +69,7 @@ class TableSpec:
         merge: returns, per column, an associative aggregate that combines the versions of a key.
             Other columns take their ``newest`` value.
         present_if: a SQL condition. A job withdraws a key by upserting a row that fails it.
+        is_sorted: whether each write puts the rows of a date in the order of the key.
     """
 
     name: str
@@ -61,6 +79,7 @@ class TableSpec:
     date_column: str = "event_date"
     merge: Callable[[], dict[str, Column]] = dict
     present_if: str = "true"
+    is_sorted: bool = False
 
     def merge_rules(self) -> dict[str, Column]:
         return {name: newest(name) for name in self.layout if name not in self.key} | self.merge()
@@ -78,19 +97,26 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class _Layer:
+    """The files of one write on one date. ``writes`` is how many writes were merged into them."""
+
     name: str
-    dates: list[str] | None
+    day: str | None
     size: int
+    writes: int = 1
     updates_keys: bool = False
 
-    def on_dates(self, keep: Callable[[date], bool]) -> "_Layer":
-        if self.dates is None:
-            return self
-        return replace(self, dates=[day for day in self.dates if keep(date.fromisoformat(day))])
+    def lies_in(self, during: Collection[TimeRange]) -> bool:
+        return any(span.touches(date.fromisoformat(self.day)) for span in during)
+
 
+def _worth_merging(layers: list[_Layer], day: str | None) -> list[_Layer]:
+    """A layer of the date with all newer ones, once these are many and together twice its size.
 
-def _with_data(layers: list[_Layer]) -> list[_Layer]:
-    return [layer for layer in layers if layer.dates != []]
+    That keeps both the number of layers and the rewrites of any row logarithmic.
+    """
+    stack = [layer for layer in layers if layer.day == day]
+    runs = (stack[first:] for first in range(len(stack) - LAYERS_PER_MERGE + 1))
+    return next((run for run in runs if 3 * run[0].size <= sum(new.size for new in run)), [])
 
 
 class Table:
@@ -103,19 +129,19 @@ class Table:
         self._versions = self._folder / "_versions"
         self._known_version = 0
 
+    def version(self) -> int:
+        """A number that grows whenever the table changes."""
+        return self._latest()[0]
+
     def exists(self) -> bool:
         """Whether a write, even of no rows, has succeeded."""
-        return self._latest()[0] > 0
+        return self.version() > 0
 
-    def read(self, during: TimeRange | None = None) -> DataFrame:
-        """The current rows, optionally only those dated within a range."""
-        layers = self._latest()[1]
-        if during is None:
-            return self._rows(layers).where(self.spec.present_if)
-        first = during.start.astimezone(UTC).date() if during.start else date.min
-        last = during.end.astimezone(UTC).date() if during.end else date.max
-        rows = self._rows([layer.on_dates(lambda day: first <= day <= last) for layer in layers])
-        return rows.where(during.contains(F.col(self.spec.dated_by))).where(self.spec.present_if)
+    def read(self, *during: TimeRange) -> DataFrame:
+        """The current rows, optionally only those dated within any of some ranges."""
+        layers = [layer for layer in self._latest()[1] if not during or layer.lies_in(during)]
+        rows = self._rows(layers).where(self.spec.present_if)
+        return rows.where(in_any(during, F.col(self.spec.dated_by))) if during else rows
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and merge into stored ones. Returns the rows as they were written."""
@@ -127,96 +153,117 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Insert the rows whose key is not stored yet, and return those."""
-        checked = self._latest()[1]
+        checked = sum(layer.writes for layer in self._latest()[1])
 
         def was_overtaken(layers: list[_Layer]) -> bool:
             # Another writer may have stored the same keys since, so readers must merge them.
-            return layers != checked
+            return sum(layer.writes for layer in layers) != checked
 
         if not checked:
             return self._add(rows, was_overtaken)
+        with cached(self.spec.conform(rows)) as offered:
+            return self._add(self.not_stored(offered), was_overtaken)
+
+    def not_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is new. They are read more than once.
+
+        Only the times that occur among them are searched, so one that is days late adds little.
+        """
         key, dated_by = list(self.spec.key), self.spec.dated_by
-        with scratch_scope():
-            offered = materialize(self.spec.conform(rows))
-            during = time_span(offered, dated_by) if dated_by else None
-            if dated_by and during is None:
-                return self._rows([])
-            stored = self.read(during).select(key)
-            if fits_broadcast(offered):
-                # A small batch probes the stored keys where they lie instead of shuffling them.
-                stored = stored.join(F.broadcast(offered.select(key)), key, "left_semi")
-            return self._add(offered.join(stored, key, "left_anti"), was_overtaken)
+        during = time_spans(rows, dated_by) if dated_by else []
+        if dated_by and not during:
+            return rows
+        stored = self.read(*during).select(key)
+        if not fits_broadcast(rows):
+            return rows.join(stored, key, "left_anti")
+        # A small batch probes the stored keys where they lie instead of shuffling them.
+        repeated = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+        return rows.join(F.broadcast(repeated), key, "left_anti").coalesce(1)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        layer = self._write(rows)
-        self._publish(lambda _: [layer])
+        new = self._write(rows)
+        self._publish(lambda _: new)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace the dates that the rows fall on and empty any further ``dates``."""
         new = self._write(rows)
-        covered = {*dates, *map(date.fromisoformat, new.dates)}
-        self._publish(
-            lambda layers: [old.on_dates(lambda day: day not in covered) for old in layers] + [new]
-        )
+        covered = {*map(date.isoformat, dates), *(layer.day for layer in new)}
+        self._publish(lambda layers: [old for old in layers if old.day not in covered] + new)
 
     def unused_folders(self) -> list[str]:
-        """Layers that the current version does not list, for a retention policy to expire."""
-        in_use = {f"layer={layer.name}" for layer in self._latest()[1]}
-        names = [name for name in self._folder.child_names() if name.startswith("layer=")]
-        return [f"{self._folder}/{name}" for name in names if name not in in_use]
+        """Folders that the current version does not list, for a retention policy to expire."""
+        layers = self._latest()[1]
+        tokens = [name[6:] for name in self._folder.child_names() if name.startswith("layer=")]
+        on_disk = {self._path(layer) for token in tokens for layer in self._layers_named(token)}
+        return sorted(on_disk - set(map(self._path, layers)))
 
     def _add(self, rows: DataFrame, updates_keys: Callable[[list[_Layer]], bool]) -> DataFrame:
         new = self._write(rows)
-        if _with_data([new]) or not self.exists():
-            layers = self._publish(lambda old: [*old, replace(new, updates_keys=updates_keys(old))])
-            self._merge_small_layers(layers)
-        return self._rows([new])
-
-    def _merge_small_layers(self, layers: list[_Layer]) -> None:
-        """Merge a layer with all newer ones once these are many and together twice its size.
 
-        That keeps both the number of layers and the rewrites of any row logarithmic.
-        """
-        runs = (layers[first:] for first in range(len(layers) - LAYERS_PER_MERGE + 1))
-        run = next((run for run in runs if 3 * run[0].size <= sum(new.size for new in run)), None)
-        if run is None:
+        def with_new(old: list[_Layer]) -> list[_Layer]:
+            return old + [replace(layer, updates_keys=updates_keys(old)) for layer in new]
+
+        if new or not self.exists():
+            layers, pool = self._publish(with_new), _merging_pool.get()
+            for day in (layer.day for layer in new if _worth_merging(layers, layer.day)):
+                if pool:
+                    pool.submit(self._merge_small_layers, day)
+                else:
+                    self._merge_small_layers(day)
+        return self._rows(new)
+
+    def _merge_small_layers(self, day: str | None) -> None:
+        """Merge on one date. A failure loses nothing, and the next write there tries again."""
+        if not (run := _worth_merging(self._latest()[1], day)):
+            return
+        order = filter(None, [self.spec.dated_by, *self.spec.key])
+        try:
+            written = self._write(self._rows(run).orderBy(*order))
+        except Exception:
+            log.exception("could not merge the layers of %s", self._folder)
             return
-        in_order = self._rows(run).orderBy(*filter(None, [self.spec.dated_by, *self.spec.key]))
-        merged = replace(self._write(in_order), updates_keys=any(old.updates_keys for old in run))
+        writes, updates_keys = sum(old.writes for old in run), any(old.updates_keys for old in run)
+        merged = [replace(layer, writes=writes, updates_keys=updates_keys) for layer in written]
 
         def swap(current: list[_Layer]) -> list[_Layer]:
             if any(layer not in current for layer in run):
                 return current
-            return [merged if old == run[0] else old for old in current if old not in run[1:]]
+            first = current.index(run[0])
+            return current[:first] + merged + [old for old in current[first:] if old not in run]
 
         self._publish(swap)
 
-    def _write(self, rows: DataFrame) -> _Layer:
+    def _write(self, rows: DataFrame) -> list[_Layer]:
         folder, spec = NewFolder(self._spark, str(self._folder), "layer="), self.spec
-        rows = spec.conform(rows)
-        if not spec.dated_by:
-            rows.write.parquet(str(folder))
-            return _Layer(folder.token, None, folder.size())
-        dated = rows.withColumn(spec.date_column, utc_date(spec.dated_by))
-        dated.write.partitionBy(spec.date_column).parquet(str(folder))
-        dates = [child.partition("=")[2] for child in folder.child_names() if "=" in child]
-        layer = _Layer(folder.token, dates, folder.size())
-        if not dates:
+        split = {spec.date_column: utc_date(spec.dated_by)} if spec.dated_by else {}
+        rows = spec.conform(rows).withColumns(split)
+        if spec.is_sorted:
+            rows = rows.orderBy(*split, *spec.key)
+        rows.write.parquet(str(folder), partitionBy=list(split) or None)
+        if not (layers := self._layers_named(folder.token)):
             folder.discard()
-        return layer
+        return layers
+
+    def _layers_named(self, name: str) -> list[_Layer]:
+        folder = self._folder / f"layer={name}"
+        if not self.spec.dated_by:
+            return [_Layer(name, None, folder.size())]
+        dates = [child for child in folder.child_names() if "=" in child]
+        return [_Layer(name, child.partition("=")[2], (folder / child).size()) for child in dates]
+
+    def _path(self, layer: _Layer) -> str:
+        partition = f"/{self.spec.date_column}={layer.day}" if layer.day else ""
+        return f"{self._folder}/layer={layer.name}{partition}"
 
     def _rows(self, layers: list[_Layer]) -> DataFrame:
         """The layers' rows. Only dates on which one layer can update another are shuffled."""
         by_date = defaultdict(list)
         for layer in layers:
-            for day in [None] if layer.dates is None else layer.dates:
-                by_date[day].append(layer)
+            by_date[layer.day].append(layer)
         settled, contested = [], []
-        for day, stack in by_date.items():
-            paths = contested if any(layer.updates_keys for layer in stack[1:]) else settled
-            partition = f"/{self.spec.date_column}={day}" if day else ""
-            paths += [f"{self._folder}/layer={layer.name}{partition}" for layer in stack]
+        for stack in by_date.values():
+            (contested if any(layer.updates_keys for layer in stack[1:]) else settled).extend(stack)
 
         parts = [self._scan(settled)] if settled else []
         if contested:
@@ -225,9 +272,9 @@ class Table:
             parts.append(versions.groupBy(*self.spec.key).agg(*named(self.spec.merge_rules())))
         return union_all(*map(self.spec.conform, parts or [self._spark.range(0).limit(0)]))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
         reader = self._spark.read.schema(f"{ddl(self.spec.layout)}, layer string")
-        return reader.option("basePath", str(self._folder)).parquet(*paths)
+        return reader.option("basePath", str(self._folder)).parquet(*map(self._path, layers))
 
     def _latest(self) -> tuple[int, list[_Layer]]:
         """The newest version. Numbers are consecutive, so it is found without a listing."""
@@ -246,7 +293,7 @@ class Table:
         with _publishing:
             while True:
                 version, layers = self._latest()
-                layers = _with_data(change(layers))
+                layers = change(layers)
                 listing = [asdict(layer) for layer in layers]
                 if self._versions.publish_json(f"{version + 1}.json", listing):
                     return layers

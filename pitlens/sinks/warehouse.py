@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.sinks.database import Database, MirroredTable
-from pitlens.sinks.specs import DATABASE_UPDATES
+from pitlens.sinks.specs import MIRRORS
 from pitlens.sinks.table import Table, TableSpec
 from pitlens.storage import fresh_folder
 
@@ -33,8 +33,8 @@ class Warehouse:
     def table(self, spec: TableSpec, seed: DataFrame | None = None) -> Table:
         """A result table. One that does not exist yet starts as a copy of ``seed``."""
         folder = f"{self.folder}/{spec.name}"
-        if self.database and spec.name in DATABASE_UPDATES:
-            table = MirroredTable(folder, spec, self.database, DATABASE_UPDATES[spec.name])
+        if self.database and spec.name in MIRRORS:
+            table = MirroredTable(folder, spec, self.database, MIRRORS[spec.name])
         else:
             table = Table(self.spark, folder, spec)
         if seed is not None and not table.exists():

@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
-from urllib.request import urlopen
+from urllib.parse import quote
+from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ class WireSource(ABC):
     def registry(self) -> DataFrame:
         """The schemas registered right now."""
 
+    def registry_state(self) -> object:
+        """A value that changes whenever a schema is registered."""
+        return self.registry().coalesce(1).agg(F.count("*"), F.sum("schema_id")).first()
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         if table == "wire_messages":
             return self.messages(list(TABLE_TOPICS.values()), files_per_batch)
@@ -100,8 +105,7 @@ class KafkaBroker(WireSource):
         return _from_kafka_records(reader.options(**self.consumer_options(topics)).load())
 
     def registry(self) -> DataFrame:
-        with urlopen(f"{self.registry_url.rstrip('/')}/schemas", timeout=60) as response:
-            listed = json.load(response)
+        listed = self._ask_registry("schemas")
         # One schema can be listed under several subjects.
         avro = {entry["id"]: entry for entry in listed if entry.get("schemaType", "AVRO") == "AVRO"}
         rows = [
@@ -111,12 +115,26 @@ class KafkaBroker(WireSource):
         ]
         return self.spark.createDataFrame(rows, ddl(WIRE_SCHEMAS))
 
+    def registry_state(self) -> object:
+        return {entry["id"] for entry in self._ask_registry("schemas")}
+
+    def register(self, subject: str, schema_text: str) -> int:
+        """The registry's id for a schema, which it enters under the subject unless it is there."""
+        path = f"subjects/{quote(subject, safe='')}/versions"
+        return self._ask_registry(path, json.dumps({"schema": schema_text}).encode())["id"]
+
     def publish(self, messages: DataFrame) -> None:
-        """Send the results of ``encode_events``, keeping the order within each partition."""
+        """Send framed messages, keeping their order within each Spark partition."""
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
         records = _to_kafka_records(messages, self.topic_names)
         records.write.format(self.connector).options(**options).mode("append").save()
 
+    def _ask_registry(self, path: str, body: bytes | None = None):
+        headers = {"Content-Type": "application/vnd.schemaregistry.v1+json"}
+        request = Request(f"{self.registry_url.rstrip('/')}/{path}", body, headers)
+        with urlopen(request, timeout=60) as response:
+            return json.load(response)
+
 
 def _in_table_terms(schema_text: str) -> str | None:
     """A record schema with its fields renamed, which leaves its binary form alone; else None."""
@@ -143,6 +161,6 @@ def _from_kafka_records(records: DataFrame) -> DataFrame:
 def _to_kafka_records(messages: DataFrame, topic_names: Mapping[str, str]) -> DataFrame:
     """The publishable messages in the layout of Spark's Kafka sink."""
     records = messages.where(F.col("msg_value").isNotNull()).select(
-        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
+        "topic", F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").alias("value")
     )
     return records.replace(dict(topic_names), subset=["topic"])

@@ -35,7 +35,7 @@ class Catalog:
     folder: str
 
     def read(self, table: str) -> DataFrame:
-        if table in _SUPERSEDED_BY and (stored := self._result(_SUPERSEDED_BY[table])):
+        if table in _SUPERSEDED_BY and (stored := self.stored(_SUPERSEDED_BY[table])):
             return stored.read().select(*INPUT_TABLES[table])
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self._path(table))
 
@@ -97,17 +97,18 @@ class Catalog:
 
     def anomalies_during(self, during: TimeRange) -> DataFrame:
         """The alerts detected in a range."""
-        if stored := self._result(specs.PLAYER_ANOMALIES):
+        if stored := self.stored(specs.PLAYER_ANOMALIES):
             return stored.read(during)
         return self.anomalies.where(during.contains(F.col("anomaly_detected_at")))
 
     def feed(self, during: TimeRange = ALL_TIME) -> DataFrame:
         """The feed rows in a range. Unless the feed is stored, a redelivered event repeats."""
-        if stored := self._result(specs.GAME_EVENTS):
+        if stored := self.stored(specs.GAME_EVENTS):
             return stored.read(during)
         return render_feed(self.events.where(during.contains_micros(F.col("event_us"))))
 
-    def _result(self, spec: TableSpec) -> Table | None:
+    def stored(self, spec: TableSpec) -> Table | None:
+        """A result table, if jobs keep it in this folder."""
         table = Table(self.spark, f"{self.folder}/{spec.name}", spec)
         return table if table.exists() else None
 

@@ -1,6 +1,7 @@
 """The three detectors as streaming jobs."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from pitlens.operators.detectors import (
     strongest,
     wonging_findings,
 )
-from pitlens.operators.windows import PANE
 from pitlens.rules import (
     CARD_COUNTING,
     DETECTOR_RULES,
@@ -23,13 +23,14 @@ from pitlens.rules import (
 from pitlens.schemas import MESSAGE_KEY
 from pitlens.sinks.table import Table
 from pitlens.sources.broker import WireSource
-from pitlens.streaming.job import Inputs, StreamJob, once
+from pitlens.streaming.job import Inputs, StreamJob, once_per_window
 
 # Takes one micro-batch of alerts, unique by key, and merges it into wherever they are kept.
 AlertStore = Callable[[DataFrame], object]
 
-_SEAT_COLUMNS = ["event_us", "table_id", "player_id", "true_count"]
-_BET_COLUMNS = [*_SEAT_COLUMNS, "bet_amount", "is_shuffle"]
+# What a record needs for the detectors to use it.
+SEAT_COLUMNS = ["event_us", "table_id", "player_id", "true_count"]
+BET_COLUMNS = [*SEAT_COLUMNS, "bet_amount", "is_shuffle"]
 
 
 def betting_job(
@@ -45,9 +46,9 @@ def betting_job(
     """
 
     def plan(inputs: Inputs) -> DataFrame:
-        bets = inputs.table("bet_events").select(*once_per, *_BET_COLUMNS).dropna()
+        bets = inputs.table("bet_events").select(*once_per, *BET_COLUMNS).dropna()
         timed = inputs.watermarked(bets)
-        return betting_findings(once(timed, PANE) if once_per else timed, anomaly_types, rules)
+        return betting_findings(once_per_window(timed) if once_per else timed, anomaly_types, rules)
 
     return StreamJob(name, plan, lambda findings: store(strongest(findings)))
 
@@ -66,7 +67,7 @@ def wonging_job(store: AlertStore, rules: DetectorRules = DETECTOR_RULES) -> Str
     """The wonging detector. It keeps no state, so a seat alerts however late it arrives."""
 
     def plan(inputs: Inputs) -> DataFrame:
-        return wonging_findings(inputs.table("seat_events").select(_SEAT_COLUMNS).dropna(), rules)
+        return wonging_findings(inputs.table("seat_events").select(SEAT_COLUMNS).dropna(), rules)
 
     return StreamJob("wonging", plan, lambda findings: store(strongest(findings)))
 
@@ -81,12 +82,17 @@ DETECTOR_JOBS = {
 def wire_detector_jobs(
     broker: WireSource, store: AlertStore, rules: DetectorRules = DETECTOR_RULES
 ) -> list[StreamJob]:
-    """The three detectors for a broker. Each bet is decoded once and each offset counts once."""
+    """The three detectors for a broker. Each bet is decoded once and each offset counts once.
+
+    A producer registers a schema before it uses it. Checking the registry ahead of every
+    micro-batch therefore means that no message meets a plan that does not know its schema.
+    """
     once_per = MESSAGE_KEY if broker.repeats_offsets else ()
-    return [
+    jobs = [
         betting_job("wire_betting", WINDOW_DETECTORS, store, rules, once_per),
         wonging_job(store, rules).prefixed("wire"),
     ]
+    return [replace(job, built_in=broker.registry_state) for job in jobs]
 
 
 def anomaly_store(anomalies: Table, created_at: datetime | None = None) -> AlertStore:

@@ -5,12 +5,11 @@ it comes, and leaves no state to grow.
 """
 
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange, event_time
+from pitlens.functions.time import CALENDAR, event_time
 from pitlens.operators import wire
 from pitlens.operators.feed import FEED_FIELDS, HIGH_VOLUME_TYPES, render_feed
 from pitlens.schemas import EVENT_FIELDS, TABLE_TOPICS
@@ -20,8 +19,6 @@ from pitlens.sources.broker import WireSource
 from pitlens.storage import materialize
 from pitlens.streaming.job import StreamJob
 
-_CALENDAR = TimeRange(datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC))
-
 
 def feed_job(warehouse: Warehouse) -> StreamJob:
     """From the four event streams to the feed table."""
@@ -69,15 +66,14 @@ def _decoding_job(
     The registry is read again for each micro-batch, so a new schema version needs no restart.
     """
     quarantine = warehouse.table(QUARANTINE)
-    has_date = _CALENDAR.contains_micros(F.col("event_us"))
+    has_date = CALENDAR.contains_micros(F.col("event_us"))
     is_no_event = F.col("event_id").isNull() | F.col("event_type").isNull() | ~has_date
     reason = F.coalesce("reason", F.when(is_no_event, "not_an_event"))
+    verdict = {"reason": reason, "msg_value": F.when(reason.isNotNull(), F.col("msg_value"))}
 
     def store(messages: DataFrame) -> None:
-        decoded = wire.decode_messages(messages, broker.registry(), fields)
-        kept = materialize(
-            decoded.where(reason.isNotNull() | is_wanted).withColumn("reason", reason)
-        )
+        decoded = wire.decode_messages(messages, broker.registry(), fields, keep_bytes=True)
+        kept = materialize(decoded.where(reason.isNotNull() | is_wanted).withColumns(verdict))
         quarantine.insert_new(wire.failed_messages(kept))
         store_events(wire.decoded_events(kept))
 

@@ -6,12 +6,13 @@ from datetime import UTC, datetime, timedelta
 from enum import Enum
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlens.functions.time import interval, micros
 from pitlens.operators.relational import union_all
-from pitlens.rules import ALLOWED_LATENESS, MAX_ROUND_DURATION
+from pitlens.operators.windows import by_window
+from pitlens.rules import ALLOWED_LATENESS
 from pitlens.schemas import EVENT_TABLES
 from pitlens.storage import SharedPath
 
@@ -46,14 +47,6 @@ class StreamOptions:
     max_restarts: int = 10
     restart_delay: timedelta = timedelta(seconds=15)
 
-    @property
-    def round_horizon(self) -> timedelta | None:
-        """How far a job searches its log for the rest of a round; None means all of it.
-
-        Only live jobs have a limit, which keeps the cost of a micro-batch from growing with time.
-        """
-        return MAX_ROUND_DURATION if self.mode is Mode.LIVE else None
-
 
 BACKLOG = StreamOptions()
 
@@ -120,6 +113,12 @@ def once(watermarked: DataFrame, per: timedelta | None = None) -> DataFrame:
     return steps.select(*content, F.window_time("window").alias("event_time"))
 
 
+def once_per_window(watermarked: DataFrame) -> DataFrame:
+    """Each distinct row once for every sliding ``window`` that was still open when it came."""
+    content = [name for name in watermarked.columns if name != "event_time"]
+    return by_window(watermarked, *content).count().drop("count")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A named streaming query.
@@ -128,6 +127,8 @@ class StreamJob:
         plan: builds the streaming DataFrame; it is called again on every restart.
         sink: stores one micro-batch. It must be idempotent, as a failed batch is delivered again.
         flush_every: the micro-batch interval on live input.
+        built_in: tells the state of something that ``plan`` reads only once. If that has changed,
+            the job is planned anew before it processes another micro-batch.
     """
 
     name: str
@@ -135,7 +136,16 @@ class StreamJob:
     sink: Callable[[DataFrame], object]
     output_mode: str = "append"
     flush_every: timedelta = timedelta(seconds=2)
+    built_in: Callable[[], object] = lambda: None
 
     def prefixed(self, prefix: str) -> "StreamJob":
         """The job under a longer name, and so with its own checkpoint, as each sink needs one."""
         return replace(self, name=f"{prefix}_{self.name}")
+
+
+def timer_job(
+    spark: SparkSession, name: str, every: timedelta, action: Callable[[], object]
+) -> StreamJob:
+    """A live job that acts at its start and then regularly, scheduled by Spark's own trigger."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return StreamJob(name, lambda _: ticks.load(), lambda _: action(), flush_every=every)

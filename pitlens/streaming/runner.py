@@ -7,12 +7,15 @@ import zlib
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitlens.functions.time import interval
 from pitlens.session import TRANSFER_DEFAULTS, defaults_applied, is_local
+from pitlens.sinks.table import merging_in
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.storage import SharedPath, scratch_scope
 from pitlens.streaming.job import BACKLOG, Inputs, Mode, StreamJob, StreamOptions, StreamSource
@@ -54,6 +57,10 @@ class BacklogClosedError(RuntimeError):
         )
 
 
+class _PlanOutdatedError(RuntimeError):
+    """Ends a query before a micro-batch, which a new plan then takes over from the checkpoint."""
+
+
 class StreamRunner:
     """Runs jobs side by side on one source, with their checkpoints in one warehouse."""
 
@@ -65,6 +72,7 @@ class StreamRunner:
         self._warehouse = warehouse
         self._options = options
         self._stopping = threading.Event()
+        self._housekeeping: ThreadPoolExecutor | None = None
 
     def run(self, *jobs: StreamJob) -> None:
         """Stop earlier instances of the jobs, start them, and wait until all have ended.
@@ -78,7 +86,8 @@ class StreamRunner:
                 log.info("stopping the earlier instance of %s", query.name)
                 _stop_between_batches(query)
 
-        with ThreadPoolExecutor(len(jobs), thread_name_prefix="stream") as pool:
+        self._housekeeping = ThreadPoolExecutor(1, thread_name_prefix="housekeeping")
+        with self._housekeeping, ThreadPoolExecutor(len(jobs), thread_name_prefix="stream") as pool:
             outcomes = [pool.submit(self._run_job, job) for job in jobs]
             try:
                 ended, _ = wait(outcomes, return_when=FIRST_EXCEPTION)
@@ -115,7 +124,7 @@ class StreamRunner:
             options = replace(options, files_per_batch=None)
         query = self._supervise(job, options)
         if options.mode is Mode.LIVE and self._stopping.is_set():
-            self._start(job, replace(options, mode=Mode.CATCH_UP)).awaitTermination()
+            self._run_query(job, replace(options, mode=Mode.CATCH_UP), stopping=threading.Event())
         if dropped := _dropped_rows(query):
             if was_closed:
                 raise BacklogClosedError(job.name)
@@ -123,28 +132,42 @@ class StreamRunner:
 
     def _supervise(self, job: StreamJob, options: StreamOptions) -> StreamingQuery:
         """Run the job to its end, restarting it from its checkpoint after each failure."""
-        query, restarts = self._start(job, options), 0
-        while True:
+        for restarts in count(1):
             try:
-                return self._await(self._start(job, options) if restarts else query)
-            except Exception:
-                if restarts == options.max_restarts:
+                return self._run_query(job, options, self._stopping)
+            except Exception as error:
+                # A job that cannot even be planned is set up wrongly, and no restart helps.
+                has_run = restarts > 1 or isinstance(error, StreamingQueryException)
+                if not has_run or restarts > options.max_restarts:
                     raise
-                restarts += 1
                 log.exception("%s failed; restart %d/%d", job.name, restarts, options.max_restarts)
                 if self._stopping.wait(options.restart_delay.total_seconds()):
                     raise
 
-    def _await(self, query: StreamingQuery) -> StreamingQuery:
-        while not query.awaitTermination(1):
-            if self._stopping.is_set():
-                _stop_between_batches(query)
-                break
-        return query
+    def _run_query(
+        self, job: StreamJob, options: StreamOptions, stopping: threading.Event
+    ) -> StreamingQuery:
+        """Run the job until it ends, fails or is stopped, with a new plan whenever it needs one."""
+        while True:
+            query = self._start(job, options)
+            try:
+                while not query.awaitTermination(1):
+                    if stopping.is_set():
+                        _stop_between_batches(query)
+                        break
+                return query
+            except StreamingQueryException as error:
+                if _PlanOutdatedError.__name__ not in str(error):
+                    raise
+                log.info("planning %s anew", job.name)
 
     def _start(self, job: StreamJob, options: StreamOptions) -> StreamingQuery:
+        planned_with = job.built_in()
+
         def store(batch: DataFrame, _batch_id: int) -> None:
-            with scratch_scope():
+            if job.built_in() != planned_with:
+                raise _PlanOutdatedError(job.name)
+            with scratch_scope(), merging_in(self._housekeeping):
                 job.sink(batch)
 
         end_signal = self._end_signal(job)

@@ -1,15 +1,10 @@
 """The long-running service: from broker topics to the tables behind the dashboard."""
 
-import logging
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlens.functions.time import TimeRange
-from pitlens.operators.feed import feed_bets
 from pitlens.operators.relational import time_span, union_all
-from pitlens.rules import DETECTOR_RULES, TEAM_RULES, DetectorRules
+from pitlens.rules import DETECTOR_RULES, DetectorRules
 from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS, PLAYER_ANOMALIES, QUARANTINE
 from pitlens.sinks.table import Table
 from pitlens.sinks.warehouse import Warehouse
@@ -17,11 +12,9 @@ from pitlens.sources.broker import WireSource
 from pitlens.sources.catalog import Catalog
 from pitlens.streaming.detectors import anomaly_store, wire_detector_jobs
 from pitlens.streaming.feed import wire_feed_job
-from pitlens.streaming.job import Mode, StreamJob, StreamOptions
+from pitlens.streaming.job import Mode, StreamOptions
 from pitlens.streaming.runner import StreamRunner
-from pitlens.streaming.teams import upsert_teams
-
-log = logging.getLogger(__name__)
+from pitlens.streaming.team_service import TeamService, stored_evidence, upsert_teams
 
 
 class Surveillance:
@@ -44,7 +37,6 @@ class Surveillance:
         self._catalog = catalog
         self._warehouse = warehouse
         self._is_live = options.mode is Mode.LIVE
-        self._round_horizon = options.round_horizon
         self._runner = StreamRunner(broker, warehouse, options)
 
         def history(table: str) -> DataFrame | None:
@@ -60,11 +52,12 @@ class Surveillance:
     def run(self) -> None:
         jobs = wire_detector_jobs(self._broker, anomaly_store(self._anomalies), self._rules)
         jobs.append(wire_feed_job(self._broker, self._warehouse))
+        evidence = stored_evidence(self._warehouse, self._catalog)
         if self._is_live:
-            jobs.append(self._periodic_team_job())
+            jobs.append(TeamService(self._warehouse, self._teams, evidence).timer())
         self._runner.run(*(job.prefixed("service") for job in jobs))
         if not self._is_live and (span := time_span(self._feed.read(), "event_time")):
-            self._detect_teams(span.end)
+            upsert_teams(self._teams, *evidence(span.end), span.end)
 
     def stop(self) -> None:
         """Store what has arrived and make ``run`` return."""
@@ -88,23 +81,3 @@ class Surveillance:
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
         )
-
-    def _periodic_team_job(self) -> StreamJob:
-        """A stream of clock ticks, so that Spark's trigger does the scheduling."""
-        ticks = self._catalog.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-
-        def on_tick(_: DataFrame) -> None:
-            try:
-                self._detect_teams(datetime.now(UTC))
-            except Exception:
-                log.exception("the team job failed; its table is unchanged until the next run")
-
-        return StreamJob(
-            "teams", lambda _: ticks.load(), on_tick, flush_every=TEAM_RULES.run_interval
-        )
-
-    def _detect_teams(self, as_of: datetime) -> None:
-        recent = TimeRange(start=as_of - TEAM_RULES.lookback)
-        bets = feed_bets(self._feed.read(recent.widened(self._round_horizon)))
-        players = self._catalog.read_or_empty("players")
-        upsert_teams(self._teams, self._anomalies.read(recent), bets, players, as_of)

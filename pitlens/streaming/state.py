@@ -1,5 +1,6 @@
 """Streaming jobs that keep a current picture: of the players, the shoes and the alerts."""
 
+import threading
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,20 @@ from pitlens.operators.dashboard import (
     PANEL_COLUMNS,
     detected_during,
     figures_from_tallies,
+    headline_figures,
     player_tallies,
 )
 from pitlens.operators.feed import feed_events
 from pitlens.operators.relational import latest_event, time_span, union_all
-from pitlens.operators.shoe import current_shoes, dealt_cards
+from pitlens.operators.shoe import DEAL_ORDER, current_shoes, dealt_cards
 from pitlens.operators.skew import matching
 from pitlens.schemas import ROUND
+from pitlens.sinks.specs import PLAYER_ANOMALIES
 from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.catalog import Catalog
 from pitlens.storage import cached, materialize
-from pitlens.streaming.job import Inputs, StreamJob
+from pitlens.streaming.job import Inputs, StreamJob, timer_job
 
 PLAYER_STATE = TableSpec(
     "player_state",
@@ -60,6 +63,17 @@ def player_state_job(warehouse: Warehouse) -> StreamJob:
     return StreamJob("player_state", plan, warehouse.table(PLAYER_STATE).upsert, "update")
 
 
+def last_sightings(player_state: DataFrame) -> DataFrame:
+    """Each player's state as the one event that it came from. Only a bet shows a bankroll."""
+    return player_state.select(
+        "player_id",
+        F.unix_micros("last_event_at").alias("event_us"),
+        F.lit("").alias("event_id"),
+        F.col("current_table").alias("table_id"),
+        F.when(F.col("last_event_type") == "bet", F.col("last_bankroll")).alias("bankroll_after"),
+    )
+
+
 _CARD_LOG = TableSpec(
     "card_log",
     {
@@ -76,6 +90,11 @@ _CARD_LOG = TableSpec(
     dated_by="event_time",
 )
 
+# The first card of each round, logged again under a later time whenever the round goes on.
+_OPENER_LOG = TableSpec(
+    "opener_log", _CARD_LOG.layout | {"round_ended": "timestamp"}, ("event_id",), "round_ended"
+)
+
 SHOE_STATE = TableSpec(
     "shoe_state",
     {
@@ -92,24 +111,34 @@ SHOE_STATE = TableSpec(
 )
 
 
-def shoe_count_job(
-    warehouse: Warehouse, catalog: Catalog, round_horizon: timedelta | None = None
-) -> StreamJob:
+def shoe_count_job(warehouse: Warehouse, catalog: Catalog) -> StreamJob:
     """Each gaming table's current count, the same however its cards arrive.
 
     A late card can land anywhere in the sequence, so a counter that only adds up would drift.
     Cards are logged instead, and the tables in a micro-batch are recounted from their last restart.
+    Only a round's first card can restart the count. The stream's state keeps that card for each
+    round, so a round may last any time without the log being searched for its beginning.
     """
     log, state = warehouse.table(_CARD_LOG), warehouse.table(SHOE_STATE)
+    openers = warehouse.table(_OPENER_LOG)
+
+    def plan(inputs: Inputs) -> DataFrame:
+        cards = dealt_cards(inputs.table("play_events"))
+        first = F.min(F.struct(*DEAL_ORDER, "cards_remaining", "tag")).alias("first")
+        rounds = cards.groupBy(*ROUND).agg(first, F.max(event_time()).alias("round_ended"))
+        return union_all(cards, rounds.select(*ROUND, "first.*", "round_ended"))
 
     def cards_at(tables: DataFrame, during: TimeRange) -> DataFrame:
-        return matching(log.read(during), tables, ["table_id"])
+        """The cards in a range, and the first of every round that reaches into it."""
+        return matching(union_all(log.read(during), openers.read(during)), tables, ["table_id"])
 
     def count(cards: DataFrame) -> DataFrame:
-        return current_shoes(cards.drop("event_time"), catalog.gaming_tables)
+        return current_shoes(cards.drop("event_time", "round_ended"), catalog.gaming_tables)
 
-    def store(cards: DataFrame) -> None:
-        arrived = log.append(cards.withColumn("event_time", event_time()))
+    def store(batch: DataFrame) -> None:
+        with cached(batch.withColumn("event_time", event_time())) as rows:
+            arrived = log.append(rows.where(F.col("round_ended").isNull()))
+            openers.append(rows.where(F.col("round_ended").isNotNull()))
         if not state.exists():
             state.upsert(count(log.read()))
             return
@@ -117,10 +146,8 @@ def shoe_count_job(
         touched = materialize(touched.join(state.read(), "table_id", "left"))
         if not (span := time_span(touched, F.least("arrived_from", "counted_from"))):
             return
-        # Rounds are read whole, since only the first card of one can restart the count.
         recent = TimeRange(start=span.start)
-        history = log.read(recent.widened(round_horizon))
-        shoes = materialize(count(matching(history, cards_at(touched, recent), ROUND)))
+        shoes = materialize(count(cards_at(touched, recent)))
 
         # A late card can show that the last restart was none. Those tables need their full history.
         confirmed = shoes.where(F.col("restarted") & recent.contains(F.col("counted_from")))
@@ -130,7 +157,7 @@ def shoe_count_job(
             shoes = union_all(shoes.join(undone, "table_id", "left_anti"), recounted)
         state.upsert(shoes)
 
-    return StreamJob("shoe_count", lambda inputs: dealt_cards(inputs.table("play_events")), store)
+    return StreamJob("shoe_count", plan, store, "update")
 
 
 ENTRY_WARNINGS = TableSpec(
@@ -197,20 +224,52 @@ DASHBOARD_FIGURES = TableSpec(
 )
 
 
-def dashboard_figures_job(warehouse: Warehouse, during: TimeRange) -> StreamJob:
+class HeadlineFigures:
     """The headline figures as a one-row table that is always replaced as a whole.
 
-    A stream cannot count distinct values exactly, so the state is a tally for each player, and the
-    figures are sums over those tallies.
+    Once the detectors keep their alert table in the data folder, the figures come from that. They
+    are then worked out anew from the dates in the range, since an upsert can change an old alert.
     """
-    tallies = warehouse.table(_PLAYER_TALLIES)
-    figures = warehouse.table(DASHBOARD_FIGURES, seed=figures_from_tallies(tallies.read()))
-
-    def plan(inputs: Inputs) -> DataFrame:
-        return player_tallies(detected_during(inputs.table("stored_anomalies"), during))
-
-    def store(changed: DataFrame) -> None:
-        tallies.upsert(changed)
-        figures.replace_all(figures_from_tallies(tallies.read()))
 
-    return StreamJob("dashboard_figures", plan, store, "update", flush_every=timedelta(seconds=5))
+    refresh_every = timedelta(seconds=5)
+
+    def __init__(self, warehouse: Warehouse, catalog: Catalog, during: TimeRange):
+        self._catalog = catalog
+        self._during = during
+        self._tallies = warehouse.table(_PLAYER_TALLIES)
+        self._shown_version = 0
+        self._publishing = threading.RLock()
+        self.table = warehouse.table(DASHBOARD_FIGURES, figures_from_tallies(self._tallies.read()))
+
+    def alert_stream_job(self) -> StreamJob:
+        """Follows alerts that arrive as files.
+
+        A stream cannot count distinct values exactly, so the state is a tally for each player, and
+        the figures are sums over those tallies.
+        """
+
+        def plan(inputs: Inputs) -> DataFrame:
+            return player_tallies(detected_during(inputs.table("stored_anomalies"), self._during))
+
+        def store(changed: DataFrame) -> None:
+            self._tallies.upsert(changed)
+            with self._publishing:
+                if not self.follow_alert_table():
+                    self.table.replace_all(figures_from_tallies(self._tallies.read()))
+
+        return StreamJob("dashboard_figures", plan, store, "update", self.refresh_every)
+
+    def alert_table_job(self) -> StreamJob:
+        """Follows the detectors' table while the dashboard is live."""
+        spark = self._catalog.spark
+        return timer_job(spark, "dashboard_refresh", self.refresh_every, self.follow_alert_table)
+
+    def follow_alert_table(self) -> bool:
+        """Bring the figures up to date with the detectors' table. False if there is none."""
+        if not (alerts := self._catalog.stored(PLAYER_ANOMALIES)):
+            return False
+        with self._publishing:
+            if (version := alerts.version()) != self._shown_version:
+                self.table.replace_all(headline_figures(alerts.read(self._during)))
+                self._shown_version = version
+        return True

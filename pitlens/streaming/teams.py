@@ -1,45 +1,31 @@
 """Keeping the tables about players who play together current."""
 
-import logging
 import threading
 from dataclasses import replace
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens import schemas
-from pitlens.functions.time import MINUTE, TimeRange, event_time
+from pitlens.functions.time import MINUTE, TimeRange, event_time, step_number
 from pitlens.operators.coplay import meetings, presence, with_both_players
 from pitlens.operators.detectors import counted_bets
 from pitlens.operators.network import opening_bets, pair_correlations
-from pitlens.operators.relational import time_span
+from pitlens.operators.relational import time_span, union_all
 from pitlens.operators.skew import matching
-from pitlens.operators.teams import count_links, detect_teams, star_teams
+from pitlens.operators.teams import count_links, star_teams
 from pitlens.operators.windows import PANE, WINDOW
 from pitlens.rules import TEAM_RULES, TeamRules
 from pitlens.schemas import PAIR, ROUND
-from pitlens.sinks.table import Table, TableSpec
+from pitlens.sinks.table import TableSpec
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.storage import materialize
 from pitlens.streaming.detectors import card_counting_job, wonging_job
 from pitlens.streaming.job import Inputs, StreamJob
 
-log = logging.getLogger(__name__)
-
 _SEAT = dict.fromkeys([*ROUND, "player_id"], "string")
 _PAIR = dict.fromkeys(PAIR, "string")
 
-
-def upsert_teams(
-    teams: Table, alerts: DataFrame, bets: DataFrame, players: DataFrame, as_of: datetime
-) -> int:
-    """One run of the periodic team job. Logs and returns the number of teams upserted."""
-    upserted = teams.upsert(detect_teams(alerts, bets, players, as_of)).count()
-    log.info("upserted %d teams as of %s", upserted, as_of)
-    return upserted
-
-
 _FLAGS = TableSpec(
     "team_flags",
     {"player_id": "string", "flagged_at": "timestamp"},
@@ -47,6 +33,8 @@ _FLAGS = TableSpec(
     merge=lambda: {"flagged_at": F.max("flagged_at")},
 )
 _PRESENCE_LOG = TableSpec("presence_log", _SEAT, (*_SEAT,))
+_SUSPECT_PRESENCE = TableSpec("suspect_presence", _SEAT, (*_SEAT,))
+_TRACED = TableSpec("traced_suspects", {"player_id": "string"}, ("player_id",))
 _LINKS = TableSpec(
     "team_links",
     _PAIR | {"shared_rounds": "bigint"},
@@ -68,12 +56,17 @@ class TeamTracker:
     An alert can come long before or after the rounds that make a team, so both are kept in tables
     rather than in expiring stream state. Whichever arrives, only the links and teams of the players
     concerned are worked out again. Flags and link counts only grow, so a repeat changes nothing.
+
+    The rounds of flagged players have a table of their own. The log of everyone's rounds is read
+    only to trace a player who is flagged for the first time.
     """
 
     def __init__(self, warehouse: Warehouse, rules: TeamRules = TEAM_RULES):
         self._rules = rules
         self._flags = warehouse.table(_FLAGS)
         self._presence = warehouse.table(_PRESENCE_LOG)
+        self._suspect_presence = warehouse.table(_SUSPECT_PRESENCE)
+        self._traced = warehouse.table(_TRACED)
         self._links = warehouse.table(_LINKS)
         self._teams = warehouse.table(LIVE_TEAMS)
         self._refreshing = threading.Lock()
@@ -90,30 +83,37 @@ class TeamTracker:
 
     def _store_alerts(self, alerts: DataFrame) -> None:
         latest = alerts.groupBy("player_id").agg(F.max("anomaly_detected_at").alias("flagged_at"))
-        self._refresh(self._flags.upsert(latest))
+        with self._refreshing:
+            flagged = self._flags.upsert(latest)
+            untraced = flagged.join(self._traced.read(), "player_id", "left_anti")
+            if not untraced.isEmpty():
+                if self._presence.exists():
+                    history = matching(self._presence.read(), untraced, ["player_id"])
+                    self._suspect_presence.append(history)
+                self._traced.append(untraced)
+            self._refresh(flagged)
 
     def _store_bets(self, bets: DataFrame) -> None:
-        is_first = not self._presence.exists()
-        self._refresh(self._presence.append(presence(bets)), concerns_everyone=is_first)
+        with self._refreshing:
+            is_first = not self._presence.exists()
+            arrived = self._presence.append(presence(bets))
+            suspects = matching(arrived, self._flags.read(), ["player_id"])
+            self._refresh(self._suspect_presence.append(suspects), concerns_everyone=is_first)
 
     def _refresh(self, changes: DataFrame, concerns_everyone: bool = False) -> None:
-        with self._refreshing:
-            if not (self._flags.exists() and self._presence.exists()) or changes.isEmpty():
-                return
-            flags = materialize(self._flags.read())
-            present = matching(self._presence.read(), flags, ["player_id"])
-            if not concerns_everyone:
-                their_seats = matching(present, changes, ["player_id"])
-                present = matching(present, their_seats, ROUND).distinct()
-            present = materialize(present)
-            met = meetings(present, self._rules.min_shared_rounds)
-            recounted = self._links.upsert(count_links(met, self._rules))
-
-            links = matching(self._links.read(), recounted, ["player_id_1"])
-            detected_at = F.max(F.greatest("flagged_at_1", "flagged_at_2")).alias("detected_at")
-            self._teams.upsert(
-                star_teams(with_both_players(links, flags), detected_at, rules=self._rules)
-            )
+        if not self._suspect_presence.exists() or changes.isEmpty():
+            return
+        present = self._suspect_presence.read()
+        if not concerns_everyone:
+            their_seats = matching(present, changes, ["player_id"])
+            present = materialize(matching(present, their_seats, ROUND).distinct())
+        met = meetings(present, self._rules.min_shared_rounds)
+        recounted = self._links.upsert(count_links(met, self._rules))
+
+        links = matching(self._links.read(), recounted, ["player_id_1"])
+        flagged = with_both_players(links, self._flags.read())
+        detected_at = F.max(F.greatest("flagged_at_1", "flagged_at_2")).alias("detected_at")
+        self._teams.upsert(star_teams(flagged, detected_at, rules=self._rules))
 
 
 _OPENING_BET_LOG = TableSpec(
@@ -129,6 +129,11 @@ _OPENING_BET_LOG = TableSpec(
     dated_by="event_time",
 )
 
+# For the rounds whose latest bet lies in some minute, when the earliest of them began.
+_ROUND_SPANS = TableSpec(
+    "round_spans", {"began": "timestamp", "ended": "timestamp"}, ("began", "ended"), "ended"
+)
+
 PLAYER_CORRELATIONS = TableSpec(
     "player_correlations",
     _PAIR | {"window_end": "timestamp", "shared_rounds": "bigint", "bet_corr": "double"},
@@ -138,35 +143,44 @@ PLAYER_CORRELATIONS = TableSpec(
 )
 
 
-def pair_correlation_job(warehouse: Warehouse, round_horizon: timedelta | None = None) -> StreamJob:
+def pair_correlation_job(warehouse: Warehouse) -> StreamJob:
     """Keeps ``PLAYER_CORRELATIONS`` current, once per window slide.
 
     Bets are logged, and the windows that a micro-batch can affect are worked out again from the
     log. A late bet therefore corrects its windows, and rounds of any size are paired safely,
-    neither of which a stream-stream self-join would do.
+    neither of which a stream-stream self-join would do. The stream's state knows when each round
+    began and ended, so the log is read just as far back as the rounds concerned reach.
     """
     log, correlations = warehouse.table(_OPENING_BET_LOG), warehouse.table(PLAYER_CORRELATIONS)
+    round_spans = warehouse.table(_ROUND_SPANS)
 
     def plan(inputs: Inputs) -> DataFrame:
         bets = counted_bets(inputs.table("bet_events"))
-        return bets.select(*_SEAT, "event_id", "event_us", "bet_amount")
-
-    def whole_rounds_of(bets: DataFrame, span: TimeRange) -> DataFrame:
-        return matching(log.read(span.widened(round_horizon)), bets, ROUND)
-
-    def store(bets: DataFrame) -> None:
-        is_first = not log.exists()
+        span = F.min(event_time()).alias("began"), F.max(event_time()).alias("ended")
+        rounds = bets.groupBy(*ROUND).agg(*span)
+        return union_all(bets.select(*_SEAT, "event_id", "event_us", "bet_amount"), rounds)
+
+    def whole_rounds(during: TimeRange) -> DataFrame:
+        overlapping = round_spans.read(TimeRange(start=during.start))
+        began = time_span(overlapping, "began").start
+        return matching(log.read(TimeRange(began, during.end)), log.read(during), ROUND)
+
+    def store(batch: DataFrame) -> None:
+        is_first, batch = not log.exists(), materialize(batch)
+        bets, rounds = batch.dropna(subset=["event_id"]), batch.dropna(subset=["ended"])
+        by_minute = rounds.groupBy(step_number(F.unix_micros("ended"), MINUTE))
+        spans = round_spans.append(
+            by_minute.agg(F.min("began").alias("began"), F.max("ended").alias("ended"))
+        )
         arrived = log.append(opening_bets(bets).withColumn("event_time", event_time()))
         if is_first:
             correlations.upsert(pair_correlations(arrived))
-        elif span := time_span(arrived, "event_time"):
-            touched = time_span(whole_rounds_of(arrived, span), "event_time")
+        elif touched := time_span(spans.selectExpr("explode(array(began, ended)) AS at"), "at"):
             affected = TimeRange(touched.start, touched.end + WINDOW)
-            inside = touched.widened(WINDOW)
-            openers = materialize(opening_bets(whole_rounds_of(log.read(inside), inside)))
+            openers = materialize(opening_bets(whole_rounds(touched.widened(WINDOW))))
             current = pair_correlations(openers).where(affected.contains(F.col("window_end")))
             # A stored window that no longer has enough rounds gets nulls, which withdraws it.
             key = list(PLAYER_CORRELATIONS.key)
             correlations.upsert(current.join(correlations.read(affected).select(key), key, "full"))
 
-    return StreamJob("pair_correlation", plan, store, flush_every=PANE)
+    return StreamJob("pair_correlation", plan, store, "update", flush_every=PANE)

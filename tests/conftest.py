@@ -26,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_night():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_data():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def large_night():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_night(sample_data):
+    return f"{sample_data}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_night(sample_data):
+    return f"{sample_data}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -23,8 +23,9 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
-    tuples = sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_sort_key)
-    return [row[0] for row in tuples] if len(columns) == 1 else tuples
+    chosen = rows.select(*columns)
+    tuples = sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
+    return [row[0] for row in tuples] if len(chosen.columns) == 1 else tuples
 
 
 def query(data_dir: str, sql: str) -> list[dict]:

@@ -1,6 +1,11 @@
 """Running jobs in tests, and the SQL that states each one's result."""
 
 import inspect
+import time
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +34,7 @@ from pitlens.plans import (
     teams_sql,
 )
 from pitlens.streaming.job import Mode, StreamOptions
+from pitlens.streaming.runner import StreamRunner
 
 # Without restarts, a broken job fails its test at once.
 BACKLOG = StreamOptions(max_restarts=0)
@@ -60,6 +66,7 @@ STATEMENTS = {
     dashboard.watchlist_from_events: dashboard_sql.WATCHLIST,
     teams.team_detection_upsert: teams_sql.TEAMS_FROM_STORED_ALERTS,
     teams.teams_end_to_end: teams_sql.TEAMS_FROM_MERGED_ALERTS,
+    teams.team_job_service: teams_sql.TEAM_RUN_LOG,
     teams.team_detection_schedule: teams_sql.TEAM_HISTORY,
     teams.team_detection_stream: teams_sql.LIVE_TEAMS,
     teams.pair_correlation_stream: teams_sql.PAIR_CORRELATIONS,
@@ -80,12 +87,14 @@ STATEMENTS = {
     cards.penetration_audit: cards_sql.PENETRATION_AUDIT,
     cards.live_shoe_count_stream: cards_sql.CURRENT_SHOES,
     cards.hand_totals: cards_sql.HAND_TOTALS,
+    cards.hand_replay: cards_sql.HAND_REPLAY,
     cards.settlement_audit: cards_sql.SETTLEMENT_AUDIT,
     cards.basic_strategy_audit: cards_sql.BASIC_STRATEGY_AUDIT,
     games.game_summary: games_sql.GAME_SUMMARY,
     games.round_history: games_sql.ROUND_HISTORY,
     games.player_session_stats: games_sql.SESSION_STATS,
     games.session_limit_flags: games_sql.SESSION_LIMIT_FLAGS,
+    games.theoretical_win: games_sql.THEORETICAL_WIN,
     games.bankroll_reconciliation: games_sql.BANKROLL_GAPS,
     games.house_pnl: games_sql.HOUSE_PNL,
     games.house_pnl_stream: games_sql.HOUSE_PNL_STEPS,
@@ -122,6 +131,27 @@ def run(job, spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
     return job(spark, data_dir, **arguments)
 
 
+def wait_until(condition, seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.1)
+
+
+@contextmanager
+def running_live(job, spark: SparkSession, data_dir: str, **arguments) -> Iterator[None]:
+    """Keep a job running in live mode during the block, and then stop it in good order."""
+    with ThreadPoolExecutor(1) as pool:
+        with patch.object(StreamRunner, "run", autospec=True, side_effect=StreamRunner.run) as spy:
+            outcome = pool.submit(job, spark, data_dir, options=LIVE, **arguments)
+            wait_until(lambda: spy.call_args or outcome.done() and outcome.result())
+        try:
+            yield
+        finally:
+            spy.call_args.args[0].stop()
+        outcome.result()
+
+
 def selected_jobs(request, **parameters) -> list:
     """The ``job`` of each test that is to run in the requesting module with these parameters."""
     cases = [

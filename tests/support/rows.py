@@ -69,6 +69,11 @@ def card(rank: str | None, seconds: float, remaining: int | None = 200, **fields
     return event("card_dealt", seconds, **own | fields)
 
 
+def move(action: str, seconds: float, total: int | None, **fields) -> dict:
+    own = {"player_id": "A", "player_hand_value": total, "dealer_upcard_value": 6}
+    return event("action", seconds, player_action=action, **own | fields)
+
+
 def alert(player: str, seconds: float = 0, kind: str = "CARD_COUNTING", **fields) -> dict:
     return {
         "player_id": player,

@@ -114,7 +114,8 @@ def test_absurd_values_in_a_valid_record_do_not_stop_the_feed(spark, catalog_of,
     data = catalog_of(wire_messages=messages, wire_schemas=REGISTRY).folder
     stored = run(broker.wire_feed_ingest, spark, data, output=output)
     assert values(stored, "player_id") == ["A", "B"]
-    assert [row["reason"] for row in quarantined(spark, output)] == ["not_an_event"]
+    kept = [(row["reason"], row["msg_value"]) for row in quarantined(spark, output)]
+    assert kept == [("not_an_event", messages[2]["msg_value"])]
 
 
 def test_published_messages(spark, recording, output):
@@ -143,7 +144,14 @@ def test_published_messages(spark, recording, output):
 
 @pytest.mark.parametrize(
     "job",
-    [broker.wire_decode, broker.wire_rejects, broker.wire_archive_stream, broker.event_publish],
+    [
+        broker.wire_decode,
+        broker.wire_rejects,
+        broker.wire_archive_stream,
+        broker.wire_mirror_stream,
+        broker.event_publish,
+        detection.schema_upgrade_recovery,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_no_input_gives_no_rows(spark, empty_night, job):

@@ -1,13 +1,21 @@
-from pitlens.operators import hands, shoe
+import pytest
+
+from pitlens.operators import hands, replay, shoe
 from pitlens.plans import cards
 from pitlens.sources.catalog import Catalog
 from tests.support.compare import values
 from tests.support.jobs import CATCH_UP, run
-from tests.support.rows import card, write_tables
+from tests.support.rows import bet, card, event, move, outcome, write_tables
+
+
+def dealt(ranks: str, to: str = "A", **fields) -> list[dict]:
+    return [
+        card(rank, 0, 200 - n, recipient_id=to, **fields) for n, rank in enumerate(ranks.split())
+    ]
 
 
 def test_hand_values(catalog_of):
-    dealt = {
+    held = {
         ("natural", 0): "ACE KING",
         ("soft", 0): "ACE ACE NINE",
         ("hard", 0): "ACE KING FIVE",
@@ -17,7 +25,7 @@ def test_hand_values(catalog_of):
     }
     plays = [
         card(rank, 0, recipient_id=name, hand_index=index)
-        for (name, index), ranks in dealt.items()
+        for (name, index), ranks in held.items()
         for rank in ranks.split()
     ]
     valued = hands.hand_totals(catalog_of(play_events=plays).plays)
@@ -61,3 +69,66 @@ def test_a_late_card_can_undo_a_restart_of_the_live_count(spark, catalog_of, out
     assert count() == [(1, 1)]
     write_tables(data, play_events=[card("TWO", 9, 0, round_id="refilled")])
     assert count() == [(4, 4)]
+
+
+def test_shuffles_and_refills_count_with_their_depth_but_a_new_game_does_not(spark, catalog_of):
+    def shoe_at(table: str, left: int, next_round: str) -> list[dict]:
+        last = card("TWO", 0, left, table_id=table, round_id="a")
+        return [last, card("TWO", 2, 311, table_id=table, round_id=next_round)]
+
+    plays = shoe_at("cut card", 78, "b") + shoe_at("refill", 10, "a")
+    plays += shoe_at("new game", 300, "b")
+    plays.append(event("round_start", 1, table_id="new game", round_number=1))
+    audit = cards.penetration_audit(spark, catalog_of(play_events=plays * 2).folder)
+    found = values(audit, "table_id", "shuffles", "refills", "mean_dealt", "late_shuffles")
+    assert found == [("cut card", 1, 0, 0.75, 0), ("refill", 1, 1, pytest.approx(302 / 312), 1)]
+
+
+def test_a_logged_count_is_checked_against_the_cards_before_the_bet(spark, catalog_of):
+    full_shoe = bet("A", 3, count=0.0, cards_remaining=312)
+    data = catalog_of(
+        play_events=[card("TWO", 1, 104), card("TWO", 2, 104)],
+        bet_events=[bet("A", 1), bet("A", 2, count=0.5), bet("A", 3, count=1.25), full_shoe],
+    ).folder
+    assert values(cards.true_count_audit(spark, data), "*") == [("T1", 4, 1, 1, 0.25)]
+
+
+def test_only_results_that_contradict_the_cards_are_reported(spark, catalog_of):
+    held = {"A": "ACE KING", "B": "TEN SIX FIVE", "C": "TEN TEN TWO", "D": "TEN SIX", "E": "TEN"}
+    plays = [row for name in held for row in dealt(held[name], name)]
+    logged = {"A": "push", "B": "push", "C": "loss", "D": "surrender", "E": "win"}
+    data = catalog_of(
+        play_events=plays + dealt("SEVEN SEVEN SEVEN", "HOUSE"),
+        outcome_events=[outcome(name, 0, result=result) for name, result in logged.items()],
+    ).folder
+    wrong = values(
+        cards.settlement_audit(spark, data), "player_id", "expected_result", "player_total"
+    )
+    assert wrong == [("A", "blackjack", 21), ("C", "bust", 22)]
+
+
+@pytest.mark.parametrize("first_moves", [32, 1])
+def test_moves_are_followed_through_splits_until_the_trace_breaks(
+    catalog_of, monkeypatch, first_moves
+):
+    monkeypatch.setattr(replay, "_FIRST_MOVES", first_moves)
+    turns = [
+        ("A", "SPLIT", 16, 0, 1, "EIGHT EIGHT"),
+        ("A", "SPLIT", 16, 0, 2, "EIGHT EIGHT"),
+        ("A", "DOUBLE", 11, 0, 3, "EIGHT THREE"),
+        ("A", "stand", 19, 1, 3, "EIGHT ACE"),
+        ("A", "STAND", 19, 1, 3, "EIGHT ACE"),
+        ("A", "HIT", 14, 2, 3, "EIGHT SIX"),
+        ("A", "STAND", 24, None, None, None),
+        ("card lost", "HIT", 5, 0, 1, "TWO THREE"),
+        ("card lost", "STAND", 5, None, None, None),
+        ("miscounted", "wait", 6, None, None, None),
+        ("miscounted", "STAND", 5, None, None, None),
+    ]
+    plays = [move(action, 0, total, player_id=name) for name, action, total, *_ in turns]
+    plays += dealt("EIGHT EIGHT EIGHT ACE THREE SIX TWO KING")
+    plays += dealt("TWO THREE", "card lost") + dealt("TWO THREE", "miscounted")
+    events = catalog_of(play_events=plays * 2).plays
+    found = values(replay.hand_replay(events), "event_id", "hand_index", "hands_held", "card_ranks")
+    replayed = [(index, held, ranks and " ".join(ranks)) for _, index, held, ranks in found]
+    assert replayed == [turn[3:] for turn in turns]

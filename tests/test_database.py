@@ -11,12 +11,16 @@ import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from pitlens.operators.detectors import strongest, wonging_findings
 from pitlens.plans import detection, feed, roster, teams
+from pitlens.schemas import ANOMALIES, ddl
 from pitlens.sinks.database import Database
+from pitlens.sinks.specs import PLAYER_ANOMALIES
 from pitlens.sinks.warehouse import Warehouse
+from pitlens.streaming.detectors import anomaly_store
 from tests.support.compare import arrow_records, assert_same_rows, records, values
 from tests.support.jobs import run
-from tests.support.rows import alert, rounds_together, write_tables
+from tests.support.rows import alert, rounds_together, seat, write_tables
 
 
 class InProcessDatabase:
@@ -62,6 +66,17 @@ def test_the_database_ends_up_like_the_warehouse(spark, awkward_night, warehouse
     assert warehouse.database.connection.sql("SHOW TABLES").fetchall() == [(table,)]
 
 
+def test_alerts_fit_an_existing_table_and_the_strongest_stays(spark, catalog_of, warehouse):
+    declared = ddl(ANOMALIES).replace("timestamp", "timestamptz")
+    key = "PRIMARY KEY (player_id, anomaly_type, anomaly_detected_at)"
+    warehouse.database.execute(f"CREATE TABLE player_anomalies ({declared}, {key})")
+    store = anomaly_store(warehouse.table(PLAYER_ANOMALIES))
+    for count in (1.2, 1.8, 1.4):
+        store(strongest(wonging_findings(catalog_of(seat_events=[seat("A", 0, count)]).seats)))
+    expected = {"wonging_score": Decimal("1.8"), "anomaly_confidence": Decimal("0.9")}
+    assert warehouse.database.rows("player_anomalies", expected) == [expected]
+
+
 def test_a_team_renamed_in_the_database_keeps_its_name(spark, catalog_of, warehouse):
     alerts = [alert("A"), alert("B")]
     data = catalog_of(bet_events=rounds_together("AB", 10), stored_anomalies=alerts).folder

@@ -1,5 +1,6 @@
 """The Kafka wiring, on a stand-in connector that keeps each topic in a file."""
 
+import io
 import json
 import pickle
 import sys
@@ -11,11 +12,13 @@ from pyspark import cloudpickle
 from pyspark.sql import datasource
 
 from pitlens.plans import broker
+from pitlens.session import defaults_applied
+from pitlens.sources import broker as broker_source
 from pitlens.sources.broker import KafkaBroker
 from tests.support.compare import records, values
 from tests.support.jobs import CATCH_UP
-from tests.support.plain_avro import REGISTRY
-from tests.support.rows import bet, card, outcome, seat
+from tests.support.plain_avro import REGISTRY, SCHEMAS, frame, message, unframe
+from tests.support.rows import at, bet, card, outcome, seat
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,10 +40,11 @@ class Sent(list, datasource.WriterCommitMessage):
 
 class Producer(Topics, datasource.DataSourceWriter):
     def write(self, rows):
-        return Sent((row.topic, row.key.encode(), bytes(row.value)) for row in rows)
+        return Sent((row.topic, bytes(row.key), bytes(row.value)) for row in rows)
 
     def commit(self, messages):
-        for topic, key, value in (record for sent in messages for record in sent):
+        """Tasks run side by side, so the last one's records may well arrive first."""
+        for topic, key, value in (record for sent in reversed(messages) for record in sent):
             self.file(topic).write_bytes(pickle.dumps([*self.load(topic), (key, value)]))
 
 
@@ -90,9 +94,7 @@ def test_the_service_consumes_what_is_published_after_its_first_start(
     spark, kafka, catalog_of, empty_night, output
 ):
     def publish(**events) -> None:
-        broker.event_publish(
-            spark, catalog_of(wire_schemas=REGISTRY, **events).folder, broker=kafka
-        )
+        broker.event_publish(spark, catalog_of(**events).folder, broker=kafka)
 
     def consume() -> list[tuple]:
         stored = broker.live_broker_to_database(
@@ -107,6 +109,44 @@ def test_the_service_consumes_what_is_published_after_its_first_start(
     assert Path(kafka.servers, "stakes").exists()
 
 
+def received(kafka: KafkaBroker, topic: str) -> list[tuple]:
+    return Topics({"kafka.bootstrap.servers": kafka.servers}).load(topic)
+
+
+def test_events_reach_a_broker_in_time_order_and_under_its_ids(spark, kafka, catalog_of):
+    bets = [bet("A", n * 37 % 600, table_id=f"T{min(n % 8, 4)}") for n in range(200)]
+    other_ids = [row | {"schema_id": row["schema_id"] + 100} for row in REGISTRY[:-1]]
+    data = catalog_of(bet_events=bets, wire_schemas=other_ids).folder
+    with defaults_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        broker.event_publish(spark, data, broker=kafka)
+
+    ids, events = zip(*(unframe(value, SCHEMAS) for _, value in received(kafka, "stakes")))
+    assert ids == (1,) * 200
+    in_second_pane = [event["event_us"] >= at(300) for event in events]
+    assert in_second_pane == sorted(in_second_pane)
+    for table in {event["table_id"] for event in events}:
+        times = [event["event_us"] for event in events if event["table_id"] == table]
+        assert times == sorted(times)
+
+
+def test_a_mirror_takes_its_ids_from_the_destination_broker(spark, kafka, catalog_of, monkeypatch):
+    requests = []
+
+    def registry(request, timeout):
+        requests.append(
+            (request.full_url.removeprefix(kafka.registry_url), json.loads(request.data))
+        )
+        return io.BytesIO(b'{"id": 258}')
+
+    monkeypatch.setattr(broker_source, "urlopen", registry)
+    framed = {offset: frame(bet("A", offset)) for offset in (4, 0, 2)}
+    messages = [message(value, offset) | {"msg_key": b"T1"} for offset, value in framed.items()]
+    data = catalog_of(wire_messages=messages, wire_schemas=REGISTRY[:1]).folder
+    broker.wire_mirror_stream(spark, data, options=CATCH_UP, broker=kafka)
+    assert requests == [("/subjects/test/versions", {"schema": REGISTRY[0]["schema_text"]})]
+    assert received(kafka, "stakes") == [(b"T1", b"\0\0\0\1\2" + framed[n][5:]) for n in (0, 2, 4)]
+
+
 def test_the_registry_listing_is_read_in_the_tables_field_names(spark, tmp_path):
     record = json.dumps({"type": "record", "fields": [{"name": "timestamp", "type": "long"}]})
     listing = [

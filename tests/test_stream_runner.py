@@ -1,5 +1,4 @@
 import shutil
-import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -7,9 +6,10 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitlens.functions.time import DAY
-from pitlens.plans import broker, detection, games, teams
+from pitlens.functions.time import DAY, micros
+from pitlens.plans import broker, cards, detection, games, teams
 from pitlens.sinks.specs import DETECTED_TEAMS, GAME_EVENTS
+from pitlens.sinks.table import Table
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.broker import RecordedBroker
 from pitlens.sources.catalog import Catalog
@@ -17,17 +17,22 @@ from pitlens.streaming.feed import feed_job
 from pitlens.streaming.job import StreamJob, StreamOptions
 from pitlens.streaming.runner import BacklogClosedError, StreamRunner
 from pitlens.streaming.service import Surveillance
+from pitlens.streaming.state import SHOE_STATE
+from pitlens.streaming.teams import PLAYER_CORRELATIONS
 from tests.support.compare import values
-from tests.support.jobs import BACKLOG, CATCH_UP, LIVE, run
+from tests.support.jobs import BACKLOG, CATCH_UP, LIVE, run, running_live, wait_until
 from tests.support.plain_avro import REGISTRY, TOPICS, frame, message
-from tests.support.rows import START, alert, at, bet, outcome, rounds_together, seat, write_tables
-
-
-def wait_until(condition, seconds: float = 90) -> None:
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline, "timed out"
-        time.sleep(0.1)
+from tests.support.rows import (
+    START,
+    alert,
+    at,
+    bet,
+    card,
+    outcome,
+    rounds_together,
+    seat,
+    write_tables,
+)
 
 
 def test_by_default_jobs_allow_five_seconds_and_restart_ten_times():
@@ -103,6 +108,71 @@ def test_a_late_bet_can_withdraw_a_pair_correlation(spark, catalog_of, output):
     assert values(stored, "window_end") == [at(300 * nth) for nth in range(1, 6)]
 
 
+@pytest.fixture
+def reads(monkeypatch):
+    """The name and the time ranges of every read of a result table."""
+    seen, read = [], Table.read
+
+    def recording(table, *during):
+        seen.append((table.spec.name, during))
+        return read(table, *during)
+
+    monkeypatch.setattr(Table, "read", recording)
+    return seen
+
+
+def earliest_read(reads: list, table: str) -> int:
+    return min(micros(during[0].start) if during else 0 for name, during in reads if name == table)
+
+
+def test_the_live_count_knows_a_round_of_hours_without_searching_its_log(
+    spark, catalog_of, output, reads
+):
+    opened = [card("KING", -7200, 5, round_id="long"), card("TWO", 0, 311), card("TWO", 1, 310)]
+    data, state = catalog_of(play_events=opened).folder, Warehouse(spark, output).table(SHOE_STATE)
+    with running_live(cards.live_shoe_count_stream, spark, data, output=output):
+        wait_until(state.exists)
+        reads.clear()
+        write_tables(data, play_events=[card("TWO", 2, 311, round_id="long")])
+        wait_until(lambda: values(state.read(), "last_card_at") == [at(2)])
+        write_tables(data, play_events=[card("TWO", 3, 310)])
+    assert values(state.read(), "cards_seen", "running_count") == [(4, 4)]
+    assert earliest_read(reads, "card_log") == at(0)
+
+
+def test_live_correlations_read_back_just_to_the_first_window_of_a_long_round(
+    spark, catalog_of, output, reads
+):
+    data = catalog_of(bet_events=[bet("A", -90_000), bet("A", -7200, round_id="long")]).folder
+    stored = Warehouse(spark, output).table(PLAYER_CORRELATIONS)
+    run(teams.pair_correlation_stream, spark, data, output=output, options=CATCH_UP)
+    for bets in ([bet("B", 0, round_id="long")], rounds_together("AB", 9)):
+        with running_live(teams.pair_correlation_stream, spark, data, output=output):
+            write_tables(data, bet_events=bets)
+    expected = [(at(300 * nth), 10) for nth in range(1, 7)]
+    assert values(stored.read(), "window_end", "shared_rounds") == expected
+    assert earliest_read(reads, "opening_bet_log") == at(-7200 - 1800)
+
+
+def test_only_a_newly_flagged_player_makes_the_team_stream_read_its_log(
+    spark, catalog_of, output, reads
+):
+    def deliver(**tables) -> list:
+        reads.clear()
+        write_tables(data, **tables)
+        found = run(teams.team_detection_stream, spark, data, output=output, options=CATCH_UP)
+        return values(found, "player_ids", "detected_at")
+
+    data = catalog_of().folder
+    flags = [seat("A", 0, 1.0), seat("B", 1, 1.0)]
+    assert deliver(bet_events=rounds_together("ABC", 9), seat_events=flags) == []
+    more = {"bet_events": rounds_together("ABC", 1, first=9), "seat_events": [seat("A", 2, 1.0)]}
+    assert deliver(**more) == [(["A", "B"], at(2))]
+    assert "presence_log" not in dict(reads)
+    expected = [(["A", "B", "C"], at(3)), (["B", "C"], at(3))]
+    assert deliver(seat_events=[seat("C", 3, 1.0)]) == expected
+
+
 def test_a_live_job_stores_pending_rows_when_it_is_stopped(spark, catalog_of, output):
     catalog, warehouse = catalog_of(bet_events=[bet("A", 0)]), Warehouse(spark, output)
     feed, runner = warehouse.table(GAME_EVENTS), StreamRunner(catalog, warehouse, LIVE)
@@ -131,7 +201,9 @@ def test_starting_a_job_stops_its_earlier_instance(spark, catalog_of, output):
 
 def test_the_service_turns_messages_into_alerts_feed_and_teams(spark, catalog_of, output):
     just_now = int((datetime.now(UTC) - START).total_seconds()) - 60
-    events = rounds_together("AB", 10, just_now) + [seat(name, just_now, 2.0) for name in "AB"]
+    long_round = [bet("B", just_now - 30_000, round_id="long"), bet("A", just_now, round_id="long")]
+    events = rounds_together("AB", 9, just_now) + [seat(name, just_now, 2.0) for name in "AB"]
+    events += long_round
     messages = [message(frame(e), n, TOPICS[e["event_type"]]) for n, e in enumerate(events)]
     catalog = catalog_of(wire_messages=[*messages, message(b"", 99)], wire_schemas=REGISTRY)
     inventory = run(

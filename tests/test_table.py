@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pitlens import storage
 from pitlens.functions.time import TimeRange
-from pitlens.sinks.table import LAYERS_PER_MERGE, Table, TableSpec, oldest
+from pitlens.operators.relational import time_spans
+from pitlens.sinks.table import LAYERS_PER_MERGE, Table, TableSpec, merging_in, oldest
 from tests.support.compare import values
 
 SPEC = TableSpec(
@@ -116,6 +118,29 @@ def test_concurrent_small_writes_are_all_kept_and_merged(spark, output, notes, d
     assert len(table.read().inputFiles()) < LAYERS_PER_MERGE
 
 
+def test_merging_can_be_left_to_a_pool_and_spares_other_dates(table, notes):
+    table.append(notes((0, 1, "old"), (0, 9, "new")))
+    old_files, pool = table.read(TimeRange(end=day(1))).inputFiles(), Mock()
+    with merging_in(pool):
+        for key in range(1, LAYERS_PER_MERGE):
+            table.append(notes((key, 9, "new")))
+    assert len(table.read().inputFiles()) == LAYERS_PER_MERGE + 1
+
+    merge, *arguments = pool.submit.call_args.args
+    merge(*arguments)
+    assert len(table.read().inputFiles()) == 2 and set(old_files) < set(table.read().inputFiles())
+    assert len(table.unused_folders()) == LAYERS_PER_MERGE
+
+
+def test_a_copy_that_comes_days_late_is_found_without_reading_the_days_between(table, notes):
+    table.append(notes(*((0, number, "stored") for number in range(1, 6))))
+    batch = notes((0, 1, "late copy"), (1, 5, "new"))
+    assert time_spans(batch, "at") == [TimeRange(day(1), day(1)), TimeRange(day(5), day(5))]
+    assert time_spans(batch, "at", at_most=1) == [TimeRange(day(1), day(5))]
+    assert len(table.not_stored(batch).inputFiles()) == 2
+    assert values(table.insert_new(batch), "text") == ["new"]
+
+
 def test_racing_inserts_store_a_key_once(spark, output, notes, table):
     with ThreadPoolExecutor(3) as pool:
         list(

@@ -4,13 +4,17 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations
 
+import pytest
+
 from pitlens.functions.time import TimeRange
-from pitlens.operators import coplay, graph
+from pitlens.operators import coplay, graph, network
+from pitlens.operators import teams as team_operators
 from pitlens.plans import teams, teams_sql
-from pitlens.plans.defaults import NIGHT
+from pitlens.plans.defaults import AS_OF, NIGHT
 from pitlens.schemas import PAIR
+from pitlens.storage import materialize
 from tests.support.compare import assert_same_rows, query, records, values
-from tests.support.rows import alert, player, rounds_together
+from tests.support.rows import alert, bet, outcome, player, rounds_together, seat
 
 SEATS = "table_id string, round_id string, player_id string"
 LINKS = "player_id_1 string, player_id_2 string"
@@ -86,6 +90,17 @@ def test_a_weak_bridge_does_not_merge_two_communities(spark):
     assert sorted(communities.values()) == ["0XYZ", "ABC"]
 
 
+def test_communities_settle_on_a_long_chain_and_on_two_sides_that_could_swap_for_ever(spark):
+    chain = [f"P{number:02d}" for number in range(40)]
+    links = [*zip(chain, chain[1:]), *((left, right) for left in "abcd" for right in "wxyz")]
+    weighted = spark.createDataFrame([(*link, 10) for link in links], f"{LINKS}, rounds long")
+    label = dict(values(graph.label_communities(weighted, "rounds"), "player_id", "community"))
+    for name, own in label.items():
+        votes = Counter(label[b if a == name else a] for a, b in links if name in (a, b))
+        assert votes[own] + 1 >= max(votes.values())
+    assert len(label) == 48 and len(set(label.values())) < 30
+
+
 def test_communities_hold_true_teammates_and_few_strangers(spark, large_night):
     community = dict(
         values(teams.team_communities(spark, large_night), "player_id", "community_id")
@@ -111,3 +126,74 @@ def test_a_counter_who_meets_a_team_once_is_left_solo(spark, catalog_of, empty_n
         ("COMMUNITY_S", True, 0.0),
     ]
     assert teams.team_communities(spark, empty_night).isEmpty()
+
+
+def test_the_network_of_a_chain_of_co_players(spark, catalog_of):
+    bets = rounds_together("AB", 10) + rounds_together("BC", 15, 10) + rounds_together("CD", 9, 30)
+    bets += rounds_together("XY", 5, 50) + rounds_together("XY", 5, 50, table_id="T2")
+    bets += rounds_together("XZ", 9, 60)
+    data = catalog_of(bet_events=bets * 2, stored_anomalies=[*map(alert, "ABCY")]).folder
+
+    pairs = [("A", "B", 10, 1, 10, 25), ("B", "C", 15, 1, 25, 24), ("X", "Y", 10, 2, 19, 10)]
+    assert values(teams.coplay_pairs(spark, data), "*") == pairs
+    assert values(teams.team_components(spark, data), "*") == [("TEAM_A", 3, 2, 0.25, [*"ABC"])]
+    unflagged = teams.hops_to_flagged(spark, data).where("NOT hops <=> 0")
+    assert values(unflagged, "*") == [("D", None, None), ("X", 1, "Y"), ("Z", None, None)]
+    ranks = dict(values(teams.suspicion_rank(spark, data), "player_id", "suspicion"))
+    assert ranks["X"] == pytest.approx(0.85 / 1.85 * (1 - 0.85**20))
+    assert sum(ranks.values()) == pytest.approx(4)
+
+
+def test_the_top_winner_of_a_losing_team_is_its_smallest_loser(spark, catalog_of):
+    data = catalog_of(
+        stored_teams=[{"detected_team_id": "t", "player_ids": [*"ABBC", None]}],
+        bet_events=[bet("A", 0, 1.005), bet("A", 1, 2.0, table_id="T2"), bet("X", 0)],
+        outcome_events=[outcome("A", 0, -7.0), outcome("B", 0, -3.0)] * 2,
+    ).folder
+    expected = [("t", 3, 1, 2, Decimal("3.01"), -10, "B")]
+    assert values(teams.suspected_team_profit(spark, data), "*") == expected
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The size of every scratch table that the team and network operators write."""
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for module in (network, team_operators):
+        monkeypatch.setattr(module, "materialize", counting)
+    return sizes
+
+
+def test_old_bets_go_no_further_than_the_scan_unless_their_round_is_recent(catalog_of, stored_rows):
+    month = [row for day in range(1, 31) for row in rounds_together("ABC", 100, -86_400 * day)]
+    long_round = [bet("B", -500_000, round_id="x"), *(bet(name, 0, round_id="x") for name in "AC")]
+    catalog = catalog_of(
+        bet_events=month + long_round + rounds_together("ABC", 9),
+        stored_anomalies=[*map(alert, "ABC")],
+    )
+    links = team_operators.flagged_links(catalog.anomalies, catalog.bets, AS_OF)
+    assert values(links, "*") == [("A", "B", 10), ("A", "C", 10)]
+    assert max(stored_rows) == 30
+
+
+@pytest.mark.parametrize("crowd", [0, 700])
+def test_a_witness_has_five_near_flat_bets_in_the_half_hour_before(
+    spark, catalog_of, stored_rows, crowd
+):
+    def history(name: str, first_at: float, first: float) -> list[dict]:
+        return [bet(name, first_at, first), *rounds_together([name], 5, first=1796)]
+
+    bets = history("spotter", 0, 50.0) + history("too early", -1e-6, 50.0)
+    bets += history("wild", 0, 50.5)
+    bets += [bet(f"bettor {n}", 1799, round_id="r1800") for n in range(crowd)]
+    entrants = ["big player", *(f"entrant {n}" for n in range(crowd))]
+    seats = [seat(name, 1800, 1.0) for name in entrants] + [seat("big player", 9000, 1.0)]
+    found = teams.spotter_call_ins(spark, catalog_of(bet_events=bets, seat_events=seats).folder)
+    rows = values(found, "*")
+    assert rows[0] == ("big player", "spotter", 1, 1, 2, 0.5) and len(rows) == len(entrants)
+    assert max(stored_rows) <= 3 * (crowd + 20)
