@@ -63,3 +63,17 @@ def test_ramps_are_decoded_and_unusable_players_reported(spark, catalog_of, outp
     assert values(report, "player_id", "reason") == [
         ("broke", "no_bankroll"), ("wordy", "bad_ramp")
     ]
+
+
+def test_each_refused_line_gets_the_first_reason_that_applies(spark, catalog_of):
+    valid = "T1\t25\t5000\t6\t0.65"
+    texts = [valid, valid + "\t", "\\N\tx\t5000\t6\t0.65", "T1\tx\t5000\t6\t0.65", valid]
+    stray = {"line_id": 9, "target_table": "Players", "line_text": valid}
+    data = catalog_of(roster_lines=[*lines("gaming_tables", *texts), stray]).folder
+    assert dict(values(roster.roster_rejects(spark, data), "line_id", "reason")) == {
+        1: "field_count",
+        2: "missing_value",
+        3: "bad_value",
+        4: "repeated_key",
+        9: "unknown_target",
+    }
