@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, mix
@@ -197,39 +197,66 @@ def _unsettled(seats: DataFrame) -> DataFrame:
 def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Clear crowded buckets of the documents that provably have no link left to find there.
 
-    A link to another component needs ``min_percent`` of a document's shingles to occur outside its
-    own. That dismisses, in linear time, the crowds that share no more than a boilerplate passage.
+    A document shares with another component at most its ``crossing`` shingles, those that occur
+    outside its own. That dismisses, in linear time, the crowds that have only a boilerplate passage
+    in common, and the copies whose edits alone put them too far from the bucket's shortest text.
     """
     is_crowded = F.col("size") > similarity.block_docs // 8
     crowded = seats.where(is_crowded)
     if crowded.isEmpty():
         return seats
 
-    def shingle_lists(some_texts: pa.Array) -> pa.Array:
-        sets = similarity.shingle_sets(some_texts)
-        return Lists(sets.values.view(np.int64), sets.bounds).to_arrow()
+    def could_link(other_shingles: Column) -> Column:
+        union = F.col("n_shingles") + F.greatest(other_shingles - F.col("crossing"), F.lit(0))
+        return 100 * F.col("crossing") >= similarity.min_percent * union
 
     members = texts.join(crowded.select("doc_id", "component").distinct(), "doc_id")
+    counted = crowded.join(_crossing_shingles(members, similarity), "doc_id")
+    hopeful = materialize(counted.where(could_link(F.lit(0))))
+    shortest = materialize(hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("shortest")))
+    hopeful = lookup(hopeful, shortest, "bucket").where(could_link(F.col("shortest")))
+    return seats.where(~is_crowded).union(hopeful.select(seats.columns))
+
+
+def _crossing_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with the number of its shingles that some other component has too."""
+
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        sets = similarity.shingle_sets(texts)
+        return Lists(sets.values.view(np.int64), sets.bounds).to_arrow()
+
     shingle = F.explode(map_texts("text", shingle_lists, "array<long>")).alias("shingle")
     shingles = materialize(members.select("doc_id", "component", shingle))
     crosses = (F.min("component") < F.max("component")).alias("crosses")
     widespread = shingles.groupBy("shingle").agg(crosses).where("crosses")
     crossing = lookup(shingles, widespread, "shingle", "left_semi")
-    hopeful = crowded.join(crossing.groupBy("doc_id").count(), "doc_id").where(
-        100 * F.col("count") >= similarity.min_percent * F.col("n_shingles")
-    )
-    return materialize(seats.where(~is_crowded).unionByName(hopeful.drop("count")))
+    return crossing.groupBy("doc_id").agg(F.count("*").alias("crossing"))
 
 
 def _with_strangers(seats: DataFrame) -> DataFrame:
-    """A ``batch`` for two blocks: their documents that share a bucket but not a component."""
-    present = seats.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    """A ``batch`` for any two blocks with documents that share a bucket but not a component.
+
+    A block sends those documents, or all of its own if listing them by bucket would take longer.
+    """
+    spread = F.min("component").alias("low"), F.max("component").alias("high")
+    cells = materialize(seats.groupBy("bucket", "block").agg(*spread, F.count("*").alias("n")))
+    others = cells.drop("n").toDF("bucket", "other", "other_low", "other_high")
+    batch = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("batch")
+    visits = materialize(
+        lookup(cells, others, "bucket", "inner")
+        .where("low < other_high OR other_low < high")
+        .select("block", batch, "bucket", "n")
+    )
+    docs = seats.select("block", "doc_id", "component").distinct()
+    demand = visits.groupBy("block", "batch").agg(F.sum("n").alias("seats"))
+    whole = materialize(
+        demand.join(docs.groupBy("block").count(), "block")
+        .where("seats >= count")
+        .select("block", "batch")
     )
-    met = lookup(seats, present, "bucket", "inner")
-    batch = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    strangers = met.where("component != lowest OR component != highest")
-    return strangers.select(batch.alias("batch"), "doc_id", "component")
+    some = visits.join(whole, ["block", "batch"], "left_anti").join(seats, ["block", "bucket"])
+    wanted = ["batch", "doc_id", "component"]
+    return whole.join(docs, "block").select(wanted).union(some.select(wanted))
 
 
 def _verified_links(batches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
