@@ -27,7 +27,7 @@ from pitlens.llm.columns import broadcast_if_few, spare_name, with_fields
 from pitlens.llm.superminhash import band_keys, signatures
 from pitlens.llm.union_find import LINKS, DisjointSets, find_roots
 from pitlens.llm.words import Words
-from pitlens.operators.skew import lookup
+from pitlens.operators.skew import lookup, sieved
 from pitlens.storage import materialize, materialize_outcome
 
 _DIGEST = ["digest_1", "digest_2"]
@@ -92,18 +92,16 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = map_texts("text", partial(_sketch, similarity), _SKETCH)
     sketches = materialize(with_fields(texts, sketch).drop("text"))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = _equal_sets(linkable)
-    different = linkable.join(copies, ["doc_id", *_DIGEST], "left_anti")
+    different, copies = _distinct_sets(linkable)
 
-    # A seat is a document's place in one bucket. At first no components are told apart.
-    bucket, unknown = F.explode("buckets").alias("bucket"), F.lit(0).alias("component")
-    seats = _in_blocks(different.select("doc_id", "n_shingles", bucket, unknown), similarity)
+    # At first no components are told apart.
+    seats = _in_blocks(_shared_seats(different).withColumn("component", F.lit(0)), similarity)
     seated = broadcast_if_few(seats.select("doc_id").distinct())
     candidates = texts.join(seated, "doc_id", "left_semi").withColumn("text", readable("text"))
     candidates = materialize(candidates.distinct())
 
     links = _verified_links(_with_leaders(seats), candidates, similarity)
-    roots = find_roots(links.union(copies.select("doc_id", "original")))
+    roots = find_roots(links.union(copies))
 
     unsettled = _unsettled(_with_components(seats, roots))
     if not unsettled.isEmpty():
@@ -133,14 +131,25 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """The documents whose set, by its 128-bit digest, is also that of a lower id, ``original``."""
-    digests = sketches.select("doc_id", *_DIGEST)
-    ids = digests.groupBy(*_DIGEST).agg(
-        F.min("doc_id").alias("original"), F.max("doc_id").alias("last")
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch of lowest id for each 128-bit digest of a set, and links to it from the others."""
+    different = materialize(
+        sketches.groupBy(*_DIGEST).agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "buckets")),
+        )
     )
-    copied = materialize(ids.where("original < last").drop("last"))
-    return materialize(lookup(digests, copied, _DIGEST, "inner").where("doc_id > original"))
+    copied = different.where("copies > 1").select(*_DIGEST, F.col("doc_id").alias("original"))
+    copies = lookup(sketches.select("doc_id", *_DIGEST), copied, _DIGEST, "inner")
+    return different, materialize(copies.where("doc_id > original").select("doc_id", "original"))
+
+
+def _shared_seats(sketches: DataFrame) -> DataFrame:
+    """A seat, a document's place in a ``bucket``, for every bucket that has several."""
+    seats = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = materialize(seats.groupBy("bucket").count().where("count > 1").drop("count"))
+    return materialize(lookup(sieved(seats, shared, ["bucket"]), shared, "bucket", "left_semi"))
 
 
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
