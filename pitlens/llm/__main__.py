@@ -1,56 +1,4 @@
-"""The command line: ``python -m pitlens.llm JOB --data FOLDER --save FOLDER``."""
-
-import argparse
-import inspect
-from collections.abc import Sequence
-
-from pitlens.llm import jobs
-from pitlens.session import build_session
-from pitlens.storage import scratch_scope
-
-JOBS = (
-    jobs.page_texts,
-    jobs.document_languages,
-    jobs.quality_scores,
-    jobs.quality_verdicts,
-    jobs.near_duplicate_groups,
-    jobs.texts_without_repeats,
-    jobs.benchmark_leaks,
-    jobs.file_licenses,
-    jobs.document_tokens,
-    jobs.document_shards,
-)
-
-# A limit on rows alone would let a batch of long documents fill a Python worker's memory.
-SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 2**20)}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, with a flag for each of its optional parameters."""
-    parser = argparse.ArgumentParser("pitlens.llm", description="Corpus preparation on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="the corpus folder")
-        command.add_argument("--save", required=True, help="a new Parquet folder for the result")
-        command.add_argument("--master", help="the Spark master; by default spark-submit decides")
-        for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-            usual = parameter.default
-            kind = str if usual is None else type(usual)
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=usual)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and save its result."""
-    flags = vars(build_parser().parse_args(argv))
-    job, data_dir, result_dir = (flags.pop(name) for name in ("job", "data", "save"))
-    spark = build_session(f"pitlens {job.__name__}", flags.pop("master"), SETTINGS)
-    with scratch_scope():
-        job(spark, data_dir, **flags).write.parquet(result_dir)
-
+from pitlens.llm.cli import main
 
 if __name__ == "__main__":
     main()

@@ -49,7 +49,7 @@ def test_notices_are_found_however_they_are_wrapped_and_wherever_they_stand():
         f"{prose(200_000, 'long')}\nLicensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "(c) 2020 Example Ltd. All rights reserved.": "LicenseRef-Proprietary",
         "Komm mit. Mit.": None,
-        "The driver was released under the condition that they hand in their license.": None,
+        "The pilot was released under the condition that they hand in their license.": None,
     }
     assert licenses_of(list(cases)) == list(cases.values())
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pitlens.llm.__main__ import main
+from pitlens.llm.cli import main
 from pitlens.llm.tokenization import decode, load_vocabulary
 from pitlens.storage import materialize, shared_root
 from tests.llm.texts import ODD_TEXTS, edited, prose
