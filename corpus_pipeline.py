@@ -5,9 +5,13 @@ All but the last return the documents' own columns. Null, empty and repeated row
 the stage's operator describes, and no documents in means none out.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlens.llm.cli import add_common_flags, run_and_save
 from pitlens.llm.corpus import Corpus
 from pitlens.llm.decontamination import drop_contaminated, split_items
 from pitlens.llm.near_dedup import drop_near_duplicates
@@ -65,3 +69,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_outcome(lambda: stage(spark, after(earlier), sf_dir))
 
     return after(STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    add_common_flags(parser)
+    run_and_save(run, **vars(parser.parse_args(argv)))
+
+
+if __name__ == "__main__":
+    main()
