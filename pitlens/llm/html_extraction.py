@@ -34,6 +34,8 @@ _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "has-sidebar" and "tag-cookies" describe an element, but do not name it.
+_MODIFIER = re.compile(r"\b(has|with|without|no|category|tag)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Templates with at most this many hashes in all are broadcast, and the pages are not shuffled.
@@ -212,7 +214,7 @@ def _labels(element: Element) -> set[str]:
         if (name, value) == ("role", "main"):
             labels.add("<main>")
         elif name in ("class", "id", "role"):
-            labels.update(word.lower() for word in _WORD.findall(value))
+            labels.update(word.lower() for word in _WORD.findall(_MODIFIER.sub(r"\1", value)))
         elif name == "hidden" or name == "style" and _HIDDEN_STYLE.search(value):
             labels.add("<hidden>")
     return labels
@@ -225,7 +227,7 @@ def _is_article(element: Element | None) -> bool:
 def _is_chrome(element: Element, labels: set[str], in_article: bool, around_article: bool) -> bool:
     """Whether the markup declares an element to be no part of the article.
 
-    A wrapper around the headline is spared whatever it is called, as in ``class="has-sidebar"``.
+    A wrapper around the headline is spared whatever it is called.
     """
     if element.tag in _CHROME_TAGS or "<hidden>" in labels:
         return True

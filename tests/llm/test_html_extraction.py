@@ -68,7 +68,8 @@ def test_what_the_markup_of_a_single_page_tells(spark):
         '<div id="cookieNotice">c</div><p>text<div class="x user-comments"><p>first!': "text",
         '<p hidden>h<p style="display: none">d<p class="download shadow">text': "text",
         '<p><a href="/">Home</a> | <a href="/b">Blog</a><p>See <a href="/c">it</a>!': "See it!",
-        '<div class="has-sidebar"><h1>Title</h1><p>text</p></div>': "Title\ntext",
+        '<form class="sidebar-left"><h1>Title</h1><p>text</p></form>': "Title\ntext",
+        '<div class="page-with-sidebar"><article class="tag-cookies">Recipe</article>': "Recipe",
         "out<main>near<article><header>Title</header>text<footer>f</article>": "Title\ntext",
         "<article>teaser</article><article>the real story</article>": "the real story",
         "<div>" * 20_000 + "deep" + "</p>" * 20_000: "deep",
