@@ -11,6 +11,7 @@ may hold a third of the corpus, so its pairs are never listed. Instead:
    are verified against each other. So every candidate pair is either compared or connected anyway.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, mix
-from pitlens.llm.batches import map_texts, readable, struct_of
+from pitlens.llm.batches import map_texts, readable, slices, struct_of
 from pitlens.llm.columns import broadcast_if_few, spare_name, with_fields
 from pitlens.llm.superminhash import band_keys, signatures
 from pitlens.llm.union_find import LINKS, DisjointSets, find_roots
@@ -32,6 +33,7 @@ from pitlens.storage import materialize, materialize_outcome
 
 _DIGEST = ["digest_1", "digest_2"]
 _SKETCH = "n_shingles long, digest_1 long, digest_2 long, buckets array<long>"
+_FEW_HOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -206,9 +208,9 @@ def _unsettled(seats: DataFrame) -> DataFrame:
 def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Clear crowded buckets of the documents that provably have no link left to find there.
 
-    A document shares with another component at most its ``crossing`` shingles, those that occur
-    outside its own. That dismisses, in linear time, the crowds that have only a boilerplate passage
-    in common, and the copies whose edits alone put them too far from the bucket's shortest text.
+    A document cannot share its ``private`` shingles, those that no other component has. That
+    dismisses, in linear time, the crowds that have only a boilerplate passage in common, and the
+    copies whose own edits already put them too far from the bucket's shortest text.
     """
     is_crowded = F.col("size") > similarity.block_docs // 8
     crowded = seats.where(is_crowded)
@@ -216,30 +218,45 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
         return seats
 
     def could_link(other_shingles: Column) -> Column:
-        union = F.col("n_shingles") + F.greatest(other_shingles - F.col("crossing"), F.lit(0))
-        return 100 * F.col("crossing") >= similarity.min_percent * union
+        common = F.col("n_shingles") - F.nvl("private", F.lit(0))
+        union = F.col("n_shingles") + F.greatest(other_shingles - common, F.lit(0))
+        return 100 * common >= similarity.min_percent * union
 
-    members = texts.join(crowded.select("doc_id", "component").distinct(), "doc_id")
-    counted = crowded.join(_crossing_shingles(members, similarity), "doc_id")
+    members = texts.repartition("doc_id").join(
+        crowded.select("doc_id", "component").distinct(), "doc_id"
+    )
+    counted = crowded.join(_private_shingles(members, similarity), "doc_id", "left")
     hopeful = materialize(counted.where(could_link(F.lit(0))))
     shortest = materialize(hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("shortest")))
     hopeful = lookup(hopeful, shortest, "bucket").where(could_link(F.col("shortest")))
-    return seats.where(~is_crowded).union(hopeful.select(seats.columns))
+    return materialize(seats.where(~is_crowded).union(hopeful.select(seats.columns)))
 
 
-def _crossing_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` with the number of its shingles that some other component has too."""
+def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with a lower bound on the number of its ``private`` shingles.
 
-    def shingle_lists(texts: pa.Array) -> pa.Array:
-        sets = similarity.shingle_sets(texts)
-        return Lists(sets.values.view(np.int64), sets.bounds).to_arrow()
+    A shingle that many texts of a slice have is taken to be public, and goes on as a single row
+    without a holder. So the common passages of a crowd are hardly shuffled.
+    """
 
-    shingle = F.explode(map_texts("text", shingle_lists, "array<long>")).alias("shingle")
-    shingles = materialize(members.select("doc_id", "component", shingle))
-    crosses = (F.min("component") < F.max("component")).alias("crosses")
-    widespread = shingles.groupBy("shingle").agg(crosses).where("crosses")
-    crossing = lookup(shingles, widespread, "shingle", "left_semi")
-    return crossing.groupBy("doc_id").agg(F.count("*").alias("crossing"))
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            sets, docs = similarity.shingle_sets(some["text"]), some.drop_columns(["text"])
+            codes, different = pd.factorize(sets.values.view(np.int64))
+            is_rare = np.bincount(codes) <= _FEW_HOLDERS
+            listed = is_rare[codes]
+            owners = pa.array(sets.owners[listed]), pa.nulls((~is_rare).sum(), pa.int64())
+            shingles = np.concatenate([different[codes[listed]], different[~is_rare]])
+            yield docs.take(pa.concat_arrays(owners)).append_column("shingle", pa.array(shingles))
+
+    held = members.mapInArrow(holders, "doc_id long, component long, shingle long")
+    everyone = Window.partitionBy("shingle")
+    lowest, highest = F.min("component").over(everyone), F.max("component").over(everyone)
+    is_private = (lowest == highest) & F.bool_and(F.col("doc_id").isNotNull()).over(everyone)
+    private = held.withColumn("is_private", is_private).where("is_private")
+    # An id with several texts gets no bound, as it is not known which of them a seat belongs to.
+    counts = private.groupBy("doc_id").agg(F.count("*").alias("private"))
+    return counts.join(members.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
 
 
 def _with_strangers(seats: DataFrame) -> DataFrame:
