@@ -26,7 +26,7 @@ from pitlens.llm.arrays import Lists, mix
 from pitlens.llm.batches import map_texts, readable, slices, struct_of
 from pitlens.llm.columns import broadcast_if_few, spare_name, with_fields
 from pitlens.llm.superminhash import band_keys, signatures
-from pitlens.llm.union_find import LINKS, DisjointSets, find_roots
+from pitlens.llm.union_find import LINKS, DisjointSets, find_roots, merge_roots
 from pitlens.llm.words import Words
 from pitlens.operators.skew import lookup, sieved
 from pitlens.storage import materialize, materialize_outcome
@@ -110,7 +110,7 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
         seats = _in_blocks(_without_hopeless(unsettled, candidates, similarity), similarity)
         links = _verified_links(_with_strangers(seats), candidates, similarity)
         if not links.isEmpty():
-            roots = find_roots(roots.union(links))
+            roots = merge_roots(roots, links)
 
     return _with_components(sketches, roots).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
@@ -222,9 +222,7 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
         union = F.col("n_shingles") + F.greatest(other_shingles - common, F.lit(0))
         return 100 * common >= similarity.min_percent * union
 
-    members = texts.repartition("doc_id").join(
-        crowded.select("doc_id", "component").distinct(), "doc_id"
-    )
+    members = texts.join(materialize(crowded.select("doc_id", "component").distinct()), "doc_id")
     counted = crowded.join(_private_shingles(members, similarity), "doc_id", "left")
     hopeful = materialize(counted.where(could_link(F.lit(0))))
     shortest = materialize(hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("shortest")))
@@ -249,7 +247,8 @@ def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = np.concatenate([different[codes[listed]], different[~is_rare]])
             yield docs.take(pa.concat_arrays(owners)).append_column("shingle", pa.array(shingles))
 
-    held = members.mapInArrow(holders, "doc_id long, component long, shingle long")
+    even_shares = members.repartitionByRange("doc_id")
+    held = even_shares.mapInArrow(holders, "doc_id long, component long, shingle long")
     everyone = Window.partitionBy("shingle")
     lowest, highest = F.min("component").over(everyone), F.max("component").over(everyone)
     is_private = (lowest == highest) & F.bool_and(F.col("doc_id").isNotNull()).over(everyone)

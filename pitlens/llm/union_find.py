@@ -44,12 +44,21 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     tasks = max(math.ceil(links.count() / links_per_task), 1)
     while True:
         stars = materialize(links.repartition(tasks, "node").mapInArrow(_stars, LINKS))
-        if tasks == 1 or _are_disjoint(stars):
+        if _are_disjoint(stars):
             return stars
-        above = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = lookup(stars, above, "parent").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
+        links = _jump(stars, stars.groupBy("node").agg(F.min("parent")))
+
+
+def merge_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of ``find_roots`` after further links, each between the roots of two components."""
+    new_roots = find_roots(links)
+    return _jump(roots, new_roots).union(new_roots)
+
+
+def _jump(links: DataFrame, above: DataFrame) -> DataFrame:
+    """Point each link at its parent's parent, where ``above`` names one."""
+    joined = lookup(links, above.toDF("parent", "grandparent"), "parent")
+    return joined.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 from pitlens.llm import columns, jobs, jobs_sql, near_dedup, superminhash
 from pitlens.llm.arrays import Lists, bounds_of, mix, noise
 from pitlens.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
-from pitlens.llm.union_find import LINKS, find_roots
+from pitlens.llm.union_find import LINKS, find_roots, merge_roots
 from tests.llm.texts import corpus_query, edited, prose
 from tests.support.compare import assert_same_rows, records, values
 
@@ -58,6 +58,9 @@ def test_union_find_joins_chains_and_stars_across_tasks(spark):
     expected = [(node, min(group)) for group in (chain, star) for node in sorted(group)[1:]]
     assert values(roots, "node", "parent") == sorted(expected)
 
+    bridge = spark.createDataFrame([(min(chain), min(star))], LINKS)
+    assert values(merge_roots(roots, bridge), "*") == [(node, min(ids)) for node in sorted(ids)[1:]]
+
 
 def test_the_corpus_is_grouped_as_sql_does(spark, small_corpus):
     expected = corpus_query(small_corpus, jobs_sql.NEAR_DUPLICATE_GROUPS)
