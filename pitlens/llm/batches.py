@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -20,6 +20,20 @@ SLICE_BYTES = 2**20
 
 _BYTES_PER_ROW = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def limit_batches() -> None:
+    """Lower the active session's limit on the bytes of an Arrow batch. This changes no result.
+
+    A batch is held several times over outside an executor's heap, and Spark's own limits let ten
+    thousand long documents into one. The setting is read when a query runs, so it has to stay.
+    """
+    spark = SparkSession.active()
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows holding about ``slice_bytes`` each. A longer text is never cut."""
@@ -47,6 +61,7 @@ def map_texts(
             for rows in slices(texts, slice_bytes):
                 yield compute(texts[rows])
 
+    limit_batches()
     return F.arrow_udf(over_slices, returns)(readable(text))
 
 

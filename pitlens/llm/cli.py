@@ -23,9 +23,6 @@ JOBS = (
     jobs.document_shards,
 )
 
-# A limit on rows alone would let a batch of long documents fill a Python worker's memory.
-SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 2**20)}
-
 
 def add_common_flags(command: argparse.ArgumentParser) -> None:
     """The flags that ``run_and_save`` takes."""
@@ -54,7 +51,7 @@ def run_and_save(
     job: Callable[..., DataFrame], data: str, save: str, master: str | None, **arguments: object
 ) -> None:
     """Run a job on a corpus folder, write its result and remove its scratch tables."""
-    spark = build_session(f"pitlens {job.__name__}", master, SETTINGS)
+    spark = build_session(f"pitlens {job.__name__}", master)
     with scratch_scope():
         job(spark, data, **arguments).write.parquet(save)
 

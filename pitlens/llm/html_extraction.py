@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, hash_spans
-from pitlens.llm.batches import map_texts, readable, slices, struct_of
+from pitlens.llm.batches import limit_batches, map_texts, readable, slices, struct_of
 from pitlens.llm.columns import spare_name, with_fields
 from pitlens.llm.html_tree import HEADINGS, Element, Page
 from pitlens.operators.skew import lookup
@@ -124,6 +124,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
                 )
                 yield struct_of(text=texts, n_chars=[*map(len, texts)], n_template_blocks=deleted)
 
+    limit_batches()
     host, template = spare_name(pages, "host"), spare_name(pages, "template")
     hosted = pages.withColumn(host, host_of(F.col("url")))
     templates = templates.select("host", "template").toDF(host, template)

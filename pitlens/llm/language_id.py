@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, bounds_of, hash_spans, ranges, run_starts
-from pitlens.llm.batches import map_texts, readable, slices, struct_of
+from pitlens.llm.batches import limit_batches, map_texts, readable, slices, struct_of
 from pitlens.llm.columns import with_fields
 from pitlens.llm.words import Words
 from pitlens.operators.skew import lookup
@@ -100,6 +100,7 @@ def fit_languages(
     Raises:
         ValueError: if there are so many languages that the model would exceed ``max_entries``.
     """
+    limit_batches()
     labelled = examples.where(F.col("lang").isNotNull())
     total = F.sum("uses").alias("uses")
     with scratch_scope():

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, bounds_of, hash_spans, noise, run_starts
-from pitlens.llm.batches import readable, slices, struct_of
+from pitlens.llm.batches import limit_batches, readable, slices, struct_of
 from pitlens.llm.columns import spare_name, with_fields
 from pitlens.llm.words import Words
 
@@ -28,6 +28,8 @@ from pitlens.llm.words import Words
 _GEAR = noise(np.arange(256)).astype(np.uint16)
 _GEAR_BYTES = 16
 
+_CHUNKS_AT_ONCE = 2**19
+
 _CLAIM = "digest long, doc_id long, beaten boolean"
 _RESULT = """
     text string, n_chunks long, removed_words long, removed_bytes long,
@@ -124,6 +126,7 @@ def _window_minima(values: np.ndarray, owners: np.ndarray, width: int) -> np.nda
 
 def _with_repeats(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, Column, list[str]]:
     """The documents with two helper columns, the result as a struct over them, and their names."""
+    limit_batches()
     key, repeats = spare_name(docs, "key"), spare_name(docs, "repeats")
     seen = _seen_earlier(docs, chunking).toDF(key, repeats)
 
@@ -139,8 +142,8 @@ def _with_repeats(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, Colum
 def _seen_earlier(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``doc_id`` with the digests of those of its chunks that a lower id has too.
 
-    A chunk that is already ``beaten`` within its batch skips the corpus-wide comparison. However
-    common a digest is, at most one row for each batch therefore meets in one task.
+    A chunk that is already ``beaten`` within its task skips the corpus-wide comparison. However
+    common a digest is, only one row of it for every half million chunks therefore meets in a task.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), readable("text").alias("text")
@@ -153,25 +156,30 @@ def _seen_earlier(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _claims(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, doc_ids = batch["text"], batch["doc_id"].to_numpy()
-        parts = [
-            Chunks(texts[rows], chunking.max_chunk_words).digests.distinct()
-            for rows in slices(texts)
-        ]
-        digests = np.concatenate([part.values for part in parts])
-        holders = np.repeat(doc_ids, np.concatenate([part.counts for part in parts]))
-        codes, different = pd.factorize(digests)
-        lowest = np.full(len(different), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, codes, holders)
-        lost = holders > lowest[codes]
-        yield pa.record_batch(
-            {
-                "digest": np.concatenate([different, digests[lost]]),
-                "doc_id": np.concatenate([lowest, holders[lost]]),
-                "beaten": np.repeat([False, True], [len(different), lost.sum()]),
-            }
-        )
+    digests, holders = [], []
+    for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        found = Chunks(some["text"], chunking.max_chunk_words).digests.distinct()
+        digests.append(found.values)
+        holders.append(some["doc_id"].to_numpy()[found.owners])
+        if sum(map(len, digests)) >= _CHUNKS_AT_ONCE:
+            yield _settled_locally(np.concatenate(digests), np.concatenate(holders))
+            digests, holders = [], []
+    if digests:
+        yield _settled_locally(np.concatenate(digests), np.concatenate(holders))
+
+
+def _settled_locally(digests: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    codes, different = pd.factorize(digests)
+    lowest = np.full(len(different), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, codes, holders)
+    lost = holders > lowest[codes]
+    return pa.record_batch(
+        {
+            "digest": np.concatenate([different, digests[lost]]),
+            "doc_id": np.concatenate([lowest, holders[lost]]),
+            "beaten": np.repeat([False, True], [len(different), lost.sum()]),
+        }
+    )
 
 
 def _rewrite(texts: pa.Array, seen_earlier: Lists, chunking: Chunking) -> pa.Array:

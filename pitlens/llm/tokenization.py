@@ -3,7 +3,7 @@
 import os
 from array import array
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pitlens.llm.arrays import Lists, bounds_of
-from pitlens.llm.batches import map_texts, struct_of
+from pitlens.llm.batches import limit_batches, map_texts, struct_of
 from pitlens.llm.columns import with_fields
 from pitlens.llm.viterbi import StreamingViterbi
 
@@ -106,14 +106,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give a null text. Control ids, null elements and ids beyond the vocabulary spell
     nothing, and bytes that do not form a character become U+FFFD.
     """
-    codec = Codec(vocabulary)
-
-    def texts(ids: pa.Array) -> pa.Array:
-        sizes = np.cumsum(Lists.of_arrow(ids).counts) // _SLICE_BYTES
-        cuts = [*np.flatnonzero(np.diff(sizes, prepend=-1)), len(ids)]
-        return pa.concat_arrays([codec.decode(ids[start:stop]) for start, stop in pairwise(cuts)])
-
-    return encoded.withColumn("text", F.arrow_udf(texts, "string")("token_ids"))
+    limit_batches()
+    return encoded.withColumn("text", F.arrow_udf(Codec(vocabulary).decode, "string")("token_ids"))
 
 
 class Codec:
@@ -125,6 +119,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         prefix, nothing = (pa.scalar(part, texts.type) for part in (self._vocabulary.prefix, ""))
@@ -138,9 +133,10 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(Lists(data, cuts).to_strings())
 
-        remembered = self._remembered_ids
+        if len(self._remembered) > _CACHED_SEGMENTS:
+            self._remembered.clear()
         packed = [
-            remembered(segment) if len(segment) <= _LONGEST_CACHED else self._packed_ids(segment)
+            self._remembered.get(segment) or self._packed_ids(segment)
             for segment in segments.dictionary.to_numpy(zero_copy_only=False)
         ]
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
@@ -168,11 +164,10 @@ class Codec:
                 found.extend(map(ids.get, self._viterbi.pieces(characters)))
             else:
                 found.extend(byte_ids[byte] for byte in "".join(characters).encode())
-        return found.tobytes()
-
-    @cached_property
-    def _remembered_ids(self):
-        return lru_cache(_CACHED_SEGMENTS)(self._packed_ids)
+        packed = found.tobytes()
+        if len(segment) <= _LONGEST_CACHED:
+            self._remembered[segment] = packed
+        return packed
 
     @cached_property
     def _viterbi(self) -> StreamingViterbi:
