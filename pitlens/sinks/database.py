@@ -54,6 +54,12 @@ class Database:
         finally:
             connection.close()
 
+    def read(self, table: str) -> DataFrame:
+        """A table of the database. Spark sends it the columns and filters that a query needs."""
+        return self.spark.read.option("fetchsize", 10_000).jdbc(
+            self.url, table, properties=dict(self.properties)
+        )
+
     def load(self, rows: DataFrame, table: str) -> None:
         """Append rows to an existing table from the executors."""
         writer = rows.repartition(self.max_connections).write
@@ -83,6 +89,10 @@ class MirroredTable(Table):
         definition = ", ".join([*columns, f"PRIMARY KEY ({', '.join(spec.key)})"])
         database.execute(f"CREATE TABLE IF NOT EXISTS {spec.name} ({definition})")
 
+    def read_database(self) -> DataFrame:
+        """The rows as the database has them, with whatever other systems have written there."""
+        return self.spec.conform(self._database.read(self.spec.name))
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         written, dated_by = super().upsert(rows), self.spec.dated_by
         if not written.isEmpty():

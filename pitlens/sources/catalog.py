@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +38,16 @@ class Catalog:
             return stored.read().select(*INPUT_TABLES[table])
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self._path(table))
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table, as input or as a result that supersedes it."""
+        is_stored = table in _SUPERSEDED_BY and self.stored(_SUPERSEDED_BY[table]) is not None
+        return is_stored or SharedPath(self.spark, self._path(table)).exists()
+
     def read_or_empty(self, table: str) -> DataFrame:
         """As ``read``, for a table that a new installation does not have yet."""
-        try:
+        if self.has(table):
             return self.read(table)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], ddl(INPUT_TABLES[table])).limit(0)
+        return self.spark.createDataFrame([], ddl(INPUT_TABLES[table])).limit(0)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that also picks up files added later."""

@@ -12,7 +12,7 @@ from pitlens.operators.feed import feed_bets
 from pitlens.operators.relational import time_span, union_all
 from pitlens.operators.teams import detect_teams, flagged_players
 from pitlens.rules import TEAM_RULES
-from pitlens.sinks.specs import GAME_EVENTS, PLAYER_ANOMALIES
+from pitlens.sinks.specs import GAME_EVENTS, PLAYER_ANOMALIES, PLAYERS
 from pitlens.sinks.table import Table, TableSpec, oldest
 from pitlens.sinks.warehouse import Warehouse
 from pitlens.sources.catalog import Catalog
@@ -47,12 +47,21 @@ def upsert_teams(
 
 
 def stored_evidence(warehouse: Warehouse, catalog: Catalog) -> Evidence:
-    """All that the detectors and the feed have written to a warehouse when a run starts."""
+    """All that the detectors and the feed have written to a warehouse when a run starts.
+
+    The roster is that of the data folder, or if it has none, that of the dashboard's database.
+    """
     anomalies, feed = warehouse.table(PLAYER_ANOMALIES), warehouse.table(GAME_EVENTS)
+
+    def roster() -> DataFrame:
+        if warehouse.database and not catalog.has("players"):
+            return warehouse.table(PLAYERS).read_database()
+        return catalog.read_or_empty("players")
+
     return lambda as_of: (
         anomalies.read(TimeRange(start=as_of - TEAM_RULES.lookback)),
         feed_bets(feed.read()),
-        catalog.read_or_empty("players"),
+        roster(),
     )
 
 

@@ -15,12 +15,14 @@ from pitlens.operators.detectors import strongest, wonging_findings
 from pitlens.plans import detection, feed, roster, teams
 from pitlens.schemas import ANOMALIES, ddl
 from pitlens.sinks.database import Database
-from pitlens.sinks.specs import PLAYER_ANOMALIES
+from pitlens.sinks.specs import PLAYER_ANOMALIES, PLAYERS
 from pitlens.sinks.warehouse import Warehouse
+from pitlens.sources.catalog import Catalog
 from pitlens.streaming.detectors import anomaly_store
+from pitlens.streaming.team_service import stored_evidence
 from tests.support.compare import arrow_records, assert_same_rows, records, values
 from tests.support.jobs import run
-from tests.support.rows import alert, rounds_together, seat, write_tables
+from tests.support.rows import START, alert, player, rounds_together, seat, write_tables
 
 
 class InProcessDatabase:
@@ -41,6 +43,10 @@ class InProcessDatabase:
             self.connection.execute(f"INSERT INTO {table} FROM loaded UNION ALL FROM loaded")
             self.connection.unregister("loaded")
 
+    def read(self, table):
+        with self._lock:
+            return self.spark.createDataFrame(self.connection.sql(f"FROM {table}").to_arrow_table())
+
     def rows(self, table, columns):
         result = self.connection.sql(f"SELECT {', '.join(columns)} FROM {table}")
         return arrow_records(result.to_arrow_table())
@@ -90,6 +96,17 @@ def test_a_team_renamed_in_the_database_keeps_its_name(spark, catalog_of, wareho
     assert warehouse.database.rows("detected_teams", expected) == [expected]
 
 
+def test_without_a_roster_of_its_own_the_team_job_reads_the_databases(
+    spark, catalog_of, warehouse, tmp_path
+):
+    warehouse.table(PLAYERS)
+    warehouse.database.execute("INSERT INTO players (player_id, team_id) VALUES ('A', 'CREW')")
+    folders = {Catalog(spark, str(tmp_path)): ["A"], catalog_of(players=[player("B")]): ["B"]}
+    for catalog, expected in folders.items():
+        _, _, players = stored_evidence(warehouse, catalog)(START)
+        assert values(players, "player_id") == expected
+
+
 def test_jdbc_statements_take_effect_together_or_not_at_all(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = Database(spark, "jdbc:derby:memory:pitlens", {"create": "true"}, max_connections=2)
@@ -97,4 +114,4 @@ def test_jdbc_statements_take_effect_together_or_not_at_all(spark, tmp_path):
     database.load(spark.range(3), "numbers")
     with pytest.raises(Py4JJavaError):
         database.execute("DELETE FROM numbers", "INSERT INTO missing VALUES (1)")
-    assert values(spark.read.jdbc(database.url, "numbers"), "id") == [0, 1, 2]
+    assert values(database.read("numbers"), "id") == [0, 1, 2]
