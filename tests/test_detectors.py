@@ -98,3 +98,12 @@ def test_a_backfill_replaces_the_dates_it_covers_and_no_others(spark, catalog_of
     stored = detection.anomaly_backfill(spark, second.folder, output=output)
     expected = [(at(0), "old"), (at(days[1]), "new")]
     assert values(stored, "anomaly_detected_at", "player_id") == expected
+
+
+def test_the_stream_alerts_on_twenty_bets_that_follow_the_count(spark, catalog_of):
+    hands = {"counter": 20, "brief": 19}
+    bets = [bet(name, n, 25.0 + n, float(n)) for name in hands for n in range(hands[name])]
+    bets += [bet("flat", n, 25.1, float(n)) for n in range(30)]
+    alerts = run(detection.card_counting_stream, spark, catalog_of(bet_events=bets).folder)
+    found = values(alerts, "player_id", "anomaly_detected_at", "anomaly_confidence", "count_corr")
+    assert found == [("counter", at(300 * nth), 1, pytest.approx(1)) for nth in range(1, 7)]
