@@ -1,4 +1,4 @@
-"""Jobs that meet a new schema, or another registry."""
+"""Jobs that meet a new schema, or another registry. The broken messages are made up for them."""
 
 import json
 from pathlib import Path
