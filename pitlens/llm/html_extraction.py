@@ -8,7 +8,7 @@ markup itself declares to lie outside the article goes as well.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -158,16 +158,14 @@ class _Layout:
         self._prose: set[Element] = set()
 
         labels = {element: _labels(element) for element in self._page.elements}
-        around_article = set()
-        for element in reversed(self._page.elements):
-            if element in around_article or "<main>" in labels[element] or element.tag == "h1":
-                around_article.add(element.parent)
+        around_main = _ancestors(element for element in labels if "<main>" in labels[element])
+        around_headline = _ancestors(element for element in labels if element.tag == "h1")
+        around_main |= _ancestors(filter(_is_article, around_headline))
 
         for element, words in labels.items():
             article = self._article_of.get(element.parent)
-            if element.parent in self._chrome or _is_chrome(
-                element, words, article is not None, element in around_article
-            ):
+            is_chrome = _is_chrome(element, words, article is not None, element in around_headline)
+            if element.parent in self._chrome or is_chrome and element not in around_main:
                 self._chrome.add(element)
             elif "<main>" in words or element.tag == "article" and not _is_article(article):
                 article = element
@@ -225,13 +223,21 @@ def _is_article(element: Element | None) -> bool:
     return element is not None and element.tag == "article"
 
 
-def _is_chrome(element: Element, labels: set[str], in_article: bool, around_article: bool) -> bool:
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
+def _is_chrome(element: Element, labels: set[str], in_article: bool, has_headline: bool) -> bool:
     """Whether the markup declares an element to be no part of the article.
 
-    A wrapper around the headline is spared whatever it is called.
+    A wrapper around a headline is spared whatever it is called, unless it is the site's header.
     """
     if element.tag in _CHROME_TAGS or "<hidden>" in labels:
         return True
     if element.tag == "header" or labels & {"header", "masthead"}:
         return not in_article
-    return not around_article and (element.tag == "form" or bool(labels & _CHROME_WORDS))
+    return not has_headline and (element.tag == "form" or bool(labels & _CHROME_WORDS))

@@ -71,6 +71,7 @@ def test_what_the_markup_of_a_single_page_tells(spark):
         '<form class="sidebar-left"><h1>Title</h1><p>text</p></form>': "Title\ntext",
         '<div class="page-with-sidebar"><article class="tag-cookies">Recipe</article>': "Recipe",
         "out<main>near<article><header>Title</header>text<footer>f</article>": "Title\ntext",
+        '<div class="fixed-header"><nav>unclosed<article><h1>Title</h1>text': "Title\ntext",
         "<article>teaser</article><article>the real story</article>": "the real story",
         "<div>" * 20_000 + "deep" + "</p>" * 20_000: "deep",
         "x" + '<a b="' * 20_000: "x",
