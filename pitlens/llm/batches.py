@@ -21,14 +21,14 @@ SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 256
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**26
 
 
 def limit_batches() -> None:
-    """Lower the active session's limit on the bytes of an Arrow batch. This changes no result.
+    """Put back Spark's own limit on the bytes of an Arrow batch, if the session has raised it.
 
-    A batch is held several times over outside an executor's heap, and Spark's own limits let ten
-    thousand long documents into one. The setting is read when a query runs, so it has to stay.
+    A batch is held several times over outside an executor's heap, so ten thousand long documents
+    must not get into one. The setting is read when a query runs, so it has to stay.
     """
     spark = SparkSession.active()
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
