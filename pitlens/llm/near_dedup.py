@@ -28,6 +28,7 @@ from pitlens.llm.columns import broadcast_if_few, spare_name, with_fields
 from pitlens.llm.superminhash import band_keys, signatures
 from pitlens.llm.union_find import LINKS, DisjointSets, find_roots, merge_roots
 from pitlens.llm.words import Words
+from pitlens.operators.relational import union_all
 from pitlens.operators.skew import lookup, sieved
 from pitlens.storage import materialize, materialize_outcome
 
@@ -261,27 +262,35 @@ def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_strangers(seats: DataFrame) -> DataFrame:
     """A ``batch`` for any two blocks with documents that share a bucket but not a component.
 
-    A block sends those documents, or all of its own if listing them by bucket would take longer.
+    Two blocks that hold only the leader's component are not even paired, so one stranger beside a
+    huge group costs linear work. A block sends the documents concerned, or all of its own if
+    listing them by bucket would take longer.
     """
     spread = F.min("component").alias("low"), F.max("component").alias("high")
-    cells = materialize(seats.groupBy("bucket", "block").agg(*spread, F.count("*").alias("n")))
-    others = cells.drop("n").toDF("bucket", "other", "other_low", "other_high")
-    batch = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("batch")
+    cells = seats.groupBy("bucket", "leading_component", "block")
+    cells = materialize(cells.agg(*spread, F.count("*").alias("n")))
+    others = cells.where("low != leading_component OR high != leading_component").select(
+        "bucket", F.struct("block", "low", "high", "n").alias("other")
+    )
+    batch = F.xxhash64(F.least("block", "other.block"), F.greatest("block", "other.block"))
+    both_sides = F.array(F.struct("block", "n"), F.struct("other.block", "other.n"))
     visits = materialize(
         lookup(cells, others, "bucket", "inner")
-        .where("low < other_high OR other_low < high")
-        .select("block", batch, "bucket", "n")
+        .where("low < other.high OR other.low < high")
+        .select("bucket", batch.alias("batch"), F.inline(both_sides))
+        .distinct()
     )
+
     docs = seats.select("block", "doc_id", "component").distinct()
     demand = visits.groupBy("block", "batch").agg(F.sum("n").alias("seats"))
-    whole = materialize(
-        demand.join(docs.groupBy("block").count(), "block")
-        .where("seats >= count")
-        .select("block", "batch")
+    sized = lookup(demand, docs.groupBy("block").count(), "block", like=visits)
+    whole = materialize(sized.where("seats >= count").select("block", "batch"))
+    partly = visits.join(whole, ["block", "batch"], "left_anti")
+    sent = union_all(
+        lookup(whole, docs, "block", "inner"),
+        lookup(partly, seats, ["block", "bucket"], "inner", like=visits),
     )
-    some = visits.join(whole, ["block", "batch"], "left_anti").join(seats, ["block", "bucket"])
-    wanted = ["batch", "doc_id", "component"]
-    return whole.join(docs, "block").select(wanted).union(some.select(wanted))
+    return sent.select("batch", "doc_id", "component")
 
 
 def _verified_links(batches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
