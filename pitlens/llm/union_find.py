@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.operators.skew import lookup
+from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
 LINKS = "node long, parent long"
 
-# A task holds about 150 bytes for each of its links.
+# A task holds about 150 bytes for each link. If need be, there are more tasks than usual.
 LINKS_PER_TASK = 1_000_000
 
 
@@ -41,9 +42,10 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     jump to their grandparents, which brings overlapping stars together in the next turn. Links are
     dealt out by node and never by parent, so a huge component is spread like any other.
     """
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    needed = math.ceil(links.count() / links_per_task)
+    spread = (needed, "node") if needed > shuffle_partitions(links.sparkSession) else ("node",)
     while True:
-        stars = materialize(links.repartition(tasks, "node").mapInArrow(_stars, LINKS))
+        stars = materialize(links.repartition(*spread).mapInArrow(_stars, LINKS))
         if _are_disjoint(stars):
             return stars
         links = _jump(stars, stars.groupBy("node").agg(F.min("parent")))

@@ -52,9 +52,9 @@ def test_signatures_estimate_similarity_with_less_variance_than_minhash():
 
 def test_union_find_joins_chains_and_stars_across_tasks(spark):
     ids = random.Random(3).sample(range(-500, 500), 300)
-    chain, star = ids[:200], ids[200:]
+    chain, star = ids[:100], ids[100:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), (star[1], star[0])]
-    roots = find_roots(spark.createDataFrame(links, LINKS), links_per_task=80)
+    roots = find_roots(spark.createDataFrame(links, LINKS), links_per_task=35)
     expected = [(node, min(group)) for group in (chain, star) for node in sorted(group)[1:]]
     assert values(roots, "node", "parent") == sorted(expected)
 
