@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def spare_name(rows: DataFrame, stem: str = "spare") -> str:
+    """A column name that the rows do not use, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
+
+
 def sql_columns(*expressions: str) -> list[Column]:
     """Columns from SQL text, for methods that have no form like ``selectExpr``."""
     return [F.expr(expression) for expression in expressions]

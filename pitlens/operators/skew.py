@@ -1,6 +1,7 @@
 """Finding and splitting the keys that carry much of the data."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlens.operators.relational import spare_name
 from pitlens.session import shuffle_partitions
 from pitlens.storage import materialize
 
@@ -19,6 +21,7 @@ _MAX_BUCKETS = 2**18
 _PARTS_PER_FAIR_SHARE = 8
 _MAX_CUTS = 20_000
 _SIEVE_WORDS = 2**20
+_UNHASHABLE_TYPE = re.compile(r"\b(map<|variant\b)")
 
 
 class HotKeys:
@@ -141,16 +144,23 @@ class SkewedFacts:
             return self._facts.join(details, self._keys, how)
         # Neither term depends on row order, so a retried task sends each row to the same place.
         # The second one also spreads identical rows.
-        salt = F.hash(*self._facts.columns).cast("bigint") + F.spark_partition_id()
-        spread = self._facts.withColumn("_salt", F.pmod(salt, parts).cast("int"))
-        copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        scattered = _row_hash(self._facts).cast("bigint") + F.spark_partition_id()
+        salt = spare_name(self._facts, "salt")
+        spread = self._facts.withColumn(salt, F.pmod(scattered, parts).cast("int"))
+        copied = details.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return spread.join(copied, [*self._keys, salt], how).drop(salt)
 
     @cached_property
     def _hot_keys(self) -> HotKeys:
         return HotKeys(self._like, self._keys)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash, whatever they are called."""
+    names = (name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind))
+    return F.hash(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,

@@ -73,3 +73,10 @@ def test_copies_collapse_before_they_are_shuffled(facts):
     deduplicated = distinct_per(with_copies, ["key"])
     assert "RepartitionByExpression" not in deduplicated._jdf.queryExecution().toString()
     assert deduplicated.count() == SIZE * 2 / 3 + 1
+
+
+def test_salting_keeps_columns_of_any_name_and_type(cluster, facts):
+    awkward = facts.selectExpr("key", "1 AS SALT_0", "2 AS `a.b`", "map(0, 3) AS `c``d`")
+    joined = lookup(awkward, cluster.range(-1, 1000).toDF("key"), "key", "inner")
+    assert joined.dtypes == awkward.dtypes
+    assert joined.where("SALT_0 + `a.b` = `c``d`[0]").count() == SIZE
