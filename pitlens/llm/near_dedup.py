@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, mix
 from pitlens.llm.batches import map_texts, readable, slices, struct_of
-from pitlens.llm.columns import broadcast_if_few, spare_name, with_fields
+from pitlens.llm.columns import broadcast_if_few, with_fields
 from pitlens.llm.superminhash import band_keys, signatures
 from pitlens.llm.union_find import LINKS, DisjointSets, find_roots, merge_roots
 from pitlens.llm.words import Words
-from pitlens.operators.relational import union_all
+from pitlens.operators.relational import spare_name, union_all
 from pitlens.operators.skew import lookup, sieved
 from pitlens.storage import materialize, materialize_outcome
 

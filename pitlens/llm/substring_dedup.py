@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, bounds_of, hash_spans, noise, run_starts
 from pitlens.llm.batches import limit_batches, readable, slices, struct_of
-from pitlens.llm.columns import spare_name, with_fields
+from pitlens.llm.columns import with_fields
 from pitlens.llm.words import Words
+from pitlens.operators.relational import spare_name
+from pitlens.operators.skew import lookup
 
 # A 16-bit gear hash forgets a byte after 16 more, so two copies fall into step within 8 words.
 _GEAR = noise(np.arange(256)).astype(np.uint16)
@@ -136,7 +138,8 @@ def _with_repeats(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, Colum
                 yield _rewrite(texts[rows], Lists.of_arrow(digests[rows]), chunking)
 
     result = F.arrow_udf(rewrite, _RESULT)(readable("text"), repeats)
-    return docs.join(seen, F.col("doc_id") == F.col(key), "left"), result, [key, repeats]
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    return lookup(keyed, seen, key), result, [key, repeats]
 
 
 def _seen_earlier(docs: DataFrame, chunking: Chunking) -> DataFrame:

@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pitlens.llm import jobs, substring_dedup
 from pitlens.llm.arrays import Lists
@@ -97,3 +99,18 @@ def test_odd_texts_and_other_columns_are_left_alone(docs_of):
     assert set(values(remove_repeats(docs), "n_chunks")) == {0, 1}
     assert remove_repeats(docs_of([])).isEmpty()
     assert values(remove_repeats(docs_of([None])), "text", "removed_bytes") == [(None, 0)]
+
+
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_an_id_on_a_third_of_the_rows_is_spread_over_tasks(spark, hot_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(0, 9000, 1, 12).select(
+        F.expr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id"), F.lit(prose(30, 0)).alias("text")
+    )
+    tasks = without_repeats(docs).groupBy(F.spark_partition_id().alias("task"))
+    loads = records(tasks.agg(F.count("*").alias("rows"), F.expr("count_if(text > '') AS whole")))
+    assert sum(load["whole"] for load in loads) == (3001 if hot_id == "NULL" else 3000)
+    assert max(load["rows"] for load in loads) < 1800
