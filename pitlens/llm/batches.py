@@ -23,16 +23,19 @@ _BYTES_PER_ROW = 256
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2**26
 
+# For operators whose results are as large as their texts, and so need room for both.
+SMALL_BATCH_BYTES = 2**22
 
-def limit_batches() -> None:
-    """Put back Spark's own limit on the bytes of an Arrow batch, if the session has raised it.
+
+def limit_batches(max_bytes: int = _BATCH_BYTES) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch, by default to Spark's own.
 
     A batch is held several times over outside an executor's heap, so ten thousand long documents
     must not get into one. The setting is read when a query runs, so it has to stay.
     """
     spark = SparkSession.active()
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > max_bytes:
+        spark.conf.set(_BATCH_SETTING, max_bytes)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.llm.arrays import Lists, bounds_of, hash_spans, noise, run_starts
-from pitlens.llm.batches import limit_batches, readable, slices, struct_of
+from pitlens.llm.batches import SMALL_BATCH_BYTES, limit_batches, readable, slices, struct_of
 from pitlens.llm.columns import with_fields
 from pitlens.llm.words import Words
 from pitlens.operators.relational import spare_name
@@ -128,7 +128,7 @@ def _window_minima(values: np.ndarray, owners: np.ndarray, width: int) -> np.nda
 
 def _with_repeats(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, Column, list[str]]:
     """The documents with two helper columns, the result as a struct over them, and their names."""
-    limit_batches()
+    limit_batches(SMALL_BATCH_BYTES)
     key, repeats = spare_name(docs, "key"), spare_name(docs, "repeats")
     seen = _seen_earlier(docs, chunking).toDF(key, repeats)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pitlens.llm.arrays import Lists, bounds_of
-from pitlens.llm.batches import limit_batches, map_texts, struct_of
+from pitlens.llm.batches import SMALL_BATCH_BYTES, limit_batches, map_texts, struct_of
 from pitlens.llm.columns import with_fields
 from pitlens.llm.viterbi import StreamingViterbi
 
@@ -87,6 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
     The ids are those of the SentencePiece library, except that a literal U+2581 is encoded as its
     bytes. The library turns it into a space.
     """
+    limit_batches(SMALL_BATCH_BYTES)
     codec = Codec(vocabulary)
 
     def tokens(texts: pa.Array) -> pa.Array:
@@ -106,7 +107,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give a null text. Control ids, null elements and ids beyond the vocabulary spell
     nothing, and bytes that do not form a character become U+FFFD.
     """
-    limit_batches()
+    limit_batches(SMALL_BATCH_BYTES)
     return encoded.withColumn("text", F.arrow_udf(Codec(vocabulary).decode, "string")("token_ids"))
 
 
