@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -74,3 +75,18 @@ def test_the_command_line_saves_a_result(spark, docs_of, corpus_of, output):
     folder = corpus_of(docs_of(TEXTS))
     main(["document_shards", "--data", folder, "--save", output, "--shards", "2"])
     assert set(values(spark.read.parquet(output), "shard")) == {0, 1}
+
+
+def test_failed_tasks_and_another_row_order_change_no_stage(spark, docs_of, corpus_of):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("deliberate failure of a first attempt")
+
+    docs = docs_of(TEXTS)
+    folder = corpus_of(docs)
+    for _, stage in corpus_pipeline.STAGES:
+        backwards = materialize(docs.repartition(2).sortWithinPartitions(F.desc("doc_id")))
+        retried = stage(spark, backwards.mapInArrow(fail_once, backwards.schema), folder)
+        docs = materialize(stage(spark, docs, folder))
+        assert values(materialize(retried), "*") == values(docs, "*")
