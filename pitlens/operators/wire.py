@@ -144,6 +144,12 @@ def topic_of_type() -> Column:
     return switch(F.col("event_type"), TYPE_TOPICS, SHARED_TOPIC)
 
 
+def route() -> list[Column | str]:
+    """An event's ``event_id`` and ``event_us``, and its message's ``topic`` and ``msg_key``."""
+    topic, key = topic_of_type().alias("topic"), F.col("table_id").alias("msg_key")
+    return ["event_id", "event_us", topic, key]
+
+
 def framed(schema_id: Column, payload: Column) -> Column:
     """The value of a message with this Avro record."""
     return F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex(schema_id), 8, "0")), payload)
@@ -179,10 +185,7 @@ def encode_events(events: DataFrame, registry: DataFrame) -> DataFrame:
 
     result = typed.select(*kept, F.lit(None).cast("binary").alias("payload")).schema
     return _map_per_schema(typed, registry, convert, result).select(
-        "event_id",
-        "event_us",
-        topic_of_type().alias("topic"),
-        F.col("table_id").alias("msg_key"),
+        *route(),
         "schema_id",
         framed(F.col("schema_id"), F.col("payload")).alias("msg_value"),
     )

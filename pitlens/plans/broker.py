@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlens.operators import wire
 from pitlens.operators.relational import union_all
+from pitlens.operators.skew import without_hot_copies
 from pitlens.plans.defaults import AS_OF
 from pitlens.rules import DETECTOR_RULES, DetectorRules
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY
@@ -96,8 +97,10 @@ def event_publish(
     """
     catalog = Catalog(spark, data_dir)
     registry = (broker or RecordedBroker(catalog)).registry()
-    messages = wire.encode_events(catalog.events, registry).distinct()
-    written = write_topic_folders(messages, Warehouse.at(spark, output).export_folder("outbox"))
+    events = without_hot_copies(catalog.events.drop("arrived_at"), ["event_id"])
+    messages = wire.encode_events(events, registry)
+    outbox = Warehouse.at(spark, output).export_folder("outbox")
+    written = write_topic_folders(messages, outbox, like=events.select(*wire.route()))
     if broker:
         for step in in_publishing_steps(written):
             broker.publish(step)

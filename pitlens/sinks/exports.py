@@ -2,15 +2,19 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlens.operators.skew import even_cuts
 from pitlens.operators.windows import pane_number
 from pitlens.session import TRANSFER_DEFAULTS, defaults_applied
 from pitlens.storage import materialize
 
 _MESSAGE_ORDER = ["topic", "msg_key", "event_us", "event_id"]
 
+# A task sorts about 300 bytes for each message. If need be, there are more tasks than usual.
+MESSAGES_PER_TASK = 750_000
+
 
 def in_publishing_steps(messages: DataFrame) -> Iterator[DataFrame]:
     """Encoded messages in the portions, and the order, in which a broker should get them.
@@ -26,18 +30,31 @@ def in_publishing_steps(messages: DataFrame) -> Iterator[DataFrame]:
         yield step.sortWithinPartitions("event_us", "event_id")
 
 
-def write_topic_folders(messages: DataFrame, folder: str) -> DataFrame:
-    """Write encoded messages to ``status=published/topic=...`` and read them all back.
+def write_topic_folders(
+    messages: DataFrame, folder: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Write each distinct message to ``status=published/topic=...`` and read them all back.
 
     Every gaming table's messages are together, in event-time order. Ranges rather than hashes
     decide the files, so a busy table spans consecutive ones. Events that could not be encoded go
-    under ``status=refused``.
+    under ``status=refused``. One shuffle and one sort both order the messages and find the copies.
+
+    Args:
+        like: rows with the same topics, keys, times and ids that are cheaper to scan than the
+            messages. They only serve to choose the ranges.
     """
     status = F.when(F.col("msg_value").isNotNull(), "published").otherwise("refused")
     labelled = messages.withColumn("status", status)
+    cuts = even_cuts(messages if like is None else like, _MESSAGE_ORDER, MESSAGES_PER_TASK)
+    ranged = labelled.withColumn("range", cuts.passed()).repartitionById(cuts.count + 1, "range")
+
+    order = ["status", *_MESSAGE_ORDER]
+    copies = Window.partitionBy(*order, *ranged.drop(*order).columns).orderBy(F.lit(0))
+    once = ranged.withColumn("nth", F.row_number().over(copies)).where("nth = 1")
     with defaults_applied(messages.sparkSession, TRANSFER_DEFAULTS):
-        ordered = labelled.orderBy("status", *_MESSAGE_ORDER)
-        ordered.write.partitionBy("status", "topic").parquet(folder)
+        ordered = once.select(labelled.columns).sortWithinPartitions(*order)
+        # Much of a message is hexadecimal ids, which Snappy cannot shorten.
+        ordered.write.partitionBy("status", "topic").parquet(folder, compression="zstd")
     written = messages.sparkSession.read.schema(labelled.schema).parquet(folder)
     return written.select(messages.columns)
 

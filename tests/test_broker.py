@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitlens.operators import wire
 from pitlens.plans import broker, detection, detection_sql, feed_sql, games, games_sql
 from pitlens.plans.common_sql import EVENTS
 from pitlens.schemas import EVENT_FIELDS, MESSAGE_KEY, TABLE_TOPICS
+from pitlens.sinks import exports
 from pitlens.sinks.specs import QUARANTINE
 from pitlens.sinks.warehouse import Warehouse
 from tests.support import plain_avro
@@ -142,6 +144,60 @@ def test_published_messages(spark, recording, output):
         assert order == sorted(order)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The physical plans of everything that Spark writes as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans
+
+
+def test_messages_are_shuffled_and_sorted_once(spark, catalog_of, written_plans):
+    bets = [bet("A", n) for n in range(5)]
+    differing = [bets[0] | {"bet_amount": 12.5}, bets[0] | {"bet_amount": None}]
+    data = catalog_of(bet_events=(bets + differing) * 2, wire_schemas=REGISTRY).folder
+    published = broker.event_publish(spark, data)
+    assert values(published, "event_id") == sorted(row["event_id"] for row in bets + differing)
+    (plan,) = written_plans
+    after_encoding = plan.partition("MapInArrow")[0]
+    assert (after_encoding.count("Exchange "), after_encoding.count("Sort ")) == (1, 1)
+
+
+def test_a_busy_table_spans_files_of_bounded_size(
+    spark, catalog_of, output, monkeypatch, written_plans
+):
+    monkeypatch.setattr(exports, "MESSAGES_PER_TASK", 20)
+    bets = [bet("A", n * 37 % 600, table_id=f"T{min(n % 8, 2)}") for n in range(200)]
+    data = catalog_of(bet_events=bets + bets[::3], wire_schemas=REGISTRY).folder
+    broker.event_publish(spark, data, output=output)
+    files = [pq.ParquetFile(file).read() for file in sorted(Path(output).rglob("*.parquet"))]
+    assert max(map(len, files)) <= 21
+    order = [(row["msg_key"], row["event_us"]) for file in files for row in file.to_pylist()]
+    assert order == sorted((row["table_id"], row["event_us"]) for row in bets)
+    assert written_plans[0].partition("MapInArrow")[0].count("Exchange ") == 1
+
+
+def test_a_much_repeated_event_is_encoded_once(spark, catalog_of, as_if_large, monkeypatch):
+    encoded, encode = [], wire.encode_events
+
+    def counting(events, registry):
+        encoded.append(events.count())
+        return encode(events, registry)
+
+    monkeypatch.setattr(wire, "encode_events", counting)
+    bets = [bet("A", n) for n in range(20)]
+    data = catalog_of(bet_events=bets + bets[:1] * 500, wire_schemas=REGISTRY).folder
+    published = broker.event_publish(spark, data)
+    assert values(published, "event_id") == sorted(row["event_id"] for row in bets)
+    assert encoded == [20]
+
+
 @pytest.mark.parametrize(
     "job",
     [
