@@ -108,7 +108,8 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     unsettled = _unsettled(_with_components(seats, roots))
     if not unsettled.isEmpty():
-        seats = _in_blocks(_without_hopeless(unsettled, candidates, similarity), similarity)
+        hopeful = _without_hopeless(unsettled, candidates, similarity)
+        seats = _in_blocks(hopeful.drop("block"), similarity)
         links = _verified_links(_with_strangers(seats), candidates, similarity)
         if not links.isEmpty():
             roots = merge_roots(roots, links)
@@ -203,7 +204,7 @@ def _unsettled(seats: DataFrame) -> DataFrame:
         (spans[0] & spans[1]).alias("is_open"), F.count("*").alias("size")
     )
     found = lookup(seats, materialize(buckets.where("is_open")), "bucket", "inner")
-    return materialize(found.select("doc_id", "n_shingles", "bucket", "component", "size"))
+    return materialize(found.select("doc_id", "n_shingles", "bucket", "component", "block", "size"))
 
 
 def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,7 +224,8 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
         union = F.col("n_shingles") + F.greatest(other_shingles - common, F.lit(0))
         return 100 * common >= similarity.min_percent * union
 
-    members = texts.join(materialize(crowded.select("doc_id", "component").distinct()), "doc_id")
+    docs = materialize(crowded.select("doc_id", "component", "block").distinct())
+    members = texts.join(docs, "doc_id")
     counted = crowded.join(_private_shingles(members, similarity), "doc_id", "left")
     hopeful = materialize(counted.where(could_link(F.lit(0))))
     shortest = materialize(hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("shortest")))
@@ -234,22 +236,27 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
 def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``doc_id`` with a lower bound on the number of its ``private`` shingles.
 
-    A shingle that many texts of a slice have is taken to be public, and goes on as a single row
-    without a holder. So the common passages of a crowd are hardly shuffled.
+    Texts are read by ``block``, so similar ones meet in a slice however many tasks there are. A
+    shingle that two components or many texts of a slice have is taken to be public, and goes on as
+    a single row without a holder. So the common passages of a crowd are hardly shuffled.
     """
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            sets, docs = similarity.shingle_sets(some["text"]), some.drop_columns(["text"])
+            sets, docs = similarity.shingle_sets(some["text"]), some.select(["doc_id", "component"])
             codes, different = pd.factorize(sets.values.view(np.int64))
-            is_rare = np.bincount(codes) <= _FEW_HOLDERS
-            listed = is_rare[codes]
-            owners = pa.array(sets.owners[listed]), pa.nulls((~is_rare).sum(), pa.int64())
-            shingles = np.concatenate([different[codes[listed]], different[~is_rare]])
+            components = some["component"].to_numpy()[sets.owners]
+            any_component = np.empty_like(different)
+            any_component[codes] = components
+            is_public = np.bincount(codes) > _FEW_HOLDERS
+            is_public[codes[components != any_component[codes]]] = True
+            listed = ~is_public[codes]
+            owners = pa.array(sets.owners[listed]), pa.nulls(is_public.sum(), pa.int64())
+            shingles = np.concatenate([different[codes[listed]], different[is_public]])
             yield docs.take(pa.concat_arrays(owners)).append_column("shingle", pa.array(shingles))
 
-    even_shares = members.repartitionByRange("doc_id")
-    held = even_shares.mapInArrow(holders, "doc_id long, component long, shingle long")
+    by_block = members.repartitionByRange("block").sortWithinPartitions("block", "doc_id")
+    held = by_block.mapInArrow(holders, "doc_id long, component long, shingle long")
     everyone = Window.partitionBy("shingle")
     lowest, highest = F.min("component").over(everyone), F.max("component").over(everyone)
     is_private = (lowest == highest) & F.bool_and(F.col("doc_id").isNotNull()).over(everyone)

@@ -8,6 +8,7 @@ from pitlens.llm import columns, jobs, jobs_sql, near_dedup, superminhash
 from pitlens.llm.arrays import Lists, bounds_of, mix, noise
 from pitlens.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from pitlens.llm.union_find import LINKS, find_roots, merge_roots
+from pitlens.session import defaults_applied
 from tests.llm.texts import corpus_query, edited, prose
 from tests.support.compare import assert_same_rows, records, values
 
@@ -119,6 +120,25 @@ def test_a_large_group_and_a_common_passage_cost_linear_work(docs_of, monkeypatc
     assert sum(sent) < 2 * len(texts)
 
 
+def test_common_passages_are_not_shuffled_for_every_text(spark, docs_of, monkeypatch):
+    passages, count = [prose(100, f"passage {n}") for n in range(10)], 500
+    docs = docs_of([f"{passages[n % 10]} {prose(18, n)}" for n in range(count)])
+    shuffled, map_in_arrow = [], type(docs).mapInArrow
+    in_many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    def counting(rows, *arguments):
+        mapped = map_in_arrow(rows, *arguments)
+        if "shingle" in mapped.columns:
+            with defaults_applied(spark, in_many_tasks):
+                shuffled.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    assert components(docs, Similarity(block_docs=24)) == list(range(count))
+    different = 96 * len(passages) + 18 * count
+    assert 0.9 * different < sum(shuffled) < 1.6 * different
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(docs_of):
     a, b = prose(60, "a"), prose(60, "b")
     clashing = dict.fromkeys(["kept", "count", "bucket", "spare_0"], ["mine"] * 8)
